@@ -1,0 +1,12 @@
+"""Giving costly per-row work to all cores when the input comes in few pieces."""
+
+from pyspark.sql import DataFrame
+
+
+def has_few_partitions(scan: DataFrame) -> bool:
+    """Whether a scan has no more partitions than the cluster has cores.
+
+    Such an input is at most one split per core, so shuffling it is cheap, and its work may
+    otherwise sit in a single task. A larger input keeps the cluster busy as it is.
+    """
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
