@@ -13,6 +13,7 @@ from forgelens.analytics.languages import top_languages
 from forgelens.analytics.network import collaboration_network
 from forgelens.functions.numbers import zero_if_null
 from forgelens.store.parallel import run_together
+from forgelens.store.scratch import scratch_scope
 from forgelens.store.snapshot import Snapshot
 from forgelens.store.versions import Change, Store
 from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS, FUNNEL, Table
@@ -42,7 +43,7 @@ def publish(store: Store, reports: Mapping[str, Report] = STANDARD_REPORTS) -> d
 
     Each becomes the table of its name. Returns them as read back.
     """
-    with store.change() as change:
+    with scratch_scope(), store.change() as change:
         writes = {name: partial(_write, change, name, report) for name, report in reports.items()}
         return run_together(store.spark, writes)
 

@@ -29,6 +29,12 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))
 
 
+def may_not_be_string(text: Column) -> Column:
+    """Whether a value that was read as text could have been a JSON number, boolean or container."""
+    numeric = (text >= "-") & (text < ":")
+    return numeric | text.startswith("[") | text.startswith("{") | text.isin("true", "false")
+
+
 class Json:
     """A place in a parsed JSON document, such as ``Json("payload")["issue.user.login"]``.
 
@@ -42,31 +48,32 @@ class Json:
     def __getitem__(self, dotted_keys: str) -> Json:
         return Json(self._document, f"{self._path}.{dotted_keys}")
 
-    def _read(self, data_type: str) -> Column:
+    def read(self, data_type: str) -> Column:
+        """The value by Spark's own cast, which takes a whole struct in one step."""
         return F.try_variant_get(self._document, self._path, data_type)
 
     def _has_type(self, spark_type: str) -> Column:
-        return F.schema_of_variant(self._read("variant")).eqNullSafe(spark_type)
+        return F.schema_of_variant(self.read("variant")).eqNullSafe(spark_type)
 
     def is_absent(self) -> Column:
-        return self._read("variant").isNull()
+        return self.read("variant").isNull()
 
     def is_null(self) -> Column:
         """Whether the key is there and holds JSON's null."""
-        return F.is_variant_null(self._read("variant"))
+        return F.is_variant_null(self.read("variant"))
 
     def is_string(self) -> Column:
         return self._has_type("STRING")
 
     def is_object(self) -> Column:
-        return self._read("struct<>").isNotNull()
+        return self.read("struct<>").isNotNull()
 
     def is_array(self) -> Column:
-        return self._read("array<struct<>>").isNotNull()
+        return self.read("array<struct<>>").isNotNull()
 
     def is_truthy(self) -> Column:
         """False for a missing value, null, false, zero and an empty string, list or object."""
-        return ~F.coalesce(F.to_json(self._read("variant")), F.lit("null")).isin(*_FALSY)
+        return ~F.coalesce(F.to_json(self.read("variant")), F.lit("null")).isin(*_FALSY)
 
     def kind(self) -> Column:
         """The JSON type: object, array, string, boolean, null or number."""
@@ -84,14 +91,14 @@ class Json:
 
     def text(self) -> Column:
         """A string unchanged, or the JSON text of any other value but null."""
-        return self._read("string")
+        return self.read("string")
 
     def boolean(self) -> Column:
-        return F.when(self._has_type("BOOLEAN"), self._read("boolean"))
+        return F.when(self._has_type("BOOLEAN"), self.read("boolean"))
 
     def integer(self, data_type: str = "bigint") -> Column:
         """A JSON number written without a fraction or an exponent."""
-        return F.when(self._has_type("BIGINT"), self._read("bigint").try_cast(data_type))
+        return F.when(self._has_type("BIGINT"), self.read("bigint").try_cast(data_type))
 
     def identifier(self, data_type: str = "bigint") -> Column:
         """An integer, which may also be written as a string of digits."""
@@ -99,8 +106,8 @@ class Json:
 
     def elements(self) -> Column:
         """A list's elements, as an array of documents."""
-        return self._read("array<variant>")
+        return self.read("array<variant>")
 
     def fields(self) -> Column:
         """An object's members, as a map from key to document."""
-        return self._read("map<string,variant>")
+        return self.read("map<string,variant>")

@@ -1,6 +1,8 @@
 """Telling automation accounts by their login."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,4 +19,5 @@ def matching_bot_pattern(login: Column | str, patterns: Sequence[str] = BOT_PATT
 
 
 def looks_like_bot(login: Column | str, patterns: Sequence[str] = BOT_PATTERNS) -> Column:
-    return matching_bot_pattern(login, patterns).isNotNull()
+    lowered = F.lower(login)
+    return reduce(or_, (lowered.contains(pattern) for pattern in patterns), F.lit(False))

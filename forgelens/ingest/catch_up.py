@@ -11,9 +11,10 @@ from forgelens.ingest.envelope import accepted
 from forgelens.ingest.loader import DEFAULT_LOADER, Loader
 from forgelens.ingest.manifest import delivery_outcomes
 from forgelens.ingest.progress import high_water_marks, including_feeds, pending_hours
+from forgelens.operators.joins import lookup
 from forgelens.sources.archives import FILE_KEY, delivered, first_whole_fetches
 from forgelens.sources.gzip_text import DONE
-from forgelens.store.scratch import materialize, save
+from forgelens.store.scratch import materialize
 from forgelens.store.versions import Store
 from forgelens.tables import EVENTS, MANIFEST
 
@@ -34,13 +35,11 @@ def resume(
         manifest = including_feeds(change.read(MANIFEST), fetches)
         due = pending_hours(manifest, window, as_of or window.end)
         files = delivered(fetches, window)
-        with save(first_whole_fetches(_fetches_of(files, due))) as whole:
-            marks = materialize(_marks_before_and_after(manifest, whole.rows, window))
-            reached = filename_to_hour(F.col("filename")) <= F.col("new_mark")
-            chosen = whole.rows.join(marks, "feed_id").filter(reached)
-            in_turn = files.join(chosen, "fetch_id", "left_semi")
-            batch = loader.stage_files(in_turn, file_order=("source_hour", "fetch_id"))
-        with batch:
+        whole = _first_whole_among(files, lookup(files, due.select(*FILE_KEY), FILE_KEY, "left_semi"))
+        marks = materialize(_marks_before_and_after(manifest, whole, window))
+        reached = filename_to_hour(F.col("filename")) <= F.col("new_mark")
+        in_turn = _with_ids(files, whole.join(marks, "feed_id").filter(reached))
+        with loader.stage_files(in_turn, file_order=("source_hour", "fetch_id")) as batch:
             loader.write_files(change, batch, window)
             return materialize(_progress_by_feed(marks, delivery_outcomes(batch.rows)))
 
@@ -58,23 +57,21 @@ def backfill(
     with store.change() as change:
         manifest = change.read(MANIFEST)
         files = delivered(fetches, window)
-        done = manifest.filter(F.col("status") == DONE)
-        pending = files.select(*FILE_KEY).join(done, list(FILE_KEY), "left_anti")
-        with save(first_whole_fetches(_fetches_of(files, pending))) as whole:
-            batch = loader.stage_files(files.join(whole.rows, "fetch_id", "left_semi"))
-        with batch:
+        done = manifest.filter(F.col("status") == DONE).select(*FILE_KEY)
+        whole = _first_whole_among(files, lookup(files, done, FILE_KEY, "left_anti"))
+        with loader.stage_files(files.join(whole, "fetch_id", "left_semi")) as batch:
             loader.write_files(change, batch, window)
             inserted = change.snapshot().added_since(change.base, EVENTS)
             return materialize(_gain_by_file(batch.rows, inserted, manifest))
 
 
-def _fetches_of(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The fetches of the wanted files.
+def _with_ids(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen fetches. Their ids are written first, so that Spark need not shuffle bodies."""
+    return files.join(materialize(chosen.select("fetch_id")), "fetch_id", "left_semi")
 
-    Their ids are written first: knowing their true size, Spark need not shuffle the bodies.
-    """
-    ids = files.join(wanted, list(FILE_KEY), "left_semi").select("fetch_id")
-    return files.join(materialize(ids), "fetch_id", "left_semi")
+
+def _first_whole_among(files: DataFrame, candidates: DataFrame) -> DataFrame:
+    return materialize(first_whole_fetches(_with_ids(files, candidates)))
 
 
 def _marks_before_and_after(manifest: DataFrame, whole: DataFrame, window: HourWindow) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.functions.evaluation import evaluate_once
-from forgelens.functions.json_values import Json, parse_integer, with_json
+from forgelens.functions.json_values import Json, may_not_be_string, parse_integer, with_json
 from forgelens.functions.utc import parse_instant
 from forgelens.vocabulary import INVALID_ENVELOPE, NOT_JSON
 
@@ -26,7 +26,10 @@ ENVELOPE_SCHEMA = """
     actor struct<id string, login string, display_login string, gravatar_id string, url string,
                  avatar_url string>,
     repo struct<id string, name string, url string>,
-    payload string, unreadable string"""
+    payload string"""
+
+_BOX_SCHEMA = f"event struct<{ENVELOPE_SCHEMA}>, closed boolean, unreadable string"
+_BOX_KEYS = ["closed", "event"]
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -62,9 +65,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A valid line is replaced by its fields. Any other keeps its text and gets a reason. A row whose
     line is null passes through with neither.
     """
-    rows = lines.withColumn("_read", F.from_json("line", ENVELOPE_SCHEMA, _STRICT_JSON))
+    rows = lines.withColumn("_read", F.from_json(_boxed_line(), _BOX_SCHEMA, _STRICT_JSON))
     rows = evaluate_once(rows.select(*lines.columns, *_flattened()), **_typed_values())
-    rows = with_json(rows, "_document", F.when(F.col("_in_doubt"), F.col("line")))
+    rows = with_json(rows, "_document", F.when(F.col("_in_doubt"), _boxed_line()))
     rows = evaluate_once(rows, reject_reason=_reject_reason())
     parsed = rows.select(*lines.columns, "reject_reason", *_event_fields())
     return parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
@@ -78,6 +81,14 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNotNull())
 
 
+def _boxed_line() -> Column:
+    """Spark ignores text after a JSON value, which would silently lose a second event on the line.
+
+    Inside an object such text is an error.
+    """
+    return F.concat(F.lit('{"event":'), "line", F.lit(',"closed":true}'))
+
+
 def _flat_name(path: str) -> str:
     return f"_read_{path.replace('.', '_')}"
 
@@ -92,7 +103,8 @@ def _flattened() -> list[Column]:
     for field in StructType.fromDDL(ENVELOPE_SCHEMA):
         inner = field.dataType.names if isinstance(field.dataType, StructType) else []
         paths += [f"{field.name}.{name}" for name in inner] or [field.name]
-    return [F.col(f"_read.{path}").alias(_flat_name(path)) for path in paths]
+    fields = [F.col(f"_read.event.{path}").alias(_flat_name(path)) for path in paths]
+    return [*fields, (F.col("_read.closed") & F.col("_read.unreadable").isNull()).alias("_fits")]
 
 
 @cache
@@ -109,17 +121,17 @@ def _in_doubt() -> Column:
     """False only if the first reading proves that every field has an allowed JSON type."""
     line = F.col("line")
     complete = (
-        _field("unreadable").isNull()
+        F.col("_fits")
         & (F.schema_of_variant(_field("id")) == "STRING")
         & _field("actor.login").isNotNull()
         & _field("payload").startswith("{")
     )
     may_not_be_strings = [
-        _field(path).rlike(r"\A([-0-9\[{]|true\z|false\z)").eqNullSafe(True)
+        may_not_be_string(_field(path)).eqNullSafe(True)
         for path in ("type", "actor.login", "repo.name", *_OPTIONAL_STRINGS)
     ]
     # A payload that begins with a brace is an object, unless some string begins with one.
-    may_not_be_object = line.contains('"{') | line.contains('"\\u007')
+    may_not_be_object = line.contains('"{') | line.contains("\\u007")
     return reduce(or_, [~complete.eqNullSafe(True), *may_not_be_strings, may_not_be_object])
 
 
@@ -137,7 +149,7 @@ def _has_allowed_types(event: Json) -> Column:
 
 @cache
 def _reject_reason() -> Column:
-    in_doubt = F.col("_in_doubt")
+    in_doubt, box = F.col("_in_doubt"), Json("_document")
     lacks_a_value = (
         _field("type").isNull()
         | F.col("_created_at").isNull()
@@ -147,9 +159,9 @@ def _reject_reason() -> Column:
     )
     return (
         F.when(F.col("line").isNull(), F.lit(None))
-        .when(in_doubt & F.col("_document").isNull(), NOT_JSON)
+        .when(in_doubt & ~F.map_keys(box.fields()).eqNullSafe(F.lit(_BOX_KEYS)), NOT_JSON)
         .when(lacks_a_value, INVALID_ENVELOPE)
-        .when(in_doubt & ~_has_allowed_types(Json("_document")), INVALID_ENVELOPE)
+        .when(in_doubt & ~_has_allowed_types(box["event"]), INVALID_ENVELOPE)
     )
 
 

@@ -1,59 +1,88 @@
 """The built-in handlers."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgelens import vocabulary
-from forgelens.functions.json_values import Json
+from forgelens.functions.json_values import Json, may_not_be_string, parse_integer
 from forgelens.functions.text import null_if_empty
-from forgelens.ingest.handlers import Handler, Handlers, commit_list, contribution_by
+from forgelens.ingest.handlers import (
+    PAYLOAD_COMMITS,
+    Handler,
+    Handlers,
+    Payload,
+    commit_list,
+    contribution_by,
+)
+
+
+def _field(payload: Payload, path: str) -> Column:
+    return reduce(lambda value, key: value[key], path.split("."), payload.fields)
+
+
+def _string(payload: Payload, path: str) -> Column:
+    text = _field(payload, path)
+    return F.when(~may_not_be_string(text), text).when(payload.json[path].is_string(), text)
 
 
 def _displaces_object(value: Json) -> Column:
     """Whether something else stands where an object belongs. An empty value counts as missing."""
-    return F.when(value.is_object(), False).otherwise(value.is_truthy())
+    return ~value.is_object() & value.is_truthy()
 
 
-def _push_bad_path(payload: Json) -> Column:
-    commits = payload["commits"]
-    has_bad_author = F.exists(
-        commits.elements(), lambda commit: _displaces_object(Json(commit)["author"])
+def _push_bad_path(payload: Payload) -> Column:
+    listed, commits = payload.fields["commits"], payload.json["commits"]
+    is_true_scalar = commits.kind().isin("boolean", "number") & commits.is_truthy()
+    lacks_author = F.exists(listed, lambda commit: commit["author"].isNull())
+    bad_author = F.exists(commits.elements(), lambda commit: _displaces_object(Json(commit)["author"]))
+    return F.coalesce(
+        F.when(listed.isNull() & is_true_scalar, "commits"),
+        F.when(lacks_author & bad_author, "commits.author"),
     )
-    is_scalar = commits.kind().isin("boolean", "number")
-    return F.when(has_bad_author, "commits.author").when(is_scalar & commits.is_truthy(), "commits")
 
 
-def _pull_request_bad_path(payload: Json) -> Column:
+def _push_commits(payload: Payload) -> Column:
+    return commit_list(payload.fields["commits"], payload.json["forced"].is_truthy())
+
+
+def _pull_request_bad_path(payload: Payload) -> Column:
     paths = ("pull_request", "pull_request.base", "pull_request.base.repo")
-    return F.coalesce(*(F.when(_displaces_object(payload[path]), path) for path in paths))
+    displaced = (F.when(_displaces_object(payload.json[path]), path) for path in paths)
+    return F.when(_field(payload, paths[-1]).isNull(), F.coalesce(*displaced))
 
 
-def _pull_request_author(payload: Json) -> Column:
+def _pull_request_author(payload: Payload) -> Column:
     """Who wrote the pull request. The event's actor may be whoever closed it."""
-    return null_if_empty(payload["pull_request.user.login"].string())
+    return null_if_empty(_string(payload, "pull_request.user.login"))
 
 
-def _pull_request_columns(payload: Json) -> dict[str, Column]:
-    request, action = payload["pull_request"], payload["action"].string()
+def _pull_request_columns(payload: Payload) -> dict[str, Column]:
+    action, merged = _string(payload, "action"), payload.json["pull_request.merged"]
+    base_repo_id = parse_integer(_field(payload, "pull_request.base.repo.id"))
     return {
-        "pr_number": request["number"].identifier("int"),
+        "pr_number": parse_integer(_field(payload, "pull_request.number"), "int"),
         "pr_author_login": _pull_request_author(payload),
         "pr_action": action,
-        "pr_merged": F.when(action == vocabulary.CLOSED, request["merged"].is_truthy()),
-        "pr_language": null_if_empty(request["base.repo.language"].string()),
-        "pr_base_repo_id": F.nullif(request["base.repo.id"].identifier(), F.lit(0)),
+        "pr_merged": F.when(action == vocabulary.CLOSED, merged.is_truthy()),
+        "pr_language": null_if_empty(_string(payload, "pull_request.base.repo.language")),
+        "pr_base_repo_id": F.nullif(base_repo_id, F.lit(0)),
     }
 
 
 PUSH_HANDLER = Handler(
     "push",
-    commits=lambda payload: commit_list(payload["commits"], payload["forced"].is_truthy()),
+    schema=f"commits {PAYLOAD_COMMITS}",
+    commits=_push_commits,
     contributions=lambda _: contribution_by(F.col("actor_login"), vocabulary.COMMIT_AUTHOR),
     bad_path=_push_bad_path,
 )
 
 PULL_REQUEST_HANDLER = Handler(
     "pull_request",
+    schema="""action string, pull_request struct<number string, user struct<login string>,
+        base struct<repo struct<id string, language string>>>""",
     columns=_pull_request_columns,
     contributions=lambda payload: contribution_by(
         _pull_request_author(payload), vocabulary.PR_AUTHOR
@@ -62,7 +91,7 @@ PULL_REQUEST_HANDLER = Handler(
 )
 
 FORK_HANDLER = Handler(
-    "fork", columns=lambda payload: {"fork_forkee_repo_id": payload["forkee.id"].identifier()}
+    "fork", columns=lambda payload: {"fork_forkee_repo_id": payload.json["forkee.id"].identifier()}
 )
 
 BUILT_IN_HANDLERS = Handlers(

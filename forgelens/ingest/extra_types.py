@@ -9,16 +9,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.json_values import Json
 from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest.event_types import BUILT_IN_HANDLERS
-from forgelens.ingest.handlers import Handler, Handlers, commit_list, contribution_by
+from forgelens.ingest.handlers import (
+    PAYLOAD_COMMITS,
+    Handler,
+    Handlers,
+    Payload,
+    commit_list,
+    contribution_by,
+)
 from forgelens.ingest.normalize import Normalizer
 from forgelens.vocabulary import RELEASE, REVIEW
 
 
-def _detail_from(path: str) -> Callable[[Json], dict[str, Column]]:
-    return lambda payload: {"detail": payload[path].string()}
+def _detail_from(path: str) -> Callable[[Payload], dict[str, Column]]:
+    return lambda payload: {"detail": payload.json[path].string()}
 
 
 REVIEW_HANDLER = Handler(
@@ -28,7 +34,9 @@ REVIEW_HANDLER = Handler(
 )
 
 MIRROR_HANDLER = Handler(
-    "mirror", commits=lambda payload: commit_list(payload["commits"], forced=F.lit(False))
+    "mirror",
+    schema=f"commits {PAYLOAD_COMMITS}",
+    commits=lambda payload: commit_list(payload.fields["commits"], forced=F.lit(False)),
 )
 
 EXTENDED_HANDLERS = (

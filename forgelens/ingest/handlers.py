@@ -1,11 +1,13 @@
 """What to extract from each type of event, as column expressions that users can add to.
 
-A hook receives the payload as a :class:`Json` and may also use the event's own columns, such as
+A hook receives the :class:`Payload` and may also use the event's own columns, such as
 ``actor_login``. All hooks are folded into one projection, so custom types cost no extra pass and
 run no Python per row::
 
-    reviews = Handler("review", columns=lambda payload: {"state": payload["review.state"].string()})
-    handlers = BUILT_IN_HANDLERS.register("PullRequestReviewEvent", reviews)
+    def review_columns(payload):
+        return {"review_state": payload.json["review.state"].string()}
+
+    handlers = BUILT_IN_HANDLERS.register(REVIEW, Handler("review", columns=review_columns))
 """
 
 from __future__ import annotations
@@ -22,6 +24,22 @@ COMMIT_LIST = """array<struct<commit_pos int, sha string, author_name string, au
     forced boolean>>"""
 CONTRIBUTION_LIST = "array<struct<actor_login string, contribution_type string>>"
 
+# How a payload lists commits.
+PAYLOAD_COMMITS = "array<struct<sha string, author struct<name string, email string>>>"
+
+
+@dataclass(frozen=True)
+class Payload:
+    """Two views of a payload.
+
+    ``json`` reaches any value, with its exact JSON type, at the price of a search per use.
+    ``fields`` is a struct of the handler's ``schema``, read once. In it, a string field shows any
+    value as text, and a struct or array field is null unless the JSON has that shape.
+    """
+
+    json: Json
+    fields: Column
+
 
 @dataclass(frozen=True)
 class Handler:
@@ -33,10 +51,11 @@ class Handler:
     """
 
     name: str
-    columns: Callable[[Json], Mapping[str, Column]] | None = None
-    commits: Callable[[Json], Column] | None = None
-    contributions: Callable[[Json], Column] | None = None
-    bad_path: Callable[[Json], Column] | None = None
+    schema: str | None = None
+    columns: Callable[[Payload], Mapping[str, Column]] | None = None
+    commits: Callable[[Payload], Column] | None = None
+    contributions: Callable[[Payload], Column] | None = None
+    bad_path: Callable[[Payload], Column] | None = None
 
     @property
     def reads_payload(self) -> bool:
@@ -66,21 +85,20 @@ class Handlers:
         return [*typed, (~self.knows_type(), self.fallback)]
 
 
-def commit_list(commits: Json, forced: Column) -> Column:
-    """One commit per object in a JSON list. Other elements are skipped but keep their position."""
+def commit_list(commits: Column, forced: Column) -> Column:
+    """One commit per object in ``PAYLOAD_COMMITS``. Other elements only take up a position."""
 
-    def describe(element: Column, position: Column) -> Column:
-        commit = Json(element)
+    def describe(commit: Column, position: Column) -> Column:
         row = F.struct(
             position.alias("commit_pos"),
-            commit["sha"].text().alias("sha"),
-            commit["author.name"].text().alias("author_name"),
-            commit["author.email"].text().alias("author_email"),
+            commit["sha"].alias("sha"),
+            commit["author"]["name"].alias("author_name"),
+            commit["author"]["email"].alias("author_email"),
             forced.alias("forced"),
         )
-        return F.when(commit.is_object(), row)
+        return F.when(commit.isNotNull(), row)
 
-    return F.array_compact(F.transform(commits.elements(), describe))
+    return F.filter(F.transform(commits, describe), lambda row: row.isNotNull())
 
 
 def contribution_by(login: Column, contribution_type: str) -> Column:

@@ -1,22 +1,33 @@
 """Turning validated events of any type into wide rows, and those into the rows of each table."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.evaluation import evaluate_once
 from forgelens.functions.json_values import Json, with_json
 from forgelens.functions.logins import BOT_PATTERNS, looks_like_bot
 from forgelens.ingest.envelope import EVENT_FIELDS
 from forgelens.ingest.event_types import BUILT_IN_HANDLERS
-from forgelens.ingest.handlers import COMMIT_LIST, CONTRIBUTION_LIST, Handlers
+from forgelens.ingest.handlers import COMMIT_LIST, CONTRIBUTION_LIST, Handler, Handlers, Payload
 from forgelens.vocabulary import FUNNEL_TYPES
 
 
+@dataclass(frozen=True, eq=False)
+class _Route:
+    applies: Column
+    handler: Handler
+    fields_column: str
+
+    @property
+    def payload(self) -> Payload:
+        return Payload(Json("_payload"), F.col(self.fields_column))
+
+
 @dataclass(frozen=True, eq=False)
 class Normalizer:
     """Applies a set of handlers and a list of bot patterns to events."""
@@ -30,9 +41,13 @@ class Normalizer:
         That is ``is_bot``, the handlers' event columns, the lists ``commits`` and
         ``contributions``, the ``handler``'s name, and ``bad_path`` for a misshapen payload.
         """
-        rows = with_json(events, "_payload", self._payload_to_parse)
-        rows = evaluate_once(rows, bad_path=self._bad_path)
-        return rows.withColumns(self._extracted).drop("_payload")
+        return (
+            with_json(events, "_payload", self._payload_to_parse)
+            .withColumns(self._declared_fields)
+            .withColumn("bad_path", self._bad_path)
+            .withColumns(self._extracted)
+            .drop("_payload", *self._declared_fields)
+        )
 
     @property
     def event_columns(self) -> list[str]:
@@ -40,51 +55,57 @@ class Normalizer:
         return [*EVENT_FIELDS, "is_bot", *self._typed_columns]
 
     @cached_property
-    def _routes(self):
-        return self.handlers.routes()
-
-    def _by_type(self, hook_name: str, data_type: str) -> Column:
-        hooks = ((applies, getattr(handler, hook_name)) for applies, handler in self._routes)
-        cases = ((applies, hook(Json("_payload"))) for applies, hook in hooks if hook)
-        return _first_case(cases).cast(data_type)
+    def _routes(self) -> list[_Route]:
+        return [_Route(*route, f"_fields_{n}") for n, route in enumerate(self.handlers.routes())]
 
     @cached_property
     def _payload_to_parse(self) -> Column:
-        text = F.col("raw_payload")
-        cases = ((applies, text) for applies, handler in self._routes if handler.reads_payload)
-        return _first_case(cases).cast("string")
+        readers = [route for route in self._routes if route.handler.reads_payload]
+        return _first_case(((route.applies, F.col("raw_payload")) for route in readers), "string")
+
+    @cached_property
+    def _declared_fields(self) -> dict[str, Column]:
+        return {
+            route.fields_column: F.when(route.applies, route.payload.json.read(f"struct<{schema}>"))
+            for route in self._routes
+            if (schema := route.handler.schema)
+        }
+
+    def _hook_results(self, hook_name: str) -> Iterator[tuple[Column, Any]]:
+        for route in self._routes:
+            if hook := getattr(route.handler, hook_name):
+                yield route.applies, hook(route.payload)
 
     @cached_property
     def _bad_path(self) -> Column:
-        return self._by_type("bad_path", "string")
+        return _first_case(self._hook_results("bad_path"), "string")
 
     @cached_property
     def _typed_columns(self) -> dict[str, Column]:
         cases = defaultdict(list)
-        for applies, handler in self._routes:
-            if handler.columns:
-                for name, value in handler.columns(Json("_payload")).items():
-                    cases[name].append((applies, value))
+        for applies, columns in self._hook_results("columns"):
+            for name, value in columns.items():
+                cases[name].append((applies, value))
         return {name: _first_case(values) for name, values in cases.items()}
 
     @cached_property
     def _extracted(self) -> dict[str, Column]:
         from_payload = {
             **self._typed_columns,
-            "commits": self._by_type("commits", COMMIT_LIST),
-            "contributions": self._by_type("contributions", CONTRIBUTION_LIST),
+            "commits": _first_case(self._hook_results("commits"), COMMIT_LIST),
+            "contributions": _first_case(self._hook_results("contributions"), CONTRIBUTION_LIST),
         }
         well_shaped = F.col("bad_path").isNull()
         return {
             "is_bot": looks_like_bot("actor_login", self.bot_patterns),
-            "handler": _first_case((applies, F.lit(h.name)) for applies, h in self._routes),
+            "handler": _first_case((r.applies, F.lit(r.handler.name)) for r in self._routes),
             **{name: F.when(well_shaped, value) for name, value in from_payload.items()},
         }
 
 
-def _first_case(cases: Iterable[tuple[Column, Column]]) -> Column:
+def _first_case(cases: Iterable[tuple[Column, Column]], data_type: str = "void") -> Column:
     """The value of the first case whose condition holds, or null."""
-    result = F.when(F.lit(False), F.lit(None))
+    result = F.when(F.lit(False), F.lit(None).cast(data_type))
     for condition, value in cases:
         result = result.when(condition, value)
     return result

@@ -3,7 +3,7 @@
 Because known keys are passed over, offering the same rows again changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup, narrow_to_batch
@@ -20,10 +20,14 @@ def first_offers(offered: DataFrame, table: Table) -> DataFrame:
     return first_per_key(offered, table.key, ["arrival"])
 
 
+def _position_without_sha() -> Column:
+    return F.when(F.col("sha").isNull(), F.col("commit_pos"))
+
+
 def first_commit_offers(offered: DataFrame) -> DataFrame:
     """Each commit of a push once. Commits without a sha are told apart by their position."""
-    position = F.when(F.col("sha").isNull(), F.col("commit_pos"))
-    return first_per_key(offered, [*COMMITS.key, position], ["arrival", "commit_pos"])
+    identity = [*COMMITS.key, _position_without_sha()]
+    return first_per_key(offered, identity, ["arrival", "commit_pos"])
 
 
 def new_rows(offered: DataFrame, stored: DataFrame, table: Table, offers: int) -> DataFrame:
@@ -49,10 +53,8 @@ def insert_commits(change: Change, offered: DataFrame, offers: int) -> Written:
     that lack a sha.
     """
     stored = change.read(COMMITS)
-    known = (
-        narrow_to_batch(stored, offered, COMMITS.key, offers)
-        .select(*COMMITS.key, F.when(F.col("sha").isNull(), F.col("commit_pos")).alias("known_pos"))
-    )
+    nearby = narrow_to_batch(stored, offered, COMMITS.key, offers)
+    known = nearby.select(*COMMITS.key, _position_without_sha().alias("known_pos")).distinct()
     same_commit = F.col("known_pos").isNull() | (F.col("known_pos") == F.col("commit_pos"))
     fresh = lookup(first_commit_offers(offered), known, COMMITS.key, "left_anti", same_commit)
 

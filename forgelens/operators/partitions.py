@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+# Two of Spark's default input splits.
+_BYTES_PER_CORE = 256 << 20
 
-def has_few_partitions(scan: DataFrame) -> bool:
-    """Whether a scan has no more partitions than the cluster has cores.
 
-    Such an input is at most one split per core, so shuffling it is cheap, and its work may
-    otherwise sit in a single task. A larger input keeps the cluster busy as it is.
+def is_small_for_cluster(rows: DataFrame) -> bool:
+    """Whether the input's files hold less than a couple of splits for each core.
+
+    Shuffling such an input is cheap, and its work may otherwise sit in very few tasks. A larger
+    one keeps the cluster busy as it is.
     """
-    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= _BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from forgelens.functions.hours import HourWindow, filename_to_hour, hour_to_filename
 from forgelens.functions.numbers import zero_if_null
 from forgelens.functions.text import trim_line
-from forgelens.operators.partitions import has_few_partitions
+from forgelens.operators.partitions import is_small_for_cluster
 from forgelens.operators.ranking import first_per_key
 from forgelens.sources import gzip_text
 from forgelens.sources.gzip_text import DONE, TRUNCATED
@@ -40,7 +40,7 @@ def _without_body(files: DataFrame, added: str) -> StructType:
 
 def inspect_bodies(files: DataFrame) -> DataFrame:
     """Replace ``body`` with its ``status`` and, for a whole file, its ``text_bytes``."""
-    if has_few_partitions(files):
+    if is_small_for_cluster(files):
         files = files.hint("rebalance", "fetch_id")
     schema = _without_body(files, "status string, text_bytes bigint")
     return files.mapInArrow(gzip_text.inspect_batches, schema)
@@ -62,7 +62,7 @@ def unpack_bodies(files: DataFrame, readable: Collection[str] = (DONE, TRUNCATED
     )
     unpack = partial(gzip_text.unpack_batches, readable=tuple(readable))
     schema = _without_body(files, "status string, first_line_no bigint, lines array<string>")
-    if has_few_partitions(files):
+    if is_small_for_cluster(files):
         # One task must inflate a file, but all cores can share the parsing of its text.
         blocks = files.hint("rebalance", "fetch_id").mapInArrow(unpack, schema)
         blocks = blocks.hint("rebalance", "fetch_id", "first_line_no")

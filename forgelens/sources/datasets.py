@@ -15,7 +15,7 @@ def open_tables(spark: SparkSession, location: str, *tables: Table) -> Snapshot:
     found = {}
     for table in tables or (*INTAKE_TABLES, *ACTIVITY_TABLES, *LOADER_TABLES):
         if store.folder.has(name := f"{table.name}.parquet"):
-            found[table.name] = Contents(table.schema, (Part(store.folder.url_of(name)),))
+            found[table.name] = Contents.of(table, Part(store.folder.url_of(name)))
     return Snapshot(spark, tables=found)
 
 

@@ -24,6 +24,7 @@ _MEMBER_START = b"\x1f\x8b\x08"
 BLOCK_BYTES = 1 << 20
 _INPUT_BYTES = 1 << 16
 _OUTPUT_BATCH_BYTES = 8 << 20
+_KEPT_BYTES = 64 << 20
 
 
 def inflate(body: bytes | memoryview) -> Iterator[bytes]:
@@ -49,28 +50,33 @@ def inflate(body: bytes | memoryview) -> Iterator[bytes]:
             return
 
 
-def inspect(body: bytes | memoryview) -> tuple[str, int | None]:
-    """A body's status and, if it is whole, the length of its text."""
+def inspect(body: bytes | memoryview, keep_bytes: int = 0) -> tuple[str, int, list[bytes] | None]:
+    """A body's status, the length of its text, and the text's pieces if it fits ``keep_bytes``."""
+    status, size, pieces = DONE, 0, []
     try:
-        return DONE, sum(len(piece) for piece in inflate(body))
+        for piece in inflate(body):
+            size += len(piece)
+            if size <= keep_bytes:
+                pieces.append(piece)
     except EOFError:
-        return TRUNCATED, None
+        status = TRUNCATED
     except zlib.error:
-        return CORRUPT, None
+        status = CORRUPT
+    return status, size, pieces if size <= keep_bytes else None
 
 
-def text_blocks(body: bytes | memoryview) -> Iterator[tuple[int, str]]:
-    """Yield the text of a whole or cut body as blocks of lines, each with its first line number."""
+def line_blocks(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Regroup a whole or cut text into blocks of lines, each with the number of its first line."""
     line_no, unfinished = 1, []
     with suppress(EOFError):
-        for piece in inflate(body):
+        for piece in pieces:
             lines, line_feed, rest = piece.rpartition(b"\n")
             if line_feed:
-                yield line_no, b"".join([*unfinished, lines]).decode(errors="replace")
+                yield line_no, b"".join([*unfinished, lines])
                 line_no, unfinished = line_no + piece.count(b"\n"), []
             unfinished.append(rest)
     if last_line := b"".join(unfinished):
-        yield line_no, last_line.decode(errors="replace")
+        yield line_no, last_line
 
 
 def _bodies(files: pa.RecordBatch) -> Iterator[bytes | memoryview]:
@@ -78,13 +84,14 @@ def _bodies(files: pa.RecordBatch) -> Iterator[bytes | memoryview]:
 
 
 def inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``body`` with ``status`` and ``text_bytes``."""
+    """Replace the column ``body`` with ``status`` and, for a whole file, ``text_bytes``."""
     for files in batches:
         found = [inspect(body) for body in _bodies(files)]
+        sizes = [size if status == DONE else None for status, size, _ in found]
         yield (
             files.drop_columns("body")
-            .append_column("status", pa.array([status for status, _ in found], pa.string()))
-            .append_column("text_bytes", pa.array([size for _, size in found], pa.int64()))
+            .append_column("status", pa.array([status for status, _, _ in found], pa.string()))
+            .append_column("text_bytes", pa.array(sizes, pa.int64()))
         )
 
 
@@ -94,14 +101,16 @@ def unpack_batches(
     """Replace the column ``body`` with ``status``, ``first_line_no`` and ``lines``.
 
     Every file gives one row without lines. If its status is ``readable``, one row per block
-    follows. The checksum comes last, so a body is inflated twice rather than held in memory.
+    follows. The checksum comes last, so a long text is inflated twice rather than kept.
     """
     for files in batches:
         described, rows, size = files.drop_columns("body"), [], 0
         for index, body in enumerate(_bodies(files)):
-            status, _ = inspect(body)
+            status, _, kept = inspect(body, _KEPT_BYTES)
             rows.append((index, status, None, None))
-            for line_no, text in text_blocks(body) if status in readable else ():
+            if status not in readable:
+                continue
+            for line_no, text in line_blocks(inflate(body) if kept is None else kept):
                 rows.append((index, status, line_no, text))
                 size += len(text)
                 if size >= _OUTPUT_BATCH_BYTES:
@@ -117,5 +126,13 @@ def _block_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         files.take(list(indexes))
         .append_column("status", pa.array(statuses, pa.string()))
         .append_column("first_line_no", pa.array(line_numbers, pa.int64()))
-        .append_column("lines", pc.split_pattern(pa.array(texts, pa.string()), "\n"))
+        .append_column("lines", pc.split_pattern(_decoded(texts), "\n"))
     )
+
+
+def _decoded(texts: Iterable[bytes | None]) -> pa.Array:
+    """Bytes that are not UTF-8 become U+FFFD."""
+    try:
+        return pa.array(texts, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text and text.decode(errors="replace") for text in texts], pa.string())

@@ -12,7 +12,9 @@ from forgelens.store.versions import Store
 from forgelens.tables import EVENTS
 
 _PROPERTY = "promoted_fields"
-_READERS = {"string": Json.string, "integer": Json.integer, "boolean": Json.boolean}
+
+# The kinds of value that can be promoted, and how each is read.
+KINDS = {"string": Json.string, "integer": Json.integer, "boolean": Json.boolean}
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,8 @@ class PayloadField:
     kind: str
 
     def __post_init__(self) -> None:
-        if self.kind not in _READERS:
-            raise ValueError(f"kind must be one of {', '.join(_READERS)}, not {self.kind!r}")
+        if self.kind not in KINDS:
+            raise ValueError(f"kind must be one of {', '.join(KINDS)}, not {self.kind!r}")
 
 
 COMMON_FIELDS = (
@@ -41,7 +43,7 @@ def with_payload_fields(events: DataFrame, fields: Sequence[PayloadField]) -> Da
     if not fields:
         return events
     payload = Json("_payload")
-    values = {field.column: _READERS[field.kind](payload[field.path]) for field in fields}
+    values = {field.column: KINDS[field.kind](payload[field.path]) for field in fields}
     return with_json(events, "_payload", "raw_payload").withColumns(values).drop("_payload")
 
 

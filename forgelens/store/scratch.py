@@ -7,6 +7,9 @@ whether it is small enough to broadcast.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -17,6 +20,8 @@ from forgelens.store.parquet import Written, write_measured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -52,9 +57,23 @@ class Saved(Written):
 def save(rows: DataFrame, /, **metrics: Column) -> Saved:
     """Compute ``rows`` now, together with their number and any aggregates given by name."""
     written = write_measured(rows, scratch_path(rows.sparkSession, "rows"), metrics)
-    return Saved(written.path, written.rows, written.count, written.metrics)
+    saved = Saved(written.path, written.rows, written.count, written.metrics)
+    if scope := _SCOPE.get():
+        scope.enter_context(saved)
+    return saved
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that reads them several times."""
     return save(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at the end of the block, everything that was saved in it.
+
+    A result may read saved rows, so use it or write it out within the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

@@ -27,8 +27,15 @@ class Part:
 
 @dataclass(frozen=True)
 class Contents:
+    """All it takes to read a table. ``upsert_key`` is empty unless newer rows replace older."""
+
     schema: StructType
-    parts: tuple[Part, ...] = ()
+    upsert_key: tuple[str, ...]
+    parts: tuple[Part, ...]
+
+    @classmethod
+    def of(cls, table: Table, *parts: Part) -> Contents:
+        return cls(table.schema, table.key if table.upserted else (), parts)
 
 
 @dataclass(frozen=True)
@@ -40,11 +47,13 @@ class Snapshot:
     tables: Mapping[str, Contents] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
-    def contents(self, table: Table) -> Contents:
-        return self.tables.get(table.name) or Contents(table.schema)
+    def contents(self, table: Table | str) -> Contents:
+        if isinstance(table, str):
+            return self.tables[table]
+        return self.tables.get(table.name) or Contents.of(table)
 
-    def read(self, table: Table, folders: Column | None = None) -> DataFrame:
-        """The table's rows; none if it does not exist.
+    def read(self, table: Table | str, folders: Column | None = None) -> DataFrame:
+        """The rows of a table, given by name or declaration. A declared one may be missing.
 
         ``folders`` is a condition on partition columns. It skips folders of the parts that are
         partitioned, and leaves other parts whole.
@@ -57,10 +66,10 @@ class Snapshot:
                 found = read_folders(self.spark, contents.schema, [part.path])
                 wanted = found if folders is None else found.filter(folders)
                 rows = rows.unionByName(wanted.select(contents.schema.fieldNames()))
-        if table.upserted and len(contents.parts) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(REVISION))
+        if contents.upsert_key and len(contents.parts) > 1:
+            newest_first = Window.partitionBy(*contents.upsert_key).orderBy(F.desc(REVISION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1")
-        return rows.drop("_age", REVISION) if table.upserted else rows
+        return rows.drop("_age", REVISION) if contents.upsert_key else rows
 
     def added_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were written to the table after an earlier snapshot was taken."""

@@ -4,6 +4,7 @@ No job here sets a watermark, because no event may be dropped for its age. What
 remember lies in tables of the store or in RocksDB, never on an executor's heap.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelens.store.scratch import scratch_scope
 from forgelens.store.versions import Change, Store
 
 # Applied to a job unless the session sets them itself.
@@ -22,6 +24,7 @@ _STATE_SETTINGS = {
     # One state store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class StreamJob:
             .option("checkpointLocation", store.folder.url_of(f"_streams/{self.name}"))
             .trigger(**trigger)
         )
-        with _defaults(source.sparkSession, _STATE_SETTINGS):
+        with _STARTING, _defaults(source.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
     def drain(self, source: DataFrame, store: Store) -> None:
@@ -61,7 +64,7 @@ class StreamJob:
         """
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = {"query_id": query_id, "batch_id": batch_id}
-        with store.change() as change:
+        with scratch_scope(), store.change() as change:
             if change.properties.get(f"stream:{self.name}") == progress:
                 # Stateful steps save their state only while their output is being read.
                 batch.write.format("noop").mode("append").save()

@@ -16,13 +16,15 @@ from forgelens.tables import COMMITS, EVENTS
 LAST_BATCH = "last_batch"
 
 
-def file_loading(window: HourWindow = DEFAULT_WINDOW, loader: Loader = DEFAULT_LOADER) -> StreamJob:
+def file_loading(
+    window: HourWindow = DEFAULT_WINDOW, loader: Loader = DEFAULT_LOADER, name: str = "file_loading"
+) -> StreamJob:
     """Loads a stream of fetches. The store ends up as after one load of them all."""
 
     def apply(change: Change, fetches: DataFrame) -> None:
         change.properties[LAST_BATCH] = asdict(loader.load_files(change, fetches, window))
 
-    return StreamJob("file_loading", apply)
+    return StreamJob(name, apply)
 
 
 def line_loading(loader: Loader = DEFAULT_LOADER) -> StreamJob:
