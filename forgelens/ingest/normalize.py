@@ -14,6 +14,7 @@ from forgelens.functions.logins import BOT_PATTERNS, looks_like_bot
 from forgelens.ingest.envelope import EVENT_FIELDS
 from forgelens.ingest.event_types import BUILT_IN_HANDLERS
 from forgelens.ingest.handlers import COMMIT_LIST, CONTRIBUTION_LIST, Handler, Handlers, Payload
+from forgelens.tables import EVENTS
 from forgelens.vocabulary import FUNNEL_TYPES
 
 
@@ -86,7 +87,9 @@ class Normalizer:
         for applies, columns in self._hook_results("columns"):
             for name, value in columns.items():
                 cases[name].append((applies, value))
-        return {name: _first_case(values) for name, values in cases.items()}
+        common = (*EVENT_FIELDS, "is_bot")
+        unfilled = {c.name: F.lit(None).cast(c.dataType) for c in EVENTS.schema if c.name not in common}
+        return unfilled | {name: _first_case(values) for name, values in cases.items()}
 
     @cached_property
     def _extracted(self) -> dict[str, Column]:

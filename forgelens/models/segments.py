@@ -25,7 +25,8 @@ def developer_segments(events: DataFrame, segments: int = 6, min_events: int = 5
         events.filter(~F.col("is_bot") & (F.col("actor_login") != ""))
         .groupBy("actor_login")
         .agg(F.count("*").alias("event_count"), *event_mix())
-        .filter(F.col("event_count") >= min_events)
+        .filter(F.col("event_count") >= min_events),
+        differ=F.min(F.array(*SHARES)) != F.max(F.array(*SHARES)),
     )
     assigned = profiles.rows.withColumn("segment", _nearest(_centres(profiles, segments)))
     means = [F.round(F.avg(share), _DECIMALS).alias(share) for share in SHARES]
@@ -42,7 +43,7 @@ def developer_segments(events: DataFrame, segments: int = 6, min_events: int = 5
 
 
 def _centres(profiles: Saved, segments: int) -> list[list[float]]:
-    if profiles.count < 2 or segments < 2:
+    if segments < 2 or not profiles.metrics["differ"]:
         return [[0.0] * len(SHARES)]
     # The first centres are drawn by position, so rows are laid out by their values alone.
     points = (

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.utc import utc_day
 from forgelens.ingest.audit import audit_tables
-from forgelens.sources.datasets import read_tables, working_copy
+from forgelens.sources.datasets import open_existing, read_tables
 from forgelens.store import bots, layout, promoted
+from forgelens.store.versions import Store
 from forgelens.tables import ACTIVITY_TABLES, EVENTS
 
 # The bot patterns with "-ci" added, and without "-bot", which also catches people.
 REVISED_BOT_PATTERNS = ("[bot]", "_bot", "-ci", "dependabot", "github-actions", "renovate")
 
 
+def _copy_of_events(spark: SparkSession, location: str) -> Store:
+    return Store.copy_of(open_existing(spark, location, EVENTS))
+
+
 def store_consistency_audit(spark: SparkSession, location: str) -> DataFrame:
     """The events about which the four tables disagree."""
     return audit_tables(*read_tables(spark, location, *ACTIVITY_TABLES))
@@ -22,7 +27,7 @@ def store_consistency_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def promote_payload_columns(spark: SparkSession, location: str) -> DataFrame:
     """Widen the event table with five often used payload fields, and give those."""
-    store = working_copy(spark, location, EVENTS)
+    store = _copy_of_events(spark, location)
     promoted.promote(store, promoted.COMMON_FIELDS)
     added = [field.column for field in promoted.COMMON_FIELDS]
     return store.read(EVENTS).select("event_id", "event_type", *added)
@@ -32,12 +37,12 @@ def reflag_bots(
     spark: SparkSession, location: str, patterns: Sequence[str] = REVISED_BOT_PATTERNS
 ) -> DataFrame:
     """Flag the stored events by other bot patterns, and give the logins whose flag changed."""
-    return bots.reflag_bots(working_copy(spark, location, EVENTS), patterns)
+    return bots.reflag_bots(_copy_of_events(spark, location), patterns)
 
 
 def compact_event_store(spark: SparkSession, location: str) -> DataFrame:
     """Lay the event table out by type and day, and tell what each such part holds."""
-    store = working_copy(spark, location, EVENTS)
+    store = _copy_of_events(spark, location)
     layout.compact(store, EVENTS)
     return (
         store.read(EVENTS)

@@ -19,11 +19,17 @@ def open_tables(spark: SparkSession, location: str, *tables: Table) -> Snapshot:
     return Snapshot(spark, tables=found)
 
 
-def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Tables that must exist, all from the same state of the location."""
+def open_existing(spark: SparkSession, location: str, *tables: Table) -> Snapshot:
+    """Like ``open_tables``, but a missing table is an error instead of empty."""
     snapshot = open_tables(spark, location, *tables)
     if missing := [table.name for table in tables if table.name not in snapshot.tables]:
         raise FileNotFoundError(f"{location} has no table {', '.join(missing)}")
+    return snapshot
+
+
+def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """Tables that must exist, all from the same state of the location."""
+    snapshot = open_existing(spark, location, *tables)
     return [snapshot.read(table) for table in tables]
 
 
