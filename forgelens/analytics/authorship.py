@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import floor_div
+from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import first_per_key, top_per_group
+from forgelens.store.scratch import materialize
 from forgelens.vocabulary import PULL_REQUEST
 
 AUTHOR = ("author_name", "author_email")
@@ -113,28 +115,19 @@ def bus_factors(commits: DataFrame) -> DataFrame:
 
 def repushed_commits(commits: DataFrame) -> DataFrame:
     """Commits that came in several pushes, with when, where and by whom they first appeared."""
+    copies = commits.dropna(subset="sha").groupBy("sha").count()
+    repeated = materialize(copies.filter(F.col("count") > 1).select("sha"))
     origin = F.min(F.struct("pushed_at", "commit_id", "repo_id", "pusher_login"))
-    pushes = (
-        commits.filter(F.col("sha").isNotNull())
-        .groupBy("sha", "event_id")
-        .agg(F.bool_or("forced").alias("forced"), origin.alias("origin"))
-    )
-    repeated = (
-        pushes.groupBy("sha")
+    return (
+        lookup(commits, repeated, "sha", "left_semi")
+        .groupBy("sha")
         .agg(
-            F.count("*").alias("pushes"),
-            F.count_if("forced").alias("forced_pushes"),
-            F.min("origin").alias("origin"),
+            F.count_distinct("event_id").alias("pushes"),
+            F.count_distinct(F.when(F.col("forced"), F.col("event_id"))).alias("forced_pushes"),
+            F.count_distinct("repo_id").alias("repos"),
+            origin["pushed_at"].alias("first_pushed_at"),
+            origin["repo_id"].alias("origin_repo_id"),
+            origin["pusher_login"].alias("origin_pusher"),
         )
         .filter(F.col("pushes") > 1)
     )
-    spread = commits.groupBy("sha").agg(F.count_distinct("repo_id").alias("repos"))
-    return repeated.join(spread, "sha").select(
-        "sha",
-        "pushes",
-        "forced_pushes",
-        "repos",
-        F.col("origin.pushed_at").alias("first_pushed_at"),
-        F.col("origin.repo_id").alias("origin_repo_id"),
-        F.col("origin.pusher_login").alias("origin_pusher"),
-    )

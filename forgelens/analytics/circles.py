@@ -82,7 +82,9 @@ def collaboration_triangles(contributions: DataFrame, min_shared: int = MIN_SHAR
     )
 
 
-def developer_influence(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def developer_influence(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """PageRank over trust: merging someone's pull request endorses its author."""
     merger, author = F.col("actor_login"), F.col("pr_author_login")
     links = (

@@ -19,7 +19,9 @@ PROFILES = Table(
 )
 
 
-def developer_profiles(events: DataFrame, commits: DataFrame, contributions: DataFrame) -> DataFrame:
+def developer_profiles(
+    events: DataFrame, commits: DataFrame, contributions: DataFrame
+) -> DataFrame:
     """Activity, pull requests, commits and main language of everyone who acted or authored."""
     acting = events.groupBy(F.col("actor_login").alias("login")).agg(
         F.count("*").alias("event_count"),

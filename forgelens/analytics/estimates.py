@@ -11,6 +11,9 @@ from forgelens.operators.joins import lookup
 from forgelens.store.scratch import materialize
 from forgelens.tables import Table
 
+# The sketches of a large scan are combined in bundles first, so that no task gets them all.
+_SKETCHES_PER_TASK = 1000
+
 DAILY_ACTOR_SKETCHES = Table(
     "daily_actor_sketches",
     """event_type string NOT NULL, activity_day date NOT NULL, event_count bigint NOT NULL,
@@ -74,16 +77,23 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and the share {share}, not at {error}")
     threshold = share - error / 2
+    reported = math.ceil(1 / (share - error))
     # A frequent-items sketch of m counters errs by at most 3.5 / m of the total.
-    counters, reported = math.ceil(3.5 / (error / 2)), math.ceil(1 / (share - error))
+    counters = max(math.ceil(3.5 / (error / 2)), reported)
     values = {"actor": F.col("actor_login"), "repo": F.col("repo_id").cast("string")}
-    sizes = F.lit(reported), F.lit(max(counters, reported))
-    sketches = events.agg(
-        F.count("*").alias("events"),
-        *(F.call_function("approx_top_k", v, *sizes).alias(name) for name, v in values.items()),
+    sketches = (
+        F.call_function("approx_top_k_accumulate", value, F.lit(counters)).alias(name)
+        for name, value in values.items()
     )
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"))
+    top = F.call_function("approx_top_k_estimate", combined, F.lit(reported))
     return (
-        sketches.unpivot("events", list(values), "dimension", "top")
+        events.withColumn("bundle", F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
+        .groupBy("bundle")
+        .agg(F.count("*").alias("events"), *sketches)
+        .unpivot("events", list(values), "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(F.sum("events").alias("events"), top.alias("top"))
         .select("dimension", "events", F.inline("top").alias("hitter", "estimated_events"))
         .filter(F.col("estimated_events") > threshold * F.col("events"))
         .drop("events")

@@ -103,7 +103,7 @@ def conversion_funnel(
 def stargazer_funnel(
     funnel: DataFrame, fork_within: timedelta = FORK_WITHIN, pr_within: timedelta = PR_WITHIN
 ) -> DataFrame:
-    """Conversion by people: stargazers who fork, and forkers, starred or not, who open a request."""
+    """Conversion by people: stargazers who fork, and any forkers who open a pull request."""
     named = funnel.filter(F.col("actor_login") != "")
     from_stars = star_to_fork(named, fork_within).select(
         *VISITOR, F.col("forked_at").isNotNull().alias("star_converted")

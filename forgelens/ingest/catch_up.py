@@ -33,9 +33,9 @@ def resume(
     """
     with store.change() as change:
         manifest = including_feeds(change.read(MANIFEST), fetches)
-        due = pending_hours(manifest, window, as_of or window.end)
+        due = pending_hours(manifest, window, as_of or window.end).select(*FILE_KEY)
         files = delivered(fetches, window)
-        whole = _first_whole_among(files, lookup(files, due.select(*FILE_KEY), FILE_KEY, "left_semi"))
+        whole = _first_whole_among(files, lookup(files, due, FILE_KEY, "left_semi"))
         marks = materialize(_marks_before_and_after(manifest, whole, window))
         reached = filename_to_hour(F.col("filename")) <= F.col("new_mark")
         in_turn = _with_ids(files, whole.join(marks, "feed_id").filter(reached))

@@ -36,7 +36,9 @@ def _push_bad_path(payload: Payload) -> Column:
     listed, commits = payload.fields["commits"], payload.json["commits"]
     is_true_scalar = commits.kind().isin("boolean", "number") & commits.is_truthy()
     lacks_author = F.exists(listed, lambda commit: commit["author"].isNull())
-    bad_author = F.exists(commits.elements(), lambda commit: _displaces_object(Json(commit)["author"]))
+    bad_author = F.exists(
+        commits.elements(), lambda commit: _displaces_object(Json(commit)["author"])
+    )
     return F.coalesce(
         F.when(listed.isNull() & is_true_scalar, "commits"),
         F.when(lacks_author & bad_author, "commits.author"),

@@ -29,6 +29,7 @@ from forgelens.ingest.progress import save_marks
 from forgelens.ingest.quality import event_counters, file_counters, line_counters
 from forgelens.sources.archives import delivered
 from forgelens.store.parallel import run_together
+from forgelens.store.parquet import Written
 from forgelens.store.scratch import Saved, save
 from forgelens.store.versions import Change, Store
 from forgelens.tables import (
@@ -46,6 +47,9 @@ log = logging.getLogger(__name__)
 
 ALL_TABLES = (*ACTIVITY_TABLES, QUARANTINE)
 
+# Columns of a batch that only one table needs.
+_BULKY_COLUMNS = {EVENTS: "raw_payload", COMMITS: "commits", CONTRIBUTIONS: "contributions"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -64,11 +68,12 @@ class Loader:
     tables: Collection[Table] = ALL_TABLES
 
     def load_events(self, change: Change, raw_events: DataFrame) -> LoadReport:
-        rows = self.normalizer(distinct_arrivals(raw_events))
-        with self._stage(rows, {}) as batch:
+        """Load validated events. A row that was delivered twice counts once."""
+        with self._stage(distinct_arrivals(raw_events), {}) as batch:
             return self.write_tables(change, batch)
 
     def load_lines(self, change: Change, feed_lines: DataFrame) -> LoadReport:
+        """Load the valid lines of a feed, and quarantine the others."""
         with self._stage_lines(lines_of_feed(feed_lines), {}) as batch:
             return self.write_tables(change, batch)
 
@@ -78,6 +83,7 @@ class Loader:
             return self.write_files(change, batch, window)
 
     def stage_files(self, files: DataFrame, file_order: Sequence[str] = ("fetch_id",)) -> Saved:
+        """Unpack and parse delivered files, which count as arriving in ``file_order``."""
         return self._stage_lines(lines_of_files(files, file_order), file_counters())
 
     def write_files(self, change: Change, batch: Saved, window: HourWindow) -> LoadReport:
@@ -88,42 +94,52 @@ class Loader:
         return report
 
     def write_tables(self, change: Change, batch: Saved) -> LoadReport:
-        events = accepted(batch.rows)
-        event_rows = events.select("arrival", *self.normalizer.event_columns)
-        edges, steps = contribution_rows(events), funnel_rows(events)
-        writers = {
-            EVENTS: partial(sinks.insert_events, change, event_rows),
-            COMMITS: partial(sinks.insert_commits, change, commit_rows(events)),
-            CONTRIBUTIONS: partial(sinks.insert_new, change, CONTRIBUTIONS, edges),
-            FUNNEL: partial(sinks.insert_new, change, FUNNEL, steps),
-        }
-        if QUARANTINE.name in batch.metrics:
-            writers[QUARANTINE] = partial(sinks.quarantine, change, rejected(batch.rows))
-        tables = [table for table in writers if table in self.tables]
+        """Write the tables side by side. One to which the batch offers nothing is only declared."""
+        counters = dict(batch.metrics)
+        tables = [table for table in self.tables if table.name in counters]
+        offered = {table.name: counters.pop(table.name) for table in tables}
         change.create(*tables)
-
-        offered = {table.name: batch.metrics[table.name] for table in tables}
-        writes = {t.name: partial(writers[t], offered[t.name]) for t in tables if offered[t.name]}
+        writes = {
+            table.name: partial(self._write_table, change, table, batch.rows, offered[table.name])
+            for table in tables
+            if offered[table.name]
+        }
         written = run_together(change.base.spark, writes)
         inserted = {name: written[name].count if name in written else 0 for name in offered}
-        table_names = {table.name for table in writers}
-        counters = {name: n for name, n in batch.metrics.items() if name not in table_names}
         log.info("batch written: %s, offered %s, inserted %s", counters, offered, inserted)
         return LoadReport(counters, offered, inserted)
 
+    def _write_table(self, change: Change, table: Table, batch: DataFrame, offers: int) -> Written:
+        if table == QUARANTINE:
+            return sinks.quarantine(change, rejected(batch), offers)
+        events = accepted(batch)
+        if table == EVENTS:
+            rows = events.select("arrival", *self.normalizer.event_columns)
+            return sinks.insert_events(change, rows, offers)
+        if table == COMMITS:
+            return sinks.insert_commits(change, commit_rows(events), offers)
+        rows = contribution_rows(events) if table == CONTRIBUTIONS else funnel_rows(events)
+        return sinks.insert_new(change, table, rows, offers)
+
     def _stage_lines(self, lines: DataFrame, counters: Mapping[str, Column]) -> Saved:
-        rows = self.normalizer(parse_lines(lines))
-        rejects = {QUARANTINE.name: F.count("reject_reason")}
-        return self._stage(rows, {**counters, **line_counters(), **rejects})
+        rejects = {QUARANTINE.name: F.count("reject_reason")} if QUARANTINE in self.tables else {}
+        return self._stage(parse_lines(lines), {**counters, **line_counters(), **rejects})
 
-    def _stage(self, normalized: DataFrame, counters: Mapping[str, Column]) -> Saved:
+    def _stage(self, events: DataFrame, counters: Mapping[str, Column]) -> Saved:
+        """Normalise and save a batch, measuring by table name how many rows it offers."""
         offers = {
-            EVENTS.name: F.count("event_id"),
-            COMMITS.name: zero_if_null(F.sum(F.array_size("commits"))),
-            CONTRIBUTIONS.name: zero_if_null(F.sum(F.array_size("contributions"))),
-            FUNNEL.name: F.count_if(F.col("event_type").isin(*FUNNEL_TYPES)),
+            EVENTS: F.count("event_id"),
+            COMMITS: zero_if_null(F.sum(F.array_size("commits"))),
+            CONTRIBUTIONS: zero_if_null(F.sum(F.array_size("contributions"))),
+            FUNNEL: F.count_if(F.col("event_type").isin(*FUNNEL_TYPES)),
         }
-        return save(normalized, **counters, **event_counters(self.normalizer.handlers), **offers)
+        unused = [column for table, column in _BULKY_COLUMNS.items() if table not in self.tables]
+        return save(
+            self.normalizer(events).drop("handler", *unused),
+            **counters,
+            **event_counters(self.normalizer.handlers),
+            **{table.name: count for table, count in offers.items() if table in self.tables},
+        )
 
 
 DEFAULT_LOADER = Loader()

@@ -17,6 +17,8 @@ from forgelens.ingest.handlers import COMMIT_LIST, CONTRIBUTION_LIST, Handler, H
 from forgelens.tables import EVENTS
 from forgelens.vocabulary import FUNNEL_TYPES
 
+_COMMON_COLUMNS = (*EVENT_FIELDS, "is_bot")
+
 
 @dataclass(frozen=True, eq=False)
 class _Route:
@@ -53,7 +55,7 @@ class Normalizer:
     @property
     def event_columns(self) -> list[str]:
         """The columns that belong in the event table."""
-        return [*EVENT_FIELDS, "is_bot", *self._typed_columns]
+        return [*_COMMON_COLUMNS, *self._typed_columns]
 
     @cached_property
     def _routes(self) -> list[_Route]:
@@ -87,8 +89,11 @@ class Normalizer:
         for applies, columns in self._hook_results("columns"):
             for name, value in columns.items():
                 cases[name].append((applies, value))
-        common = (*EVENT_FIELDS, "is_bot")
-        unfilled = {c.name: F.lit(None).cast(c.dataType) for c in EVENTS.schema if c.name not in common}
+        unfilled = {
+            column.name: F.lit(None).cast(column.dataType)
+            for column in EVENTS.schema
+            if column.name not in _COMMON_COLUMNS
+        }
         return unfilled | {name: _first_case(values) for name, values in cases.items()}
 
     @cached_property

@@ -41,13 +41,14 @@ def high_water_marks(manifest: DataFrame, window: HourWindow) -> DataFrame:
     the file to ask for, and ``hours_beyond_gap`` counts the hours that are loaded after it.
     """
     run = F.col("run")
+    first_missing = F.when(run < window.hours, window.hour_at(run))
     return (
         _hours_by_feed(manifest, window)
         .withColumn("run", F.array_min(_not_loaded(window.hours)))
         .select(
             "feed_id",
             F.when(run > 0, window.hour_at(run - 1)).alias("mark"),
-            F.when(run < window.hours, hour_to_filename(window.hour_at(run))).alias("next_filename"),
+            hour_to_filename(first_missing).alias("next_filename"),
             (F.array_size("loaded") - run).cast("bigint").alias("hours_beyond_gap"),
         )
     )

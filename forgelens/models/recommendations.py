@@ -44,9 +44,8 @@ def recommend_repos(
             "popular": lambda: most_popular_unjoined(known, places),
         },
     )
-    scores = (
-        lists["alike"].unionByName(lists["popular"]).groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    )
+    candidates = lists["alike"].unionByName(lists["popular"])
+    scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
     best = top_per_group(scores, ["actor_login"], [F.desc("score"), "repo_id"], places, "place")
     rows = materialize(best.select("actor_login", F.col("place").cast("int"), "repo_id", "score"))
     return reported("recommendations", rows, _hit_rates(known, future, rows, lists["popular"]))

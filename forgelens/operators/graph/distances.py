@@ -18,7 +18,7 @@ def distances_from(memberships: DataFrame, seed: object) -> DataFrame:
     """
     spark = memberships.sparkSession
     start = memberships.filter(F.col("member") == F.lit(seed)).select("member").distinct()
-    levels = [save(start.select("member", F.lit(0).alias("distance"), F.col("member").alias("via")))]
+    levels = [save(start.withColumns({"distance": F.lit(0), "via": F.col("member")}))]
     schema = levels[0].rows.schema
     for distance in count(1):
         if not levels[-1].count:

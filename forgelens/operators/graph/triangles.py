@@ -14,7 +14,8 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     points to more than the square root of twice the number of edges, which bounds the lists.
     """
     nodes = degrees(edges)
-    ranked = lookup(lookup(edges, nodes.toDF("a", "degree_a"), "a"), nodes.toDF("b", "degree_b"), "b")
+    ranked = lookup(edges, nodes.toDF("a", "degree_a"), "a")
+    ranked = lookup(ranked, nodes.toDF("b", "degree_b"), "b")
     ends = [F.struct(F.col(f"degree_{x}").alias("degree"), F.col(x).alias("node")) for x in "ab"]
     arrows = ranked.select(
         F.least(*ends)["node"].alias("low"), F.greatest(*ends)["node"].alias("high")

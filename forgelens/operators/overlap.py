@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import top_per_group
-from forgelens.store.scratch import materialize, save
+from forgelens.store.scratch import Saved, materialize, save
 
 # A group with more members than this is crowded, and is compared in blocks by separate tasks.
 CROWDED = 500
@@ -37,7 +37,7 @@ def overlapping_pairs(
     ``weight_product`` their products. ``jaccard`` is the shared part of all the two's groups.
     With ``involving``, a table of members, only the pairs that include one of them are given.
     """
-    sized = _sized(memberships)
+    sized = _sized(memberships).rows
     profiles = _profiles(sized, min_shared)
     if involving is not None:
         chosen = involving.select("member").distinct().withColumn("sought", F.lit(True))
@@ -48,7 +48,7 @@ def overlapping_pairs(
 
 def similar_pairs(memberships: DataFrame, min_jaccard: float, min_groups: int = 1) -> DataFrame:
     """All pairs whose ``jaccard`` reaches the limit, among members with ``min_groups`` groups."""
-    sized = _sized(memberships)
+    sized = _sized(memberships).rows
     profiles = _profiles(sized, 1, min_jaccard).filter(F.col("degree") >= min_groups)
     return _pairs(sized, profiles, F.lit(True)).filter(F.col("jaccard") >= min_jaccard)
 
@@ -102,18 +102,19 @@ def _contending_pairs(
     can make anyone's list that way. The others are still found through their smaller groups.
     """
     sized = _sized(memberships)
-    profiles = _profiles(sized, min_shared)
-    tie_order = ["degree", "member"] if prefer_small else ["member"]
-    in_crowds = profiles.filter(F.col("crowd").isNotNull())
-    firsts = top_per_group(in_crowds, ["crowd"], tie_order, n + 1).select("member", "rank")
-    sought = (F.col("size") <= CROWDED) | F.col("rank").isNotNull()
-    pairs = _pairs(sized, profiles.join(firsts, "member", "left"), sought)
-    return pairs.filter(F.col("shared") >= min_shared)
+    profiles, sought = _profiles(sized.rows, min_shared), F.col("size") <= CROWDED
+    if sized.metrics["has_crowds"]:
+        tie_order = ["degree", "member"] if prefer_small else ["member"]
+        firsts = top_per_group(profiles.dropna(subset="crowd"), ["crowd"], tie_order, n + 1)
+        profiles = profiles.join(firsts.select("member", "rank"), "member", "left")
+        sought |= F.col("rank").isNotNull()
+    return _pairs(sized.rows, profiles, sought).filter(F.col("shared") >= min_shared)
 
 
-def _sized(memberships: DataFrame) -> DataFrame:
+def _sized(memberships: DataFrame) -> Saved:
+    """The memberships with the ``size`` of their group."""
     sizes = memberships.groupBy("group").agg(F.count("weight").alias("size"))
-    return materialize(lookup(memberships, sizes, "group"))
+    return save(lookup(memberships, sizes, "group"), has_crowds=F.max("size") > CROWDED)
 
 
 def _place() -> Column:

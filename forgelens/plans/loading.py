@@ -53,7 +53,7 @@ def resume_from_mark(
 def late_file_backfill(
     spark: SparkSession, location: str, window: HourWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Load the files that were late, cut or damaged and have come whole, and tell what each adds."""
+    """Load the late, cut or damaged files that have come whole, and tell what each adds."""
     store = working_copy(spark, location, *ACTIVITY_TABLES, *LOADER_TABLES)
     return catch_up.backfill(read_table(spark, location, FILE_FETCHES), store, window)
 
@@ -111,7 +111,7 @@ def contributions_sink(spark: SparkSession, location: str) -> DataFrame:
 
 
 def funnel_sink(spark: SparkSession, location: str) -> DataFrame:
-    """The funnel table after the waiting stars, forks and pull requests have been merged into it."""
+    """The funnel table after the waiting stars, forks and pull requests have been merged in."""
     return _merged(spark, location, FUNNEL).select(*FUNNEL.key, "repo_name", "pr_action", "is_new")
 
 

@@ -2,6 +2,9 @@
 
 The statements read the tables as views of the same names, in a session set to UTC. They are
 written to be evidently right rather than fast, and the tests compare every plan with its own.
+
+``shared`` holds pieces that several statements use. ``loose`` holds exact figures for plans whose
+result may differ from them, such as estimates, or that SQL states only in part.
 """
 
 import re

@@ -1,5 +1,6 @@
 WITH RECURSIVE spellings AS (
-    SELECT trim(author_name, ' ') AS name, lower(trim(author_email, ' ')) AS email, count(*) AS commits
+    SELECT trim(author_name, ' ') AS name, lower(trim(author_email, ' ')) AS email,
+           count(*) AS commits
     FROM push_commits
     WHERE name <> '' AND email <> ''
     GROUP BY ALL

@@ -1,5 +1,7 @@
 WITH logins AS (
-    SELECT actor_login, count(*) AS event_count FROM ({{shared/first_arrivals}}) GROUP BY actor_login
+    SELECT actor_login, count(*) AS event_count
+    FROM ({{shared/first_arrivals}})
+    GROUP BY actor_login
 )
 SELECT actor_login, count(pattern) > 0 AS is_bot, arg_min(pattern, place) AS matched_pattern,
        event_count

@@ -1,6 +1,7 @@
 WITH merges AS (SELECT * FROM stored_events WHERE event_type = 'PullRequestEvent' AND pr_merged),
 maintainers AS (
-    SELECT DISTINCT repo_id, actor_login AS maintainer FROM merges WHERE NOT is_bot AND actor_login <> ''
+    SELECT DISTINCT repo_id, actor_login AS maintainer FROM merges
+    WHERE NOT is_bot AND actor_login <> ''
 )
 SELECT repo_id, maintainer,
        count(*) FILTER (actor_login = maintainer) AS merges,

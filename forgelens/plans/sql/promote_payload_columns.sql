@@ -1,5 +1,6 @@
 SELECT event_id, event_type,
-       CASE WHEN json_type(doc, '$.action') = 'VARCHAR' THEN doc ->> '$.action' END AS payload_action,
+       CASE WHEN json_type(doc, '$.action') = 'VARCHAR'
+            THEN doc ->> '$.action' END AS payload_action,
        CASE WHEN json_type(doc, '$.ref') = 'VARCHAR' THEN doc ->> '$.ref' END AS git_ref,
        CASE WHEN json_type(doc, '$.release.tag_name') = 'VARCHAR'
             THEN doc ->> '$.release.tag_name' END AS release_tag,

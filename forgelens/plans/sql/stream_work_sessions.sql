@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, created_at - lag(created_at) OVER (PARTITION BY actor_login ORDER BY created_at) AS pause
+    SELECT *, created_at - lag(created_at) OVER (PARTITION BY actor_login ORDER BY created_at)
+                  AS pause
     FROM ({{shared/first_arrivals}})
     WHERE actor_login <> ''
 ),

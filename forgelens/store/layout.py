@@ -1,12 +1,12 @@
 """Rewriting the many small appends of the loader into a layout that queries can skip through."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.utc import utc_day
+from forgelens.store.parquet import AS_COMPUTED, Layout
 from forgelens.store.snapshot import Snapshot
 from forgelens.store.versions import Change, Store
 from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS, FUNNEL, Table
@@ -34,43 +34,39 @@ def _type_folder(event_type: Column) -> Column:
     return F.concat(readable, F.lit("_"), F.hex(F.crc32(event_type.cast("binary"))))
 
 
-def _rewrite(
-    change: Change,
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str],
-    folders: Mapping[str, Column],
-) -> None:
+def _laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, Layout]:
+    folders = {}
+    if table == EVENTS:
+        folders["type_folder"] = _type_folder(F.col("event_type"))
+        folders["activity_day"] = utc_day("created_at")
+    order = SORT_ORDERS.get(table, table.key)
+    # Ranges are cut along the whole order, so a hot repository spreads over neighbouring files.
+    ranged = rows.withColumns(folders).repartitionByRange(*folders, *order)
+    return ranged, Layout(tuple(folders), order)
+
+
+def _replace_checked(change: Change, table: Table, rows: DataFrame, layout: Layout) -> None:
     expected = change.read(table).count()
-    if order:
-        # Ranges end in a unique column, so a hot repository spreads over neighbouring files.
-        placed = rows.withColumns(dict(folders)).repartitionByRange(*folders, *order)
-        rows = placed.sortWithinPartitions(*folders, *order)
-    written = change.replace(table, rows, partition_by=list(folders))
+    written = change.replace(table, rows, layout)
     if written.count != expected:
         raise RowsLost(f"{table.name} has {expected} rows, but {written.count} were rewritten")
 
 
-def _event_folders() -> dict[str, Column]:
-    return {"type_folder": _type_folder(F.col("event_type")), "activity_day": utc_day("created_at")}
-
-
 def compact(store: Store, table: Table = EVENTS) -> None:
     """Rewrite a table as one sorted part; events also get a folder per type and UTC day.
 
     Readers switch to the new copy only once its number of rows has been checked.
     """
     with store.change() as change:
-        folders = _event_folders() if table == EVENTS else {}
-        _rewrite(change, table, change.read(table), SORT_ORDERS.get(table, table.key), folders)
+        _replace_checked(change, table, *_laid_out(table, change.read(table)))
 
 
 def rewrite_events(change: Change, events: DataFrame) -> None:
     """Replace every event with an altered copy, keeping the compacted layout if there is one."""
     if any(part.partitioned for part in change.base.contents(EVENTS).parts):
-        _rewrite(change, EVENTS, events, SORT_ORDERS[EVENTS], _event_folders())
+        _replace_checked(change, EVENTS, *_laid_out(EVENTS, events))
     else:
-        _rewrite(change, EVENTS, events, (), {})
+        _replace_checked(change, EVENTS, events, AS_COMPUTED)
 
 
 def read_events(

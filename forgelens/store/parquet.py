@@ -19,14 +19,28 @@ class Written:
     metrics: Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns that name folders, and the order of rows within each file."""
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
+AS_COMPUTED = Layout()
+
+
 def write_measured(
-    rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, metrics: Mapping[str, Column], layout: Layout = AS_COMPUTED
 ) -> Written:
     """Write to a path that must not exist. The aggregates in ``metrics`` cost no extra pass."""
     observation = Observation()
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
     observed = rows.observe(observation, F.count("*").alias("_rows"), *aggregates)
-    observed.write.parquet(path, partitionBy=list(partition_by) or None)
+    if layout.sort_by:
+        observed = observed.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(layout.partition_by) or None)
     measured = dict(observation.get)
     count = measured.pop("_rows")
     read_back = read_folders(rows.sparkSession, rows.schema, [path] if count else [])

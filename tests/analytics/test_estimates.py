@@ -9,7 +9,8 @@ from tests.support.frames import records, tuples
 
 def test_heavy_hitters_among_far_more_values_than_counters(spark):
     login = "CASE WHEN id % 190 = 0 THEN '' WHEN id % 260 = 1 THEN 'almost' ELSE string(id) END"
-    events = spark.range(400_000).selectExpr(f"{login} actor_login", "if(id % 3 = 0, -1, id) repo_id")
+    repo = "CASE WHEN id % 3 = 0 THEN -1 ELSE id END"
+    events = spark.range(400_000).selectExpr(f"{login} actor_login", f"{repo} repo_id")
     found = {row[:2]: row[2] for row in tuples(estimates.heavy_hitters(events))}
     assert found == pytest.approx({("actor", ""): 2106, ("repo", "-1"): 133_334}, abs=400)
 

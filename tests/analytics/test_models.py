@@ -85,7 +85,8 @@ def test_recommendations_beat_popularity_and_ignore_the_future(spark, test_data)
 def test_someone_in_all_popular_repositories_still_gets_the_next_ones(spark):
     rows = [("busy", repo_id) for repo_id in range(30)] + [("new", 50), ("new", 51), ("new", 52)]
     found = most_popular_unjoined(frame(spark, "actor_login string, repo_id bigint", rows), 2)
-    assert_rows(found, [("busy", 50), ("busy", 51), ("new", 0), ("new", 1)], "actor_login", "repo_id")
+    expected = [("busy", 50), ("busy", 51), ("new", 0), ("new", 1)]
+    assert_rows(found, expected, "actor_login", "repo_id")
 
 
 def test_segments_do_not_depend_on_the_layout_of_the_input(events):
@@ -104,8 +105,8 @@ def test_equal_profiles_form_one_segment(spark):
 def test_each_way_of_staging_activity_stands_out(spark):
     def pushes(login, pause=lambda n: n * n, message=lambda n: "word" * n):
         for n in range(1, 40):
-            listed = [{"message": text}] if (text := message(n)) else []
-            yield event(payload={"commits": listed}, actor_login=login, created_at=at(minutes=pause(n)))
+            payload = {"commits": [{"message": text}] if (text := message(n)) else []}
+            yield event(payload=payload, actor_login=login, created_at=at(minutes=pause(n)))
 
     def own_merges(login, lines):
         payload = {"pull_request": {"additions": lines}}

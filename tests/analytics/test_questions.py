@@ -17,8 +17,9 @@ from tests.support.frames import assert_rows, frame, tuples
 def test_languages_are_ranked_by_merges_and_then_by_name(spark):
     languages = ["Python"] * 10 + ["Go"] * 5 + ["Zig", "C"]
     events = frame(spark, EVENTS, [merge("ida", language) for language in languages])
-    assert tuples(top_languages(events)) == [("ida", "Python", 10), ("ida", "Go", 5), ("ida", "C", 1)]
-    assert tuples(top_languages(events, min_merges=17, top_n=1)) == [("ida", "Python", 10)]
+    expected = [("ida", "Python", 10), ("ida", "Go", 5), ("ida", "C", 1)]
+    assert tuples(top_languages(events)) == expected
+    assert tuples(top_languages(events, min_merges=17, top_n=1)) == expected[:1]
 
 
 def test_the_bot_flag_concerns_whoever_merged(spark):
@@ -71,7 +72,8 @@ def test_conversion_rates(spark):
 
 
 def test_time_limits_include_both_ends_and_run_from_the_first_fork(spark):
-    forked = {"early": at(seconds=-1), "prompt": at(), "just": at(days=2), "late": at(days=2, seconds=1)}
+    forked = {"early": at(seconds=-1), "prompt": at()}
+    forked |= {"just": at(days=2), "late": at(days=2, seconds=1)}
     rows = [step(login, STAR, at()) for login in forked]
     rows += [step(login, FORK, time) for login, time in [*forked.items(), ("prompt", at(days=2))]]
     rows += [step(login, PULL_REQUEST, at(days=7)) for login in forked]

@@ -49,7 +49,7 @@ CASES = {
         {"commits": [3, None, {"sha": "a", "author": ""}]},
         {"commits": [(2, "a", False)], "bad_path": None},
     ),
-    "an empty push still contributes": (PUSH, {"commits": "x"}, {"commits": [], "edges": BY_PUSHER}),
+    "an empty push contributes": (PUSH, {"commits": "x"}, {"commits": [], "edges": BY_PUSHER}),
     "one bad author voids the push": (
         PUSH,
         {"commits": [{"sha": "a"}, {"author": "x"}]},

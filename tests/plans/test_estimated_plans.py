@@ -12,13 +12,7 @@ from tests.support.graphs import sets_by_first
 
 
 def test_active_developers_are_within_five_percent(result_of, database):
-    exact = database.sql(
-        """WITH named AS (SELECT *, created_at::DATE AS day FROM stored_events WHERE actor_login <> '')
-           SELECT event_type, day, count(*), count(DISTINCT actor_login),
-                  (SELECT count(DISTINCT actor_login) FROM named AS earlier
-                   WHERE earlier.event_type = named.event_type AND earlier.day <= named.day)
-           FROM named GROUP BY event_type, day"""
-    ).fetchall()
+    exact = database.sql(statement("loose/active_developers")).fetchall()
     found = sorted(tuples(result_of("approx_active_developers")))
     for estimate, truth in zip(found, sorted(exact), strict=True):
         assert estimate[:3] == truth[:3]
@@ -26,15 +20,7 @@ def test_active_developers_are_within_five_percent(result_of, database):
 
 
 def test_merge_time_quantiles_are_durations_of_nearly_the_right_rank(result_of, database):
-    exact = database.sql(
-        """SELECT language, list(seconds ORDER BY seconds) FROM (
-               SELECT first(pr_language ORDER BY created_at, event_id) FILTER (pr_merged) AS language,
-                      (min(epoch_us(created_at)) FILTER (pr_merged)
-                       - min(epoch_us(created_at)) FILTER (pr_action = 'opened')) / 1e6 AS seconds
-               FROM stored_events WHERE event_type = 'PullRequestEvent' AND pr_number IS NOT NULL
-               GROUP BY repo_id, pr_number)
-           WHERE language IS NOT NULL AND seconds >= 0 GROUP BY language ORDER BY language"""
-    ).fetchall()
+    exact = database.sql(statement("loose/merge_times")).fetchall()
     found = records(result_of("approx_merge_time_quantiles").sort_by("language"))
     for row, (language, durations) in zip(found, exact, strict=True):
         count = len(durations)
@@ -47,10 +33,7 @@ def test_merge_time_quantiles_are_durations_of_nearly_the_right_rank(result_of,
 
 
 def test_heavy_hitters_are_all_found_and_closely_counted(result_of, database):
-    exact = database.sql(
-        """SELECT 'actor', actor_login, count(*) FROM stored_events GROUP BY ALL
-           UNION ALL SELECT 'repo', repo_id::VARCHAR, count(*) FROM stored_events GROUP BY ALL"""
-    ).fetchall()
+    exact = database.sql(statement("loose/event_counts")).fetchall()
     counts, total = {row[:2]: row[2] for row in exact}, sum(row[2] for row in exact) / 2
     found = {row[:2]: row[2] for row in tuples(result_of("approx_heavy_hitters"))}
     assert found.keys() >= {value for value, count in counts.items() if count > 0.005 * total}
@@ -60,10 +43,7 @@ def test_heavy_hitters_are_all_found_and_closely_counted(result_of, database):
 
 
 def test_every_active_account_gets_a_bot_score(result_of, database):
-    accounts = database.sql(
-        """SELECT actor_login, bool_or(is_bot) FROM stored_events WHERE actor_login <> ''
-           GROUP BY ALL HAVING count(*) >= 5"""
-    ).fetchall()
+    accounts = database.sql(statement("loose/active_accounts")).fetchall()
     for plan, flag, score in (
         ("bot_behaviour_model", "flagged", "bot_score"),
         ("performative_activity_score", "is_bot", "score"),
@@ -73,23 +53,14 @@ def test_every_active_account_gets_a_bot_score(result_of, database):
 
 
 def test_every_finished_pull_request_gets_a_probability(result_of, database):
-    requests = database.sql(
-        f"""SELECT repo_id, pr_number, merged_at IS NOT NULL, opened_at >= '2024-01-19'
-            FROM ({statement("pull_request_lifecycle")})
-            SEMI JOIN (FROM stored_events WHERE event_type = 'PullRequestEvent' AND pr_action = 'closed')
-            USING (repo_id, pr_number)
-            WHERE opened_at IS NOT NULL"""
-    ).fetchall()
+    requests = database.sql(statement("loose/finished_pull_requests")).fetchall()
     result = result_of("merge_outcome_model")
     assert_rows(result, requests, "repo_id", "pr_number", "was_merged", "held_out")
     assert all(0 <= row["merge_probability"] <= 1 for row in records(result))
 
 
 def test_every_known_login_gets_a_full_list_of_other_repositories(result_of, database):
-    known = database.sql(
-        """SELECT actor_login, repo_id FROM actor_repo_contributions
-           WHERE first_contributed < '2024-01-19'"""
-    ).fetchall()
+    known = database.sql(statement("loose/known_contributions")).fetchall()
     own, repos = sets_by_first(known), {repo_id for _, repo_id in known}
     rows = records(result_of("repo_recommendations").sort_by("place"))
     assert {row["actor_login"] for row in rows} <= own.keys()
@@ -102,16 +73,7 @@ def test_every_known_login_gets_a_full_list_of_other_repositories(result_of, dat
 
 
 def test_segments_halve_the_spread_of_profiles(result_of, database):
-    people = database.sql(
-        """SELECT actor_login, count(*), [
-                  count(*) FILTER (event_type = 'PushEvent'),
-                  count(*) FILTER (event_type = 'PullRequestEvent'),
-                  count(*) FILTER (event_type = 'PullRequestReviewEvent'),
-                  count(*) FILTER (event_type IN ('IssuesEvent', 'IssueCommentEvent')),
-                  count(*) FILTER (event_type IN ('WatchEvent', 'ForkEvent'))]
-           FROM stored_events WHERE NOT is_bot AND actor_login <> ''
-           GROUP BY actor_login HAVING count(*) >= 5 ORDER BY actor_login"""
-    ).fetchall()
+    people = database.sql(statement("loose/event_mixes")).fetchall()
     result = result_of("developer_segments").sort_by("actor_login")
     assert tuples(result, "actor_login", "event_count") == [row[:2] for row in people]
     if not people:

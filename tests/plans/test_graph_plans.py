@@ -13,7 +13,8 @@ from tests.support.frames import assert_rows, load_table, records, tuples
 
 @pytest.fixture
 def repos_of(location):
-    return graphs.sets_by_first(tuples(load_table(location, CONTRIBUTIONS), "actor_login", "repo_id"))
+    edges = load_table(location, CONTRIBUTIONS)
+    return graphs.sets_by_first(tuples(edges, "actor_login", "repo_id"))
 
 
 @pytest.fixture
@@ -54,12 +55,7 @@ def test_triangles(result_of, ties):
 
 
 def test_influence(result_of, database):
-    endorsements = database.sql(
-        """SELECT actor_login, pr_author_login FROM stored_events
-           WHERE event_type = 'PullRequestEvent' AND pr_merged
-             AND actor_login <> '' AND pr_author_login NOT IN ('', actor_login)"""
-    )
-    links = Counter(endorsements.fetchall())
+    links = Counter(database.sql(statement("loose/endorsements")).fetchall())
     scores = graphs.pagerank(links) if links else {}
     endorsers = Counter(author for _, author in links)
     result = result_of("developer_influence")

@@ -38,20 +38,11 @@ def with_parsed_payloads(table, key):
 
 
 def test_base_events_keep_the_value_of_each_payload(result_of, database):
-    expected = database.sql(
-        f"""SELECT arrival_no AS line_id, * EXCLUDE (arrival_no, doc), doc::VARCHAR AS raw_payload,
-                   {statement("shared/is_bot")} AS is_bot
-            FROM ({statement("shared/line_arrivals")})"""
-    ).to_arrow_table()
+    expected = database.sql(statement("loose/base_events")).to_arrow_table()
     found = with_parsed_payloads(result_of("base_events"), "line_id")
     assert found == with_parsed_payloads(expected, "line_id")
 
 
 def test_unknown_events_keep_their_type_and_payload(result_of, database):
-    expected = database.sql(
-        f"""SELECT event_id, event_type, created_at, actor_login, repo_id,
-                   coalesce(list_sort(list_distinct(json_keys(doc))), []), payload
-            FROM ({statement("shared/first_arrivals")})
-            WHERE event_type NOT IN ({statement("shared/known_types")})"""
-    ).to_arrow_table()
+    expected = database.sql(statement("loose/unknown_events")).to_arrow_table()
     assert_rows(result_of("unknown_events"), tuples(expected))

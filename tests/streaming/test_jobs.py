@@ -134,7 +134,8 @@ def test_two_jobs_share_a_store_and_keep_an_event_that_is_years_late(store, arri
 
 
 def test_a_pair_appears_with_its_third_repository_and_grows_after(store, arrive):
-    arrive(CONTRIBUTIONS, *(edge("ida", repo) for repo in (1, 2, 3)), edge("joe", 1), edge("joe", 2))
+    two_shared = [edge(login, repo) for login in ("ida", "joe") for repo in (1, 2)]
+    arrive(CONTRIBUTIONS, *two_shared, edge("ida", 3))
     arrive(CONTRIBUTIONS, edge("joe", 3))
     source = arrive(CONTRIBUTIONS, edge("joe", 3), edge("ida", 1, "commit_author"))
     collaborators.collaborator_tracking().drain(source, store)

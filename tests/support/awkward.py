@@ -59,7 +59,8 @@ class Awkward:
             self.mostly({"sha": self.pick("a", "b", "", None), "author": self.mostly(author)})
             for _ in range(self.random.randrange(4))
         ]
-        base_repo = {"id": self.pick(0, 5, 2**63, "n/a"), "language": self.pick("Go", "C", "", None)}
+        language = self.pick("Go", "C", "", None)
+        base_repo = {"id": self.pick(0, 5, 2**63, "n/a"), "language": language}
         request = {
             "number": self.pick(1, 2, 2**31, "n/a", None),
             "user": self.mostly({"login": self.login()}),
@@ -88,14 +89,14 @@ class Awkward:
         return str(self.hot(2000, range(1100, 1500)))
 
     def line(self) -> str:
-        repo = self.repo()
+        repo_id, repo_name = self.repo().values()
         event = builders.envelope(
             self.event_id(),
             self.pick(*TYPES),
             self.payload(),
             self.login(),
             created_at=self.time().isoformat(),
-            repo={"id": self.pick(repo["repo_id"], str(repo["repo_id"])), "name": repo["repo_name"]},
+            repo={"id": self.pick(repo_id, str(repo_id)), "name": repo_name},
         )
         if self.random.random() < 0.25:
             part = self.pick(event, event, event["actor"], event["repo"])
@@ -181,13 +182,14 @@ class Awkward:
 
     def commits(self) -> list[dict]:
         names, emails = ["", " ", None, " Ana", "ana"], ["", None, " A1@example.org"]
+        plain_emails = [f"a{n}@example.org" for n in range(400)]
         return [
             builders.commit(
                 commit_id=number,
                 event_id=str(self.hot(1100, range(900, 1300))),
                 pusher_login=self.login(),
                 author_name=self.hot("Ana", [*names, *(f"Dev {n}" for n in range(60))]),
-                author_email=self.hot(self.pick(*emails), [f"a{n}@example.org" for n in range(400)]),
+                author_email=self.hot(self.pick(*emails), plain_emails),
                 sha=self.hot("a", [None] * 20 + [str(n) for n in range(100)]),
                 forced=self.random.random() < 0.2,
                 pushed_at=self.time(),

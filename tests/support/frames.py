@@ -54,7 +54,8 @@ def assert_rows(result, expected, *columns) -> None:
     """The result has exactly those tuples, in any order."""
     wanted = Counter(tuple(map(_comparable, row)) for row in expected)
     found = bag(result, *columns)
-    assert found == wanted, f"extra: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
+    extra, missing = list(found - wanted), list(wanted - found)
+    assert found == wanted, f"extra: {extra[:5]}, missing: {missing[:5]}"
 
 
 def physical_plan(rows) -> str:

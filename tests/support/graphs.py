@@ -46,7 +46,8 @@ def pagerank(weights: Counter, iterations: int = 20, damping: float = 0.85) -> d
         outgoing[source] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        received = dict.fromkeys(nodes, sum(scores[n] for n in nodes - outgoing.keys()) / len(nodes))
+        stranded = sum(scores[node] for node in nodes - outgoing.keys())
+        received = dict.fromkeys(nodes, stranded / len(nodes))
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / outgoing[source]
         scores = {node: (1 - damping) / len(nodes) + damping * received[node] for node in nodes}

@@ -31,7 +31,7 @@ def test_file_names_pad_the_date_but_not_the_hour(check):
         at(hours=-1): "2024-01-14-23.json.gz",
     }
     check(hour_to_filename, "timestamp", names)
-    others = ["2024-01-15-24.json.gz", "2024-02-30-1.json.gz", "2024-01-15", "2024-01-15-1.json.gz\n"]
+    others = ["2024-01-15-24.json.gz", "2024-02-30-1.json.gz", "2024-01-15-1.json.gz\n", "index"]
     hours = {name: hour for hour, name in names.items()} | dict.fromkeys(others)
     check(filename_to_hour, "string", hours | {"2024-01-15-03.json.gz": at(hours=3)})
 
@@ -102,7 +102,7 @@ def test_json_accessors_respect_json_types(spark):
     }
     texts = frame(spark, "x string, text string", [(x, f'{{"a": {x}}}') for x in expected])
     value = Json("document")["a"]
-    readings = (value.kind(), value.string(), value.integer(), value.identifier(), value.is_truthy())
+    readings = value.kind(), value.string(), value.integer(), value.identifier(), value.is_truthy()
     found = with_json(texts, "document", "text").select("x", *readings)
     assert {x: tuple(rest) for x, *rest in tuples(found)} == expected
 

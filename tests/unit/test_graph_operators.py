@@ -24,7 +24,8 @@ def partition(labels) -> set[frozenset]:
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     parts = [range(1000), range(2000, 2500), range(3000, 3001)]
     rows = chain(parts[0]) + [(member, -1) for member in parts[1]] + [(3000, -2)] * 2
-    assert partition(connected_members(frame(spark, MEMBERSHIPS, rows))) == set(map(frozenset, parts))
+    labels = connected_members(frame(spark, MEMBERSHIPS, rows))
+    assert partition(labels) == set(map(frozenset, parts))
 
 
 def test_distances_follow_a_chain_to_its_ends(spark):
@@ -55,7 +56,7 @@ def test_cores_and_triangles_of_a_sparse_graph_with_a_hub_and_a_clique(spark):
 def test_teams_are_found_although_a_bot_and_a_hub_connect_them_all(spark):
     draw, bot, hub = random.Random(1), -1, -1
     teams = [range(first, first + 8) for first in range(0, 160, 8)]
-    rows = {(member, group) for team in teams for member in team for group in draw.sample(team[:4], 3)}
+    rows = {(one, group) for team in teams for one in team for group in draw.sample(team[:4], 3)}
     rows |= {(bot, group) for _, group in rows} | {(member, hub) for member, _ in rows}
     labels = communities(frame(spark, MEMBERSHIPS, rows), 10, 20, max_iterations=20)
     assert partition(labels.filter(f"member != {bot}")) == set(map(frozenset, teams))

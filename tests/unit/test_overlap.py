@@ -12,7 +12,7 @@ MEMBERSHIPS = "member int, group int, weight int"
 
 @pytest.fixture(scope="module")
 def weights() -> dict[int, dict[int, int]]:
-    """Members with weights by group: random ones, a crowd of near twins, and two that are everywhere."""
+    """Weights by member and group: random members, near twins, and two that are everywhere."""
     draw = random.Random(1)
     popularity = [1 / (group + 1) for group in range(120)]
     groups_of = [draw.choices(range(120), popularity, k=draw.randint(1, 9)) for _ in range(120)]

@@ -18,7 +18,7 @@ from tests.support.frames import assert_rows, frame, physical_plan
 def skewed(spark):
     """Rows of which a third have key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    return spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
 
 
 def test_groups_are_cut_down_before_the_shuffle(skewed):
