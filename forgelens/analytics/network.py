@@ -1,6 +1,7 @@
 """Who is in a developer's network? Logins are one hop apart if they share a repository.
 
 Every hop goes from logins to distinct repositories and back, so pairs of logins are never listed.
+A frontier is written out before it is joined: if it proves small, the graph is not shuffled at all.
 """
 
 from collections.abc import Sequence
@@ -44,7 +45,7 @@ def _logins(rows: DataFrame) -> DataFrame:
 
 def _hop(contributions: DataFrame, nearer_edges: DataFrame, distance: int) -> DataFrame:
     """Everyone in the repositories of those edges, under the names that the edges give them."""
-    repos = nearer_edges.select("repo_id", "repo_name").distinct()
+    repos = materialize(nearer_edges.select("repo_id", "repo_name").distinct())
     reached = lookup(contributions.select("actor_login", "repo_id"), repos, "repo_id")
     return reached.withColumn("distance", F.lit(distance))
 
@@ -68,7 +69,6 @@ def second_hop(contributions: DataFrame, seed_actor: str | None, first: DataFram
 
 
 def both_hops(contributions: DataFrame, seed_actor: str | None) -> DataFrame:
-    # Written out, the first hop is known to be small or not before the next joins are planned.
     first = materialize(first_hop(contributions, seed_actor))
     return first.unionByName(second_hop(contributions, seed_actor, first))
 

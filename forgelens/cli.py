@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,11 @@ from forgelens.functions.logins import BOT_PATTERNS
 from forgelens.ingest import catch_up
 from forgelens.ingest.loader import Loader, ingest_archive
 from forgelens.ingest.normalize import Normalizer
+from forgelens.ingest.progress import including_feeds, pending_hours
 from forgelens.plans.catalog import PLANS
 from forgelens.session import build_session
 from forgelens.sources.datasets import open_tables
+from forgelens.sources.downloads import download
 from forgelens.sources.hour_files import read_hour_files, stream_hour_files
 from forgelens.store import bots, layout, promoted
 from forgelens.store.scratch import scratch_scope
@@ -55,7 +57,12 @@ _OPTION_TYPES = {
 def _fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.files:
         return read_hour_files(spark, args.files, args.window, args.feed_id)
-    return spark.read.schema(FILE_FETCHES.schema).parquet(args.fetches)
+    if args.fetches:
+        return spark.read.schema(FILE_FETCHES.schema).parquet(args.fetches)
+    feed = spark.range(args.feed_id, args.feed_id + 1).toDF("feed_id")
+    manifest = Store(spark, args.store).read(MANIFEST).filter(F.col("feed_id") == args.feed_id)
+    due = pending_hours(including_feeds(manifest, feed), args.window, datetime.now(UTC))
+    return download(due, args.url)
 
 
 def _loader(args: argparse.Namespace) -> Loader:
@@ -178,7 +185,9 @@ def _add_loading_command(commands, run: Callable):
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", metavar="FOLDER", help="a folder of hour files")
     source.add_argument("--fetches", metavar="PATH", help="a Parquet table of fetches")
-    parser.add_argument("--feed-id", type=int, default=0, help="the feed that the folder holds")
+    if run is not stream:
+        source.add_argument("--url", help="where to download the pending hour files from")
+    parser.add_argument("--feed-id", type=int, default=0, help="the feed of that folder or URL")
     parser.add_argument("--window", default=DEFAULT_WINDOW, **_OPTION_TYPES[HourWindow])
     parser.add_argument("--bot-patterns", default=BOT_PATTERNS, **_OPTION_TYPES[Sequence[str]])
     return parser

@@ -1,8 +1,7 @@
 """Telling automation accounts by their login."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,5 +18,5 @@ def matching_bot_pattern(login: Column | str, patterns: Sequence[str] = BOT_PATT
 
 
 def looks_like_bot(login: Column | str, patterns: Sequence[str] = BOT_PATTERNS) -> Column:
-    lowered = F.lower(login)
-    return reduce(or_, (lowered.contains(pattern) for pattern in patterns), F.lit(False))
+    """Whether there is a matching pattern, found in a single pass over the login."""
+    return F.lower(login).rlike("|".join(map(re.escape, patterns))) if patterns else F.lit(False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from forgelens.models.results import ModelResult, reported
 from forgelens.store.scratch import save
 
-# Scores keep this many decimals, so that the order in which tasks finish cannot show in them.
 SCORE_DECIMALS = 5
 
+# Weights keep this many decimals, so that the order in which tasks finish cannot show in them.
+_WEIGHT_DECIMALS = 4
+
 _REGULARISATION = 0.001
 
 
@@ -46,8 +49,10 @@ def _fit(training: DataFrame, features: Sequence[str], label: str) -> Column:
         F.col(label).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), SCORE_DECIMALS)
+    fitted = [model.intercept, *model.coefficients.toArray()]
+    intercept, *weights = np.round(fitted, _WEIGHT_DECIMALS).tolist()
+    margin = sum((F.col(name) * weight for name, weight in zip(features, weights)), intercept)
+    return F.round(1 / (1 + F.exp(-margin)), SCORE_DECIMALS)
 
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:

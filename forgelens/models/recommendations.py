@@ -14,9 +14,9 @@ from forgelens.analytics.collaborators import alike_repos
 from forgelens.functions.hours import as_utc
 from forgelens.models.results import ModelResult, reported
 from forgelens.operators.joins import lookup
-from forgelens.operators.ranking import top_overall, top_per_group
+from forgelens.operators.ranking import rank_all, top_per_group
 from forgelens.store.parallel import run_together
-from forgelens.store.scratch import materialize, save
+from forgelens.store.scratch import materialize
 
 _PAIR = ["actor_login", "repo_id"]
 
@@ -41,7 +41,7 @@ def recommend_repos(
         contributions.sparkSession,
         {
             "alike": lambda: _alike_to_own(known, neighbours, min_shared),
-            "popular": lambda: most_popular_unjoined(known, places),
+            "popular": lambda: materialize(most_popular_unjoined(known, places)),
         },
     )
     candidates = lists["alike"].unionByName(lists["popular"])
@@ -65,25 +65,23 @@ def _alike_to_own(known: DataFrame, neighbours: int, min_shared: int) -> DataFra
 def most_popular_unjoined(known: DataFrame, places: int) -> DataFrame:
     """For each login, the ``places`` repositories with most contributors that are not its own.
 
-    Scores lie below 0. A login reads down the chart as far as its own entries there require. The
-    chart is lengthened until that is far enough for everyone.
+    Scores lie below 0. In the chart of all repositories, each of those stands at most ``places``
+    behind the top or behind one of the login's own. Looking only there keeps the work linear,
+    even for a bot that has joined nearly everything.
     """
     repos = known.groupBy("repo_id").agg((-1 / F.count("*")).alias("score"))
-    length = 4 * places
-    while True:
-        chart = save(top_overall(repos, [F.desc("score"), "repo_id"], length))
-        depths = save(
-            lookup(known, chart.rows, "repo_id", "left")
-            .groupBy("actor_login")
-            .agg((F.count("rank") + places).alias("depth"), F.collect_list("rank").alias("own")),
-            deepest=F.max("depth"),
-        )
-        if chart.count < length or depths.metrics["deepest"] <= length:
-            break
-        length *= 4
-    free_ranks = F.slice(F.array_except(F.sequence(F.lit(1), "depth"), "own"), 1, places)
-    wanted = depths.rows.select("actor_login", F.explode(free_ranks).alias("rank"))
-    return lookup(wanted, chart.rows, "rank").drop("rank")
+    chart = materialize(rank_all(repos, [F.desc("score"), "repo_id"]))
+    logins = known.groupBy("actor_login").agg(F.count("*").alias("joined"))
+    own = lookup(lookup(known, chart, "repo_id"), logins, "actor_login")
+    in_the_way = own.filter(F.col("rank") <= F.col("joined") + places).select("actor_login", "rank")
+    behind = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
+    free = (
+        in_the_way.unionByName(logins.select("actor_login", F.lit(0).alias("rank")))
+        .select("actor_login", behind.alias("rank"))
+        .subtract(in_the_way)
+    )
+    first_free = top_per_group(free, ["actor_login"], ["rank"], places, "place")
+    return lookup(first_free, chart, "rank").drop("rank", "place")
 
 
 def _hit_rates(

@@ -39,6 +39,8 @@ def next_follow_up(
         moments.select(*key, time)
         .unionByName(candidates, allowMissingColumns=True)
         .withColumn("_slice", period_number(time, SLICE))
+        # Both uses below read all columns of this one shuffle, so the inputs are computed once.
+        .repartition(*key, "_slice")
     )
     is_moment = F.col("_next").isNull()
 
@@ -46,9 +48,9 @@ def next_follow_up(
     later_slices = slices_backwards.rowsBetween(Window.unboundedPreceding, -1)
     first_beyond_slice = (
         timeline.groupBy(*key, "_slice")
-        .agg(F.min("_next").alias("_first"), F.bool_or(is_moment).alias("_has_moments"))
+        .agg(F.min("_next").alias("_first"), F.min(F.when(is_moment, F.col(time))).alias("_moment"))
         .withColumn("_next", F.min("_first").over(later_slices))
-        .filter(F.col("_has_moments") & F.col("_next").isNotNull())
+        .dropna(subset=["_moment", "_next"])
         .select(*key, F.col("_next")[follow_up_time].alias(time), "_next", "_slice")
     )
 

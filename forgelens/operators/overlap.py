@@ -1,7 +1,7 @@
 """Pairs of members that have several groups in common, without pairing everyone in a group.
 
-The input is a table of memberships: ``member``, ``group`` and ``weight``, one row per member and
-group. Members may be logins and groups repositories, or the other way round. Results are exact.
+The input is a table of memberships: ``member``, ``group`` and a positive ``weight``, one row per
+member and group. Members may be logins and groups repositories, or the reverse. Results are exact.
 
 Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two members with
 ``k`` groups in common also have one in common that is not among the ``k - 1`` largest of either.
@@ -47,10 +47,20 @@ def overlapping_pairs(
 
 
 def similar_pairs(memberships: DataFrame, min_jaccard: float, min_groups: int = 1) -> DataFrame:
-    """All pairs whose ``jaccard`` reaches the limit, among members with ``min_groups`` groups."""
+    """All pairs whose ``jaccard`` reaches the limit, among members with ``min_groups`` groups.
+
+    The smaller member of such a pair shares an even greater part of its groups, so it can be
+    sought in fewer of them (Xiao, Wang, Lin and Yu, WWW 2008).
+    """
     sized = _sized(memberships).rows
-    profiles = _profiles(sized, 1, min_jaccard).filter(F.col("degree") >= min_groups)
-    return _pairs(sized, profiles, F.lit(True)).filter(F.col("jaccard") >= min_jaccard)
+    as_smaller = _profiles(sized, 1, 2 * min_jaccard / (1 + min_jaccard))
+    profiles = (
+        _profiles(sized, 1, min_jaccard)
+        .filter(F.col("degree") >= min_groups)
+        .join(as_smaller.select("member", F.col("cutoff").alias("sought_up_to")), "member", "left")
+    )
+    sought = (_place() <= F.col("sought_up_to")).eqNullSafe(True)
+    return _pairs(sized, profiles, sought).filter(F.col("jaccard") >= min_jaccard)
 
 
 def best_partners(memberships: DataFrame, min_shared: int, n: int, by: str) -> DataFrame:
@@ -113,7 +123,8 @@ def _contending_pairs(
 
 def _sized(memberships: DataFrame) -> Saved:
     """The memberships with the ``size`` of their group."""
-    sizes = memberships.groupBy("group").agg(F.count("weight").alias("size"))
+    # Reading the weight on both sides of the join lets them share one computation of the input.
+    sizes = memberships.groupBy("group").agg(F.count_if(F.col("weight") > 0).alias("size"))
     return save(lookup(memberships, sizes, "group"), has_crowds=F.max("size") > CROWDED)
 
 
@@ -122,11 +133,12 @@ def _place() -> Column:
     return F.struct("size", "group")
 
 
-def _profiles(sized: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
+def _profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) -> DataFrame:
     """One row per member that has enough groups with company.
 
-    ``needed`` is how many groups a partner must share, and ``cutoff`` the place of the largest
-    group through which to look for partners. ``crowd`` identifies the member's crowded groups.
+    A partner must share ``needed`` groups: ``min_shared``, and ``min_part`` of the member's own.
+    ``cutoff`` is the place of the largest group through which to look for partners. ``crowd`` is a
+    128-bit hash of the member's crowded groups and their weights.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
@@ -137,7 +149,7 @@ def _profiles(sized: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> Da
         for half in range(2)
     ]
     # The margin keeps a product such as 0.1 * 30 from counting as more than 3.
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.count("*") * min_jaccard - 1e-6))
+    needed = F.greatest(F.lit(min_shared), F.ceil(F.count("*") * min_part - 1e-6))
     totals = sized.groupBy("member").agg(
         F.count("*").alias("degree"),
         F.count_if(has_company).alias("shareable"),
@@ -145,15 +157,15 @@ def _profiles(sized: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> Da
         F.bit_or(F.when(has_company, bit)).alias("bits"),
         F.when(fingerprint[0].isNotNull(), F.struct(*fingerprint)).alias("crowd"),
     )
-    kept = (MAX_SKIPPED_GROUPS if min_jaccard else min(min_shared - 1, MAX_SKIPPED_GROUPS)) + 1
-    largest = (
-        top_per_group(sized.filter(has_company), ["member"], [_place().desc()], kept)
-        .groupBy("member")
-        .agg(F.sort_array(F.collect_list(_place()), asc=False).alias("largest"))
+    kept = (MAX_SKIPPED_GROUPS if min_part else min(min_shared - 1, MAX_SKIPPED_GROUPS)) + 1
+    largest_first = [F.desc("size"), F.desc("group")]
+    largest = top_per_group(sized.filter(has_company), ["member"], largest_first, kept)
+    return (
+        totals.filter(F.col("shareable") >= F.col("needed"))
+        .join(largest.select("member", "rank", _place().alias("cutoff")), "member")
+        .filter(F.col("rank") == F.least("needed", F.lit(kept)))
+        .drop("rank")
     )
-    cutoff = F.element_at("largest", F.least(F.col("needed"), F.lit(kept)).cast("int"))
-    able = totals.filter(F.col("shareable") >= F.col("needed"))
-    return able.join(largest, "member").withColumn("cutoff", cutoff).drop("largest")
 
 
 def _pairs(sized: DataFrame, profiles: DataFrame, sought: Column) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.store.scratch import materialize
+
 
 def top_per_group(
     rows: DataFrame,
@@ -36,3 +38,14 @@ def top_overall(
     """The first ``n`` of all rows, numbered from 1. Only those ``n`` reach the window."""
     number = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).withColumn(rank, number.cast("bigint"))
+
+
+def rank_all(rows: DataFrame, order: Sequence[Column | str], rank: str = "rank") -> DataFrame:
+    """Number all rows from 1. Each range of them is numbered apart, then moved to its place."""
+    cut = rows.repartitionByRange(*order)
+    # Range bounds are sampled, so both readers below must see one and the same cut.
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range").withColumn(rank, number).drop("_range", "_earlier")

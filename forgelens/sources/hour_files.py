@@ -1,6 +1,6 @@
 """Presenting a folder of hour files as a table of fetches, which is what the loader reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.hours import SUFFIX, HourWindow, filename_to_hour
@@ -10,12 +10,16 @@ from forgelens.store.files import Folder
 from forgelens.store.parquet import read_folders
 from forgelens.tables import FILE_FETCHES
 
-# Files count as arriving by hour, then by feed: fetch_id is hour number * MAX_FEEDS + feed_id.
 MAX_FEEDS = 10**9
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def fetch_id_of(filename: Column, feed_id: Column | int) -> Column:
+    """An id under which files count as arriving by hour, and within an hour by feed."""
+    return period_number(filename_to_hour(filename), HOUR) * MAX_FEEDS + feed_id
+
+
 def read_hour_files(
     spark: SparkSession, location: str, window: HourWindow, feed_id: int = 0
 ) -> DataFrame:
@@ -46,7 +50,7 @@ def _as_fetches(files: DataFrame, feed_id: int) -> DataFrame:
     if not 0 <= feed_id < MAX_FEEDS:
         raise ValueError(f"feed_id must be at least 0 and below {MAX_FEEDS}, not {feed_id}")
     filename = F.substring_index("path", "/", -1)
-    fetch_id = period_number(filename_to_hour(filename), HOUR) * MAX_FEEDS + feed_id
+    fetch_id = fetch_id_of(filename, feed_id)
     return files.filter(fetch_id.isNotNull()).select(
         fetch_id.alias("fetch_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),

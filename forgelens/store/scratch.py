@@ -38,14 +38,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/forgelens/{label}-{uuid4().hex}"
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    parent, _, name = own_path.rpartition("/")
+    Folder(spark, parent).remove(name)
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder, removed at the end of the block."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
+
+
 @dataclass(frozen=True)
 class Saved(Written):
     """An intermediate result. As a context manager, it is discarded on leaving."""
 
     def discard(self) -> None:
         """Remove the folder that ``save`` made; ``rows`` can no longer be read."""
-        parent, _, name = self.path.rpartition("/")
-        Folder(self.rows.sparkSession, parent).remove(name)
+        _remove(self.rows.sparkSession, self.path)
 
     def __enter__(self) -> Saved:
         return self

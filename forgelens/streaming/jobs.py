@@ -50,7 +50,10 @@ class StreamJob:
             .option("checkpointLocation", store.folder.url_of(f"_streams/{self.name}"))
             .trigger(**trigger)
         )
-        with _STARTING, _defaults(source.sparkSession, _STATE_SETTINGS):
+        # Partitions of state are never merged, so Spark's default of 200 suits few clusters.
+        cores = store.spark.sparkContext.defaultParallelism
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        with _STARTING, _defaults(source.sparkSession, settings):
             return writer.start()
 
     def drain(self, source: DataFrame, store: Store) -> None:

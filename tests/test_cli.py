@@ -43,6 +43,14 @@ def test_from_a_folder_of_files_to_an_answer(run, tmp_path):
     assert tuples(pq.read_table(tmp_path / "answer")) == [("bo", "Go", 4)]
 
 
+def test_only_pending_hours_are_downloaded(run, tmp_path):
+    store, hours = tmp_path / "store", ("--url", tmp_path.as_uri(), "--window")
+    for hour in (0, 1):
+        (tmp_path / f"2020-03-01-{hour}.json.gz").write_bytes(merges(hour))
+        report = json.loads(run("ingest", store, *hours, f"2020-03-01/2020-03-01T0{hour + 1}:00"))
+        assert (report["counters"]["deliveries"], report["inserted"]["stored_events"]) == (1, 2)
+
+
 def test_adopted_tables_can_be_compacted_published_and_queried(run, tmp_path, test_data):
     adopted = json.loads(run("adopt", tmp_path, test_data / "sf0.001"))
     assert json.loads(run("compact", tmp_path))["rows"] == adopted["rows"]

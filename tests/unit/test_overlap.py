@@ -100,3 +100,8 @@ def test_best_partners_in_a_crowd_where_every_pair_qualifies(spark):
     best = overlap.best_partners(crowd(spark, "-1", "-2", "-3", "id div 2"), 3, 2, "shared")
     shown = best.filter("member IN (0, 99999)").select("member", "partner", "shared", "rank")
     assert_rows(shown, [(0, 1, 4, 1), (0, 2, 3, 2), (99999, 99998, 4, 1), (99999, 0, 3, 2)])
+
+
+def test_two_groups_of_everyone_do_not_make_larger_sets_similar(spark):
+    pairs = overlap.similar_pairs(crowd(spark, "-1", "-2", "id div 2", "-3 - id"), min_jaccard=0.5)
+    assert_rows(pairs.groupBy("jaccard").count(), [(0.6, 50_000)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.operators import joins
 from forgelens.operators.asof import asof_join
 from forgelens.operators.joins import lookup, narrow_to_batch
-from forgelens.operators.ranking import first_per_key, top_per_group
+from forgelens.operators.ranking import first_per_key, rank_all, top_per_group
 from forgelens.operators.runs import value_runs
 from tests.support.builders import at
 from tests.support.frames import assert_rows, frame, physical_plan
@@ -27,6 +27,11 @@ def test_groups_are_cut_down_before_the_shuffle(skewed):
         assert "WindowGroupLimit" in before_shuffle
 
 
+def test_all_rows_are_numbered_across_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_rows(rank_all(spark.range(500), [F.desc("id")]), [(n, 500 - n) for n in range(500)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_between_two_aggregates_splits_the_hot_key(skewed, configure, how):
     configure(
