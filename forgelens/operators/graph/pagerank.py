@@ -1,50 +1,56 @@
 """Weighted PageRank."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup
-from forgelens.store.scratch import Saved, save
+from forgelens.store.scratch import materialize, save
+
+# Iterations within one job share one shuffle of the links.
+_ITERATIONS_PER_JOB = 5
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` of the links (``source``, ``target``, ``weight``) with its ``score``.
 
-    Scores start equal and always sum to 1. A node without outgoing links shares its score among
-    all nodes. That total is measured while each step is written, so it costs no extra pass.
+    Scores start equal and always sum to 1. What a node does not pass along links, which for a dead
+    end is everything, goes into a pool that is shared among all nodes. The pool is treated as one
+    more node, the null one, so an iteration is just a join and a sum, with no total to collect.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    with save(lookup(links, totals, "source").select("source", "target", share)) as shares:
-        ends = F.array(
-            F.struct(F.col("source").alias("node"), F.lit(False).alias("dead_end")),
-            F.struct(F.col("target").alias("node"), F.lit(True).alias("dead_end")),
-        )
-        state = _gathered(shares.rows.select(F.inline(ends), F.lit(0.0).alias("received")))
-        everyone = 1 / max(state.count, 1)
-        base = everyone
-        for _ in range(iterations if state.count else 0):
-            stranded = base * state.metrics["dead_ends"] + damping * state.metrics["stranded"]
-            scores = state.rows.select(F.col("node").alias("source"), _score(base, damping))
-            flows = lookup(shares.rows, scores, "source").select(
-                F.col("target").alias("node"),
-                F.lit(True).alias("dead_end"),
-                (F.col("score") * F.col("share")).alias("received"),
-            )
+    factor = (damping * F.col("weight") / F.col("total")).alias("factor")
+    along_links = materialize(lookup(links, totals, "source").select("source", "target", factor))
+    roles = F.array(
+        F.struct(F.col("source").alias("target"), F.lit(1 - damping).alias("pooled")),
+        F.struct("target", F.lit(1.0).alias("pooled")),
+    )
+    nodes = save(
+        along_links.select(F.inline(roles)).groupBy("target").agg(F.min("pooled").alias("pooled"))
+    )
+    from_pool = nodes.rows.select("target", F.lit(1 / max(nodes.count, 1)).alias("factor"))
+    to_nodes = along_links.unionByName(from_pool, allowMissingColumns=True)
+    # The pool is filled in the same step as the scores from which it comes.
+    to_pool = (
+        lookup(to_nodes, nodes.rows, "target")
+        .groupBy("source")
+        .agg(F.sum(F.col("factor") * F.col("pooled")).alias("factor"))
+    )
+    with save(to_nodes.unionByName(to_pool, allowMissingColumns=True)) as flows:
+        # Equal scores are what a full pool hands out.
+        start = flows.rows.filter(F.col("source").isNull()).select("target", "factor")
+        state = save(start.toDF("node", "score"))
+        for done in range(0, iterations, _ITERATIONS_PER_JOB):
+            scores = state.rows
+            for _ in range(min(_ITERATIONS_PER_JOB, iterations - done)):
+                scores = _step(flows.rows, scores)
             with state:
-                state = _gathered(flows.unionByName(state.rows.withColumn("received", F.lit(0.0))))
-            base = (1 - damping + damping * stranded) * everyone
-    return state.rows.select("node", _score(base, damping))
-
-
-def _score(base: float, damping: float) -> Column:
-    """``base`` is what every node gets regardless of links."""
-    return (base + damping * F.col("received")).alias("score")
+                state = save(scores)
+    return state.rows.dropna(subset="node")
 
 
-def _gathered(flows: DataFrame) -> Saved:
-    nodes = flows.groupBy("node").agg(
-        F.bool_and("dead_end").alias("dead_end"), F.sum("received").alias("received")
+def _step(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    return (
+        lookup(flows, scores.withColumnRenamed("node", "source"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("score") * F.col("factor")).alias("score"))
     )
-    at_dead_ends = F.when(F.col("dead_end"), F.col("received")).otherwise(0.0)
-    return save(nodes, dead_ends=F.count_if("dead_end"), stranded=F.sum(at_dead_ends))
