@@ -30,8 +30,6 @@ from forgelens.store.versions import Store
 from forgelens.streaming.loading import file_loading
 from forgelens.tables import ACTIVITY_TABLES, FILE_FETCHES, LOADER_TABLES, MANIFEST, MARKS
 
-_STORED_TABLES = {table.name: table for table in (*ACTIVITY_TABLES, *LOADER_TABLES)}
-
 
 def _window(text: str) -> HourWindow:
     start, _, end = text.partition("/")
@@ -107,7 +105,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def adopt(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Start a store from existing tables, whose files stay where they are."""
-    existing = open_tables(spark, args.location, *_STORED_TABLES.values())
+    existing = open_tables(spark, args.location, *ACTIVITY_TABLES, *LOADER_TABLES)
     if not existing.tables:
         raise FileNotFoundError(f"{args.location} has no tables to start from")
     Store.copy_of(existing, args.store)
@@ -122,8 +120,12 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def compact(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Rewrite tables that have grown by many small loads."""
     store = _existing_store(spark, args)
-    for name in args.tables:
-        layout.compact(store, _STORED_TABLES[name])
+    state = store.snapshot()
+    if missing := set(args.tables) - set(state.tables):
+        raise FileNotFoundError(f"{args.store} has no table {', '.join(sorted(missing))}")
+    in_pieces = [name for name, contents in state.tables.items() if len(contents.parts) > 1]
+    for name in args.tables or in_pieces:
+        layout.compact(store, state.table(name))
     return status(spark, args)
 
 
@@ -210,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_command(commands, publish, "store")
     _add_command(commands, status, "store")
     _add_command(commands, compact, "store").add_argument(
-        "--tables", nargs="+", choices=_STORED_TABLES, default=[t.name for t in ACTIVITY_TABLES]
+        "--tables", nargs="+", default=[], help="by default, all that have several parts"
     )
     _add_command(commands, promote, "store", "column", "path").add_argument(
         "kind", choices=promoted.KINDS

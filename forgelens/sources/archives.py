@@ -65,7 +65,8 @@ def unpack_bodies(files: DataFrame, readable: Collection[str] = (DONE, TRUNCATED
     if is_small_for_cluster(files):
         # One task must inflate a file, but all cores can share the parsing of its text.
         blocks = files.hint("rebalance", "fetch_id").mapInArrow(unpack, schema)
-        blocks = blocks.hint("rebalance", "fetch_id", "first_line_no")
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        blocks = blocks.repartition(cores, "fetch_id", "first_line_no")
     else:
         blocks = files.mapInArrow(unpack, schema)
     file_columns = [name for name in blocks.columns if name not in ("first_line_no", "lines")]

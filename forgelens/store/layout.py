@@ -13,10 +13,10 @@ from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS, FUNNEL, Table
 
 # The order of rows in a compacted table, led by the columns that analyses filter on.
 SORT_ORDERS = {
-    EVENTS: ("repo_id", "created_at", "event_id"),
-    COMMITS: ("repo_id", "commit_id"),
-    CONTRIBUTIONS: ("actor_login", "repo_id"),
-    FUNNEL: ("event_type", "repo_id", "actor_login", "occurred_at"),
+    EVENTS.name: ("repo_id", "created_at", "event_id"),
+    COMMITS.name: ("repo_id", "commit_id"),
+    CONTRIBUTIONS.name: ("actor_login", "repo_id"),
+    FUNNEL.name: ("event_type", "repo_id", "actor_login", "occurred_at"),
 }
 
 
@@ -36,10 +36,10 @@ def _type_folder(event_type: Column) -> Column:
 
 def _laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, Layout]:
     folders = {}
-    if table == EVENTS:
+    if table.name == EVENTS.name:
         folders["type_folder"] = _type_folder(F.col("event_type"))
         folders["activity_day"] = utc_day("created_at")
-    order = SORT_ORDERS.get(table, table.key)
+    order = SORT_ORDERS.get(table.name) or table.key or table.columns
     # Ranges are cut along the whole order, so a hot repository spreads over neighbouring files.
     ranged = rows.withColumns(folders).repartitionByRange(*folders, *order)
     return ranged, Layout(tuple(folders), order)

@@ -27,15 +27,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Contents:
-    """All it takes to read a table. ``upsert_key`` is empty unless newer rows replace older."""
+    """All it takes to read a table, including columns that were added after its declaration."""
 
     schema: StructType
-    upsert_key: tuple[str, ...]
+    key: tuple[str, ...]
+    upserted: bool
     parts: tuple[Part, ...]
 
     @classmethod
     def of(cls, table: Table, *parts: Part) -> Contents:
-        return cls(table.schema, table.key if table.upserted else (), parts)
+        return cls(table.schema, table.key, table.upserted, parts)
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,11 @@ class Snapshot:
     tables: Mapping[str, Contents] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    def table(self, name: str) -> Table:
+        """A declaration for a table that is known only by name, such as a published report."""
+        contents = self.tables[name]
+        return Table(name, contents.schema.toDDL(), contents.key, contents.upserted)
+
     def contents(self, table: Table | str) -> Contents:
         if isinstance(table, str):
             return self.tables[table]
@@ -66,10 +72,10 @@ class Snapshot:
                 found = read_folders(self.spark, contents.schema, [part.path])
                 wanted = found if folders is None else found.filter(folders)
                 rows = rows.unionByName(wanted.select(contents.schema.fieldNames()))
-        if contents.upsert_key and len(contents.parts) > 1:
-            newest_first = Window.partitionBy(*contents.upsert_key).orderBy(F.desc(REVISION))
+        if contents.upserted and len(contents.parts) > 1:
+            newest_first = Window.partitionBy(*contents.key).orderBy(F.desc(REVISION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1")
-        return rows.drop("_age", REVISION) if contents.upsert_key else rows
+        return rows.drop("_age", REVISION) if contents.upserted else rows
 
     def added_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were written to the table after an earlier snapshot was taken."""

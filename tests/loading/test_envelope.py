@@ -1,12 +1,16 @@
 """The broken lines here are made up for the tests."""
 
 import json
+import random
+import re
+from collections import Counter
 
 import pytest
 
 from forgelens.ingest.envelope import parse_lines
 from forgelens.ingest.intake import lines_of_feed
 from forgelens.tables import FEED_LINES
+from tests.support import by_hand
 from tests.support.builders import START, at, envelope
 from tests.support.frames import frame, records
 
@@ -103,3 +107,36 @@ def test_values(parsed, case, values):
 def test_the_payload_keeps_its_value(parsed):
     sent = json.loads(ACCEPTED["rich payload"])["payload"]
     assert json.loads(parsed["rich payload"]["raw_payload"]) == sent
+
+
+def mutated(draw: random.Random) -> str:
+    """A valid line in which tokens are dropped or replaced, or keys are given twice."""
+    text = line(actor={"id": 1, "login": "a", "url": "u"}, payload={"a": [1, {"b": "c"}]})
+    tokens = re.findall(r'"[^"]*"|\w+|\S', text)
+    values = ["null", "true", "7", "1.5", "1e2", "[]", "{}", "[{}]", '{"id": 2, "name": "n"}']
+    for _ in range(draw.randint(1, 2)):
+        place = draw.randrange(1, len(tokens))
+        if tokens[place] == ":":
+            key = tokens[place - 1]
+            others = values if key == '"created_at"' else [*values, '""', '"7"', '"{}"', '"x"']
+            tokens[place] = f': {draw.choice(others)}, {draw.choice([key, json.dumps("other")])}:'
+        elif tokens[place] == "}":
+            key = draw.choice(["id", "login", "name", "actor", "repo", "payload", "event"])
+            tokens[place] = f', "{key}": {draw.choice(values)}}}'
+        else:
+            tokens[place] = draw.choice([*values, "", ",", "{", "}", "]", '"', "\\", "01", "\x01"])
+    return "".join(tokens)
+
+
+def test_mutated_lines_are_judged_as_by_a_strict_parser(spark):
+    draw = random.Random(1)
+    lines = [mutated(draw) for _ in range(5000)]
+    expected = [by_hand.verdict(text) for text in lines]
+    assert min(Counter(expected).values()) > 500
+    rows = records(parse_lines(frame(spark, "n int, line string", enumerate(lines))))
+    assert [lines[row["n"]] for row in rows if row["reject_reason"] != expected[row["n"]]] == []
+    for row in rows:
+        if row["event_id"] is not None:
+            sent = json.loads(lines[row["n"]])
+            assert (row["event_id"], row["repo_id"]) == (sent["id"], int(sent["repo"]["id"]))
+            assert json.loads(row["raw_payload"]) == sent.get("payload", {})

@@ -1,6 +1,7 @@
-"""Unpacking hour files one at a time, so that SQL can state what the file plans should return."""
+"""Reading files and lines one at a time with the standard library, to check Spark against."""
 
 import gzip
+import json
 import re
 import zlib
 from datetime import UTC, datetime
@@ -32,3 +33,30 @@ def hour_of(filename: str) -> datetime | None:
         return datetime(*map(int, match.groups()), tzinfo=UTC) if match else None
     except ValueError:
         return None
+
+
+def _is_id(value) -> bool:
+    return bool(re.fullmatch(r"-?[0-9]+", str(value))) and -(2**63) <= int(value) < 2**63
+
+
+def verdict(line: str) -> str | None:
+    """Why a line should be rejected, given that its ``created_at`` is valid if it is a string."""
+    try:
+        event = json.loads(line)
+    except ValueError:
+        return "json"
+    match event:
+        case {"id": str(), "type": str(), "created_at": str(), "repo": {"name": str()} as repo}:
+            actor, payload = event.get("actor", {}), event.get("payload", {})
+        case _:
+            return "validation"
+    if not (isinstance(actor, dict) and isinstance(payload, dict)):
+        return "validation"
+    extras = [actor.get(key) for key in ("display_login", "gravatar_id", "url", "avatar_url")]
+    valid = (
+        _is_id(repo.get("id"))
+        and (actor.get("id") is None or _is_id(actor["id"]))
+        and isinstance(actor.get("login", ""), str)
+        and all(isinstance(value, str | None) for value in [*extras, repo.get("url")])
+    )
+    return None if valid else "validation"

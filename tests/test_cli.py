@@ -35,6 +35,7 @@ def test_from_a_folder_of_files_to_an_answer(run, tmp_path):
 
     (files / "2025-03-01-1.json.gz").write_bytes(merges(1))
     assert "truncated" in run("backfill", store, *source)
+    run("compact", store)
     status = json.loads(run("status", store))
     assert status["rows"]["stored_events"] == 4
     assert status["marks"]["newest"] == "2025-03-01 01:00:00+00:00"
@@ -52,8 +53,8 @@ def test_only_pending_hours_are_downloaded(run, tmp_path):
 
 
 def test_adopted_tables_can_be_compacted_published_and_queried(run, tmp_path, test_data):
-    adopted = json.loads(run("adopt", tmp_path, test_data / "sf0.001"))
-    assert json.loads(run("compact", tmp_path))["rows"] == adopted["rows"]
+    adopted = json.loads(run("adopt", tmp_path, test_data / "sf0.001"))["rows"]
+    assert json.loads(run("compact", tmp_path, "--tables", *adopted))["rows"] == adopted
     run("publish", tmp_path)
     assert "| 10|" in run("sql", tmp_path, "SELECT count(*) AS n FROM collaborator_pairs")
 

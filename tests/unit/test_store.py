@@ -64,6 +64,14 @@ def test_the_slower_of_two_writers_is_refused(store, notes):
     assert_rows(store.read(NOTES), [(1, "faster")])
 
 
+def test_writers_of_different_tables_may_overlap(store, notes):
+    with store.change() as slower:
+        slower.append(NOTES, notes((1, "slower")))
+        with store.change() as faster:
+            faster.append(COPIES, notes((1, "faster")))
+    assert_rows(store.read(NOTES).union(store.read(COPIES)), [(1, "slower"), (1, "faster")])
+
+
 def test_only_real_changes_make_versions(store):
     for number in range(1, 12):
         for _ in range(2):
