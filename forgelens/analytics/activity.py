@@ -1,7 +1,5 @@
 """The overall volume of activity, and how much of it is automation."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ _DIMENSIONS = ("activity_day", "event_type", "is_bot")
 def activity_rollup(events: DataFrame) -> DataFrame:
     """Events, accounts and repositories by UTC day, event type and bot flag, with all subtotals.
 
-    A dimension that is summed over is null. A plain cube with two distinct counts would copy each
-    event 24 times, so accounts and repositories are first reduced to one row per finest cell.
+    A dimension that is summed over is null. A plain cube with two distinct counts would shuffle
+    each event 24 times. Here every account and repository is reduced to one row per finest cell,
+    and those few rows are brought together, so its subtotals need no further shuffle.
     """
     actor, repo, none = null_if_empty("actor_login"), F.col("repo_id"), F.lit(None)
     mentions = F.array(
@@ -27,14 +26,12 @@ def activity_rollup(events: DataFrame) -> DataFrame:
         .select(*_DIMENSIONS, F.inline(mentions))
         .groupBy(*_DIMENSIONS, "actor", "repo")
         .agg(F.count("repo").alias("events"))
+        .repartition("actor", "repo")
     )
-    subtotals = [
-        [*kept, "actor", "repo"]
-        for size in range(len(_DIMENSIONS) + 1)
-        for kept in combinations(_DIMENSIONS, size)
-    ]
+    for dimension in _DIMENSIONS:
+        cells = cells.withColumn(dimension, F.explode(F.array(dimension, none)))
     return (
-        cells.groupingSets(subtotals, *_DIMENSIONS, "actor", "repo")
+        cells.groupBy(*_DIMENSIONS, "actor", "repo")
         .agg(F.sum("events").alias("events"))
         .groupBy(*_DIMENSIONS)
         .agg(

@@ -64,8 +64,8 @@ def frontier_edges(contributions: DataFrame, first: DataFrame) -> DataFrame:
 def second_hop(contributions: DataFrame, seed_actor: str | None, first: DataFrame) -> DataFrame:
     """The logins in the first hop's repositories that are neither in it nor the seed."""
     others = contributions.filter(F.col("actor_login") != F.lit(seed_actor))
-    reached = _hop(others, frontier_edges(contributions, first), 2)
-    return lookup(reached, _logins(first), "actor_login", "left_anti")
+    strangers = lookup(others, _logins(first), "actor_login", "left_anti")
+    return _hop(strangers, frontier_edges(contributions, first), 2)
 
 
 def both_hops(contributions: DataFrame, seed_actor: str | None) -> DataFrame:

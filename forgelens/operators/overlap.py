@@ -3,26 +3,19 @@
 The input is a table of memberships: ``member``, ``group`` and a positive ``weight``, one row per
 member and group. Members may be logins and groups repositories, or the reverse. Results are exact.
 
-Candidates come from prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Two members with
-``k`` groups in common also have one in common that is not among the ``k - 1`` largest of either.
-So nobody is paired through their largest groups, and a group that holds a third of all rows gives
-no candidates at all. A 64-bit summary of each member's groups then rules out most of the rest
-inside the join, and what remains is counted against the full memberships.
+Candidates come from :mod:`forgelens.operators.candidates`, and are then counted against the full
+memberships.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.operators.candidates import candidate_pairs, is_crowded, member_profiles, place
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import top_per_group
-from forgelens.store.scratch import Saved, materialize, save
-
-# A group with more members than this is crowded, and is compared in blocks by separate tasks.
-CROWDED = 500
-MAX_BLOCKS = 256
-
-# Passing over more of a member's largest groups than this saves little.
-MAX_SKIPPED_GROUPS = 15
+from forgelens.store.scratch import Saved, save
 
 # How many members with the most groups are tried first in the search for the strongest pairs.
 LEADERS = 256
@@ -38,12 +31,12 @@ def overlapping_pairs(
     With ``involving``, a table of members, only the pairs that include one of them are given.
     """
     sized = _sized(memberships).rows
-    profiles = _profiles(sized, min_shared)
+    profiles = member_profiles(sized, min_shared)
     if involving is not None:
         chosen = involving.select("member").distinct().withColumn("sought", F.lit(True))
         profiles = profiles.join(chosen, "member", "left").fillna(False, ["sought"])
     sought = F.lit(True) if involving is None else F.col("sought")
-    return _pairs(sized, profiles, sought).filter(F.col("shared") >= min_shared)
+    return _pairs(sized, profiles, min_shared, sought)
 
 
 def similar_pairs(memberships: DataFrame, min_jaccard: float, min_groups: int = 1) -> DataFrame:
@@ -53,14 +46,16 @@ def similar_pairs(memberships: DataFrame, min_jaccard: float, min_groups: int =
     sought in fewer of them (Xiao, Wang, Lin and Yu, WWW 2008).
     """
     sized = _sized(memberships).rows
-    as_smaller = _profiles(sized, 1, 2 * min_jaccard / (1 + min_jaccard))
+    part_of_smaller = 2 * min_jaccard / (1 + min_jaccard)
+    min_shared = max(math.ceil(part_of_smaller * min_groups - 1e-6), 1)
+    as_smaller = member_profiles(sized, min_shared, part_of_smaller)
     profiles = (
-        _profiles(sized, 1, min_jaccard)
+        member_profiles(sized, min_shared, min_jaccard)
         .filter(F.col("degree") >= min_groups)
         .join(as_smaller.select("member", F.col("cutoff").alias("sought_up_to")), "member", "left")
     )
-    sought = (_place() <= F.col("sought_up_to")).eqNullSafe(True)
-    return _pairs(sized, profiles, sought).filter(F.col("jaccard") >= min_jaccard)
+    sought = (place() <= F.col("sought_up_to")).eqNullSafe(True)
+    return _pairs(sized, profiles, min_shared, sought).filter(F.col("jaccard") >= min_jaccard)
 
 
 def best_partners(memberships: DataFrame, min_shared: int, n: int, by: str) -> DataFrame:
@@ -112,107 +107,25 @@ def _contending_pairs(
     can make anyone's list that way. The others are still found through their smaller groups.
     """
     sized = _sized(memberships)
-    profiles, sought = _profiles(sized.rows, min_shared), F.col("size") <= CROWDED
+    profiles, sought = member_profiles(sized.rows, min_shared), ~is_crowded()
     if sized.metrics["has_crowds"]:
         tie_order = ["degree", "member"] if prefer_small else ["member"]
         firsts = top_per_group(profiles.dropna(subset="crowd"), ["crowd"], tie_order, n + 1)
         profiles = profiles.join(firsts.select("member", "rank"), "member", "left")
         sought |= F.col("rank").isNotNull()
-    return _pairs(sized.rows, profiles, sought).filter(F.col("shared") >= min_shared)
+    return _pairs(sized.rows, profiles, min_shared, sought)
 
 
 def _sized(memberships: DataFrame) -> Saved:
     """The memberships with the ``size`` of their group."""
     # Reading the weight on both sides of the join lets them share one computation of the input.
     sizes = memberships.groupBy("group").agg(F.count_if(F.col("weight") > 0).alias("size"))
-    return save(lookup(memberships, sizes, "group"), has_crowds=F.max("size") > CROWDED)
-
-
-def _place() -> Column:
-    """A group's place in one order of all groups, from small to large."""
-    return F.struct("size", "group")
-
+    return save(lookup(memberships, sizes, "group"), has_crowds=F.bool_or(is_crowded()))
 
-def _profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) -> DataFrame:
-    """One row per member that has enough groups with company.
-
-    A partner must share ``needed`` groups: ``min_shared``, and ``min_part`` of the member's own.
-    ``cutoff`` is the place of the largest group through which to look for partners. ``crowd`` is a
-    128-bit hash of the member's crowded groups and their weights.
-    """
-    if min_shared < 1:
-        raise ValueError(f"min_shared must be at least 1, not {min_shared}")
-    has_company = F.col("size") > 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("group").bitwiseAND(63))
-    fingerprint = [
-        F.bit_xor(F.when(F.col("size") > CROWDED, F.xxhash64(F.lit(half), "group", "weight")))
-        for half in range(2)
-    ]
-    # The margin keeps a product such as 0.1 * 30 from counting as more than 3.
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.count("*") * min_part - 1e-6))
-    totals = sized.groupBy("member").agg(
-        F.count("*").alias("degree"),
-        F.count_if(has_company).alias("shareable"),
-        needed.alias("needed"),
-        F.bit_or(F.when(has_company, bit)).alias("bits"),
-        F.when(fingerprint[0].isNotNull(), F.struct(*fingerprint)).alias("crowd"),
-    )
-    kept = (MAX_SKIPPED_GROUPS if min_part else min(min_shared - 1, MAX_SKIPPED_GROUPS)) + 1
-    largest_first = [F.desc("size"), F.desc("group")]
-    largest = top_per_group(sized.filter(has_company), ["member"], largest_first, kept)
-    return (
-        totals.filter(F.col("shareable") >= F.col("needed"))
-        .join(largest.select("member", "rank", _place().alias("cutoff")), "member")
-        .filter(F.col("rank") == F.least("needed", F.lit(kept)))
-        .drop("rank")
-    )
 
-
-def _pairs(sized: DataFrame, profiles: DataFrame, sought: Column) -> DataFrame:
-    """Count what the candidates share. Two members meet in a group only if one is ``sought``."""
-    prefixes = materialize(
-        lookup(sized.filter(F.col("size") > 1), profiles, "member")
-        .filter(_place() <= F.col("cutoff"))
-        .select(
-            "member",
-            "group",
-            "degree",
-            "shareable",
-            "needed",
-            "bits",
-            sought.alias("sought"),
-            F.least(F.ceil(F.col("size") / CROWDED), F.lit(MAX_BLOCKS)).alias("blocks"),
-        )
-    )
-    return _counted(_candidates(prefixes), sized)
-
-
-def _candidates(prefixes: DataFrame) -> DataFrame:
-    """Distinct pairs that meet in a group, as the ``narrow`` member and the ``wide`` one."""
-    own_block = F.pmod(F.xxhash64("member"), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = prefixes.withColumn("block", own_block).alias("l")
-    right = prefixes.filter("sought").withColumn("block", every_block).alias("r")
-
-    def could_share_enough(one: str, other: str) -> Column:
-        # Every bit that only one of them has stands for a group that is not shared.
-        own_bits = F.col(f"{one}.bits").bitwiseAND(F.bitwise_not(f"{other}.bits"))
-        at_most = F.col(f"{one}.shareable") - F.bit_count(own_bits)
-        return at_most >= F.greatest("l.needed", "r.needed")
-
-    once = ~F.col("l.sought") | (F.col("l.member") < F.col("r.member"))
-    sides = [F.struct(f"{side}.degree", f"{side}.member") for side in "lr"]
-    return (
-        left.join(right, ["group", "block"])
-        .filter(could_share_enough("l", "r") & could_share_enough("r", "l") & once)
-        .select(F.least(*sides).alias("narrow"), F.greatest(*sides).alias("wide"))
-        .select(
-            F.col("narrow.member").alias("narrow"),
-            F.col("wide.member").alias("wide"),
-            (F.col("narrow.degree") + F.col("wide.degree")).alias("degrees"),
-        )
-        .distinct()
-    )
+def _pairs(sized: DataFrame, profiles: DataFrame, min_shared: int, sought: Column) -> DataFrame:
+    counted = _counted(candidate_pairs(sized, profiles, min_shared, sought), sized)
+    return counted.filter(F.col("shared") >= min_shared)
 
 
 def _counted(candidates: DataFrame, sized: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from forgelens.operators import overlap
+from forgelens.operators import candidates, overlap
 from tests.support.frames import assert_rows, frame, tuples
 
 MEMBERSHIPS = "member int, group int, weight int"
@@ -27,7 +27,9 @@ def weights() -> dict[int, dict[int, int]]:
 
 @pytest.fixture
 def memberships(spark, weights, monkeypatch):
-    monkeypatch.setattr(overlap, "CROWDED", 15)
+    # Limits so low that all paths are taken: small groups, split crowds and unsplit members.
+    monkeypatch.setattr(candidates, "CROWDED", 8)
+    monkeypatch.setattr(candidates, "MAX_LARGER_GROUPS", 3)
     rows = [(member, *entry) for member, groups in weights.items() for entry in groups.items()]
     return frame(spark, MEMBERSHIPS, rows)
 
@@ -105,3 +107,9 @@ def test_best_partners_in_a_crowd_where_every_pair_qualifies(spark):
 def test_two_groups_of_everyone_do_not_make_larger_sets_similar(spark):
     pairs = overlap.similar_pairs(crowd(spark, "-1", "-2", "id div 2", "-3 - id"), min_jaccard=0.5)
     assert_rows(pairs.groupBy("jaccard").count(), [(0.6, 50_000)])
+
+
+def test_members_of_many_large_groups_meet_only_where_all_their_groups_agree(spark):
+    grid = crowd(spark, "id % 5", "100 + id div 5 % 100", "1000 + id div 500 % 100")
+    pairs = overlap.overlapping_pairs(grid, min_shared=3)
+    assert_rows(pairs.groupBy(F.col("member_b") - F.col("member_a")).count(), [(50_000, 50_000)])
