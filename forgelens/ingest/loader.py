@@ -134,8 +134,10 @@ class Loader:
             FUNNEL: F.count_if(F.col("event_type").isin(*FUNNEL_TYPES)),
         }
         unused = [column for table, column in _BULKY_COLUMNS.items() if table not in self.tables]
+        # Handlers run faster on a stretch of one type, and a table can skip the types it ignores.
+        by_type = events.sortWithinPartitions("event_type")
         return save(
-            self.normalizer(events).drop("handler", *unused),
+            self.normalizer(by_type).drop("handler", *unused),
             **counters,
             **event_counters(self.normalizer.handlers),
             **{table.name: count for table, count in offers.items() if table in self.tables},
