@@ -27,6 +27,7 @@ def pull_request_counts(events: DataFrame) -> DataFrame:
 
 
 def busiest_repos(events: DataFrame, limit: int) -> DataFrame:
+    """The first rows of ``pull_request_counts``; ties go to the lowest id."""
     order = [F.desc("pr_count"), "repo_id", "repo_name"]
     return pull_request_counts(events).orderBy(*order).limit(limit)
 
@@ -38,21 +39,25 @@ def commits_in_busiest(commits: DataFrame, busiest: DataFrame, limit: int) -> Da
 
 
 def author_commit_counts(commits: DataFrame) -> DataFrame:
+    """Each author's commits in each repository. A null email is a value of its own."""
     by_author = attributable_commits(commits).groupBy("repo_id", *AUTHOR)
     return by_author.agg(F.count("*").alias("commit_count"))
 
 
 def pusher_push_counts(commits: DataFrame) -> DataFrame:
+    """Each login's pushes with commits in each repository, forced ones included."""
     by_pusher = commits.groupBy("repo_id", "pusher_login")
     return by_pusher.agg(F.count_distinct("event_id").alias("push_count"))
 
 
 def top_authors(commits: DataFrame, top_n: int, rank: str = "commit_author_rank") -> DataFrame:
+    """The authors with most commits in each repository, numbered in the column ``rank``."""
     order = [F.desc("commit_count"), "author_name", F.asc_nulls_last("author_email")]
     return top_per_group(author_commit_counts(commits), ["repo_id"], order, top_n, rank)
 
 
 def top_pushers(commits: DataFrame, top_n: int, rank: str = "pusher_rank") -> DataFrame:
+    """The logins with most pushes in each repository, numbered in the column ``rank``."""
     order = [F.desc("push_count"), "pusher_login"]
     return top_per_group(pusher_push_counts(commits), ["repo_id"], order, top_n, rank)
 

@@ -27,14 +27,17 @@ def _stage(funnel: DataFrame, event_type: str, time: str) -> DataFrame:
 
 
 def stars(funnel: DataFrame) -> DataFrame:
+    """Who starred which repository, and when."""
     return _stage(funnel, STAR, "starred_at")
 
 
 def forks(funnel: DataFrame) -> DataFrame:
+    """Who forked which repository, and when."""
     return _stage(funnel, FORK, "forked_at")
 
 
 def opened_pull_requests(funnel: DataFrame) -> DataFrame:
+    """Who opened a pull request in which repository, and when."""
     return _stage(funnel.filter(F.col("pr_action") == OPENED), PULL_REQUEST, "pr_at")
 
 

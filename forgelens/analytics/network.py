@@ -69,6 +69,7 @@ def second_hop(contributions: DataFrame, seed_actor: str | None, first: DataFram
 
 
 def both_hops(contributions: DataFrame, seed_actor: str | None) -> DataFrame:
+    """The rows of the first and of the second hop, told apart by ``distance``."""
     first = materialize(first_hop(contributions, seed_actor))
     return first.unionByName(second_hop(contributions, seed_actor, first))
 

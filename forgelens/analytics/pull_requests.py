@@ -17,10 +17,12 @@ def is_merge() -> Column:
 
 
 def merges(events: DataFrame) -> DataFrame:
+    """The events that report a merge. One that is reported twice appears twice."""
     return events.filter(is_merge())
 
 
 def numbered_pull_request_events(events: DataFrame) -> DataFrame:
+    """The pull request events that tell which request they are about."""
     return events.filter((F.col("event_type") == PULL_REQUEST) & F.col("pr_number").isNotNull())
 
 

@@ -196,6 +196,7 @@ def _add_loading_command(commands, run: Callable):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, and under ``run`` one per plan, with its parameters as options."""
     parser = argparse.ArgumentParser(prog="forgelens", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -233,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Its scratch data is removed once the result is shown or written."""
     parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

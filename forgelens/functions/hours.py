@@ -22,6 +22,7 @@ _FILENAME = r"\A(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz\z"
 
 
 def hour_to_filename(hour: Column | str) -> Column:
+    """The name of an hour's file, such as ``2024-01-05-9.json.gz``."""
     day, clock = utc_day(hour).cast("string"), hour_of_day(hour).cast("string")
     return F.concat(day, F.lit("-"), clock, F.lit(SUFFIX))
 

@@ -42,6 +42,7 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The time between two instants in seconds, rounded down."""
     return floor_div(micros_between(earlier, later), micros(SECOND))
 
 

@@ -74,10 +74,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that hold an event."""
     return parsed.filter(F.col("event_id").isNotNull())
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that belong in the quarantine."""
     return parsed.filter(F.col("reject_reason").isNotNull())
 
 

@@ -38,6 +38,7 @@ from forgelens.tables import (
     CONTRIBUTIONS,
     EVENTS,
     FUNNEL,
+    MARKS,
     QUARANTINE,
     Table,
 )
@@ -89,7 +90,7 @@ class Loader:
     def write_files(self, change: Change, batch: Saved, window: HourWindow) -> LoadReport:
         """Write the data of staged files, then their manifest rows, and last the feeds' marks."""
         report = self.write_tables(change, batch)
-        if update_manifest(change, batch.rows):
+        if update_manifest(change, batch.rows) or MARKS.name not in change.base.tables:
             save_marks(change, window)
         return report
 

@@ -17,6 +17,7 @@ _LAST_COMMIT_ID = "last_commit_id"
 
 
 def first_offers(offered: DataFrame, table: Table) -> DataFrame:
+    """The first arrival of each of the table's keys."""
     return first_per_key(offered, table.key, ["arrival"])
 
 
@@ -37,11 +38,13 @@ def new_rows(offered: DataFrame, stored: DataFrame, table: Table, offers: int) -
 
 
 def insert_new(change: Change, table: Table, offered: DataFrame, offers: int) -> Written:
+    """Append the ``new_rows`` among those offered."""
     fresh = new_rows(offered, change.read(table), table, offers)
     return change.append(table, fresh.drop("arrival"))
 
 
 def insert_events(change: Change, offered: DataFrame, offers: int) -> Written:
+    """Append new events, filling any columns that the store has promoted from payloads."""
     fresh = new_rows(offered, change.read(EVENTS), EVENTS, offers).drop("arrival")
     return change.append(EVENTS, with_payload_fields(fresh, promoted_fields(change.properties)))
 

@@ -7,7 +7,7 @@ from forgelens.functions.utc import HOUR, period_number
 from forgelens.models.classifier import classify
 from forgelens.models.event_mix import SHARES, event_mix
 from forgelens.models.results import ModelResult
-from forgelens.vocabulary import CLOSED
+from forgelens.vocabulary import CLOSED, ISSUE, RELEASE
 
 _HELD_OUT_PARTS = 4
 
@@ -18,10 +18,15 @@ def behaviour(events: DataFrame, min_events: int) -> DataFrame:
     No measure depends on the flag, on a login's text or on the value of an id.
     """
     named, events_count = events.filter(F.col("actor_login") != ""), F.count("*")
+    habits = {
+        "closing_share": F.col("pr_action") == CLOSED,
+        "reporting_share": F.col("event_type") == ISSUE,
+        "releasing_share": F.col("event_type") == RELEASE,
+    }
     mix = named.groupBy("actor_login").agg(
         F.bool_or("is_bot").alias("flagged"),
         events_count.alias("events"),
-        (F.count_if(F.col("pr_action") == CLOSED) / events_count).alias("closing_share"),
+        *((F.count_if(habit) / events_count).alias(name) for name, habit in habits.items()),
         *event_mix(),
     )
     spread = named.groupBy("actor_login").agg(
@@ -29,7 +34,7 @@ def behaviour(events: DataFrame, min_events: int) -> DataFrame:
         F.log(F.count_distinct(period_number("created_at", HOUR))).alias("log_active_hours"),
     )
     # Doing something at all says more about an account than doing it a little more often.
-    roots = {name: F.sqrt(name) for name in (*SHARES, "closing_share")}
+    roots = {name: F.sqrt(name) for name in (*SHARES, *habits)}
     return (
         mix.filter(F.col("events") >= min_events)
         .join(spread, "actor_login")

@@ -19,5 +19,6 @@ class ModelResult:
 
 
 def reported(model: str, rows: DataFrame, quality: Mapping[str, Any]) -> ModelResult:
+    """Log a model's quality figures, and return them with its rows."""
     log.info("quality of %s: %s", model, quality)
     return ModelResult(rows, quality)

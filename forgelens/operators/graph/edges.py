@@ -11,4 +11,5 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of edges as ``degree``."""
     return both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"))

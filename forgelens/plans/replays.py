@@ -76,7 +76,7 @@ def _replay_funnel(spark: SparkSession, location: str, job: StreamJob, batches:
 def stream_dedup_events(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
     """Each event of a stream with repeats, exactly once."""
     store = _replay_arrivals(spark, location, activity.event_deduplication(), batches)
-    return store.read(activity.UNIQUE_EVENTS).drop("source_hour")
+    return store.read(activity.UNIQUE_EVENTS)
 
 
 def stream_hourly_activity(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:

@@ -34,6 +34,7 @@ def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[Data
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """One table, which must exist."""
     return read_tables(spark, location, table)[0]
 
 

@@ -40,6 +40,7 @@ COMMON_FIELDS = (
 
 
 def with_payload_fields(events: DataFrame, fields: Sequence[PayloadField]) -> DataFrame:
+    """Add a column for each field, read from ``raw_payload``."""
     if not fields:
         return events
     payload = Json("_payload")

@@ -38,28 +38,40 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/forgelens/{label}-{uuid4().hex}"
 
 
-def _remove(spark: SparkSession, own_path: str) -> None:
-    parent, _, name = own_path.rpartition("/")
-    Folder(spark, parent).remove(name)
+class TemporaryFolder:
+    """A new path in the shared folder. As a context manager, it is removed on leaving.
 
+    This is the only way in which the library removes anything, so it can only be its own.
+    """
 
-@contextmanager
-def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new path in the shared folder, removed at the end of the block."""
-    path = scratch_path(spark, label)
-    try:
-        yield path
-    finally:
-        _remove(spark, path)
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._path = scratch_path(spark, label)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        parent, _, name = self._path.rpartition("/")
+        Folder(self._spark, parent).remove(name)
+
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
 
 
 @dataclass(frozen=True)
 class Saved(Written):
     """An intermediate result. As a context manager, it is discarded on leaving."""
 
+    folder: TemporaryFolder
+
     def discard(self) -> None:
-        """Remove the folder that ``save`` made; ``rows`` can no longer be read."""
-        _remove(self.rows.sparkSession, self.path)
+        """Remove the saved rows, which can then no longer be read."""
+        self.folder.remove()
 
     def __enter__(self) -> Saved:
         return self
@@ -70,11 +82,11 @@ class Saved(Written):
 
 def save(rows: DataFrame, /, **metrics: Column) -> Saved:
     """Compute ``rows`` now, together with their number and any aggregates given by name."""
-    written = write_measured(rows, scratch_path(rows.sparkSession, "rows"), metrics)
-    saved = Saved(written.path, written.rows, written.count, written.metrics)
+    folder = TemporaryFolder(rows.sparkSession, "rows")
     if scope := _SCOPE.get():
-        scope.enter_context(saved)
-    return saved
+        scope.enter_context(folder)
+    written = write_measured(rows, folder.path, metrics)
+    return Saved(written.path, written.rows, written.count, written.metrics, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,37 +1,29 @@
-"""Jobs on a stream of validated events, in which any event may come again or come late.
-
-They remember event ids in a table. Spark's own deduplication would keep an arbitrary copy out of
-one batch, and needs a watermark, which drops late events, to bound its state.
-"""
+"""Jobs on a stream of validated events, in which any event may come again or come late."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.utc import hour_start, micros, micros_between, period_number
-from forgelens.ingest.sinks import insert_new
 from forgelens.operators.joins import lookup, narrow_to_batch
-from forgelens.store.parquet import Written
+from forgelens.store.scratch import save
 from forgelens.store.versions import Change
-from forgelens.streaming.jobs import StreamJob
+from forgelens.streaming.jobs import ApplyBatch, StreamJob
 from forgelens.tables import Table
 from forgelens.vocabulary import PUSH
 
 SESSION_GAP = timedelta(minutes=30)
 
-
-def _event_log(name: str) -> Table:
-    return Table(
-        name,
-        """event_id string NOT NULL, arrival_no bigint NOT NULL, event_type string NOT NULL,
-        created_at timestamp NOT NULL, actor_login string NOT NULL, repo_id bigint NOT NULL,
-        repo_name string NOT NULL, source_hour timestamp NOT NULL""",
-        key=("event_id",),
-    )
-
-
-UNIQUE_EVENTS = _event_log("unique_events")
+UNIQUE_EVENTS = Table(
+    "unique_events",
+    """event_id string NOT NULL, arrival_no bigint NOT NULL, event_type string NOT NULL,
+    created_at timestamp NOT NULL, actor_login string NOT NULL, repo_id bigint NOT NULL,
+    repo_name string NOT NULL""",
+    key=("event_id",),
+)
 
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
@@ -50,25 +42,44 @@ WORK_SESSIONS = Table(
 )
 
 
-def _log_new_events(change: Change, log: Table, raw_events: DataFrame) -> Written:
-    """Add the first arrivals of unseen events to a job's log, and return them."""
-    offered = raw_events.select(*log.columns, F.col("arrival_no").alias("arrival"))
-    return insert_new(change, log, offered, raw_events.count())
+def unseen_events(raw_events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stream, for update mode, of each event's first arrival in the batch that brings it.
+
+    ``dropDuplicates`` would keep an arbitrary copy out of one batch, and send all copies of an id
+    to one task. An aggregate does neither. It also reports an event that merely came again, which
+    shows by having been seen at two batch times.
+    """
+    return (
+        raw_events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min(F.struct("arrival_no", *columns)).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .filter("is_new")
+        .select("event_id", "first.*")
+    )
+
+
+def _on_unseen_events(name: str, apply: ApplyBatch, *columns: str) -> StreamJob:
+    return StreamJob(name, apply, partial(unseen_events, columns=columns), output_mode="update")
 
 
 def event_deduplication() -> StreamJob:
     """Appends each event to ``UNIQUE_EVENTS`` once, as it first arrived."""
-    return StreamJob(
-        "event_deduplication", lambda change, batch: _log_new_events(change, UNIQUE_EVENTS, batch)
-    )
+
+    def apply(change: Change, events: DataFrame) -> None:
+        change.append(UNIQUE_EVENTS, events)
+
+    kept = ("event_type", "created_at", "actor_login", "repo_id", "repo_name")
+    return _on_unseen_events("event_deduplication", apply, *kept)
 
 
 def hourly_activity() -> StreamJob:
     """Keeps ``HOURLY_ACTIVITY`` current. A late event corrects the hour in which it happened."""
-    counted = _event_log("hourly_activity_events")
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        additions = _log_new_events(change, counted, batch).rows.select(
+    def apply(change: Change, events: DataFrame) -> None:
+        additions = events.select(
             hour_start("created_at").alias("hour_start"),
             "event_type",
             F.lit(1).alias("event_count"),
@@ -88,31 +99,28 @@ def hourly_activity() -> StreamJob:
         )
         change.replace(HOURLY_ACTIVITY, totals)
 
-    return StreamJob("hourly_activity", apply)
+    return _on_unseen_events("hourly_activity", apply, "event_type", "created_at", "source_hour")
 
 
 def work_sessions(gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keeps ``WORK_SESSIONS`` current. A pause longer than ``gap`` starts a new session."""
-    counted = _event_log("work_session_events")
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        new = _log_new_events(change, counted, batch)
-        moments = new.rows.filter(F.col("actor_login") != "").select(
-            "actor_login",
-            F.col("created_at").alias("started_at"),
-            F.col("created_at").alias("ended_at"),
-            F.lit(1).alias("event_count"),
-            (F.col("event_type") == PUSH).cast("int").alias("pushes"),
-        )
-        theirs = lookup(
-            narrow_to_batch(change.read(WORK_SESSIONS), moments, ["actor_login"], new.count),
-            moments.select("actor_login").distinct(),
-            "actor_login",
-            "left_semi",
+
+    def apply(change: Change, events: DataFrame) -> None:
+        moments = save(
+            events.filter(F.col("actor_login") != "").select(
+                "actor_login",
+                F.col("created_at").alias("started_at"),
+                F.col("created_at").alias("ended_at"),
+                F.lit(1).alias("event_count"),
+                (F.col("event_type") == PUSH).cast("int").alias("pushes"),
+            )
         )
-        change.upsert(WORK_SESSIONS, merge_sessions(theirs.unionByName(moments), gap))
+        logins = moments.rows.select("actor_login").distinct()
+        nearby = narrow_to_batch(change.read(WORK_SESSIONS), logins, ["actor_login"], moments.count)
+        theirs = lookup(nearby, logins, "actor_login", "left_semi")
+        change.upsert(WORK_SESSIONS, merge_sessions(theirs.unionByName(moments.rows), gap))
 
-    return StreamJob("work_sessions", apply)
+    return _on_unseen_events("work_sessions", apply, "event_type", "created_at", "actor_login")
 
 
 def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

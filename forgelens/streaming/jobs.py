@@ -15,12 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelens.store.scratch import scratch_scope
 from forgelens.store.versions import Change, Store
 
+ApplyBatch = Callable[[Change, DataFrame], object]
+
 # Applied to a job unless the session sets them itself.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One state store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -33,12 +37,16 @@ class StreamJob:
 
     ``prepare`` transforms the stream, and may keep state. ``apply`` writes one batch of the result.
     A store keeps a job's progress under its ``name``, so each source needs a name of its own.
+
+    Every partition of state costs time in every batch, so by default there is one per core. The
+    number is fixed at the first start; give ``state_partitions`` if the cluster is going to grow.
     """
 
     name: str
-    apply: Callable[[Change, DataFrame], object]
+    apply: ApplyBatch
     prepare: Callable[[DataFrame], DataFrame] | None = None
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, source: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, looking for input every ``interval``, or without one until drained."""
@@ -50,16 +58,20 @@ class StreamJob:
             .option("checkpointLocation", store.folder.url_of(f"_streams/{self.name}"))
             .trigger(**trigger)
         )
-        # Partitions of state are never merged, so Spark's default of 200 suits few clusters.
-        cores = store.spark.sparkContext.defaultParallelism
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-        with _STARTING, _defaults(source.sparkSession, settings):
+        with _STARTING, _overridden(source.sparkSession, self._settings(source.sparkSession)):
             return writer.start()
 
     def drain(self, source: DataFrame, store: Store) -> None:
         """Continue from the saved progress, and return once all present input is applied."""
         self.start(source, store).awaitTermination()
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        if not self.prepare:
+            return {}
+        unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        return {**unset, "spark.sql.shuffle.partitions": str(partitions)}
+
     def _apply_once(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """The batch's number is published with its rows, so a replay of it is recognised.
 
@@ -77,13 +89,16 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be taken back at once."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

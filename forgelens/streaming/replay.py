@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.store.scratch import temporary_path
+from forgelens.store.scratch import TemporaryFolder
 from forgelens.store.versions import Store
 from forgelens.streaming.jobs import StreamJob
 
@@ -22,7 +22,7 @@ def instalments(rows: DataFrame, order: str, batches: int = BATCHES) -> Iterator
     spark, position = rows.sparkSession, F.col(order).cast("bigint")
     fractions = [number / batches for number in range(1, batches + 1)]
     quantiles = rows.agg(F.percentile_approx(position, fractions, 1000)).first()[0] or []
-    with temporary_path(spark, "replay") as inbox:
+    with TemporaryFolder(spark, "replay") as inbox:
         for after, up_to in pairwise([None, *quantiles[:-1], None]):
             part = rows if after is None else rows.filter(position > after)
             part = part if up_to is None else part.filter(position <= up_to)

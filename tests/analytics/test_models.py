@@ -1,11 +1,13 @@
 """The models on the largest sample tables, where held-out quality means something."""
 
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.analytics.circles import developer_communities
 from forgelens.models.bots import bot_scores
 from forgelens.models.merges import merge_probabilities
 from forgelens.models.recommendations import most_popular_unjoined, recommend_repos
@@ -89,6 +91,19 @@ def test_someone_in_all_popular_repositories_still_gets_the_next_ones(spark):
     assert_rows(found, expected, "actor_login", "repo_id")
 
 
+def test_communities_agree_with_the_owners_of_repositories_which_they_never_see(spark, test_data):
+    edges = read_table(spark, str(test_data / "sf0.1"), CONTRIBUTIONS)
+    owner = F.mode(F.lower(F.substring_index("repo_name", "/", 1)), deterministic=True)
+    homes = edges.groupBy("actor_login").agg(owner.alias("owner"))
+    found = records(developer_communities(edges.drop("repo_name")).join(homes, "actor_login"))
+
+    def pairs_equal_in(*columns):
+        return sum(comb(logins, 2) for logins in bag(found, *columns).values())
+
+    in_both = pairs_equal_in("community", "owner")
+    assert 2 * in_both / (pairs_equal_in("community") + pairs_equal_in("owner")) >= 0.7
+
+
 def test_segments_do_not_depend_on_the_layout_of_the_input(events):
     first, second = developer_segments(events), developer_segments(events.repartition(7))
     assert bag(first.rows) == bag(second.rows)

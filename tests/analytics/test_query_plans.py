@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from forgelens.ingest.intake import arrivals
+from forgelens.ingest.sinks import new_rows
 from forgelens.plans import questions
 from forgelens.plans.catalog import PLANS
+from forgelens.sources.datasets import read_tables
 from forgelens.store import scratch
+from forgelens.tables import EVENTS, RAW_EVENTS
 from tests.support.frames import physical_plan
 
 
@@ -53,3 +57,11 @@ def test_a_line_is_parsed_once_and_again_only_if_in_doubt(plans_of):
 
 def test_a_range_of_hours_is_pushed_down_as_a_range_of_names(plans_of):
     assert "GreaterThanOrEqual(filename,2024-01-15)" in plans_of(PLANS["hour_range_scan"])
+
+
+def test_a_large_batch_is_shuffled_once_after_its_copies_are_cut_down(spark, test_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    waiting, stored = read_tables(spark, str(test_data / "sf0.01"), RAW_EVENTS, EVENTS)
+    plan = physical_plan(new_rows(arrivals(waiting), stored, EVENTS, offers=10**9))
+    _, batch_side, stored_side = plan.split("Exchange")
+    assert "WindowGroupLimit" in batch_side and "payload" not in stored_side

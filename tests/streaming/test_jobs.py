@@ -11,6 +11,7 @@ from forgelens.ingest.loader import DEFAULT_LOADER, ingest_archive
 from forgelens.sources.datasets import read_table
 from forgelens.store.versions import Store
 from forgelens.streaming import activity, collaborators, interest, loading, pull_requests
+from forgelens.streaming.jobs import StreamJob
 from forgelens.streaming.replay import instalments, replay
 from forgelens.tables import (
     ACTIVITY_TABLES,
@@ -86,17 +87,30 @@ def test_a_batch_that_was_published_just_before_a_failure_is_not_applied_twice(
     assert_rows(store.read(interest.STAR_FORK_MATCHES), [(172_800,), (172_799,)], "seconds_to_fork")
 
 
-def test_counts_survive_a_failure_between_two_tables_and_a_language_can_drop_out(store, arrive):
-    job = pull_requests.language_ranking(min_merges=3, top_n=1)
-
-    def apply_and_fail(change, counts):
-        job.apply(change, counts)
+def failing_at_the_end(job: StreamJob) -> StreamJob:
+    def apply(change, batch):
+        job.apply(change, batch)
         raise OSError("lost contact")
 
+    return replace(job, apply=apply)
+
+
+def test_the_events_of_a_failed_batch_are_still_new_when_it_is_replayed(store, arrive):
+    job = activity.event_deduplication()
+    job.drain(arrive(RAW_EVENTS, raw_event(1, "a")), store)
+    source = arrive(RAW_EVENTS, raw_event(1, "a"), raw_event(2, "b"))
+    with pytest.raises(StreamingQueryException):
+        failing_at_the_end(job).drain(source, store)
+    job.drain(source, store)
+    assert_rows(store.read(activity.UNIQUE_EVENTS), [("a", 1), ("b", 2)], "event_id", "arrival_no")
+
+
+def test_counts_survive_a_failure_between_two_tables_and_a_language_can_drop_out(store, arrive):
+    job = pull_requests.language_ranking(min_merges=3, top_n=1)
     job.drain(arrive(EVENTS, merge("ida", "Go"), merge("ida", "Go"), merge("ida", "C")), store)
     source = arrive(EVENTS, merge("ida", "C"), merge("ida", "C"))
     with pytest.raises(StreamingQueryException):
-        replace(job, apply=apply_and_fail).drain(source, store)
+        failing_at_the_end(job).drain(source, store)
     assert_rows(store.read(pull_requests.TOP_LANGUAGES), [("ida", "Go", 2, 1)])
     job.drain(source, store)
     assert_rows(store.read(pull_requests.TOP_LANGUAGES), [("ida", "C", 3, 1)])
@@ -144,7 +158,7 @@ def test_a_pair_appears_with_its_third_repository_and_grows_after(store, arrive)
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, store):
     seen = []
-    job = replace(activity.event_deduplication(), apply=lambda _, rows: seen.append(bag(rows)))
+    job = StreamJob("recorder", lambda _, rows: seen.append(bag(rows)))
     for source in instalments(spark.range(90).repartition(4), "id"):
         job.drain(source, store)
     assert len(seen) == 3

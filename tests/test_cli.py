@@ -1,9 +1,12 @@
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from forgelens.cli import main
+from forgelens.plans.catalog import PLANS
 from tests.support.builders import envelope, gzipped, pull_request_payload
 from tests.support.frames import tuples
 
@@ -63,3 +66,8 @@ def test_a_wrong_location_is_an_error_not_an_empty_answer(run, tmp_path):
     for command in (["status"], ["run", "top_languages"], ["run", "reflag_bots"]):
         with pytest.raises(SystemExit, match="1"):
             run(*command, tmp_path)
+
+
+def test_every_plan_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert re.findall(r"^### `(\w+)`", text, re.MULTILINE) == list(PLANS)
