@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forgelens.functions.hours import DEFAULT_WINDOW, HourWindow
@@ -27,6 +27,7 @@ from forgelens.ingest.normalize import (
 )
 from forgelens.ingest.progress import save_marks
 from forgelens.ingest.quality import event_counters, file_counters, line_counters
+from forgelens.ingest.sinks import Offer
 from forgelens.sources.archives import delivered
 from forgelens.store.parallel import run_together
 from forgelens.store.parquet import Written
@@ -51,6 +52,8 @@ ALL_TABLES = (*ACTIVITY_TABLES, QUARANTINE)
 # Columns of a batch that only one table needs.
 _BULKY_COLUMNS = {EVENTS: "raw_payload", COMMITS: "commits", CONTRIBUTIONS: "contributions"}
 
+_SPAN = "span"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -96,12 +99,12 @@ class Loader:
 
     def write_tables(self, change: Change, batch: Saved) -> LoadReport:
         """Write the tables side by side. One to which the batch offers nothing is only declared."""
-        counters = dict(batch.metrics)
+        counters = {name: value for name, value in batch.metrics.items() if name != _SPAN}
         tables = [table for table in self.tables if table.name in counters]
         offered = {table.name: counters.pop(table.name) for table in tables}
         change.create(*tables)
         writes = {
-            table.name: partial(self._write_table, change, table, batch.rows, offered[table.name])
+            table.name: partial(self._write_table, change, table, batch)
             for table in tables
             if offered[table.name]
         }
@@ -110,17 +113,19 @@ class Loader:
         log.info("batch written: %s, offered %s, inserted %s", counters, offered, inserted)
         return LoadReport(counters, offered, inserted)
 
-    def _write_table(self, change: Change, table: Table, batch: DataFrame, offers: int) -> Written:
-        if table == QUARANTINE:
-            return sinks.quarantine(change, rejected(batch), offers)
-        events = accepted(batch)
+    def _write_table(self, change: Change, table: Table, batch: Saved) -> Written:
+        count, events = batch.metrics[table.name], accepted(batch.rows)
+        ids, times = _key_ranges(batch.metrics[_SPAN])
         if table == EVENTS:
             rows = events.select("arrival", *self.normalizer.event_columns)
-            return sinks.insert_events(change, rows, offers)
+            return sinks.insert_events(change, Offer(rows, count, ids))
         if table == COMMITS:
-            return sinks.insert_commits(change, commit_rows(events), offers)
-        rows = contribution_rows(events) if table == CONTRIBUTIONS else funnel_rows(events)
-        return sinks.insert_new(change, table, rows, offers)
+            return sinks.insert_commits(change, Offer(commit_rows(events), count, ids))
+        if table == CONTRIBUTIONS:
+            return sinks.insert_new(change, table, Offer(contribution_rows(events), count))
+        if table == FUNNEL:
+            return sinks.insert_new(change, table, Offer(funnel_rows(events), count, times))
+        return sinks.quarantine(change, Offer(rejected(batch.rows), count))
 
     def _stage_lines(self, lines: DataFrame, counters: Mapping[str, Column]) -> Saved:
         rejects = {QUARANTINE.name: F.count("reject_reason")} if QUARANTINE in self.tables else {}
@@ -142,9 +147,25 @@ class Loader:
             **counters,
             **event_counters(self.normalizer.handlers),
             **{table.name: count for table, count in offers.items() if table in self.tables},
+            **{_SPAN: _span()},
         )
 
 
+def _span() -> Column:
+    """An aggregate: a batch's range of ids and times. Both grow, so most history lies outside."""
+    time = F.unix_micros("created_at")
+    return F.struct(F.min("event_id"), F.max("event_id"), F.min(time), F.max(time))
+
+
+def _key_ranges(span: Row) -> tuple[Column, Column]:
+    first_id, last_id, *times = span
+    earliest, latest = (F.timestamp_micros(F.lit(time)) for time in times)
+    return (
+        F.col("event_id").between(first_id, last_id),
+        F.col("occurred_at").between(earliest, latest),
+    )
+
+
 DEFAULT_LOADER = Loader()
 
 

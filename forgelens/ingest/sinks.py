@@ -3,6 +3,8 @@
 Because known keys are passed over, offering the same rows again changes nothing.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ from forgelens.tables import COMMITS, EVENTS, QUARANTINE, Table
 _LAST_COMMIT_ID = "last_commit_id"
 
 
+@dataclass(frozen=True, eq=False)
+class Offer:
+    """At most ``count`` rows for a table. If given, ``key_range`` holds for all their keys."""
+
+    rows: DataFrame
+    count: int
+    key_range: Column | None = None
+
+    def possible_matches(self, stored: DataFrame, table: Table) -> DataFrame:
+        """At least the stored rows that have an offered key. The range lets Parquet skip others."""
+        in_range = stored if self.key_range is None else stored.filter(self.key_range)
+        return narrow_to_batch(in_range, self.rows, table.key, self.count)
+
+
 def first_offers(offered: DataFrame, table: Table) -> DataFrame:
     """The first arrival of each of the table's keys."""
     return first_per_key(offered, table.key, ["arrival"])
@@ -31,35 +47,34 @@ def first_commit_offers(offered: DataFrame) -> DataFrame:
     return first_per_key(offered, identity, ["arrival", "commit_pos"])
 
 
-def new_rows(offered: DataFrame, stored: DataFrame, table: Table, offers: int) -> DataFrame:
-    """The first arrival of each key that is not stored. ``offered`` has at most ``offers`` rows."""
-    known = narrow_to_batch(stored.select(*table.key), offered, table.key, offers)
-    return first_offers(offered, table).join(known, list(table.key), "left_anti")
+def new_rows(offer: Offer, stored: DataFrame, table: Table) -> DataFrame:
+    """The first arrival of each offered key that is not stored."""
+    known = offer.possible_matches(stored, table).select(*table.key)
+    return first_offers(offer.rows, table).join(known, list(table.key), "left_anti").drop("arrival")
 
 
-def insert_new(change: Change, table: Table, offered: DataFrame, offers: int) -> Written:
-    """Append the ``new_rows`` among those offered."""
-    fresh = new_rows(offered, change.read(table), table, offers)
-    return change.append(table, fresh.drop("arrival"))
+def insert_new(change: Change, table: Table, offer: Offer) -> Written:
+    """Append the ``new_rows`` of the offer."""
+    return change.append(table, new_rows(offer, change.read(table), table))
 
 
-def insert_events(change: Change, offered: DataFrame, offers: int) -> Written:
+def insert_events(change: Change, offer: Offer) -> Written:
     """Append new events, filling any columns that the store has promoted from payloads."""
-    fresh = new_rows(offered, change.read(EVENTS), EVENTS, offers).drop("arrival")
+    fresh = new_rows(offer, change.read(EVENTS), EVENTS)
     return change.append(EVENTS, with_payload_fields(fresh, promoted_fields(change.properties)))
 
 
-def insert_commits(change: Change, offered: DataFrame, offers: int) -> Written:
+def insert_commits(change: Change, offer: Offer) -> Written:
     """Add new commits, with ids that continue the stored ones in the order of arrival.
 
     A stored commit that has neither a sha nor a position stands for all the commits of its push
     that lack a sha.
     """
     stored = change.read(COMMITS)
-    nearby = narrow_to_batch(stored, offered, COMMITS.key, offers)
+    nearby = offer.possible_matches(stored, COMMITS)
     known = nearby.select(*COMMITS.key, _position_without_sha().alias("known_pos")).distinct()
     same_commit = F.col("known_pos").isNull() | (F.col("known_pos") == F.col("commit_pos"))
-    fresh = lookup(first_commit_offers(offered), known, COMMITS.key, "left_anti", same_commit)
+    fresh = lookup(first_commit_offers(offer.rows), known, COMMITS.key, "left_anti", same_commit)
 
     last_id = change.properties.get(_LAST_COMMIT_ID)
     if last_id is None:
@@ -74,9 +89,9 @@ def insert_commits(change: Change, offered: DataFrame, offers: int) -> Written:
     return written
 
 
-def quarantine(change: Change, rejects: DataFrame, offers: int) -> Written:
+def quarantine(change: Change, rejects: Offer) -> Written:
     """Keep rejected lines with their origin and the reason, each once."""
-    offered = rejects.withColumn("line_hash", F.xxhash64("line")).select(QUARANTINE.columns)
-    stored = change.read(QUARANTINE).select(*QUARANTINE.key)
-    known = narrow_to_batch(stored, offered, QUARANTINE.key, offers)
-    return change.append(QUARANTINE, lookup(offered, known, QUARANTINE.key, "left_anti"))
+    lines = rejects.rows.withColumn("line_hash", F.xxhash64("line")).select(QUARANTINE.columns)
+    known = Offer(lines, rejects.count).possible_matches(change.read(QUARANTINE), QUARANTINE)
+    fresh = lookup(lines, known.select(*QUARANTINE.key), QUARANTINE.key, "left_anti")
+    return change.append(QUARANTINE, fresh)

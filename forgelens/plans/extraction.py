@@ -73,7 +73,7 @@ def validate_envelope(spark: SparkSession, location: str) -> DataFrame:
     )
     log.info("lines checked: %s", checked.metrics)
     with working_copy(spark, location, QUARANTINE).change() as change:
-        sinks.quarantine(change, rejected(checked.rows), checked.count)
+        sinks.quarantine(change, sinks.Offer(rejected(checked.rows), checked.count))
     return checked.rows.select(verdict)
 
 

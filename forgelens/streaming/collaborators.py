@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.analytics.collaborators import MIN_SHARED, frequent_pairs
-from forgelens.ingest.sinks import insert_new
+from forgelens.ingest.sinks import Offer, insert_new
 from forgelens.operators.joins import lookup
 from forgelens.store.versions import Change
 from forgelens.streaming.jobs import StreamJob
@@ -33,7 +33,7 @@ def collaborator_tracking(min_shared: int = MIN_SHARED) -> StreamJob:
 
     def apply(change: Change, batch: DataFrame) -> None:
         offered = batch.withColumn("arrival", F.col("first_contributed"))
-        new = insert_new(change, _SEEN_EDGES, offered, batch.count())
+        new = insert_new(change, _SEEN_EDGES, Offer(offered, batch.count()))
         if not new.count:
             return
         edges, logins = change.read(_SEEN_EDGES), new.rows.select("actor_login").distinct()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from forgelens.ingest.intake import arrivals
-from forgelens.ingest.sinks import new_rows
+from forgelens.ingest.sinks import Offer, new_rows
 from forgelens.plans import questions
 from forgelens.plans.catalog import PLANS
 from forgelens.sources.datasets import read_tables
@@ -62,6 +62,6 @@ def test_a_range_of_hours_is_pushed_down_as_a_range_of_names(plans_of):
 def test_a_large_batch_is_shuffled_once_after_its_copies_are_cut_down(spark, test_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     waiting, stored = read_tables(spark, str(test_data / "sf0.01"), RAW_EVENTS, EVENTS)
-    plan = physical_plan(new_rows(arrivals(waiting), stored, EVENTS, offers=10**9))
+    plan = physical_plan(new_rows(Offer(arrivals(waiting), 10**9), stored, EVENTS))
     _, batch_side, stored_side = plan.split("Exchange")
     assert "WindowGroupLimit" in batch_side and "payload" not in stored_side
