@@ -28,6 +28,29 @@ def author_logins(commits: DataFrame) -> DataFrame:
     )
 
 
+def hidden_contributors(
+    commits: DataFrame, contributions: DataFrame, min_confidence: float = 0.6
+) -> DataFrame:
+    """Logins whose commits are in a repository in which the graph has no edge for them.
+
+    The graph credits whoever pushes, so it misses people whose patches others apply. An email
+    stands for a login if that login pushes at least ``min_confidence`` of its commits.
+    """
+    accounts = author_logins(commits).filter(F.col("confidence") >= min_confidence)
+    owners = accounts.select("email", F.col("likely_login").alias("actor_login"))
+    written = (
+        commits.filter(~F.col("forced"))
+        .groupBy(_clean_email().alias("email"), "repo_id")
+        .agg(F.count("*").alias("commits"), F.min("pushed_at").alias("since"))
+    )
+    return (
+        lookup(written, owners, "email")
+        .groupBy("actor_login", "repo_id")
+        .agg(F.sum("commits").alias("commit_count"), F.min("since").alias("first_pushed_at"))
+        .join(contributions, ["actor_login", "repo_id"], "left_anti")
+    )
+
+
 def author_identities(commits: DataFrame) -> DataFrame:
     """Every pair of author name and email, with the identity that equal names and emails chain up.
 

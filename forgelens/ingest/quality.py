@@ -93,6 +93,26 @@ def delivery_report(fetches: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_copies(raw_events: DataFrame) -> DataFrame:
+    """The events that came again with other content, and the ``differing_fields``.
+
+    The loader keeps the first copy, so this is what it passes over. Payloads are compared by a
+    digest of their text, which keeps them out of the shuffle.
+    """
+    fields = ("event_type", "created_at", "actor_login", "repo_id", "repo_name", "payload")
+    differing = F.array(*(F.when(F.min(name) != F.max(name), name) for name in fields))
+    return (
+        raw_events.withColumn("payload", F.sha2("payload", 256))
+        .groupBy("event_id")
+        .agg(
+            F.min("arrival_no").alias("first_arrival_no"),
+            F.max("arrival_no").alias("last_arrival_no"),
+            F.array_compact(differing).alias("differing_fields"),
+        )
+        .filter(F.array_size("differing_fields") > 0)
+    )
+
+
 def flagged_accounts(events: DataFrame, patterns: Sequence[str] = BOT_PATTERNS) -> DataFrame:
     """Every login with its number of events and the bot pattern, if any, that catches it."""
     pattern = matching_bot_pattern("actor_login", patterns)

@@ -6,13 +6,13 @@ is the part of some activity that looks staged, from 0 to 1:
 ``trivial_self_merges``
     merged pull requests that their author merged and that change only a few lines
 ``repeated_messages``
-    commits whose message, numbers aside, the account has used before
+    pairs of commits that have the same message, numbers aside
 ``recycled_commits``
     pushed commits that the account has pushed before
 ``empty_pushes``
     pushes without commits
 ``clockwork_timing``
-    pauses between pushes that are as long as the pause before
+    pauses of a minute or more between pushes that are as long as the pause before
 """
 
 from functools import reduce
@@ -42,6 +42,7 @@ BENEFIT_OF_DOUBT = 5
 
 TRIVIAL_LINES = 5
 CLOCKWORK_TOLERANCE_SECONDS = 2
+CLOCKWORK_MIN_PAUSE_SECONDS = 60
 
 
 def performative_activity(events: DataFrame, commits: DataFrame, min_events: int = 5) -> DataFrame:
@@ -81,17 +82,18 @@ def _part(suspect: Column, total: Column, name: str) -> Column:
 
 
 def _pushes(events: DataFrame) -> DataFrame:
-    """Each push's time and the hashes of its commit messages, which are null where missing."""
+    """Each push's time, and the ``sha`` and a hash of the ``message`` of each of its commits."""
 
-    def message_hash(commit: Column) -> Column:
-        message = Json(commit)["message"].text()
-        return F.when(message.isNotNull(), F.xxhash64(F.regexp_replace(message, r"\d+", "0")))
+    def digest(commit: Column) -> Column:
+        wording = F.regexp_replace(commit["message"], r"\d+", "0")
+        return commit.withField("message", F.when(wording.isNotNull(), F.xxhash64(wording)))
 
+    listed = Json("payload")["commits"].read("array<struct<sha string, message string>>")
     parsed = with_json(events.filter(F.col("event_type") == PUSH), "payload", "raw_payload")
     return parsed.select(
         "actor_login",
         F.unix_seconds("created_at").alias("second"),
-        F.transform(Json("payload")["commits"].elements(), message_hash).alias("messages"),
+        F.transform(listed, digest).alias("commits"),
     )
 
 
@@ -108,24 +110,28 @@ def _trivial_self_merges(events: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(items: DataFrame, name: str) -> DataFrame:
-    """For rows of ``actor_login`` and ``item``, the part that repeats one of the login's items."""
-    repeats = F.count("item") - F.count_distinct("item")
-    return items.groupBy("actor_login").agg(_part(repeats, F.count("item"), name))
-
-
 def _repeated_messages(pushes: DataFrame) -> DataFrame:
-    messages = pushes.select("actor_login", F.explode("messages").alias("item"))
-    return _repeats(messages, "repeated_messages")
+    """Pairs are counted, not repeats, since anyone who commits enough will repeat a message."""
+    uses = F.col("uses")
+    equal_to_a_commit = F.sum(uses * (uses - 1.0)) / F.sum(uses)
+    return (
+        pushes.select("actor_login", F.inline("commits"))
+        .dropna(subset="message")
+        .groupBy("actor_login", "message")
+        .agg((F.count_distinct("sha") + F.count_if(F.col("sha").isNull())).alias("uses"))
+        .groupBy("actor_login")
+        .agg(_part(equal_to_a_commit, F.sum(uses), "repeated_messages"))
+    )
 
 
 def _recycled_commits(commits: DataFrame) -> DataFrame:
-    shas = commits.select("pusher_login", "sha").toDF("actor_login", "item")
-    return _repeats(shas, "recycled_commits")
+    repeats = F.count("sha") - F.count_distinct("sha")
+    by_pusher = commits.groupBy(F.col("pusher_login").alias("actor_login"))
+    return by_pusher.agg(_part(repeats, F.count("sha"), "recycled_commits"))
 
 
 def _empty_pushes(pushes: DataFrame) -> DataFrame:
-    empty = F.count_if(F.array_size("messages") == 0)
+    empty = F.count_if(F.array_size("commits") == 0)
     return pushes.groupBy("actor_login").agg(_part(empty, F.count("*"), "empty_pushes"))
 
 
@@ -133,7 +139,8 @@ def _clockwork_timing(pushes: DataFrame) -> DataFrame:
     """Pauses are compared within a day, over distinct seconds, which bounds the window."""
     second = F.col("second")
     day = Window.partitionBy("actor_login", floor_div(second, DAY // SECOND)).orderBy(second)
-    change_of_pause = F.abs(F.lead(second).over(day) - 2 * second + F.lag(second).over(day))
+    before, after = second - F.lag(second).over(day), F.lead(second).over(day) - second
+    change_of_pause = F.when(after >= CLOCKWORK_MIN_PAUSE_SECONDS, F.abs(after - before))
     steady = F.count_if(F.col("change") <= CLOCKWORK_TOLERANCE_SECONDS)
     return (
         pushes.select("actor_login", "second")

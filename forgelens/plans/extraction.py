@@ -90,6 +90,11 @@ def first_wins_dedup(spark: SparkSession, location: str) -> DataFrame:
     return kept.select("event_id", F.col("arrival").alias("arrival_no"), "source_hour")
 
 
+def conflicting_copies(spark: SparkSession, location: str) -> DataFrame:
+    """The waiting events whose copies disagree, so that keeping the first one loses something."""
+    return quality.conflicting_copies(_waiting(spark, location))
+
+
 def normalize_events(spark: SparkSession, location: str) -> DataFrame:
     """Each event as a row of the event table, shown without its payload."""
     events = normalize(first_arrivals(_waiting(spark, location)))

@@ -42,6 +42,14 @@ def author_login_matching(spark: SparkSession, location: str) -> DataFrame:
     return identities.author_logins(read_table(spark, location, COMMITS))
 
 
+def hidden_contributors(
+    spark: SparkSession, location: str, min_confidence: float = 0.6
+) -> DataFrame:
+    """Who writes commits for a repository without ever pushing or opening a request there."""
+    commits, contributions = read_tables(spark, location, COMMITS, CONTRIBUTIONS)
+    return identities.hidden_contributors(commits, contributions, min_confidence)
+
+
 def author_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
     """The names and emails under which one person commits."""
     return identities.author_identities(read_table(spark, location, COMMITS))
