@@ -70,15 +70,12 @@ def insert_commits(change: Change, offer: Offer) -> Written:
     A stored commit that has neither a sha nor a position stands for all the commits of its push
     that lack a sha.
     """
-    stored = change.read(COMMITS)
-    nearby = offer.possible_matches(stored, COMMITS)
+    nearby = offer.possible_matches(change.read(COMMITS), COMMITS)
     known = nearby.select(*COMMITS.key, _position_without_sha().alias("known_pos")).distinct()
     same_commit = F.col("known_pos").isNull() | (F.col("known_pos") == F.col("commit_pos"))
     fresh = lookup(first_commit_offers(offer.rows), known, COMMITS.key, "left_anti", same_commit)
 
-    last_id = change.properties.get(_LAST_COMMIT_ID)
-    if last_id is None:
-        last_id = stored.agg(F.max("commit_id")).first()[0] or 0
+    last_id = _last_commit_id(change)
     # The order is total, so a task that is run again gives its rows the same ids.
     numbered = fresh.orderBy("arrival", "commit_pos").withColumn(
         "commit_id", F.monotonically_increasing_id() + last_id + 1
@@ -89,6 +86,13 @@ def insert_commits(change: Change, offer: Offer) -> Written:
     return written
 
 
+def _last_commit_id(change: Change) -> int:
+    """The store remembers it, except for a table that has just been taken over."""
+    if _LAST_COMMIT_ID in change.properties or not change.base.contents(COMMITS).parts:
+        return change.properties.get(_LAST_COMMIT_ID, 0)
+    return change.read(COMMITS).agg(F.max("commit_id")).first()[0] or 0
+
+
 def quarantine(change: Change, rejects: Offer) -> Written:
     """Keep rejected lines with their origin and the reason, each once."""
     lines = rejects.rows.withColumn("line_hash", F.xxhash64("line")).select(QUARANTINE.columns)
