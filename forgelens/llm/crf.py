@@ -69,7 +69,7 @@ def _beliefs(emit: np.ndarray, move: np.ndarray, places: np.ndarray) -> np.ndarr
 
 
 def fit_crf(
-    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 1.0
+    features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, penalty: float = 0.1
 ) -> Crf:
     """Maximise the conditional likelihood of 0/1 ``labels``, less an L2 penalty."""
     later = np.flatnonzero(ranges(0, lengths))

@@ -121,11 +121,14 @@ def _line_labels(rows: np.ndarray, lengths: np.ndarray, quality: np.ndarray) ->
     """Lines inherit their document's label, except for a minority that plainly differs.
 
     Bad pages have sound headings and good ones have clutter. Without those lines the field would
-    learn that a label never changes. They are found by a model of single lines.
+    learn that a label never changes. They are found by a model of single lines. It sees each line
+    in proportion to its length, since a document's label speaks for the bulk of its text.
     """
     inherited, alone = np.repeat(quality, lengths), np.ones(len(rows), np.int64)
     features = np.column_stack([rows[:, 1:], alone])
-    good = fit_crf(features, alone, inherited).marginals(features, alone).positive
+    ends = np.cumsum(rows[:, 0], dtype=np.float64)
+    drawn = np.searchsorted(ends, np.linspace(0, ends.max(initial=0), len(rows)))
+    good = fit_crf(features[drawn], alone, inherited[drawn]).marginals(features, alone).positive
     differs = np.abs(good - inherited) > _CONFIDENT
     in_minority = _weighted_means(differs, rows, lengths) < 0.5
     return inherited ^ (differs & in_minority[owners_of(lengths)])
