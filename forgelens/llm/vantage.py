@@ -77,37 +77,31 @@ class Search:
         self.scores = np.full((count, k), -np.inf)
         self.ids = np.zeros((count, k), np.int64)
         self.compared = 0
+        self._homes = np.empty(count, np.int64)
         # Every query tries its own leaf first, which gives it a bound to skip others by.
-        for only_home in (True, False):
-            start = np.arange(count), np.zeros(count), np.ones(count, bool)
-            self._visit(0, 0, len(tree.points.ids), *start, only_home)
+        for homeward in (True, False):
+            self._visit(0, 0, len(tree.points.ids), np.arange(count), np.zeros(count), homeward)
 
     def _visit(
-        self,
-        node: int,
-        low: int,
-        high: int,
-        active: np.ndarray,
-        bounds: np.ndarray,
-        at_home: np.ndarray,
-        only_home: bool,
+        self, node: int, low: int, high: int, active: np.ndarray, bounds: np.ndarray, homeward: bool
     ) -> None:
         tree = self._tree
         reach = _distance(self.scores[active, -1]) / self._relaxation + _DISTANCE_ERROR
-        wanted = at_home if only_home else bounds <= reach
-        active, bounds, at_home = active[wanted], bounds[wanted], at_home[wanted]
+        active, bounds = active[bounds <= reach], bounds[bounds <= reach]
         if not len(active):
             return
         if node >= len(tree.radii):
-            self._scan(slice(low, high), active if only_home else active[~at_home])
+            if homeward:
+                self._homes[active] = node
+            self._scan(slice(low, high), active[homeward | (self._homes[active] != node)])
             return
         vantage = tree.points.units[tree.vantages[node]]
         beyond = _distance(self._queries.units[active] @ vantage) - tree.radii[node]
-        middle = (low + high) // 2
-        inner = np.maximum(bounds, beyond), at_home & (beyond < 0)
-        outer = np.maximum(bounds, -beyond), at_home & (beyond >= 0)
-        self._visit(2 * node + 1, low, middle, active, *inner, only_home)
-        self._visit(2 * node + 2, middle, high, active, *outer, only_home)
+        middle, outside = (low + high) // 2, beyond >= 0
+        halves = ((low, middle, beyond, ~outside), (middle, high, -beyond, outside))
+        for child, (start, end, gap, is_home) in enumerate(halves, 2 * node + 1):
+            going = is_home | (not homeward)
+            self._visit(child, start, end, active[going], np.maximum(bounds, gap)[going], homeward)
 
     def _scan(self, leaf: slice, active: np.ndarray) -> None:
         """A matrix product rounds differently by position, so it only picks what is scored."""
