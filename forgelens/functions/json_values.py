@@ -10,18 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.evaluation import evaluate_once
+from forgelens.session import overridden
 
 # How Spark prints the JSON values that count as false.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# Options under which ``from_json`` takes only true JSON, and puts other text in ``unreadable``.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
+# Up to this size, no JSON text can exceed the limits of a variant.
+_SAFE_VARIANT_BYTES = 16 << 20
+
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add ``text`` parsed as a variant, or null if it is not JSON.
 
-    Of a repeated key the last value counts; the session is switched to allow that.
+    Of a repeated key in an object the last value counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return evaluate_once(rows, **{name: F.try_parse_json(text)})
+    text = F.col(text) if isinstance(text, str) else text
+    # ``try_parse_json`` takes repeated keys only if the session allows them when the query runs.
+    # ``from_json`` keeps the setting that it was built with, but must not be given broken JSON.
+    is_object = (
+        text.rlike(r"\A\s*\{")
+        & (F.octet_length(text) <= _SAFE_VARIANT_BYTES)
+        & F.from_json(text, "any string, unreadable string", STRICT_JSON)["unreadable"].isNull()
+    )
+    with overridden(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = F.coalesce(F.try_parse_json(text), F.when(is_object, F.from_json(text, "variant")))
+        return evaluate_once(rows, **{name: parsed})
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:

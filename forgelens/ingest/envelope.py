@@ -10,14 +10,20 @@ with their JSON types.
 """
 
 from functools import cache, reduce
-from operator import and_, or_
+from operator import and_, getitem, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.functions.evaluation import evaluate_once
-from forgelens.functions.json_values import Json, may_not_be_string, parse_integer, with_json
+from forgelens.functions.json_values import (
+    STRICT_JSON,
+    Json,
+    may_not_be_string,
+    parse_integer,
+    with_json,
+)
 from forgelens.functions.utc import parse_instant
 from forgelens.vocabulary import INVALID_ENVELOPE, NOT_JSON
 
@@ -28,14 +34,11 @@ ENVELOPE_SCHEMA = """
     repo struct<id string, name string, url string>,
     payload string"""
 
-_BOX_SCHEMA = f"event struct<{ENVELOPE_SCHEMA}>, closed boolean, unreadable string"
-_BOX_KEYS = ["closed", "event"]
+_BOX_SCHEMA = f"box array<struct<{ENVELOPE_SCHEMA}>>, unreadable string"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+# A JSON number with a fraction or an exponent, and all that can stand between two of those.
+_FRACTION = r"-?[0-9]++[.eE][-+.0-9eE]*+"
+_UP_TO_FRACTION = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+'
 
 # Fields that are checked but not stored: absent, null or a string.
 _OPTIONAL_STRINGS = (
@@ -65,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A valid line is replaced by its fields. Any other keeps its text and gets a reason. A row whose
     line is null passes through with neither.
     """
-    rows = lines.withColumn("_read", F.from_json(_boxed_line(), _BOX_SCHEMA, _STRICT_JSON))
+    rows = lines.withColumn("_read", F.from_json(_boxed_line(), _BOX_SCHEMA, STRICT_JSON))
     rows = evaluate_once(rows.select(*lines.columns, *_flattened()), **_typed_values())
     rows = with_json(rows, "_document", F.when(F.col("_in_doubt"), _boxed_line()))
     rows = evaluate_once(rows, reject_reason=_reject_reason())
@@ -83,12 +86,23 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNotNull())
 
 
+def _around_seal(before: str = "", after: str = "") -> Column:
+    """The seal is the line's own hash, which is as good as impossible for the line to contain."""
+    return F.concat(F.lit(before), F.hex(F.xxhash64("line")), F.lit(after))
+
+
 def _boxed_line() -> Column:
     """Spark ignores text after a JSON value, which would silently lose a second event on the line.
 
-    Inside an object such text is an error.
+    So the line is read in a list between two seals. Those come out first and third only if it is
+    exactly one value, whatever brackets it closes or opens.
     """
-    return F.concat(F.lit('{"event":'), "line", F.lit(',"closed":true}'))
+    seal = _around_seal('{"type":"', '"}')
+    return F.concat(F.lit('{"box":['), seal, F.lit(","), "line", F.lit(","), seal, F.lit("]}"))
+
+
+def _are_seals(first: Column, third: Column) -> Column:
+    return first.eqNullSafe(_around_seal()) & third.eqNullSafe(first)
 
 
 def _flat_name(path: str) -> str:
@@ -105,8 +119,10 @@ def _flattened() -> list[Column]:
     for field in StructType.fromDDL(ENVELOPE_SCHEMA):
         inner = field.dataType.names if isinstance(field.dataType, StructType) else []
         paths += [f"{field.name}.{name}" for name in inner] or [field.name]
-    fields = [F.col(f"_read.event.{path}").alias(_flat_name(path)) for path in paths]
-    return [*fields, (F.col("_read.closed") & F.col("_read.unreadable").isNull()).alias("_fits")]
+    before, event, after = (F.get("_read.box", place) for place in range(3))
+    fields = [reduce(getitem, path.split("."), event).alias(_flat_name(path)) for path in paths]
+    fits = _are_seals(before["type"], after["type"]) & F.col("_read.unreadable").isNull()
+    return [*fields, fits.alias("_fits")]
 
 
 @cache
@@ -151,7 +167,8 @@ def _has_allowed_types(event: Json) -> Column:
 
 @cache
 def _reject_reason() -> Column:
-    in_doubt, box = F.col("_in_doubt"), Json("_document")
+    in_doubt, document = F.col("_in_doubt"), Json("_document")
+    is_one_value = _are_seals(document["box[0].type"].text(), document["box[2].type"].text())
     lacks_a_value = (
         _field("type").isNull()
         | F.col("_created_at").isNull()
@@ -161,12 +178,27 @@ def _reject_reason() -> Column:
     )
     return (
         F.when(F.col("line").isNull(), F.lit(None))
-        .when(in_doubt & ~F.map_keys(box.fields()).eqNullSafe(F.lit(_BOX_KEYS)), NOT_JSON)
+        .when(in_doubt & ~is_one_value, NOT_JSON)
         .when(lacks_a_value, INVALID_ENVELOPE)
-        .when(in_doubt & ~_has_allowed_types(box["event"]), INVALID_ENVELOPE)
+        .when(in_doubt & ~_has_allowed_types(document["box[1]"]), INVALID_ENVELOPE)
     )
 
 
+def _payload() -> Column:
+    """Spark rewrites fractions through a double, which can change them.
+
+    A line that has any is read once more with each of them in a marked string. Taking the marks
+    away then leaves the numbers as they were written.
+    """
+    line, opening, closing = F.col("line"), _around_seal('"<', "<"), _around_seal(">", '>"')
+    marked = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    protected = F.regexp_replace(line, F.lit(rf"\G({_UP_TO_FRACTION})({_FRACTION})"), marked)
+    reread = F.from_json(protected, "payload string", STRICT_JSON)["payload"]
+    as_written = F.replace(F.replace(reread, opening), closing)
+    has_fraction = line.rlike(rf"[:,\[]\s*+{_FRACTION}\s*+[,\]}}]")
+    return F.when(has_fraction, as_written).otherwise(_field("payload"))
+
+
 @cache
 def _event_fields() -> list[Column]:
     is_valid = F.col("line").isNotNull() & F.col("reject_reason").isNull()
@@ -178,6 +210,6 @@ def _event_fields() -> list[Column]:
         "actor_id": F.col("_actor_id"),
         "repo_id": F.col("_repo_id"),
         "repo_name": _field("repo.name"),
-        "raw_payload": F.coalesce(_field("payload"), F.lit("{}")),
+        "raw_payload": F.coalesce(_payload(), F.lit("{}")),
     }
     return [F.when(is_valid, values[name]).alias(name) for name in EVENT_FIELDS]

@@ -4,14 +4,13 @@ No job here sets a watermark, because no event may be dropped for its age. What
 remember lies in tables of the store or in RocksDB, never on an executor's heap.
 """
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelens.session import overridden
 from forgelens.store.scratch import scratch_scope
 from forgelens.store.versions import Change, Store
 
@@ -28,7 +27,6 @@ _STATE_SETTINGS = {
     # One state store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -58,7 +56,7 @@ class StreamJob:
             .option("checkpointLocation", store.folder.url_of(f"_streams/{self.name}"))
             .trigger(**trigger)
         )
-        with _STARTING, _overridden(source.sparkSession, self._settings(source.sparkSession)):
+        with overridden(source.sparkSession, self._settings(source.sparkSession)):
             return writer.start()
 
     def drain(self, source: DataFrame, store: Store) -> None:
@@ -86,19 +84,3 @@ class StreamJob:
                 return
             self.apply(change, batch)
             change.properties[f"stream:{self.name}"] = progress
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be taken back at once."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

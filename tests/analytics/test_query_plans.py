@@ -52,7 +52,10 @@ def test_the_filter_on_merges_reaches_parquet(plans_of):
 
 def test_a_line_is_parsed_once_and_again_only_if_in_doubt(plans_of):
     plan = plans_of(PLANS["base_events"])
-    assert plan.count("from_json(") == plan.count("parseJson(") == 1
+    assert plan.count("from_json(StructField(box") == plan.count("parseJson(") == 1
+    assert "parseJson(CASE WHEN _in_doubt" in plan
+    # The other readings are for lines with a repeated key (two) or with a fraction (one).
+    assert plan.count("from_json(") == 4
 
 
 def test_a_range_of_hours_is_pushed_down_as_a_range_of_names(plans_of):

@@ -4,14 +4,17 @@ import json
 import random
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from forgelens.ingest.envelope import parse_lines
 from forgelens.ingest.intake import lines_of_feed
-from forgelens.tables import FEED_LINES
+from forgelens.ingest.loader import ingest_archive
+from forgelens.store.versions import Store
+from forgelens.tables import EVENTS, FEED_LINES, FILE_FETCHES, QUARANTINE
 from tests.support import by_hand
-from tests.support.builders import START, at, envelope
+from tests.support.builders import START, at, envelope, fetch, gzipped
 from tests.support.frames import frame, records
 
 
@@ -41,6 +44,12 @@ NOT_JSON = {
     "trailing text": line() + " x",
     "trailing brace": line() + "}",
     "two events": line() + line(),
+    "two events with a comma": f"{line()},{line()}",
+    "second event under a key": f'{line()},"event":{line(id="2")}',
+    "event under a key": f'1,"event":{line()}',
+    "further key": line() + ',"x":1',
+    "closes a list and opens another": f'{line()}],"box":[{{"type":"0"}},{line(id="2")}',
+    "closes everything": line() + ',{"type":"0"}]}',
 }
 INVALID = {
     "list": f"[{line()}]",
@@ -140,3 +149,25 @@ def test_mutated_lines_are_judged_as_by_a_strict_parser(spark):
             sent = json.loads(lines[row["n"]])
             assert (row["event_id"], row["repo_id"]) == (sent["id"], int(sent["repo"]["id"]))
             assert json.loads(row["raw_payload"]) == sent.get("payload", {})
+
+
+def test_numbers_in_payloads_keep_their_value_and_spliced_lines_are_quarantined(spark):
+    numbers = ["12345678901234567.25", "0.12345678901234567890123", "1e400", "-2.5E-400", "7"]
+    payloads = [f'{{"n": {number}}}' for number in numbers]
+    payloads.append(r'{"s": "a \" :1.10, \\", "all": [ %s ], "t": true}' % ", ".join(numbers * 999))
+    lines = [line("payload", id=str(n))[:-1] + f',"payload":{p}}}' for n, p in enumerate(payloads)]
+    store, file = Store(spark), fetch(1, 0, gzipped(*lines, *NOT_JSON.values()))
+    ingest_archive(frame(spark, FILE_FETCHES, [file]), store)
+    parsed = parse_lines(frame(spark, "line string", [(text,) for text in lines]))
+    for events in (parsed, store.read(EVENTS)):
+        kept = [row["raw_payload"] for row in records(events.orderBy("event_id"))]
+        exact = [[json.loads(text, parse_float=Decimal) for text in x] for x in (kept, payloads)]
+        assert exact[0] == exact[1]
+    assert {row["line"] for row in records(store.read(QUARANTINE))} == set(NOT_JSON.values())
+
+
+def test_parsing_leaves_the_session_as_it_was(spark):
+    in_doubt = ACCEPTED["repeated key"].replace("ana", "1")
+    parsed = parse_lines(frame(spark, "line string", [(in_doubt,)]))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert parsed.first().event_id == "last"
