@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from forgelens.functions.hours import HourWindow, filename_to_hour, hour_to_filename
 from forgelens.functions.numbers import zero_if_null
 from forgelens.functions.text import trim_line
-from forgelens.operators.partitions import is_small_for_cluster
 from forgelens.operators.ranking import first_per_key
 from forgelens.sources import gzip_text
 from forgelens.sources.gzip_text import DONE, TRUNCATED
@@ -40,8 +39,6 @@ def _without_body(files: DataFrame, added: str) -> StructType:
 
 def inspect_bodies(files: DataFrame) -> DataFrame:
     """Replace ``body`` with its ``status`` and, for a whole file, its ``text_bytes``."""
-    if is_small_for_cluster(files):
-        files = files.hint("rebalance", "fetch_id")
     schema = _without_body(files, "status string, text_bytes bigint")
     return files.mapInArrow(gzip_text.inspect_batches, schema)
 
@@ -51,7 +48,7 @@ def unpack_bodies(files: DataFrame, readable: Collection[str] = (DONE, TRUNCATED
 
     Only files whose ``status`` is ``readable`` give lines. Lines are trimmed, and ``line_no``
     counts from 1 with blank lines included. The row without a line lets a single pass account
-    for empty and damaged files too.
+    for empty and damaged files too. A file is unpacked by the task that reads it, with no shuffle.
     """
     files = files.select(
         "fetch_id",
@@ -62,13 +59,7 @@ def unpack_bodies(files: DataFrame, readable: Collection[str] = (DONE, TRUNCATED
     )
     unpack = partial(gzip_text.unpack_batches, readable=tuple(readable))
     schema = _without_body(files, "status string, first_line_no bigint, lines array<string>")
-    if is_small_for_cluster(files):
-        # One task must inflate a file, but all cores can share the parsing of its text.
-        blocks = files.hint("rebalance", "fetch_id").mapInArrow(unpack, schema)
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        blocks = blocks.repartition(cores, "fetch_id", "first_line_no")
-    else:
-        blocks = files.mapInArrow(unpack, schema)
+    blocks = files.mapInArrow(unpack, schema)
     file_columns = [name for name in blocks.columns if name not in ("first_line_no", "lines")]
     return (
         blocks.select("*", F.posexplode_outer("lines").alias("position", "text"))

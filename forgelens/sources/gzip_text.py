@@ -6,8 +6,7 @@ executors by value, so it imports nothing else from the package.
 """
 
 import zlib
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import suppress
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +23,6 @@ _MEMBER_START = b"\x1f\x8b\x08"
 BLOCK_BYTES = 1 << 20
 _INPUT_BYTES = 1 << 16
 _OUTPUT_BATCH_BYTES = 8 << 20
-_KEPT_BYTES = 64 << 20
 
 
 def inflate(body: bytes | memoryview) -> Iterator[bytes]:
@@ -50,31 +48,35 @@ def inflate(body: bytes | memoryview) -> Iterator[bytes]:
             return
 
 
-def inspect(body: bytes | memoryview, keep_bytes: int = 0) -> tuple[str, int, list[bytes] | None]:
-    """A body's status, the length of its text, and the text's pieces if it fits ``keep_bytes``."""
-    status, size, pieces = DONE, 0, []
+def inspect(body: bytes | memoryview, keep: Callable[[bytes], object] = len) -> tuple[str, int]:
+    """A body's status and the length of its text, each piece of which is given to ``keep``."""
+    size = 0
     try:
         for piece in inflate(body):
             size += len(piece)
-            if size <= keep_bytes:
-                pieces.append(piece)
+            keep(piece)
     except EOFError:
-        status = TRUNCATED
+        return TRUNCATED, size
     except zlib.error:
-        status = CORRUPT
-    return status, size, pieces if size <= keep_bytes else None
+        return CORRUPT, size
+    return DONE, size
+
+
+def _checked_text(body: bytes | memoryview) -> tuple[str, Iterator[bytes]]:
+    codec, kept = pa.Codec("lz4_raw"), []
+    status, _ = inspect(body, lambda text: kept.append((codec.compress(text, True), len(text))))
+    return status, (codec.decompress(packed, size, asbytes=True) for packed, size in kept)
 
 
 def line_blocks(pieces: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Regroup a whole or cut text into blocks of lines, each with the number of its first line."""
+    """Regroup a text into blocks of lines, each with the number of its first line."""
     line_no, unfinished = 1, []
-    with suppress(EOFError):
-        for piece in pieces:
-            lines, line_feed, rest = piece.rpartition(b"\n")
-            if line_feed:
-                yield line_no, b"".join([*unfinished, lines])
-                line_no, unfinished = line_no + piece.count(b"\n"), []
-            unfinished.append(rest)
+    for piece in pieces:
+        lines, line_feed, rest = piece.rpartition(b"\n")
+        if line_feed:
+            yield line_no, b"".join([*unfinished, lines])
+            line_no, unfinished = line_no + piece.count(b"\n"), []
+        unfinished.append(rest)
     if last_line := b"".join(unfinished):
         yield line_no, last_line
 
@@ -87,10 +89,10 @@ def inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Replace the column ``body`` with ``status`` and, for a whole file, ``text_bytes``."""
     for files in batches:
         found = [inspect(body) for body in _bodies(files)]
-        sizes = [size if status == DONE else None for status, size, _ in found]
+        sizes = [size if status == DONE else None for status, size in found]
         yield (
             files.drop_columns("body")
-            .append_column("status", pa.array([status for status, _, _ in found], pa.string()))
+            .append_column("status", pa.array([status for status, _ in found], pa.string()))
             .append_column("text_bytes", pa.array(sizes, pa.int64()))
         )
 
@@ -101,16 +103,17 @@ def unpack_batches(
     """Replace the column ``body`` with ``status``, ``first_line_no`` and ``lines``.
 
     Every file gives one row without lines. If its status is ``readable``, one row per block
-    follows. The checksum comes last, so a long text is inflated twice rather than kept.
+    follows. The checksum comes last, so until then the text is kept in LZ4, which is many times
+    quicker to undo than gzip and takes about twice the room of the body.
     """
     for files in batches:
         described, rows, size = files.drop_columns("body"), [], 0
         for index, body in enumerate(_bodies(files)):
-            status, _, kept = inspect(body, _KEPT_BYTES)
+            status, pieces = _checked_text(body)
             rows.append((index, status, None, None))
             if status not in readable:
                 continue
-            for line_no, text in line_blocks(inflate(body) if kept is None else kept):
+            for line_no, text in line_blocks(pieces):
                 rows.append((index, status, line_no, text))
                 size += len(text)
                 if size >= _OUTPUT_BATCH_BYTES:

@@ -65,11 +65,14 @@ def test_any_cut_of_any_text_matches_unpacking_in_one_piece(members, cut):
 
 
 @pytest.mark.parametrize("kept_part", [1.0, 0.7])
-def test_a_text_too_long_to_keep_is_read_in_blocks(monkeypatch, kept_part):
-    for name in ("BLOCK_BYTES", "_INPUT_BYTES", "_OUTPUT_BATCH_BYTES", "_KEPT_BYTES"):
+def test_a_long_text_is_inflated_once_and_read_in_blocks(monkeypatch, kept_part):
+    for name in ("BLOCK_BYTES", "_INPUT_BYTES", "_OUTPUT_BATCH_BYTES"):
         monkeypatch.setattr(gzip_text, name, 101)
+    inflated, inflate = [], gzip_text.inflate
+    monkeypatch.setattr(gzip_text, "inflate", lambda body: inflated.append(1) or inflate(body))
     lengths = random.Random(1).choices([0, 3, 40, 1000], k=500)
     whole = gzip.compress("\n".join(f"{n}{'é' * size}" for n, size in enumerate(lengths)).encode())
     body = (whole * 2)[: int(2 * len(whole) * kept_part)]
     status, text = by_hand.unpack(body)
     assert unpacked(body) == (status, by_hand.numbered_lines(text))
+    assert len(inflated) == 1
