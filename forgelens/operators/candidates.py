@@ -13,7 +13,7 @@ shares, and three exact filters keep that far below all pairs of a group:
 All functions take ``sized`` memberships, which have the ``size`` of their group.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup
@@ -31,6 +31,9 @@ MAX_SKIPPED_GROUPS = 15
 MAX_SPLITS = 2
 MAX_LARGER_GROUPS = 8
 
+# Beyond this many of its crowded groups, a member takes no shortcuts but meets everyone.
+_RANKED_CROWDS = 1000
+
 
 def is_crowded() -> Column:
     return F.col("size") > CROWDED
@@ -45,17 +48,12 @@ def member_profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) ->
     """One row per member that has enough groups with company; ``degree`` counts all its groups.
 
     A partner must share ``needed`` groups: ``min_shared``, and ``min_part`` of the member's own.
-    ``cutoff`` is the place of the largest group in which to look for partners. ``crowd`` is a
-    128-bit hash of the member's crowded groups and their weights, or null if it has none.
+    ``cutoff`` is the place of the largest group in which to look for partners.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
     has_company = F.col("size") > 1
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("group").bitwiseAND(63))
-    fingerprint = [
-        F.bit_xor(F.when(is_crowded(), F.xxhash64(F.lit(half), "group", "weight")))
-        for half in range(2)
-    ]
     # The margin keeps a product such as 0.1 * 30 from counting as more than 3.
     needed = F.greatest(F.lit(min_shared), F.ceil(F.count("*") * min_part - 1e-6))
     totals = sized.groupBy("member").agg(
@@ -63,7 +61,6 @@ def member_profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) ->
         F.count_if(has_company).alias("shareable"),
         needed.alias("needed"),
         F.bit_or(F.when(has_company, bit)).alias("bits"),
-        F.when(fingerprint[0].isNotNull(), F.struct(*fingerprint)).alias("crowd"),
     )
     kept = (MAX_SKIPPED_GROUPS if min_part else min(min_shared - 1, MAX_SKIPPED_GROUPS)) + 1
     largest = _largest_groups(sized.filter(has_company), kept)
@@ -75,22 +72,45 @@ def member_profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) ->
     )
 
 
+def crowd_standings(
+    sized: DataFrame, profiles: DataFrame, n: int, tie_order: list[str]
+) -> DataFrame:
+    """What each ``member`` can be worth to a partner whom it first meets in a crowded ``group``.
+
+    The two share at most that group and the member's larger ones, whose number is ``reach``.
+    Members with the same such groups and weights are equally good partners there, so ties decide,
+    and all but the first ``n + 1`` of them are ``outranked`` on anyone's list of ``n``.
+    """
+    from_the_top = Window.partitionBy("member").orderBy("reach")
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "group", "weight")) for half in range(2)]
+    ranked = materialize(
+        _largest_groups(sized.filter(is_crowded()), _RANKED_CROWDS)
+        .withColumnRenamed("rank", "reach")
+        .withColumn("kind", F.array(*(half.over(from_the_top) for half in halves)))
+        .join(profiles.select("member", "degree"), "member")
+    )
+    firsts = top_per_group(ranked, ["kind"], tie_order, n + 1).select("member", "group", "rank")
+    return ranked.join(firsts, ["member", "group"], "left").select(
+        "member", "group", "reach", F.col("rank").isNull().alias("outranked")
+    )
+
+
 def candidate_pairs(
-    sized: DataFrame, profiles: DataFrame, min_shared: int, sought: Column
+    sized: DataFrame, profiles: DataFrame, min_shared: int, sought: Column, seeks: Column
 ) -> DataFrame:
     """Distinct pairs, as the ``narrow`` member, the ``wide`` one and the sum of their ``degrees``.
 
-    Two members meet in a group only if ``sought`` holds there for at least one of them.
+    Two members meet in a group only if ``seeks`` holds there for one and ``sought`` for the other.
     """
     summary = ("member", "degree", "shareable", "needed", "bits")
     prefixes = save(
         lookup(sized.filter(F.col("size") > 1), profiles, "member")
-        .filter(place() <= F.col("cutoff"))
-        .select("group", "size", *summary, sought.alias("sought")),
+        .filter((place() <= F.col("cutoff")) & (sought | seeks))
+        .select("group", "size", *summary, sought.alias("sought"), seeks.alias("seeks")),
         crowded=F.bool_or(is_crowded()),
     )
     small = prefixes.rows.filter(~is_crowded())
-    pairs = _meet(small, small.filter("sought"), ["group"])
+    pairs = _meet(small.filter("seeks"), small.filter("sought"), ["group"])
     if prefixes.metrics["crowded"]:
         splits = min(min_shared - 1, MAX_SPLITS)
         pairs = pairs.union(_meet_in_crowds(prefixes.rows.filter(is_crowded()), sized, splits))
@@ -108,7 +128,7 @@ def _meet(seekers: DataFrame, sought: DataFrame, key: list[str]) -> DataFrame:
         at_most = F.col(f"{one}.shareable") - F.bit_count(own_bits)
         return at_most >= F.greatest("l.needed", "r.needed")
 
-    once = ~F.col("l.sought") | (F.col("l.member") < F.col("r.member"))
+    once = ~(F.col("l.sought") & F.col("r.seeks")) | (F.col("l.member") < F.col("r.member"))
     sides = [F.struct(f"{side}.degree", f"{side}.member") for side in "lr"]
     return (
         seekers.alias("l")
@@ -142,7 +162,8 @@ def _meet_in_crowds(prefixes: DataFrame, sized: DataFrame, splits: int) -> DataF
         venues = F.when(position > 0, F.array_append(parts, if_split)).otherwise(if_unsplit)
         return F.explode(venues)
 
-    seekers = rows.withColumn("venue", at(find_unsplit, F.array(find_unsplit, find_split)))
+    everywhere = F.array(find_unsplit, find_split)
+    seekers = rows.filter("seeks").withColumn("venue", at(find_unsplit, everywhere))
     sought = rows.filter("sought").withColumn("venue", at(find_split, F.array(find_unsplit)))
     return _meet(*_in_blocks(seekers, sought), ["venue", "block"])
 

@@ -12,10 +12,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.candidates import candidate_pairs, is_crowded, member_profiles, place
+from forgelens.operators.candidates import (
+    candidate_pairs,
+    crowd_standings,
+    is_crowded,
+    member_profiles,
+    place,
+)
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import top_per_group
-from forgelens.store.scratch import Saved, save
+from forgelens.store.scratch import Saved, materialize, save
 
 # How many members with the most groups are tried first in the search for the strongest pairs.
 LEADERS = 256
@@ -60,7 +66,10 @@ def similar_pairs(memberships: DataFrame, min_jaccard: float, min_groups: int =
 
 def best_partners(memberships: DataFrame, min_shared: int, n: int, by: str) -> DataFrame:
     """Each member's first ``n`` partners by ``"shared"`` or ``"jaccard"``, ties to the smallest."""
-    pairs = _contending_pairs(memberships, min_shared, n, prefer_small=by == "jaccard")
+    return _ranked_partners(_contending_pairs(memberships, min_shared, n, by), n, by)
+
+
+def _ranked_partners(pairs: DataFrame, n: int, by: str) -> DataFrame:
     directions = F.array(
         F.struct(F.col("member_a").alias("member"), F.col("member_b").alias("partner")),
         F.struct(F.col("member_b").alias("member"), F.col("member_a").alias("partner")),
@@ -69,17 +78,19 @@ def best_partners(memberships: DataFrame, min_shared: int, n: int, by: str) -> D
     return top_per_group(partners, ["member"], [F.desc(by), "partner"], n)
 
 
-def strongest_pairs(memberships: DataFrame, min_shared: int, limit: int) -> DataFrame:
-    """The first ``limit`` pairs by ``shared``, then ``weight_product``, then the two members.
+def strongest_pairs(
+    memberships: DataFrame, min_shared: int, limit: int, then_by: Column | str = "weight_product"
+) -> DataFrame:
+    """The first ``limit`` pairs by ``shared``, then a figure of their weights, then the members.
 
     Nobody shares more groups than they have. So the best pairs among the members with most groups
     set a bar, and only members with that many groups need to be compared after all.
     """
-    order = [F.desc("shared"), F.desc("weight_product"), "member_a", "member_b"]
+    order = [F.desc("shared"), F.desc(then_by), "member_a", "member_b"]
 
     def best_among(members: DataFrame, bar: int) -> DataFrame:
         theirs = lookup(memberships, members.select("member"), "member", "left_semi")
-        return _contending_pairs(theirs, bar, limit).orderBy(*order).limit(limit)
+        return _contending_pairs(theirs, bar, limit, "shared").orderBy(*order).limit(limit)
 
     degree = F.col("degree")
     members = memberships.groupBy("member").agg(F.count("*").alias("degree"))
@@ -97,23 +108,34 @@ def strongest_pairs(memberships: DataFrame, min_shared: int, limit: int) -> Data
     return best_among(members.filter(degree >= bar), bar)
 
 
-def _contending_pairs(
-    memberships: DataFrame, min_shared: int, n: int, prefer_small: bool = False
-) -> DataFrame:
+def _contending_pairs(memberships: DataFrame, min_shared: int, n: int, by: str) -> DataFrame:
     """Overlapping pairs that include every member's ``n`` best, and so the ``n`` best of all.
 
-    A crowd of members with the same crowded groups would give quadratically many pairs. As far as
-    those groups go they are interchangeable, so ties decide, and only the first ``n + 1`` of them
-    can make anyone's list that way. The others are still found through their smaller groups.
+    Small groups are searched first, and a member's n-th best partner there is its bar. It then
+    looks in a crowded group only if a partner first met there could reach the bar, and only at the
+    few who are not outranked by others with the same larger groups.
     """
     sized = _sized(memberships)
-    profiles, sought = member_profiles(sized.rows, min_shared), ~is_crowded()
-    if sized.metrics["has_crowds"]:
-        tie_order = ["degree", "member"] if prefer_small else ["member"]
-        firsts = top_per_group(profiles.dropna(subset="crowd"), ["crowd"], tie_order, n + 1)
-        profiles = profiles.join(firsts.select("member", "rank"), "member", "left")
-        sought |= F.col("rank").isNotNull()
-    return _pairs(sized.rows, profiles, min_shared, sought)
+    profiles, small = member_profiles(sized.rows, min_shared), ~is_crowded()
+    if not sized.metrics["has_crowds"]:
+        return _pairs(sized.rows, profiles, min_shared, small)
+    profiles = materialize(profiles)
+    near = materialize(_pairs(sized.rows, profiles, min_shared, sought=small, seeks=small))
+    last = _ranked_partners(near, n, by).filter(F.col("rank") == n)
+    with_bars = profiles.join(last.select("member", F.col(by).alias("bar")), "member", "left")
+
+    tie_order = ["degree", "member"] if by == "jaccard" else ["member"]
+    standings = crowd_standings(sized.rows, profiles, n, tie_order)
+    best_possible = F.col("reach") / F.col("degree") if by == "jaccard" else F.col("reach")
+    far = candidate_pairs(
+        sized.rows.filter(is_crowded()).join(standings, ["member", "group"], "left"),
+        with_bars,
+        min_shared,
+        sought=~F.col("outranked").eqNullSafe(True),
+        seeks=~(best_possible < F.col("bar")).eqNullSafe(True),
+    )
+    counted = _counted(far, sized.rows).filter(F.col("shared") >= min_shared)
+    return near.unionByName(counted).distinct()
 
 
 def _sized(memberships: DataFrame) -> Saved:
@@ -123,8 +145,14 @@ def _sized(memberships: DataFrame) -> Saved:
     return save(lookup(memberships, sizes, "group"), has_crowds=F.bool_or(is_crowded()))
 
 
-def _pairs(sized: DataFrame, profiles: DataFrame, min_shared: int, sought: Column) -> DataFrame:
-    counted = _counted(candidate_pairs(sized, profiles, min_shared, sought), sized)
+def _pairs(
+    sized: DataFrame,
+    profiles: DataFrame,
+    min_shared: int,
+    sought: Column,
+    seeks: Column | bool = True,
+) -> DataFrame:
+    counted = _counted(candidate_pairs(sized, profiles, min_shared, sought, F.lit(seeks)), sized)
     return counted.filter(F.col("shared") >= min_shared)
 
 

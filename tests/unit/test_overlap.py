@@ -104,6 +104,42 @@ def test_best_partners_in_a_crowd_where_every_pair_qualifies(spark):
     assert_rows(shown, [(0, 1, 4, 1), (0, 2, 3, 2), (99999, 99998, 4, 1), (99999, 0, 3, 2)])
 
 
+@pytest.mark.parametrize("by", ["shared", "jaccard"])
+def test_twice_the_members_less_than_triple_the_candidates(spark, monkeypatch, by):
+    """Everyone is in three common groups and in four random crowded ones."""
+    monkeypatch.setattr(candidates, "CROWDED", 20)
+    found, counted = [], overlap._counted
+    monkeypatch.setattr(
+        overlap, "_counted", lambda pairs, rows: found.append(pairs.count()) or counted(pairs, rows)
+    )
+
+    def candidates_among(members: int) -> int:
+        draw, others = random.Random(members), range(3, 3 + 4 * members // 30)
+        groups = [{0, 1, 2, *draw.sample(others, 4)} for _ in range(members)]
+        rows = [(member, group, 1) for member, own in enumerate(groups) for group in own]
+        best = overlap.best_partners(frame(spark, MEMBERSHIPS, rows), 3, 5, by)
+        expected = []
+        for member, own in enumerate(groups):
+            ranked = sorted(range(members), key=lambda other: -len(own & groups[other]))
+            expected += [(member, partner) for partner in ranked[:6] if partner != member][:5]
+        assert_rows(best, expected, "member", "partner")
+        return found.pop() + found.pop()
+
+    assert candidates_among(1000) < 3 * candidates_among(500)
+
+
+def test_members_with_good_partners_nearby_do_not_search_crowds(spark, monkeypatch):
+    found, counted = [], overlap._counted
+    monkeypatch.setattr(
+        overlap, "_counted", lambda pairs, rows: found.append(pairs.count()) or counted(pairs, rows)
+    )
+    crowded = (f"-100 * {n} - hash(id div 2, {n}) % 9" for n in range(1, 5))
+    twins = crowd(spark, "id div 2", *crowded)
+    best = overlap.best_partners(twins.filter("member < 10000"), 2, 1, "shared")
+    assert_rows(best.groupBy("shared").count(), [(5, 10_000)])
+    assert found == [5000, 0]
+
+
 def test_two_groups_of_everyone_do_not_make_larger_sets_similar(spark):
     pairs = overlap.similar_pairs(crowd(spark, "-1", "-2", "id div 2", "-3 - id"), min_jaccard=0.5)
     assert_rows(pairs.groupBy("jaccard").count(), [(0.6, 50_000)])
