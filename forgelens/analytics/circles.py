@@ -38,14 +38,14 @@ def collaboration_components(contributions: DataFrame) -> DataFrame:
 
 
 def developer_communities(
-    contributions: DataFrame, usual_repos: int = 10, usual_team: int = 20, max_iterations: int = 20
+    contributions: DataFrame, usual_repos: int = 10, usual_team: int = 20
 ) -> DataFrame:
     """Every login with the working team it belongs to, named after the team's smallest login.
 
     An account in more than ``usual_repos`` repositories, like a bot, and a repository with more
     than ``usual_team`` contributors still belong somewhere, but count too little to merge teams.
     """
-    labels = communities(repo_memberships(contributions), usual_repos, usual_team, max_iterations)
+    labels = communities(repo_memberships(contributions), usual_repos, usual_team)
     teams = labels.groupBy("label").agg(
         F.min("member").alias("community"), F.count("*").alias("developers")
     )

@@ -98,28 +98,25 @@ def similar_developers(
     return pairs.withColumnsRenamed(_PAIR_COLUMNS).select("actor_a", "actor_b", "jaccard")
 
 
-def alike_repos(contributions: DataFrame, min_shared: int, top_n: int) -> DataFrame:
-    """For each repository, the others whose sets of contributors are most like its own."""
-    contributors = contributions.select(
+def similar_repos(
+    contributions: DataFrame,
+    min_shared: int = 2,
+    top_n: int = 5,
+    bot_patterns: Sequence[str] = BOT_PATTERNS,
+) -> DataFrame:
+    """For each repository, the others whose sets of contributors are most like its own.
+
+    Only people count, since a shared bot says nothing about talent.
+    """
+    people = contributions.filter(~looks_like_bot("actor_login", bot_patterns)).select(
         F.col("repo_id").alias("member"),
         F.col("actor_login").alias("group"),
         F.lit(1).alias("weight"),
-    ).distinct()
-    return overlap.best_partners(contributors, min_shared, top_n, "jaccard").select(
+    )
+    return overlap.best_partners(people.distinct(), min_shared, top_n, "jaccard").select(
         F.col("member").alias("repo_id"),
         F.col("partner").alias("similar_repo_id"),
         F.col("rank").alias("similarity_rank"),
         F.col("shared").alias("shared_people"),
         "jaccard",
     )
-
-
-def similar_repos(
-    contributions: DataFrame,
-    min_shared: int = 2,
-    top_n: int = 5,
-    bot_patterns: Sequence[str] = BOT_PATTERNS,
-) -> DataFrame:
-    """``alike_repos`` judged by people alone, since a shared bot says nothing about talent."""
-    by_people = contributions.filter(~looks_like_bot("actor_login", bot_patterns))
-    return alike_repos(by_people, min_shared, top_n)

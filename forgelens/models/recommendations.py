@@ -1,8 +1,9 @@
 """Suggesting the repositories that a developer is likely to contribute to next.
 
-The model is item-based nearest neighbours (Deshpande and Karypis, 2004): a repository scores by
-how much its contributors overlap with those of the developer's own repositories. All other
-repositories follow in order of popularity, so that everyone gets a full list.
+The model learns each developer's team from all known contributions, by label propagation. A
+repository scores by the share of that team which contributes to it. All other repositories follow
+in order of popularity, so that everyone gets a full list. The lists are exact for these scores:
+nothing is left out before ranking, and no two developers or repositories are ever paired.
 """
 
 from datetime import datetime
@@ -10,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.analytics.collaborators import alike_repos
+from forgelens.analytics.circles import developer_communities
 from forgelens.functions.hours import as_utc
 from forgelens.models.results import ModelResult, reported
 from forgelens.operators.joins import lookup
@@ -22,11 +23,7 @@ _PAIR = ["actor_login", "repo_id"]
 
 
 def recommend_repos(
-    contributions: DataFrame,
-    future_from: datetime,
-    places: int = 10,
-    neighbours: int = 20,
-    min_shared: int = 2,
+    contributions: DataFrame, future_from: datetime, places: int = 10
 ) -> ModelResult:
     """For each login, ``places`` repositories that it had not joined before ``future_from``.
 
@@ -40,48 +37,55 @@ def recommend_repos(
     lists = run_together(
         contributions.sparkSession,
         {
-            "alike": lambda: _alike_to_own(known, neighbours, min_shared),
+            "team": lambda: _favourites_of_team(known, places),
             "popular": lambda: materialize(most_popular_unjoined(known, places)),
         },
     )
-    candidates = lists["alike"].unionByName(lists["popular"])
+    candidates = lists["team"].unionByName(lists["popular"])
     scores = candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
     best = top_per_group(scores, ["actor_login"], [F.desc("score"), "repo_id"], places, "place")
     rows = materialize(best.select("actor_login", F.col("place").cast("int"), "repo_id", "score"))
     return reported("recommendations", rows, _hit_rates(known, future, rows, lists["popular"]))
 
 
-def _alike_to_own(known: DataFrame, neighbours: int, min_shared: int) -> DataFrame:
-    """Scores above 0. They are summed as decimals, which gives the same total in any order."""
-    score = F.sum(F.col("jaccard").cast("decimal(13,12)")).cast("double")
-    return (
-        lookup(known, alike_repos(known, min_shared, neighbours), "repo_id")
-        .groupBy("actor_login", F.col("similar_repo_id").alias("repo_id"))
-        .agg(score.alias("score"))
-        .join(known, _PAIR, "left_anti")
-    )
+def _favourites_of_team(known: DataFrame, places: int) -> DataFrame:
+    """Scores above 0."""
+    teams = materialize(developer_communities(known)).withColumnRenamed("community", "circle")
+    best = _most_joined(lookup(known, teams, "actor_login").drop("developers"), places)
+    share = (F.col("contributors") / F.col("developers")).alias("score")
+    return best.join(teams, "actor_login").select(*_PAIR, share)
 
 
 def most_popular_unjoined(known: DataFrame, places: int) -> DataFrame:
     """For each login, the ``places`` repositories with most contributors that are not its own.
 
-    Scores lie below 0. In the chart of all repositories, each of those stands at most ``places``
-    behind the top or behind one of the login's own. Looking only there keeps the work linear,
-    even for a bot that has joined nearly everything.
+    Scores lie below 0.
+    """
+    best = _most_joined(known.withColumn("circle", F.lit("")), places)
+    return best.select(*_PAIR, (-1 / F.col("contributors")).alias("score"))
+
+
+def _most_joined(known: DataFrame, places: int) -> DataFrame:
+    """Each login's first ``places`` other repositories by ``contributors`` from its ``circle``.
+
+    In the circle's chart, each of those stands at most ``places`` behind the top or behind one of
+    the login's own. Looking only there keeps the work linear, even for a bot that has joined nearly
+    everything.
     """
-    repos = known.groupBy("repo_id").agg((-1 / F.count("*")).alias("score"))
-    chart = materialize(rank_all(repos, [F.desc("score"), "repo_id"]))
-    logins = known.groupBy("actor_login").agg(F.count("*").alias("joined"))
-    own = lookup(lookup(known, chart, "repo_id"), logins, "actor_login")
-    in_the_way = own.filter(F.col("rank") <= F.col("joined") + places).select("actor_login", "rank")
-    behind = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
+    repos = known.groupBy("circle", "repo_id").agg(F.count("*").alias("contributors"))
+    charts = materialize(rank_all(repos, ["circle", F.desc("contributors"), "repo_id"]))
+    tops = charts.groupBy("circle").agg((F.min("rank") - 1).alias("top"))
+    logins = lookup(known.groupBy("actor_login", "circle").count(), tops, "circle")
+    own = lookup(lookup(known, charts, ["circle", "repo_id"]), logins.drop("circle"), "actor_login")
+    in_the_way = own.filter(F.col("rank") <= F.col("top") + F.col("count") + places)
+    taken = in_the_way.select("actor_login", "circle", "rank")
     free = (
-        in_the_way.unionByName(logins.select("actor_login", F.lit(0).alias("rank")))
-        .select("actor_login", behind.alias("rank"))
-        .subtract(in_the_way)
+        taken.union(logins.select("actor_login", "circle", "top"))
+        .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places)))
+        .subtract(taken)
     )
     first_free = top_per_group(free, ["actor_login"], ["rank"], places, "place")
-    return lookup(first_free, chart, "rank").drop("rank", "place")
+    return lookup(first_free, charts, ["circle", "rank"]).select(*_PAIR, "contributors")
 
 
 def _hit_rates(

@@ -1,64 +1,36 @@
 """Grouping developers into working styles by their mix of events."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.models.event_mix import SHARES, event_mix
+from forgelens.models.kmeans import fit_centres, nearest, squared_distances, weighted_mean
 from forgelens.models.results import ModelResult, reported
-from forgelens.store.scratch import Saved, save
-
-_SEED = 1
-_PROFILES_PER_TASK = 500_000
-
-# Centres keep this many decimals, so that the order of addition cannot show in the result.
-_DECIMALS = 10
+from forgelens.store.scratch import materialize, save
 
 
 def developer_segments(events: DataFrame, segments: int = 6, min_events: int = 5) -> ModelResult:
     """Each person's ``segment`` by k-means, and their distance from its mean profile.
 
-    The quality figures list every segment with its size and that mean profile.
+    Equal profiles are fitted as one weighted point. The quality figures list every segment with its
+    size and its mean profile.
     """
-    profiles = save(
+    profiles = materialize(
         events.filter(~F.col("is_bot") & (F.col("actor_login") != ""))
         .groupBy("actor_login")
         .agg(F.count("*").alias("event_count"), *event_mix())
-        .filter(F.col("event_count") >= min_events),
-        differ=F.min(F.array(*SHARES)) != F.max(F.array(*SHARES)),
+        .filter(F.col("event_count") >= min_events)
     )
-    assigned = profiles.rows.withColumn("segment", _nearest(_centres(profiles, segments)))
-    means = [F.round(F.avg(share), _DECIMALS).alias(share) for share in SHARES]
-    summary = assigned.groupBy("segment").agg(F.count("*").alias("developers"), *means)
-    found = sorted(summary.collect())
-
-    distances = [
-        F.when(F.col("segment") == row.segment, _distance([row[share] for share in SHARES]))
-        for row in found
-    ]
-    distance = F.coalesce(*distances, F.lit(0.0)).alias("centre_distance")
-    rows = assigned.select("actor_login", "event_count", "segment", distance)
-    return reported("segment", rows, {"segments": [row.asDict() for row in found]})
-
-
-def _centres(profiles: Saved, segments: int) -> list[list[float]]:
-    if segments < 2 or not profiles.metrics["differ"]:
-        return [[0.0] * len(SHARES)]
-    # The first centres are drawn by position, so rows are laid out by their values alone.
-    points = (
-        profiles.rows.repartition(profiles.count // _PROFILES_PER_TASK + 1, "actor_login")
-        .sortWithinPartitions("actor_login")
-        .select(array_to_vector(F.array(*SHARES)).alias("features"))
+    with save(profiles.groupBy(*SHARES).agg(F.count("*").alias("weight"))) as points:
+        segment = nearest(SHARES, fit_centres(points.rows, SHARES, max(segments, 1)))
+        means = (weighted_mean(share).alias(share) for share in SHARES)
+        by_segment = points.rows.groupBy(segment.alias("segment"))
+        found = sorted(by_segment.agg(F.sum("weight").alias("developers"), *means).collect())
+
+    distances = squared_distances(SHARES, [[row[share] for share in SHARES] for row in found])
+    numbers = F.lit([row.segment for row in found]).cast("array<int>")
+    distance = F.sqrt(F.map_from_arrays(numbers, distances)[F.col("segment")])
+    rows = profiles.withColumn("segment", segment).select(
+        "actor_login", "event_count", "segment", distance.alias("centre_distance")
     )
-    model = KMeans(k=segments, seed=_SEED, tol=1e-3).fit(points)
-    return sorted(centre.round(_DECIMALS).tolist() for centre in model.clusterCenters())
-
-
-def _distance(centre: list[float]) -> Column:
-    return F.sqrt(sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre)))
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*(_distance(centre) for centre in centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return reported("segment", rows, {"segments": [row.asDict() for row in found]})

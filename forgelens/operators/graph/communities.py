@@ -1,5 +1,7 @@
 """Communities by label propagation between members and their groups (Raghavan et al., 2007)."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,31 +10,36 @@ from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import first_per_key
 from forgelens.store.scratch import save
 
+log = logging.getLogger(__name__)
+
 # Votes are integers, so that their sums do not depend on the order of addition.
 _FULL_VOTE = 10**9
 
 
-def communities(
-    memberships: DataFrame, usual_groups: int, usual_members: int, max_iterations: int
-) -> DataFrame:
+def communities(memberships: DataFrame, usual_groups: int, usual_members: int) -> DataFrame:
     """Each ``member`` with the ``label`` of its community.
 
-    Groups take the label that their members vote for, then members the one their groups vote for,
-    until nothing changes. Members of more than ``usual_groups`` groups, and groups of more than
-    ``usual_members`` members, have their votes thinned out so that they join nothing together.
+    Groups take the label that their members vote for, then members the one their groups vote for.
+    Members of more than ``usual_groups`` groups, and groups of more than ``usual_members`` members,
+    have their votes thinned out so that they join nothing together.
+
+    It runs until the labels are as they were before. Nearly always they have then settled. If some
+    go round in a cycle instead, that is logged, and the state that closed the cycle is returned.
     """
     reach = memberships.groupBy("member").agg(_vote(usual_groups).alias("member_vote"))
     sizes = memberships.groupBy("group").agg(_vote(usual_members).alias("group_vote"))
     checksum = F.bit_xor(F.xxhash64("member", "label"))
     with save(lookup(lookup(memberships, reach, "member"), sizes, "group")) as ballots:
         state = save(reach.select("member", F.col("member").alias("label")), checksum=checksum)
-        for _ in range(max_iterations):
+        seen = []
+        while state.metrics not in seen:
+            seen.append(state.metrics)
             with state as previous:
                 of_groups = _elect(ballots.rows, previous.rows, voter="member", taker="group")
                 of_members = _elect(ballots.rows, of_groups, voter="group", taker="member")
                 state = save(of_members, checksum=checksum)
-            if state.metrics == previous.metrics:
-                break
+    if (period := len(seen) - seen.index(state.metrics)) > 1:
+        log.warning("some labels do not settle, but repeat every %d passes", period)
     return state.rows
 
 

@@ -1,43 +1,65 @@
 """Core numbers by iterated h-index (Montresor, De Pellegrini and Miorandi, 2011)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.graph.edges import both_directions, degrees
-from forgelens.operators.joins import lookup
-from forgelens.store.scratch import save
+from forgelens.operators.joins import lookup, narrow_to_batch
+from forgelens.store.scratch import Saved, materialize, save
+
+# Each pass saves only the estimates that fell. After this many, those tables are merged.
+_MAX_LAYERS = 8
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``degree`` and its exact ``core`` number.
 
     That is the largest k such that the node lies in a set whose nodes all have k neighbours in
-    it. Estimates start at the degree and only fall, so they are final once their sum stands.
+    it. Estimates start at the degree and only fall. After the first pass, only the neighbours of
+    nodes that fell are looked at again, and only their edges are shuffled.
     """
     arcs = both_directions(edges)
-    state = save(degrees(edges).withColumn("core", F.col("degree")), total=F.sum("core"))
-    while True:
-        with state as previous:
-            state = save(_h_index(arcs, previous.rows), total=F.sum("core"))
-        if state.metrics == previous.metrics:
-            return state.rows
+    layers = [materialize(degrees(edges).withColumn("core", F.col("degree")))]
+    fallen = _fallen(arcs, layers[0])
+    while fallen.count:
+        layers.append(fallen.rows)
+        if len(layers) > _MAX_LAYERS:
+            layers = [materialize(_lowest(reduce(DataFrame.unionByName, layers)))]
+        told = _neighbours(narrow_to_batch(arcs, fallen.rows, ["node"], fallen.count))
+        with save(narrow_to_batch(arcs, told, ["node"], fallen.metrics["arcs"])) as stale:
+            needed = _neighbours(stale.rows).unionByName(stale.rows.select("node"))
+            known = reduce(DataFrame.unionByName, layers)
+            estimates = _lowest(narrow_to_batch(known, needed, ["node"], 2 * stale.count))
+            fallen = _fallen(stale.rows, estimates)
+    return _lowest(reduce(DataFrame.unionByName, layers))
+
+
+def _neighbours(arcs: DataFrame) -> DataFrame:
+    return arcs.select(F.col("neighbour").alias("node"))
+
+
+def _lowest(estimates: DataFrame) -> DataFrame:
+    return estimates.groupBy("node", "degree").agg(F.min("core").alias("core"))
 
 
-def _h_index(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The largest k such that k neighbours have an estimate of at least k.
+def _fallen(arcs: DataFrame, estimates: DataFrame) -> Saved:
+    """The nodes whose estimate exceeds the largest k such that k neighbours have at least k.
 
     The window sees one row per distinct estimate, about the square root of the edges at most.
     """
     theirs = estimates.select(F.col("node").alias("neighbour"), F.col("core").alias("estimate"))
     from_the_top = Window.partitionBy("node").orderBy(F.desc("estimate"))
-    return (
+    lowered = (
         lookup(arcs, theirs, "neighbour")
         .groupBy("node", "estimate")
         .agg(F.count("*").alias("neighbours"))
         .withColumn("at_least", F.sum("neighbours").over(from_the_top))
         .groupBy("node")
-        .agg(
-            F.max("at_least").alias("degree"),
-            F.max(F.least("estimate", "at_least")).alias("core"),
-        )
+        .agg(F.max(F.least("estimate", "at_least")).alias("supported"))
+        .join(estimates, "node")
+        .filter(F.col("supported") < F.col("core"))
+        .select("node", "degree", F.col("supported").alias("core"))
     )
+    return save(lowered, arcs=F.sum("degree"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.analytics.circles import developer_communities
+from forgelens.models import segments
 from forgelens.models.bots import bot_scores
 from forgelens.models.merges import merge_probabilities
 from forgelens.models.recommendations import most_popular_unjoined, recommend_repos
@@ -78,7 +79,7 @@ def test_recommendations_beat_popularity_and_ignore_the_future(spark, test_data)
     result = recommend_repos(edges, CUTOFF)
     ours = hit_rate(sets_by_first(tuples(result.rows, *pair)).get)
     baseline = hit_rate(lambda login: [repo for repo in chart if repo not in own[login]][:10])
-    assert ours >= 2 * baseline
+    assert ours >= max(2 * baseline, 0.65)
     assert result.quality["hit_rate"] == pytest.approx(ours)
     assert result.quality["popularity_hit_rate"] == pytest.approx(baseline)
     assert bag(recommend_repos(past, CUTOFF).rows) == bag(result.rows)
@@ -104,8 +105,18 @@ def test_communities_agree_with_the_owners_of_repositories_which_they_never_see(
     assert 2 * in_both / (pairs_equal_in("community") + pairs_equal_in("owner")) >= 0.7
 
 
-def test_segments_do_not_depend_on_the_layout_of_the_input(events):
-    first, second = developer_segments(events), developer_segments(events.repartition(7))
+def test_segments_are_the_same_in_any_number_of_tasks(events, configure, monkeypatch):
+    tasks, fit = [], segments.fit_centres
+
+    def counting(points, *arguments):
+        tasks.append(points.select(F.spark_partition_id()).distinct().count())
+        return fit(points, *arguments)
+
+    monkeypatch.setattr(segments, "fit_centres", counting)
+    first = developer_segments(events)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    second = developer_segments(events.repartition(7))
+    assert tasks[0] < tasks[1] and first.quality == second.quality
     assert bag(first.rows) == bag(second.rows)
     sizes = {(found["segment"],): found["developers"] for found in first.quality["segments"]}
     assert sizes == bag(first.rows, "segment")

@@ -1,6 +1,10 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from forgelens.operators.graph import communities as propagation
+from forgelens.operators.graph import cores as peeling
 from forgelens.operators.graph.ancestry import roots
 from forgelens.operators.graph.communities import communities
 from forgelens.operators.graph.components import connected_members
@@ -58,5 +62,30 @@ def test_teams_are_found_although_a_bot_and_a_hub_connect_them_all(spark):
     teams = [range(first, first + 8) for first in range(0, 160, 8)]
     rows = {(one, group) for team in teams for one in team for group in draw.sample(team[:4], 3)}
     rows |= {(bot, group) for _, group in rows} | {(member, hub) for member, _ in rows}
-    labels = communities(frame(spark, MEMBERSHIPS, rows), 10, 20, max_iterations=20)
+    labels = communities(frame(spark, MEMBERSHIPS, rows), 10, 20)
     assert partition(labels.filter(f"member != {bot}")) == set(map(frozenset, teams))
+
+
+def test_labels_settle_however_many_passes_that_takes(spark, monkeypatch):
+    elections, elect = [], propagation._elect
+    monkeypatch.setattr(
+        propagation, "_elect", lambda *a, **k: elections.append(1) or elect(*a, **k)
+    )
+    # In the order that breaks ties, so the first label has to travel the whole chain.
+    members = [member for (member,) in tuples(spark.range(24).orderBy(F.xxhash64("id")))]
+    rows = [(member, place + link) for place, member in enumerate(members) for link in (0, 1)]
+    labels = communities(frame(spark, "member bigint, group int", rows), 10, 20)
+    assert partition(labels) == {frozenset(members)} and len(elections) > 2 * 20
+
+
+def test_peeling_a_tail_does_not_revisit_the_rest_of_the_graph(spark, monkeypatch):
+    visited, fallen = [], peeling._fallen
+    monkeypatch.setattr(
+        peeling, "_fallen", lambda arcs, known: visited.append(arcs.count()) or fallen(arcs, known)
+    )
+    ring = [(node, (node + 1) % 500) for node in range(500)]
+    tail = [(node - 1, node) for node in range(500, 511)]
+    found = core_numbers(frame(spark, "a int, b int", ring + tail))
+    assert_rows(found.groupBy("core").count(), [(2, 500), (1, 11)])
+    # At first both ends of the tail fall, and their five neighbours have nine edges.
+    assert len(visited) > 10 and visited[1] == 9 and max(visited[2:]) <= 5
