@@ -120,7 +120,8 @@ def bus_factors(commits: DataFrame) -> DataFrame:
 
 def repushed_commits(commits: DataFrame) -> DataFrame:
     """Commits that came in several pushes, with when, where and by whom they first appeared."""
-    copies = commits.dropna(subset="sha").groupBy("sha").count()
+    commits = commits.dropna(subset="sha")
+    copies = commits.groupBy("sha").count()
     repeated = materialize(copies.filter(F.col("count") > 1).select("sha"))
     origin = F.min(F.struct("pushed_at", "commit_id", "repo_id", "pusher_login"))
     return (

@@ -6,11 +6,12 @@ included.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import percentage
-from forgelens.operators.asof import next_follow_up
+from forgelens.functions.utc import micros, micros_between, period_number
+from forgelens.operators.asof import SLICE, next_follow_up
 from forgelens.operators.joins import lookup
 from forgelens.store.scratch import materialize
 from forgelens.vocabulary import FORK, OPENED, PULL_REQUEST, STAR
@@ -57,10 +58,49 @@ def star_conversions(
 ) -> DataFrame:
     """Every star with its first fork and that fork's first pull request.
 
-    A later fork does not start a second period for the pull request.
+    A later fork does not start a second period for the pull request. All three stages share one
+    timeline, which is cut into slices as in ``operators.asof``: a step is looked for in its own
+    slice, and otherwise in the summaries of the later ones.
     """
-    followed = fork_to_pull_request(funnel, pr_within)
-    return next_follow_up(stars(funnel), followed, VISITOR, "starred_at", "forked_at", fork_within)
+    kind, time = F.col("event_type"), F.col("occurred_at")
+    is_step = kind.isin(STAR, FORK) | ((kind == PULL_REQUEST) & (F.col("pr_action") == OPENED))
+    place = [*VISITOR, "slice"]
+    steps = funnel.filter(is_step).withColumn("slice", period_number(time, SLICE))
+    # A range frame, so steps at the very instant are included.
+    from_now = Window.partitionBy(*place).orderBy(time.desc())
+    as_fork = F.when(kind == FORK, F.struct(time.alias("forked_at"), "pr_at"))
+    timeline = (
+        # With the join's own test for nulls made here, both of its sides share one shuffle.
+        steps.filter(F.col("repo_id").isNotNull() & F.col("actor_login").isNotNull())
+        .filter(F.col("slice").isNotNull())
+        .withColumn("pr_at", F.min(F.when(kind == PULL_REQUEST, time)).over(from_now))
+        .withColumn("fork", F.min(as_fork).over(from_now))
+    )
+
+    backwards = Window.partitionBy(*VISITOR).orderBy(F.desc("slice"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    completed = F.col("fork").withField("pr_at", F.coalesce("fork.pr_at", "later_pr_at"))
+    beyond = (
+        timeline.groupBy(place)
+        .agg(F.min("pr_at").alias("pr_at"), F.min("fork").alias("fork"))
+        .withColumn("later_pr_at", F.min("pr_at").over(later))
+        .select(*place, "later_pr_at", F.min(completed).over(later).alias("later_fork"))
+        .dropna("all", subset=["later_pr_at", "later_fork"])
+    )
+
+    fork = F.coalesce(completed, "later_fork")
+    forked = micros_between(time, fork["forked_at"]) <= micros(fork_within)
+    opened = forked & (micros_between(fork["forked_at"], fork["pr_at"]) <= micros(pr_within))
+    return (
+        timeline.filter(kind == STAR)
+        .join(beyond, place, "left")
+        .select(
+            *VISITOR,
+            time.alias("starred_at"),
+            F.when(forked, fork["forked_at"]).alias("forked_at"),
+            F.when(opened, fork["pr_at"]).alias("pr_at"),
+        )
+    )
 
 
 def popular_repos(funnel: DataFrame, min_stars: int) -> DataFrame:
