@@ -19,15 +19,17 @@ from forgelens.ingest import catch_up
 from forgelens.ingest.loader import Loader, ingest_archive
 from forgelens.ingest.normalize import Normalizer
 from forgelens.ingest.progress import including_feeds, pending_hours
+from forgelens.ingest.repair import repair_store
 from forgelens.plans.catalog import PLANS
 from forgelens.session import build_session
 from forgelens.sources.datasets import open_tables
 from forgelens.sources.downloads import download
-from forgelens.sources.hour_files import read_hour_files, stream_hour_files
+from forgelens.sources.hour_files import read_hour_files
 from forgelens.store import bots, layout, promoted
 from forgelens.store.scratch import scratch_scope
 from forgelens.store.versions import Store
-from forgelens.streaming.loading import file_loading
+from forgelens.streaming.following import FolderFollower
+from forgelens.streaming.loading import FILES_PER_BATCH, file_loading
 from forgelens.tables import ACTIVITY_TABLES, FILE_FETCHES, LOADER_TABLES, MANIFEST, MARKS
 
 
@@ -93,14 +95,17 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Load hour files as they arrive, continuing where the last run stopped."""
+    """Load hour files as they arrive or are replaced, continuing where the last run stopped."""
+    store, loader, limit = Store(spark, args.store), _loader(args), args.files_per_batch
     if args.files:
-        source = stream_hour_files(spark, args.files, args.feed_id)
+        follower = FolderFollower(args.files, args.window, loader, args.feed_id, limit)
+        query = follower.start(store, args.interval)
     else:
-        source = spark.readStream.schema(FILE_FETCHES.schema).parquet(args.fetches)
-    job = file_loading(args.window, _loader(args), name=f"file_loading_{args.feed_id}")
-    job.start(source, Store(spark, args.store), args.interval).awaitTermination()
-    return status(spark, args)
+        reader = spark.readStream.schema(FILE_FETCHES.schema).option("maxFilesPerTrigger", limit)
+        job = file_loading(args.window, loader, name=f"file_loading_{args.feed_id}")
+        query = job.start(reader.parquet(args.fetches), store, args.interval)
+    query.awaitTermination()
+    return _status(store)
 
 
 def adopt(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -137,19 +142,28 @@ def promote(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def reflag(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Flag the stored events by another list of bot patterns."""
+    """Flag the stored events, and those of all later loads, by another list of bot patterns."""
     return bots.reflag_bots(_existing_store(spark, args), args.bot_patterns)
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Mend the commit, contribution and funnel tables from the stored payloads."""
+    return repair_store(_existing_store(spark, args)).filter("inserted > 0 OR removed > 0")
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Show a store's tables, its files by status, its marks and its latest stream batch."""
-    state = _existing_store(spark, args).snapshot()
+    """Show a store's tables, files by status, marks, running totals and latest stream batch."""
+    return _status(_existing_store(spark, args))
+
+
+def _status(store: Store) -> dict:
+    state = store.snapshot()
     marks = state.read(MARKS).agg(
         F.count("*").alias("feeds"), F.min("mark").alias("oldest"), F.max("mark").alias("newest")
     )
     return {
         "version": state.version,
-        "rows": {name: state.read(name).count() for name in sorted(state.tables)},
+        "rows": {name: state.read(name).count() for name in sorted(state.tables) if name[0] != "_"},
         "files": dict(state.read(MANIFEST).groupBy("status").count().collect()),
         "marks": marks.toArrow().to_pylist()[0],
         **state.properties,
@@ -206,9 +220,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_loading_command(commands, resume).add_argument(
         "--as-of", help="load only hours that were over by then", **_OPTION_TYPES[datetime]
     )
-    _add_loading_command(commands, stream).add_argument(
+    streaming = _add_loading_command(commands, stream)
+    streaming.add_argument(
         "--interval", help='keep running and look for files this often, as in "30 seconds"'
     )
+    streaming.add_argument("--files-per-batch", default=FILES_PER_BATCH, **_OPTION_TYPES[int])
+    _add_command(commands, repair, "store")
     _add_command(commands, adopt, "store", "location")
     _add_command(commands, publish, "store")
     _add_command(commands, status, "store")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.hours import DEFAULT_WINDOW, HourWindow, filename_to_hour
 from forgelens.functions.numbers import zero_if_null
-from forgelens.ingest.envelope import accepted
+from forgelens.ingest.history import new_events_by_fetch
 from forgelens.ingest.loader import DEFAULT_LOADER, Loader
 from forgelens.ingest.manifest import delivery_outcomes
 from forgelens.ingest.progress import high_water_marks, including_feeds, pending_hours
@@ -94,14 +94,7 @@ def _progress_by_feed(marks: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _gain_by_file(parsed: DataFrame, inserted: DataFrame, old_manifest: DataFrame) -> DataFrame:
-    gains = (
-        accepted(parsed)
-        .groupBy("event_id")
-        .agg(F.min("fetch_id").alias("fetch_id"))
-        .join(inserted, "event_id", "left_semi")
-        .groupBy("fetch_id")
-        .agg(F.count("*").alias("new_events"))
-    )
+    gains = new_events_by_fetch(parsed, inserted)
     old_statuses = old_manifest.select(*FILE_KEY, F.col("status").alias("old_status"))
     return (
         delivery_outcomes(parsed)

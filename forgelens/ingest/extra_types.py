@@ -47,17 +47,22 @@ EXTENDED_HANDLERS = (
 )
 
 
-def preview_handlers(events: DataFrame, handlers: Handlers = EXTENDED_HANDLERS) -> DataFrame:
-    """What the handlers that are not built in would extract, one row per event they take.
-
-    Besides the handlers' own columns, it counts the commits and contributions they would add.
-    """
+def is_handled_anew(handlers: Handlers = EXTENDED_HANDLERS) -> Column:
+    """Whether an event's type goes to a handler that is not the built-in one."""
     built_in = [
         event_type
         for event_type, handler in handlers.by_type.items()
         if handler == BUILT_IN_HANDLERS.by_type.get(event_type)
     ]
-    extracted = Normalizer(handlers)(events.filter(~F.col("event_type").isin(built_in)))
+    return ~F.col("event_type").isin(built_in)
+
+
+def preview_handlers(events: DataFrame, handlers: Handlers = EXTENDED_HANDLERS) -> DataFrame:
+    """What the handlers that are not built in would extract, one row per event they take.
+
+    Besides the handlers' own columns, it counts the commits and contributions they would add.
+    """
+    extracted = Normalizer(handlers)(events.filter(is_handled_anew(handlers)))
     return extracted.withColumns(
         {
             "commit_rows": zero_if_null(F.array_size("commits")).cast("bigint"),

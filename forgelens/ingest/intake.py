@@ -5,7 +5,7 @@ Each gets a column ``arrival`` that orders its rows. Where keys repeat, the firs
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import trim_line
@@ -22,6 +22,8 @@ def lines_of_feed(feed_lines: DataFrame) -> DataFrame:
     """The trimmed, non-blank lines of a feed, each once; ``line_no`` is the line's id."""
     lines = first_per_key(feed_lines, ["line_id"], ["source_hour"]).select(
         F.lit(None).cast("bigint").alias("fetch_id"),
+        F.lit(None).cast("bigint").alias("feed_id"),
+        F.lit(None).cast("string").alias("filename"),
         F.col("line_id").alias("line_no"),
         "source_hour",
         trim_line(F.col("line")).alias("line"),
@@ -35,11 +37,12 @@ def arrivals(raw_events: DataFrame) -> DataFrame:
     return raw_events.withColumnsRenamed({"arrival_no": "arrival", "payload": "raw_payload"})
 
 
-def distinct_arrivals(raw_events: DataFrame) -> DataFrame:
-    """Each arrival once. An event that arrives again under a later number appears again."""
-    return first_per_key(arrivals(raw_events), ["arrival"], ["source_hour"])
+def first_arrivals(raw_events: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Each event once, as it first arrived; with ``wanted``, only if that arrival meets it.
 
-
-def first_arrivals(raw_events: DataFrame) -> DataFrame:
-    """Each event once, as it first arrived."""
-    return first_per_key(arrivals(raw_events), ["event_id"], ["arrival"])
+    The other arrivals still compete for first place, but without their payloads.
+    """
+    if wanted is None:
+        return first_per_key(arrivals(raw_events), ["event_id"], ["arrival"])
+    lighter = raw_events.withColumn("payload", F.when(wanted, F.col("payload")))
+    return first_arrivals(lighter).filter(wanted)

@@ -9,14 +9,16 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.hours import DEFAULT_WINDOW, HourWindow
 from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest import sinks
 from forgelens.ingest.envelope import accepted, parse_lines, rejected
-from forgelens.ingest.intake import distinct_arrivals, lines_of_feed, lines_of_files
+from forgelens.ingest.history import record_history
+from forgelens.ingest.intake import arrivals, lines_of_feed, lines_of_files
+from forgelens.ingest.key_ranges import IDS, LOGINS, TIMES
 from forgelens.ingest.manifest import update_manifest
 from forgelens.ingest.normalize import (
     Normalizer,
@@ -39,6 +41,7 @@ from forgelens.tables import (
     CONTRIBUTIONS,
     EVENTS,
     FUNNEL,
+    HISTORY,
     MARKS,
     QUARANTINE,
     Table,
@@ -47,12 +50,21 @@ from forgelens.vocabulary import FUNNEL_TYPES
 
 log = logging.getLogger(__name__)
 
-ALL_TABLES = (*ACTIVITY_TABLES, QUARANTINE)
+ALL_TABLES = (*ACTIVITY_TABLES, QUARANTINE, HISTORY)
 
 # Columns of a batch that only one table needs.
 _BULKY_COLUMNS = {EVENTS: "raw_payload", COMMITS: "commits", CONTRIBUTIONS: "contributions"}
 
-_SPAN = "span"
+# For each table, the key column by which a load skips stored rows, its scale, and the column of the
+# batch that has about the same span.
+_SKIPPING = {
+    EVENTS: ("event_id", IDS, "event_id"),
+    COMMITS: ("event_id", IDS, "event_id"),
+    CONTRIBUTIONS: ("actor_login", LOGINS, "actor_login"),
+    FUNNEL: ("occurred_at", TIMES, "created_at"),
+}
+
+_SPANS = "spans"
 
 
 @dataclass(frozen=True)
@@ -66,15 +78,27 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads validated events, JSON lines or hour files into ``tables``."""
+    """Loads validated events, JSON lines or hour files into ``tables``.
+
+    Commits without a sha are told apart by their place in the push. With ``match_positions`` that
+    holds across batches too, so a store does not depend on how its input was cut. Without it, a
+    push that has such commits stored gets no more of them.
+    """
 
     normalizer: Normalizer = normalize
     tables: Collection[Table] = ALL_TABLES
+    match_positions: bool = True
 
     def load_events(self, change: Change, raw_events: DataFrame) -> LoadReport:
         """Load validated events. A row that was delivered twice counts once."""
-        with self._stage(distinct_arrivals(raw_events), {}) as batch:
-            return self.write_tables(change, batch)
+        with self._stage(arrivals(raw_events), {}) as batch:
+            steps = {
+                "report": partial(self.write_tables, change, batch),
+                "counts": partial(self._count_arrivals_once, batch.rows),
+            }
+            report, counts = run_together(change.base.spark, steps).values()
+        offered = {name: counts.pop(name) for name in report.offered}
+        return LoadReport(counts, offered, report.inserted)
 
     def load_lines(self, change: Change, feed_lines: DataFrame) -> LoadReport:
         """Load the valid lines of a feed, and quarantine the others."""
@@ -91,15 +115,21 @@ class Loader:
         return self._stage_lines(lines_of_files(files, file_order), file_counters())
 
     def write_files(self, change: Change, batch: Saved, window: HourWindow) -> LoadReport:
-        """Write the data of staged files, then their manifest rows, and last the feeds' marks."""
-        report = self.write_tables(change, batch)
-        if update_manifest(change, batch.rows) or MARKS.name not in change.base.tables:
-            save_marks(change, window)
+        """Write the data of staged files, then their history and manifest rows and the marks."""
+
+        def save_progress() -> None:
+            if update_manifest(change, batch.rows) or MARKS.name not in change.base.tables:
+                save_marks(change, window)
+
+        report, steps = self.write_tables(change, batch), {"progress": save_progress}
+        if HISTORY in self.tables:
+            steps["history"] = partial(record_history, change, batch, self.normalizer.handlers)
+        run_together(change.base.spark, steps)
         return report
 
     def write_tables(self, change: Change, batch: Saved) -> LoadReport:
         """Write the tables side by side. One to which the batch offers nothing is only declared."""
-        counters = {name: value for name, value in batch.metrics.items() if name != _SPAN}
+        counters = {name: value for name, value in batch.metrics.items() if name != _SPANS}
         tables = [table for table in self.tables if table.name in counters]
         offered = {table.name: counters.pop(table.name) for table in tables}
         change.create(*tables)
@@ -114,56 +144,60 @@ class Loader:
         return LoadReport(counters, offered, inserted)
 
     def _write_table(self, change: Change, table: Table, batch: Saved) -> Written:
-        count, events = batch.metrics[table.name], accepted(batch.rows)
-        ids, times = _key_ranges(batch.metrics[_SPAN])
+        def offer(rows: DataFrame) -> Offer:
+            if table not in _SKIPPING or not change.base.contents(table).parts:
+                return Offer(rows, batch.metrics[table.name])
+            column, scale, _ = _SKIPPING[table]
+            ranges = scale.covering(rows, column, batch.metrics[_SPANS][table.name])
+            return Offer(rows, batch.metrics[table.name], ranges)
+
+        events = accepted(batch.rows)
         if table == EVENTS:
             rows = events.select("arrival", *self.normalizer.event_columns)
-            return sinks.insert_events(change, Offer(rows, count, ids))
+            return sinks.insert_events(change, offer(rows))
         if table == COMMITS:
-            return sinks.insert_commits(change, Offer(commit_rows(events), count, ids))
+            return sinks.insert_commits(change, offer(commit_rows(events)), self.match_positions)
         if table == CONTRIBUTIONS:
-            return sinks.insert_new(change, table, Offer(contribution_rows(events), count))
+            return sinks.insert_new(change, table, offer(contribution_rows(events)))
         if table == FUNNEL:
-            return sinks.insert_new(change, table, Offer(funnel_rows(events), count, times))
-        return sinks.quarantine(change, Offer(rejected(batch.rows), count))
+            return sinks.insert_new(change, table, offer(funnel_rows(events)), "occurred_at")
+        return sinks.quarantine(change, offer(rejected(batch.rows)))
 
     def _stage_lines(self, lines: DataFrame, counters: Mapping[str, Column]) -> Saved:
         rejects = {QUARANTINE.name: F.count("reject_reason")} if QUARANTINE in self.tables else {}
         return self._stage(parse_lines(lines), {**counters, **line_counters(), **rejects})
 
     def _stage(self, events: DataFrame, counters: Mapping[str, Column]) -> Saved:
-        """Normalise and save a batch, measuring by table name how many rows it offers."""
-        offers = {
-            EVENTS: F.count("event_id"),
-            COMMITS: zero_if_null(F.sum(F.array_size("commits"))),
-            CONTRIBUTIONS: zero_if_null(F.sum(F.array_size("contributions"))),
-            FUNNEL: F.count_if(F.col("event_type").isin(*FUNNEL_TYPES)),
-        }
-        unused = [column for table, column in _BULKY_COLUMNS.items() if table not in self.tables]
+        """Normalise and save a batch, measuring it on the way."""
+        read = {*self.tables, *([COMMITS] if HISTORY in self.tables else [])}
+        unused = [column for table, column in _BULKY_COLUMNS.items() if table not in read]
+        spans = (scale.span(of).alias(table.name) for table, (_, scale, of) in _SKIPPING.items())
         # Handlers run faster on a stretch of one type, and a table can skip the types it ignores.
         by_type = events.sortWithinPartitions("event_type")
         return save(
             self.normalizer(by_type).drop("handler", *unused),
             **counters,
-            **event_counters(self.normalizer.handlers),
-            **{table.name: count for table, count in offers.items() if table in self.tables},
-            **{_SPAN: _span()},
+            **self._event_counts(),
+            **{_SPANS: F.struct(*spans)},
         )
 
-
-def _span() -> Column:
-    """An aggregate: a batch's range of ids and times. Both grow, so most history lies outside."""
-    time = F.unix_micros("created_at")
-    return F.struct(F.min("event_id"), F.max("event_id"), F.min(time), F.max(time))
-
-
-def _key_ranges(span: Row) -> tuple[Column, Column]:
-    first_id, last_id, *times = span
-    earliest, latest = (F.timestamp_micros(F.lit(time)) for time in times)
-    return (
-        F.col("event_id").between(first_id, last_id),
-        F.col("occurred_at").between(earliest, latest),
-    )
+    def _event_counts(self) -> dict[str, Column]:
+        """Aggregates: the counters of events, and by table name how many rows they offer."""
+        offers = {
+            EVENTS: F.count("event_id"),
+            COMMITS: zero_if_null(F.sum(F.array_size("commits"))),
+            CONTRIBUTIONS: zero_if_null(F.sum(F.array_size("contributions"))),
+            FUNNEL: F.count_if(F.col("event_type").isin(*FUNNEL_TYPES)),
+        }
+        offered = {table.name: count for table, count in offers.items() if table in self.tables}
+        return {**event_counters(self.normalizer.handlers), **offered}
+
+    def _count_arrivals_once(self, staged: DataFrame) -> dict[str, int]:
+        """Redelivered rows are equal, so dividing by their number spares a shuffle of payloads."""
+        counts = self._event_counts()
+        each = ((count / F.count("*")).cast("bigint").alias(name) for name, count in counts.items())
+        totals = (zero_if_null(F.sum(name)).alias(name) for name in counts)
+        return staged.groupBy("arrival").agg(*each).agg(*totals).first().asDict()
 
 
 DEFAULT_LOADER = Loader()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.hours import HourWindow, as_utc, hour_to_filename
 from forgelens.functions.numbers import floor_div
-from forgelens.functions.utc import HOUR, micros, micros_between
+from forgelens.functions.utc import HOUR, hour_start, micros, micros_between, period_number
 from forgelens.sources.gzip_text import DONE
 from forgelens.store.versions import Change
 from forgelens.tables import MANIFEST, MARKS
@@ -73,7 +73,29 @@ def pending_hours(manifest: DataFrame, window: HourWindow, as_of: datetime) -> D
 
 
 def save_marks(change: Change, window: HourWindow) -> None:
-    """Bring the table of marks up to date with the manifest. A mark never moves back."""
-    current = high_water_marks(change.read(MANIFEST), window).select(MARKS.columns)
-    marks = current.unionByName(change.read(MARKS)).groupBy("feed_id")
-    change.replace(MARKS, marks.agg(F.max("mark").alias("mark")))
+    """Move each feed's mark over the loaded hours that directly follow it.
+
+    A feed is counted from the start of the first window that it was loaded in. Its mark never moves
+    back and never passes a gap, whichever windows are loaded later.
+    """
+    hour, first_hour = period_number("sim_hour", HOUR), F.col("first_hour")
+    is_loaded = (F.col("status") == DONE) & (F.col("sim_hour") == hour_start("sim_hour"))
+    feeds = (
+        change.read(MANIFEST)
+        .select("feed_id", F.when(is_loaded, hour).alias("hour"))
+        .unionByName(change.read(MARKS), allowMissingColumns=True)
+        .groupBy("feed_id")
+        .agg(
+            F.sort_array(F.collect_set("hour")).alias("loaded"),
+            F.max("mark").alias("mark"),
+            F.coalesce(F.max(first_hour), F.lit(window.start)).alias("first_hour"),
+        )
+    )
+    start = period_number(first_hour, HOUR)
+    reached = F.aggregate(
+        "loaded",
+        F.coalesce(period_number("mark", HOUR), start - 1),
+        lambda last, loaded: F.when(loaded == last + 1, loaded).otherwise(last),
+        lambda last: F.when(last >= start, F.timestamp_micros(last * micros(HOUR))),
+    )
+    change.replace(MARKS, feeds.select("feed_id", reached.alias("mark"), first_hour))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.functions.json_values import with_json
 from forgelens.functions.logins import BOT_PATTERNS, matching_bot_pattern
 from forgelens.functions.utc import whole_seconds_between
 from forgelens.ingest.envelope import accepted, parse_lines
@@ -24,6 +25,16 @@ from forgelens.sources.gzip_text import CORRUPT, DONE, TRUNCATED
 from forgelens.store.scratch import materialize
 from forgelens.vocabulary import INVALID_ENVELOPE, NOT_JSON
 
+_COMPARED_FIELDS = (
+    "event_type",
+    "created_at",
+    "actor_id",
+    "actor_login",
+    "repo_id",
+    "repo_name",
+    "payload",
+)
+
 
 def file_counters() -> dict[str, Column]:
     """Aggregates over the rows of ``unpack_bodies``."""
@@ -96,14 +107,24 @@ def delivery_report(fetches: DataFrame) -> DataFrame:
 def conflicting_copies(raw_events: DataFrame) -> DataFrame:
     """The events that came again with other content, and the ``differing_fields``.
 
-    The loader keeps the first copy, so this is what it passes over. Payloads are compared by a
-    digest of their text, which keeps them out of the shuffle.
+    The loader keeps the first copy, so this is what it passes over. A null differs from any value.
+    Payloads are compared as JSON values, so spacing and the order of keys do not count. They are
+    parsed only where their texts differ, and only digests are compared.
     """
-    fields = ("event_type", "created_at", "actor_login", "repo_id", "repo_name", "payload")
-    differing = F.array(*(F.when(F.min(name) != F.max(name), name) for name in fields))
+    by_text = raw_events.withColumn("payload", F.sha2("payload", 256))
+    suspects = materialize(_disagreements(by_text).select("event_id"))
+    parsed = with_json(lookup(raw_events, suspects, "event_id", "left_semi"), "value", "payload")
+    canonical = F.coalesce(F.to_json("value"), "payload")
+    return _disagreements(parsed.withColumn("payload", F.sha2(canonical, 256)))
+
+
+def _disagreements(copies: DataFrame) -> DataFrame:
+    def differs(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    differing = F.array(*(F.when(differs(name), name) for name in _COMPARED_FIELDS))
     return (
-        raw_events.withColumn("payload", F.sha2("payload", 256))
-        .groupBy("event_id")
+        copies.groupBy("event_id")
         .agg(
             F.min("arrival_no").alias("first_arrival_no"),
             F.max("arrival_no").alias("last_arrival_no"),

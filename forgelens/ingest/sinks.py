@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup, narrow_to_batch
 from forgelens.operators.ranking import first_per_key
+from forgelens.store.bots import with_saved_flags
+from forgelens.store.layout import stored_keys
 from forgelens.store.parquet import Written
 from forgelens.store.promoted import promoted_fields, with_payload_fields
 from forgelens.store.versions import Change
@@ -27,7 +29,7 @@ class Offer:
     key_range: Column | None = None
 
     def possible_matches(self, stored: DataFrame, table: Table) -> DataFrame:
-        """At least the stored rows that have an offered key. The range lets Parquet skip others."""
+        """At least the stored rows that have an offered key. The ranges let Parquet skip others."""
         in_range = stored if self.key_range is None else stored.filter(self.key_range)
         return narrow_to_batch(in_range, self.rows, table.key, self.count)
 
@@ -53,34 +55,45 @@ def new_rows(offer: Offer, stored: DataFrame, table: Table) -> DataFrame:
     return first_offers(offer.rows, table).join(known, list(table.key), "left_anti").drop("arrival")
 
 
-def insert_new(change: Change, table: Table, offer: Offer) -> Written:
-    """Append the ``new_rows`` of the offer."""
-    return change.append(table, new_rows(offer, change.read(table), table))
+def insert_new(change: Change, table: Table, offer: Offer, order: str | None = None) -> Written:
+    """Append the ``new_rows`` of the offer, sorted by the column that later loads skip by."""
+    fresh = new_rows(offer, stored_keys(change.snapshot(), table), table)
+    return change.append(table, fresh.sortWithinPartitions(order or table.key[0]))
 
 
 def insert_events(change: Change, offer: Offer) -> Written:
-    """Append new events, filling any columns that the store has promoted from payloads."""
-    fresh = new_rows(offer, change.read(EVENTS), EVENTS)
-    return change.append(EVENTS, with_payload_fields(fresh, promoted_fields(change.properties)))
+    """Append new events, with the store's own bot patterns and promoted columns, if it has any."""
+    fresh = new_rows(offer, stored_keys(change.snapshot(), EVENTS), EVENTS)
+    flagged = with_saved_flags(fresh, change.properties).sortWithinPartitions("event_id")
+    return change.append(EVENTS, with_payload_fields(flagged, promoted_fields(change.properties)))
 
 
-def insert_commits(change: Change, offer: Offer) -> Written:
-    """Add new commits, with ids that continue the stored ones in the order of arrival.
+def new_commits(offer: Offer, stored: DataFrame, match_positions: bool) -> DataFrame:
+    """The offered commits that are not stored.
 
-    A stored commit that has neither a sha nor a position stands for all the commits of its push
-    that lack a sha.
+    Those without a sha are new only if no such commit of their push is stored. With
+    ``match_positions``, a stored one that has a position stands for that position alone.
     """
-    nearby = offer.possible_matches(change.read(COMMITS), COMMITS)
-    known = nearby.select(*COMMITS.key, _position_without_sha().alias("known_pos")).distinct()
+    position = _position_without_sha() if match_positions else F.lit(None).cast("int")
+    nearby = offer.possible_matches(stored, COMMITS)
+    known = nearby.select(*COMMITS.key, position.alias("known_pos")).distinct()
     same_commit = F.col("known_pos").isNull() | (F.col("known_pos") == F.col("commit_pos"))
-    fresh = lookup(first_commit_offers(offer.rows), known, COMMITS.key, "left_anti", same_commit)
+    return lookup(first_commit_offers(offer.rows), known, COMMITS.key, "left_anti", same_commit)
 
-    last_id = _last_commit_id(change)
+
+def insert_commits(change: Change, offer: Offer, match_positions: bool) -> Written:
+    """Append the ``new_commits`` of the offer."""
+    return append_commits(change, new_commits(offer, change.read(COMMITS), match_positions))
+
+
+def append_commits(change: Change, commits: DataFrame) -> Written:
+    """Add commits, with ids that continue the stored ones in the order of arrival."""
     # The order is total, so a task that is run again gives its rows the same ids.
-    numbered = fresh.orderBy("arrival", "commit_pos").withColumn(
-        "commit_id", F.monotonically_increasing_id() + last_id + 1
+    numbered = commits.orderBy("arrival", "commit_pos").withColumn(
+        "commit_id", F.monotonically_increasing_id() + _last_commit_id(change) + 1
     )
-    written = change.append(COMMITS, numbered.drop("arrival"), last_id=F.max("commit_id"))
+    rows = numbered.drop("arrival").sortWithinPartitions("event_id")
+    written = change.append(COMMITS, rows, last_id=F.max("commit_id"))
     if written.count:
         change.properties[_LAST_COMMIT_ID] = written.metrics["last_id"]
     return written

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from forgelens.functions.logins import BOT_PATTERNS, looks_like_bot
 from forgelens.ingest import drift, quality, sinks
 from forgelens.ingest.envelope import accepted, parse_lines, rejected
-from forgelens.ingest.extra_types import preview_handlers
+from forgelens.ingest.extra_types import is_handled_anew, preview_handlers
 from forgelens.ingest.intake import arrivals, first_arrivals, lines_of_feed
 from forgelens.ingest.normalize import commit_rows, contribution_rows, funnel_rows, normalize
-from forgelens.sources.datasets import read_table, read_tables, working_copy
+from forgelens.sources.datasets import read_table, read_tables
 from forgelens.store.scratch import save
-from forgelens.tables import CONTRIBUTIONS, EVENTS, FEED_LINES, FUNNEL, QUARANTINE, RAW_EVENTS
+from forgelens.store.versions import Store
+from forgelens.tables import CONTRIBUTIONS, EVENTS, FEED_LINES, FUNNEL, RAW_EVENTS
 from forgelens.vocabulary import FORK, PULL_REQUEST, PUSH
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,11 @@ def _normalized(events: DataFrame, *event_types: str) -> DataFrame:
     return normalize(events.filter(F.col("event_type").isin(*event_types)))
 
 
+def _first_of(spark: SparkSession, location: str, *event_types: str) -> DataFrame:
+    wanted = F.col("event_type").isin(*event_types)
+    return normalize(first_arrivals(_waiting(spark, location), wanted))
+
+
 def _parsed_feed(spark: SparkSession, location: str) -> DataFrame:
     lines = lines_of_feed(read_table(spark, location, FEED_LINES))
     return parse_lines(lines).withColumnRenamed("arrival", "line_id")
@@ -63,16 +69,16 @@ def parse_json_lines(spark: SparkSession, location: str) -> DataFrame:
     return _parsed_feed(spark, location).groupBy("source_hour").agg(*counters)
 
 
-def validate_envelope(spark: SparkSession, location: str) -> DataFrame:
-    """Each line's event id, or the reason for which the line went to the quarantine."""
+def validate_envelope(
+    spark: SparkSession, location: str, store_root: str | None = None
+) -> DataFrame:
+    """Each line's event id, or why it went to the quarantine of a store, by default a new one."""
     verdict = ["line_id", "event_id", "reject_reason"]
+    origin = ["fetch_id", "feed_id", "filename", "line_no", "source_hour", "line"]
     parsed = _parsed_feed(spark, location)
-    checked = save(
-        parsed.select(*verdict, "fetch_id", "line_no", "source_hour", "line"),
-        **quality.line_counters(),
-    )
+    checked = save(parsed.select(*verdict, *origin), **quality.line_counters())
     log.info("lines checked: %s", checked.metrics)
-    with working_copy(spark, location, QUARANTINE).change() as change:
+    with Store(spark, store_root).change() as change:
         sinks.quarantine(change, sinks.Offer(rejected(checked.rows), checked.count))
     return checked.rows.select(verdict)
 
@@ -104,18 +110,18 @@ def normalize_events(spark: SparkSession, location: str) -> DataFrame:
 def passthrough_events(spark: SparkSession, location: str) -> DataFrame:
     """The events of known types that have no columns of their own."""
     plain = [name for name, handler in normalize.handlers.by_type.items() if not handler.columns]
-    return _normalized(first_arrivals(_waiting(spark, location)), *plain).select(*_COMMON)
+    return _first_of(spark, location, *plain).select(*_COMMON)
 
 
 def pull_request_fields(spark: SparkSession, location: str) -> DataFrame:
     """The number, author, action, merge state, language and base of each pull request event."""
-    events = _normalized(first_arrivals(_waiting(spark, location)), PULL_REQUEST)
+    events = _first_of(spark, location, PULL_REQUEST)
     return events.select("event_id", *(name for name in EVENTS.columns if name.startswith("pr_")))
 
 
 def fork_fields(spark: SparkSession, location: str) -> DataFrame:
     """The repository that each fork event copied, and the one it created."""
-    events = _normalized(first_arrivals(_waiting(spark, location)), FORK)
+    events = _first_of(spark, location, FORK)
     return events.select("event_id", "repo_id", "fork_forkee_repo_id")
 
 
@@ -171,13 +177,15 @@ def funnel_projection(spark: SparkSession, location: str) -> DataFrame:
 
 
 def normalization_fallback(spark: SparkSession, location: str) -> DataFrame:
-    """The arrivals whose payload has the wrong shape, and so are loaded as plain events."""
+    """Count and list the arrivals whose payload is misshapen, and which load as plain events."""
     events = _normalized(arrivals(_waiting(spark, location)), PUSH, PULL_REQUEST)
-    return (
+    misshapen = save(
         events.filter(F.col("bad_path").isNotNull())
         .select(F.col("arrival").alias("arrival_no"), "event_id", "event_type", "bad_path")
         .distinct()
     )
+    log.info("normalisation errors: %d", misshapen.count)
+    return misshapen.rows
 
 
 def bot_flag(
@@ -189,7 +197,8 @@ def bot_flag(
 
 def unknown_events(spark: SparkSession, location: str) -> DataFrame:
     """The waiting events of types that the loader has no handler for."""
-    return drift.unknown_events(first_arrivals(_waiting(spark, location)))
+    unknown = ~normalize.handlers.knows_type()
+    return drift.unknown_events(first_arrivals(_waiting(spark, location), unknown))
 
 
 def payload_drift(spark: SparkSession, location: str) -> DataFrame:
@@ -200,7 +209,7 @@ def payload_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def custom_event_type(spark: SparkSession, location: str) -> DataFrame:
     """What the optional handlers for reviews, mirrors, releases and other types would extract."""
-    extracted = preview_handlers(first_arrivals(_waiting(spark, location)))
+    extracted = preview_handlers(first_arrivals(_waiting(spark, location), is_handled_anew()))
     return extracted.select(
         "event_id", "event_type", "handler", "detail", "commit_rows", "contribution_rows"
     )

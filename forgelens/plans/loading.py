@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.analytics import languages, reports
 from forgelens.functions.hours import DEFAULT_WINDOW, HourWindow
 from forgelens.ingest import catch_up, directory, loader
-from forgelens.ingest.loader import DEFAULT_LOADER, Loader
+from forgelens.ingest.loader import Loader
 from forgelens.sources.datasets import read_table, working_copy
 from forgelens.store.snapshot import Snapshot
 from forgelens.store.versions import Store
@@ -42,6 +42,20 @@ def ingest_archive(
     return events.join(commits, "event_id", "left").fillna(0, ["commit_rows"])
 
 
+def rejected_lines(
+    spark: SparkSession,
+    location: str,
+    store_root: str | None = None,
+    window: HourWindow = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Load the hour files into a store, by default a new one, and give its quarantined lines."""
+    store = Store(spark, store_root)
+    loader.ingest_archive(read_table(spark, location, FILE_FETCHES), store, window)
+    return store.read(QUARANTINE).select(
+        "fetch_id", "feed_id", "filename", "line_no", "reject_reason", "line"
+    )
+
+
 def resume_from_mark(
     spark: SparkSession, location: str, window: HourWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -61,8 +75,9 @@ def late_file_backfill(
 def multi_table_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the waiting events into all four tables, and account for the rows of each."""
     store = working_copy(spark, location, *ACTIVITY_TABLES)
+    waiting = read_table(spark, location, RAW_EVENTS)
     with store.change() as change:
-        report = DEFAULT_LOADER.load_events(change, read_table(spark, location, RAW_EVENTS))
+        report = Loader(match_positions=False).load_events(change, waiting)
     after = store.snapshot()
     accounts = (
         _marked_new(after, change.base, table).agg(
@@ -86,8 +101,9 @@ def _marked_new(after: Snapshot, before: Snapshot, table: Table) -> DataFrame:
 
 def _merged(spark: SparkSession, location: str, table: Table) -> DataFrame:
     store = working_copy(spark, location, table)
+    waiting = read_table(spark, location, RAW_EVENTS)
     with store.change() as change:
-        Loader(tables=[table]).load_events(change, read_table(spark, location, RAW_EVENTS))
+        Loader(tables=[table], match_positions=False).load_events(change, waiting)
     return _marked_new(store.snapshot(), change.base, table)
 
 

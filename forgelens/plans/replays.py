@@ -5,12 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.functions.hours import DEFAULT_WINDOW, HourWindow
 from forgelens.functions.utc import utc_day
+from forgelens.sources.archives import delivered
 from forgelens.sources.datasets import read_table
 from forgelens.store.versions import Store
 from forgelens.streaming import activity, collaborators, interest, loading, pull_requests
+from forgelens.streaming.following import FolderFollower, recovery_report
 from forgelens.streaming.jobs import StreamJob
-from forgelens.streaming.replay import BATCHES, replay
+from forgelens.streaming.replay import BATCHES, deliveries_in_place, replay
 from forgelens.tables import (
     COMMITS,
     CONTRIBUTIONS,
@@ -18,6 +21,7 @@ from forgelens.tables import (
     FEED_LINES,
     FILE_FETCHES,
     FUNNEL,
+    HISTORY,
     RAW_EVENTS,
 )
 
@@ -40,6 +44,23 @@ def stream_ingest(spark: SparkSession, location: str, batches: int = BATCHES) ->
     return reduce(DataFrame.unionByName, rows).groupBy("repo_id").agg(*counts)
 
 
+def load_history(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
+    """The loader's running totals after every file, kept across the restarts of a stream."""
+    fetches = read_table(spark, location, FILE_FETCHES)
+    store = replay(fetches, "fetch_id", loading.file_loading(), batches)
+    return store.read(HISTORY).drop("fetched_at")
+
+
+def follow_replaced_files(
+    spark: SparkSession, location: str, window: HourWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Follow a folder in which each delivery replaces the last, and tell how each file ended."""
+    store = Store(spark)
+    for folder in deliveries_in_place(delivered(read_table(spark, location, FILE_FETCHES), window)):
+        FolderFollower(folder, window).start(store).awaitTermination()
+    return recovery_report(store.snapshot())
+
+
 def restart_replay(spark: SparkSession, location: str, batches: int = BATCHES) -> DataFrame:
     """Load the lines through a failure and a restart, and count each table's rows by day."""
     store = Store(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.utc import utc_day
+from forgelens.ingest import repair
 from forgelens.ingest.audit import audit_tables
 from forgelens.sources.datasets import open_existing, read_tables
 from forgelens.store import bots, layout, promoted
@@ -25,6 +26,11 @@ def store_consistency_audit(spark: SparkSession, location: str) -> DataFrame:
     return audit_tables(*read_tables(spark, location, *ACTIVITY_TABLES))
 
 
+def repair_store(spark: SparkSession, location: str) -> DataFrame:
+    """Mend a copy of the tables from the stored payloads, and count each repository's rows."""
+    return repair.repair_store(Store.copy_of(open_existing(spark, location, *ACTIVITY_TABLES)))
+
+
 def promote_payload_columns(spark: SparkSession, location: str) -> DataFrame:
     """Widen the event table with five often used payload fields, and give those."""
     store = _copy_of_events(spark, location)

@@ -1,18 +1,25 @@
 """Presenting a folder of hour files as a table of fetches, which is what the loader reads."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.hours import SUFFIX, HourWindow, filename_to_hour
 from forgelens.functions.utc import HOUR, period_number
-from forgelens.sources.archives import HTTP_DELIVERED
+from forgelens.sources.archives import FILE_KEY, HTTP_DELIVERED
 from forgelens.store.files import Folder
 from forgelens.store.parquet import read_folders
 from forgelens.tables import FILE_FETCHES
 
 MAX_FEEDS = 10**9
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A subfolder with this name and a number holds the files of that feed.
+FEED_FOLDER = "feed-"
+
+_PARALLEL_REQUESTS = 16
 
 
 def fetch_id_of(filename: Column, feed_id: Column | int) -> Column:
@@ -24,26 +31,31 @@ def read_hour_files(
     spark: SparkSession, location: str, window: HourWindow, feed_id: int = 0
 ) -> DataFrame:
     """The window's files, found by their computed names. Missing hours are passed over."""
-    folder = Folder(spark, location)
-    paths = [folder.url_of(name) for name in window.filenames() if folder.has(name)]
+    folder, names = Folder(spark, location), window.filenames()
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        paths = [folder.url_of(name) for name in compress(names, pool.map(folder.has, names))]
     if not paths:
         return read_folders(spark, FILE_FETCHES.schema, [])
     return _as_fetches(spark.read.format("binaryFile").load(paths), feed_id)
 
 
-def stream_hour_files(
-    spark: SparkSession, location: str, feed_id: int = 0, files_per_batch: int | None = None
-) -> DataFrame:
-    """The folder's files as they appear.
+def list_hour_files(spark: SparkSession, location: str, feed_id: int = 0) -> DataFrame:
+    """Each file's ``feed_id``, ``filename``, ``path``, ``length`` and ``modified_at``, unread.
 
-    Spark reads a path once, so a cut file that is later replaced needs a backfill.
+    Files outside the subfolder of a feed belong to ``feed_id``. An empty file has no time.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one.
-    files = reader.load(location, pathGlobFilter=f"*{SUFFIX}", maxFileAge="36500d")
-    return _as_fetches(files, feed_id)
+    found = spark.read.load(
+        location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
+    )
+    # Spark scans no empty files, but does list them.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    own_feed = F.regexp_extract("path", rf"/{FEED_FOLDER}(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    key = (
+        F.coalesce(own_feed, F.lit(feed_id)).alias("feed_id"),
+        F.substring_index("path", "/", -1).alias("filename"),
+    )
+    filled = found.select(*key, "path", "length", F.col("modificationTime").alias("modified_at"))
+    return listed.select(*key).join(filled, list(FILE_KEY), "left").fillna(0, ["length"]).distinct()
 
 
 def _as_fetches(files: DataFrame, feed_id: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Applying a changed list of bot patterns to events that are already stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from forgelens.store.scratch import save
 from forgelens.store.versions import Store
 from forgelens.tables import EVENTS
 
+_PROPERTY = "bot_patterns"
+
 
 def flag_changes(events: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """The logins whose flag the patterns would change, with the new flag and the rows affected."""
@@ -23,11 +26,21 @@ def flag_changes(events: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
 
 def reflag_bots(store: Store, patterns: Sequence[str]) -> DataFrame:
-    """Set ``is_bot`` anew and return the changes. Without any, nothing is rewritten."""
+    """Set ``is_bot`` anew and return the changes. Without any, nothing is rewritten.
+
+    The store keeps the patterns, and flags the events of all later loads by them too.
+    """
     with store.change() as change:
+        change.properties[_PROPERTY] = list(patterns)
         events = change.read(EVENTS)
         changes = save(flag_changes(events, patterns))
         if changes.count:
-            flag = looks_like_bot("actor_login", patterns)
-            rewrite_events(change, events.withColumn("is_bot", flag))
+            rewrite_events(change, with_saved_flags(events, change.properties))
     return changes.rows
+
+
+def with_saved_flags(events: DataFrame, properties: Mapping[str, Any]) -> DataFrame:
+    """The events with ``is_bot`` by a store's own patterns, if it has been given any."""
+    if _PROPERTY not in properties:
+        return events
+    return events.withColumn("is_bot", looks_like_bot("actor_login", properties[_PROPERTY]))

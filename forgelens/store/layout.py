@@ -1,70 +1,54 @@
-"""Rewriting the many small appends of the loader into a layout that queries can skip through."""
+"""Rewriting the loader's many small appends into a layout that queries and loads skip through."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.utc import utc_day
+from forgelens.store.day_folders import day_of, folder_columns
 from forgelens.store.parquet import AS_COMPUTED, Layout
-from forgelens.store.snapshot import Snapshot
+from forgelens.store.snapshot import Part, Snapshot
 from forgelens.store.versions import Change, Store
 from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS, FUNNEL, Table
 
-# The order of rows in a compacted table, led by the columns that analyses filter on.
+# The order of rows in a compacted table, led by the columns that analyses and loads filter on.
 SORT_ORDERS = {
-    EVENTS.name: ("repo_id", "created_at", "event_id"),
-    COMMITS.name: ("repo_id", "commit_id"),
+    EVENTS.name: ("event_type", "repo_id", "created_at", "event_id"),
+    COMMITS.name: ("event_id", "commit_id"),
     CONTRIBUTIONS.name: ("actor_login", "repo_id"),
-    FUNNEL.name: ("event_type", "repo_id", "actor_login", "occurred_at"),
+    FUNNEL.name: ("event_type", "occurred_at", "repo_id", "actor_login"),
 }
 
+# Compacted events lie by day and repository, but a replay may name any time. So their ids are also
+# kept in order here, where a load can look up the few ranges that it needs.
+COMPACTED_IDS = Table("_compacted_event_ids", "event_id string NOT NULL", key=("event_id",))
+
 
 class RowsLost(RuntimeError):
     """A rewrite did not give as many rows as the table has, so it was not published."""
 
 
-def _type_folder(event_type: Column) -> Column:
-    """A folder name for an event type.
-
-    Types come from outside, so they may be empty, very long, or differ only in case, none of
-    which survives as a folder name. The checksum keeps such types apart.
-    """
-    readable = F.regexp_extract(event_type, "[A-Za-z]{0,64}", 0)
-    return F.concat(readable, F.lit("_"), F.hex(F.crc32(event_type.cast("binary"))))
-
-
-def _laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, Layout]:
-    folders = {}
-    if table.name == EVENTS.name:
-        folders["type_folder"] = _type_folder(F.col("event_type"))
-        folders["activity_day"] = utc_day("created_at")
-    order = SORT_ORDERS.get(table.name) or table.key or table.columns
-    # Ranges are cut along the whole order, so a hot repository spreads over neighbouring files.
-    ranged = rows.withColumns(folders).repartitionByRange(*folders, *order)
-    return ranged, Layout(tuple(folders), order)
-
-
-def _replace_checked(change: Change, table: Table, rows: DataFrame, layout: Layout) -> None:
-    expected = change.read(table).count()
-    written = change.replace(table, rows, layout)
-    if written.count != expected:
-        raise RowsLost(f"{table.name} has {expected} rows, but {written.count} were rewritten")
-
-
 def compact(store: Store, table: Table = EVENTS) -> None:
-    """Rewrite a table as one sorted part; events also get a folder per type and UTC day.
+    """Rewrite a table in sorted order. Events get a folder per UTC day and type.
 
+    Of the events, only the days that have gained rows since the last compaction are rewritten.
     Readers switch to the new copy only once its number of rows has been checked.
     """
     with store.change() as change:
-        _replace_checked(change, table, *_laid_out(table, change.read(table)))
+        if table.name == EVENTS.name:
+            _compact_events(change)
+            return
+        order = SORT_ORDERS.get(table.name) or table.key or table.columns
+        ranged = change.read(table).repartitionByRange(*order)
+        _replace_checked(change, table, ranged, Layout(sort_by=order))
 
 
 def rewrite_events(change: Change, events: DataFrame) -> None:
     """Replace every event with an altered copy, keeping the compacted layout if there is one."""
-    if any(part.partitioned for part in change.base.contents(EVENTS).parts):
-        _replace_checked(change, EVENTS, *_laid_out(EVENTS, events))
+    if _days(change.base):
+        _lay_out_events(change, events, kept=())
     else:
         _replace_checked(change, EVENTS, events, AS_COMPUTED)
 
@@ -73,11 +57,52 @@ def read_events(
     snapshot: Snapshot, event_type: str | None = None, day: date | None = None
 ) -> DataFrame:
     """The events of one type, of one UTC day, or both, without opening other compacted files."""
-    folders, rows = F.lit(True), F.lit(True)
-    if event_type is not None:
-        folders &= F.col("type_folder") == _type_folder(F.lit(event_type))
-        rows &= F.col("event_type") == event_type
-    if day is not None:
-        folders &= F.col("activity_day") == day
-        rows &= utc_day("created_at") == day
-    return snapshot.read(EVENTS, folders).filter(rows)
+    if day is None:
+        events = snapshot.read(EVENTS)
+    else:
+        others = {part for part in _days(snapshot) if day_of(part.path) != str(day)}
+        events = _without(snapshot, others).filter(utc_day("created_at") == day)
+    return events if event_type is None else events.filter(F.col("event_type") == event_type)
+
+
+def stored_keys(snapshot: Snapshot, table: Table) -> DataFrame:
+    """The table's keys, from where a filter on them can skip most."""
+    if table.name != EVENTS.name:
+        return snapshot.read(table).select(*table.key)
+    appended = _without(snapshot, _days(snapshot))
+    return appended.select(*table.key).unionByName(snapshot.read(COMPACTED_IDS))
+
+
+def _days(snapshot: Snapshot) -> list[Part]:
+    return [part for part in snapshot.contents(EVENTS).parts if part.partitioned]
+
+
+def _without(snapshot: Snapshot, parts: Collection[Part], table: Table = EVENTS) -> DataFrame:
+    left_out = set(parts)
+    return snapshot.only(table, lambda part: part not in left_out).read(table)
+
+
+def _compact_events(change: Change) -> None:
+    compacted = _days(change.base)
+    days = _without(change.base, compacted).select(folder_columns()["activity_day"]).distinct()
+    if touched := {day for (day,) in days.collect()}:
+        kept = [part for part in compacted if day_of(part.path) not in touched]
+        _lay_out_events(change, _without(change.base, kept), kept)
+
+
+def _lay_out_events(change: Change, events: DataFrame, kept: Collection[Part]) -> None:
+    folders, order = folder_columns(), SORT_ORDERS[EVENTS.name]
+    # Ranges are cut along the whole order, so a hot repository spreads over neighbouring files.
+    ranged = events.withColumns(folders).repartitionByRange(*folders, *order)
+    _replace_checked(change, EVENTS, ranged, Layout(tuple(folders), order), kept)
+    absorbed = _without(change.base, _days(change.base))
+    change.append(COMPACTED_IDS, absorbed.select("event_id").orderBy("event_id"))
+
+
+def _replace_checked(
+    change: Change, table: Table, rows: DataFrame, layout: Layout, kept: Collection[Part] = ()
+) -> None:
+    expected = _without(change.snapshot(), kept, table).count()
+    written = change.replace(table, rows, layout, kept)
+    if written.count != expected:
+        raise RowsLost(f"{expected} rows of {table.name} were rewritten as {written.count}")

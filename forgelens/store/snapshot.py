@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgelens.store.day_folders import read_days
 from forgelens.store.parquet import read_folders
 from forgelens.tables import Table
 
-# In an upserted table, the version of the store that wrote the row.
+# In an upserted table, the version of the store that wrote the row, and whether it ends its key.
 REVISION = "_revision"
+REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet file or folder that is never changed once written."""
+    """A Parquet file or folder that is never changed. A partitioned one holds a day's events."""
 
     path: str
     partitioned: bool = False
@@ -58,27 +61,38 @@ class Snapshot:
             return self.tables[table]
         return self.tables.get(table.name) or Contents.of(table)
 
-    def read(self, table: Table | str, folders: Column | None = None) -> DataFrame:
+    def read(
+        self, table: Table | str, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The rows of a table, given by name or declaration. A declared one may be missing.
 
-        ``folders`` is a condition on partition columns. It skips folders of the parts that are
-        partitioned, and leaves other parts whole.
+        ``narrow`` drops unwanted rows as they are scanned, before an upserted table is shuffled to
+        find each key's newest. If it keeps a row, it must keep all later ones of that key.
         """
         contents = self.contents(table)
         flat_paths = [part.path for part in contents.parts if not part.partitioned]
         rows = read_folders(self.spark, contents.schema, flat_paths)
-        for part in contents.parts:
-            if part.partitioned:
-                found = read_folders(self.spark, contents.schema, [part.path])
-                wanted = found if folders is None else found.filter(folders)
-                rows = rows.unionByName(wanted.select(contents.schema.fieldNames()))
-        if contents.upserted and len(contents.parts) > 1:
-            newest_first = Window.partitionBy(*contents.key).orderBy(F.desc(REVISION))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1")
-        return rows.drop("_age", REVISION) if contents.upserted else rows
+        if days := [part.path for part in contents.parts if part.partitioned]:
+            rows = reduce(DataFrame.unionByName, read_days(self.spark, contents.schema, days), rows)
+        if narrow:
+            rows = narrow(rows)
+        if not contents.upserted:
+            return rows
+        if len(contents.parts) > 1:
+            removed = F.col(REMOVED) if REMOVED in contents.schema.names else F.lit(None)
+            by_key = Window.partitionBy(*contents.key)
+            newest = by_key.orderBy(F.desc(REVISION), removed.isNotNull())
+            rows = rows.withColumn("_age", F.rank().over(newest))
+            rows = rows.filter((F.col("_age") == 1) & removed.isNull())
+        return rows.drop("_age", REVISION, REMOVED)
+
+    def only(self, table: Table, wanted: Callable[[Part], bool]) -> Snapshot:
+        """This state, but with only some parts of the table."""
+        contents = self.contents(table)
+        some = replace(contents, parts=tuple(filter(wanted, contents.parts)))
+        return replace(self, tables={**self.tables, table.name: some})
 
     def added_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows that were written to the table after an earlier snapshot was taken."""
-        contents, known = self.contents(table), set(earlier.contents(table).parts)
-        added = replace(contents, parts=tuple(p for p in contents.parts if p not in known))
-        return replace(self, tables={table.name: added}).read(table)
+        known = set(earlier.contents(table).parts)
+        return self.only(table, lambda part: part not in known).read(table)

@@ -15,6 +15,9 @@ from forgelens.tables import COMMITS, EVENTS
 # The store's property that holds the counters of the latest batch. Every version keeps its own.
 LAST_BATCH = "last_batch"
 
+# A backlog is cut into batches of this many files, so that a failure costs no more than one.
+FILES_PER_BATCH = 1000
+
 
 def file_loading(
     window: HourWindow = DEFAULT_WINDOW, loader: Loader = DEFAULT_LOADER, name: str = "file_loading"

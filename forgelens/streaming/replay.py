@@ -1,15 +1,23 @@
 """Feeding a stored table to a streaming job, to rebuild the job's tables from history."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.store.scratch import TemporaryFolder
+from forgelens.sources import file_writing
+from forgelens.sources.archives import FILE_KEY
+from forgelens.sources.hour_files import FEED_FOLDER
+from forgelens.store.files import Folder
+from forgelens.store.scratch import TemporaryFolder, save
 from forgelens.store.versions import Store
 from forgelens.streaming.jobs import StreamJob
 
+cloudpickle.register_pickle_by_value(file_writing)
+
 BATCHES = 3
 
 
@@ -36,3 +44,21 @@ def replay(rows: DataFrame, order: str, job: StreamJob, batches: int = BATCHES)
     for source in instalments(rows, order, batches):
         job.drain(source, store)
     return store
+
+
+def deliveries_in_place(files: DataFrame) -> Iterator[str]:
+    """Yield a folder of hour files again and again, each time with every file's next delivery.
+
+    The executors write it in the shared scratch folder, which PyArrow must be able to reach.
+    """
+    spark, in_turn = files.sparkSession, Window.partitionBy(*FILE_KEY).orderBy("fetch_id")
+    numbered = files.select("fetch_id", F.row_number().over(in_turn).alias("version"))
+    name = F.concat(F.lit(FEED_FOLDER), "feed_id", F.lit("/"), "filename").alias("name")
+    versions = save(numbered, last=F.max("version"))
+    with versions, TemporaryFolder(spark, "hours") as inbox:
+        write = partial(file_writing.write_files, folder_url=Folder(spark, inbox).url)
+        for version in range(1, (versions.metrics["last"] or 0) + 1):
+            due = versions.rows.filter(F.col("version") == version)
+            bodies = files.join(due, "fetch_id", "left_semi").select(name, "body")
+            bodies.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+            yield inbox

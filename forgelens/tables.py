@@ -100,16 +100,32 @@ MANIFEST = Table(
     upserted=True,
 )
 
-MARKS = Table("feed_marks", "feed_id bigint NOT NULL, mark timestamp", key=("feed_id",))
+# A feed is loaded without a gap from ``first_hour``, the start of its first window, to ``mark``.
+MARKS = Table(
+    "feed_marks", "feed_id bigint NOT NULL, mark timestamp, first_hour timestamp", key=("feed_id",)
+)
 
-# ``fetch_id`` is null for a line that did not come in a file; ``line_no`` is then its line id.
+# A line that did not come in a file has no fetch, feed or file name, and its id as ``line_no``.
 QUARANTINE = Table(
     "rejected_lines",
-    """fetch_id bigint, line_no bigint NOT NULL, line_hash bigint NOT NULL, source_hour timestamp,
-    reject_reason string NOT NULL, line string NOT NULL""",
+    """fetch_id bigint, feed_id bigint, filename string, line_no bigint NOT NULL,
+    line_hash bigint NOT NULL, source_hour timestamp, reject_reason string NOT NULL,
+    line string NOT NULL""",
     key=("fetch_id", "line_no", "line_hash"),
 )
 
+# One row per delivery of a file. The totals cover it and all that were loaded before it.
+HISTORY = Table(
+    "load_history",
+    """fetch_id bigint NOT NULL, feed_id bigint NOT NULL, filename string NOT NULL,
+    fetched_at timestamp NOT NULL, event_count bigint NOT NULL, total_files bigint NOT NULL,
+    total_damaged_files bigint NOT NULL, total_json_errors bigint NOT NULL,
+    total_validation_errors bigint NOT NULL, total_unknown_types bigint NOT NULL,
+    total_shape_errors bigint NOT NULL, total_events bigint NOT NULL,
+    total_commits bigint NOT NULL, total_inserted_events bigint NOT NULL""",
+    key=("fetch_id", "feed_id", "filename", "fetched_at"),
+)
+
 INTAKE_TABLES = (FILE_FETCHES, FEED_LINES, RAW_EVENTS)
 ACTIVITY_TABLES = (EVENTS, COMMITS, CONTRIBUTIONS, FUNNEL)
-LOADER_TABLES = (MANIFEST, MARKS, QUARANTINE)
+LOADER_TABLES = (MANIFEST, MARKS, QUARANTINE, HISTORY)

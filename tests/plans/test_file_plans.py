@@ -207,6 +207,43 @@ def test_stream_ingest(result_of, after_loading):
     assert_rows(result_of("stream_ingest"), expected)
 
 
+def test_rejected_lines(result_of, deliveries):
+    expected = [
+        (row["fetch_id"], *file_of(row), line["line_no"], line["reject_reason"], line["line"])
+        for row in deliveries
+        for line in row["lines"]
+        if row["filename"] in FILENAMES and line["reject_reason"]
+    ]
+    assert_rows(result_of("rejected_lines"), expected)
+
+
+def test_load_history(result_of, deliveries, database):
+    offered = database.sql(f"{EXTRACTION} SELECT arrival_no FROM offered_commits")
+    commits, totals, seen, expected = Counter(offered.fetchall()), [0] * 8, set(), []
+    for row in (row for row in deliveries if row["filename"] in FILENAMES):
+        reasons, events = Counter(line["reject_reason"] for line in row["lines"]), row["events"]
+        steps = [1, row["status"] != "done", reasons["json"], reasons["validation"]]
+        steps += [sum(bool(event[flag]) for event in events) for flag in ("unknown", "bad_path")]
+        steps += [len(events), sum(commits[event["line_id"],] for event in events)]
+        totals = [total + step for total, step in zip(totals, steps)]
+        seen |= {event["event_id"] for event in events}
+        expected.append((row["fetch_id"], *file_of(row), len(events), *totals, len(seen)))
+    assert_rows(result_of("load_history"), expected)
+
+
+def test_follow_replaced_files(result_of, deliveries):
+    read, expected = defaultdict(list), []
+    for row in deliveries:
+        if row["filename"] in FILENAMES and all(v["status"] != "done" for v in read[file_of(row)]):
+            read[file_of(row)].append(row)
+    for file, versions in read.items():
+        best = min(versions, key=lambda row: ["done", "truncated", "corrupt"].index(row["status"]))
+        first, *later = ({event["event_id"] for event in row["events"]} for row in versions)
+        outcome = best["status"], len(best["events"]), len(set().union(*later) - first)
+        expected.append((*file, versions[0]["status"], *outcome))
+    assert_rows(result_of("follow_replaced_files"), expected)
+
+
 def test_archive_to_reports(result_of, after_loading, database):
     additions = {
         "stored_events": "new_events",

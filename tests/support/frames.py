@@ -61,3 +61,10 @@ def assert_rows(result, expected, *columns) -> None:
 def physical_plan(rows) -> str:
     """The plan as text; after an action on ``rows``, as it was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the files yield when ``rows`` is run. Adaptive execution must be off."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -33,11 +33,13 @@ def test_from_a_folder_of_files_to_an_answer(run, tmp_path):
     (files / "2025-03-01-0.json.gz").write_bytes(merges(0))
     (files / "2025-03-01-1.json.gz").write_bytes(merges(1)[:20])
     (files / "notes.json.gz").write_bytes(merges(9))
-    streamed = json.loads(run("stream", store, *source))
-    assert streamed["files"] == {"done": 1, "truncated": 1}
+    streamed = json.loads(run("stream", store, *source, "--files-per-batch", 1))
+    assert streamed["files"] == {"done": 1, "truncated": 1} and streamed["version"] == 2
 
     (files / "2025-03-01-1.json.gz").write_bytes(merges(1))
-    assert "truncated" in run("backfill", store, *source)
+    assert json.loads(run("stream", store, *source))["totals"]["total_files"] == 3
+    assert "truncated" not in run("backfill", store, *source)
+    assert "push_commits" not in run("repair", store)
     run("compact", store)
     status = json.loads(run("status", store))
     assert status["rows"]["stored_events"] == 4
