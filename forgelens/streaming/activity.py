@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.utc import hour_start, micros, micros_between, period_number
 from forgelens.operators.joins import lookup, narrow_to_batch
-from forgelens.store.scratch import save
+from forgelens.store.scratch import Saved, materialize, save
 from forgelens.store.versions import Change
 from forgelens.streaming.jobs import ApplyBatch, StreamJob
 from forgelens.tables import Table
@@ -32,12 +32,11 @@ HOURLY_ACTIVITY = Table(
     key=("hour_start", "event_type"),
 )
 
-# An upsert replaces all sessions of a login, since a late event can merge two of them.
 WORK_SESSIONS = Table(
     "work_sessions",
     """actor_login string NOT NULL, started_at timestamp NOT NULL, ended_at timestamp NOT NULL,
     event_count bigint NOT NULL, pushes bigint NOT NULL""",
-    key=("actor_login",),
+    key=("actor_login", "started_at"),
     upserted=True,
 )
 
@@ -103,7 +102,10 @@ def hourly_activity() -> StreamJob:
 
 
 def work_sessions(gap: timedelta = SESSION_GAP) -> StreamJob:
-    """Keeps ``WORK_SESSIONS`` current. A pause longer than ``gap`` starts a new session."""
+    """Keeps ``WORK_SESSIONS`` current. A pause longer than ``gap`` starts a new session.
+
+    A batch rewrites only the sessions that lie near its events.
+    """
 
     def apply(change: Change, events: DataFrame) -> None:
         moments = save(
@@ -115,14 +117,28 @@ def work_sessions(gap: timedelta = SESSION_GAP) -> StreamJob:
                 (F.col("event_type") == PUSH).cast("int").alias("pushes"),
             )
         )
-        logins = moments.rows.select("actor_login").distinct()
-        nearby = narrow_to_batch(change.read(WORK_SESSIONS), logins, ["actor_login"], moments.count)
-        theirs = lookup(nearby, logins, "actor_login", "left_semi")
-        change.upsert(WORK_SESSIONS, merge_sessions(theirs.unionByName(moments.rows), gap))
+        near = partial(_sessions_near, moments=moments, gap=gap)
+        touched = materialize(change.snapshot().read(WORK_SESSIONS, near))
+        merged = merge_sessions(touched.unionByName(moments.rows), gap)
+        change.upsert(WORK_SESSIONS, merged, instead_of=touched)
 
     return _on_unseen_events("work_sessions", apply, "event_type", "created_at", "actor_login")
 
 
+def _sessions_near(sessions: DataFrame, moments: Saved, gap: timedelta) -> DataFrame:
+    """The sessions that reach into the period of one of their login's moments, or next to it.
+
+    A session only grows, so its later revisions are near whatever an earlier one is.
+    """
+    key = ["actor_login", "period"]
+    busy = moments.rows.withColumn("period", period_number("started_at", gap)).select(key)
+    reach = F.sequence(period_number("started_at", gap) - 1, period_number("ended_at", gap) + 1)
+    theirs = narrow_to_batch(sessions, busy, ["actor_login"], moments.count)
+    periods = theirs.withColumn("period", F.explode(reach))
+    likely = narrow_to_batch(periods, busy, key, moments.count)
+    return likely.join(busy.distinct(), key, "left_semi").drop("period").distinct()
+
+
 def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each login's spans of activity wherever at most ``gap`` lies between them.
 

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.analytics.collaborators import MIN_SHARED, frequent_pairs
+from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest.sinks import Offer, insert_new
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, narrow_to_batch
+from forgelens.operators.ranking import top_per_group
+from forgelens.store.parquet import Written
+from forgelens.store.scratch import save
 from forgelens.store.versions import Change
 from forgelens.streaming.jobs import StreamJob
 from forgelens.tables import CONTRIBUTIONS, Table
@@ -27,8 +31,8 @@ def collaborator_tracking(min_shared: int = MIN_SHARED) -> StreamJob:
     """Keeps ``COLLABORATOR_PAIRS`` current.
 
     Counting every pair towards the threshold would be quadratic in a repository's contributors.
-    Instead the job keeps the edges, and works out anew the pairs of just those logins that gained
-    one, within their repositories. Edges are never taken away, so no pair ever has to leave.
+    Instead the job keeps the edges, and counts again only the pairs that a new one can change.
+    Edges are never taken away, so no pair ever has to leave.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
@@ -36,9 +40,34 @@ def collaborator_tracking(min_shared: int = MIN_SHARED) -> StreamJob:
         new = insert_new(change, _SEEN_EDGES, Offer(offered, batch.count()))
         if not new.count:
             return
-        edges, logins = change.read(_SEEN_EDGES), new.rows.select("actor_login").distinct()
-        repos = lookup(edges, logins, "actor_login", "left_semi").select("repo_id").distinct()
-        nearby = lookup(edges, repos, "repo_id", "left_semi")
-        change.upsert(COLLABORATOR_PAIRS, frequent_pairs(nearby, min_shared, involving=logins))
+        nearby = edges_to_recount(change.read(_SEEN_EDGES), new, min_shared)
+        change.upsert(COLLABORATOR_PAIRS, frequent_pairs(nearby, min_shared, involving=new.rows))
 
     return StreamJob("collaborator_tracking", apply)
+
+
+def edges_to_recount(edges: DataFrame, new: Written, min_shared: int) -> DataFrame:
+    """The edges of the logins in ``new`` and of their possible partners, in those logins' repos.
+
+    The partner in a changed pair is in a repository where the login gained an edge. It is also in
+    one that is not among the login's ``min_shared - 1`` largest. Each login looks for partners in
+    whichever of the two sets has fewer members, so joining a huge repository stays cheap.
+    """
+    place = ["actor_login", "repo_id"]
+    theirs = narrow_to_batch(edges, new.rows, ["actor_login"], new.count)
+    own = save(theirs.select(place).distinct())
+    around = narrow_to_batch(edges, own.rows, ["repo_id"], own.count)
+    sized = lookup(own.rows, around.groupBy("repo_id").count(), "repo_id")
+    largest = top_per_group(sized, ["actor_login"], [F.desc("count"), "repo_id"], min_shared - 1)
+    options = sized.join(largest.select(*place, "rank"), place, "left").join(
+        new.rows.select(*place, F.lit(True).alias("gained")).distinct(), place, "left"
+    )
+    gained, smaller = F.col("gained").isNotNull(), F.col("rank").isNull()
+    costs = [F.sum(F.when(way, F.col("count")).otherwise(0)) for way in (gained, smaller)]
+    choices = options.groupBy("actor_login").agg((costs[0] < costs[1]).alias("where_gained"))
+    chosen = F.when(F.col("where_gained"), gained).otherwise(smaller)
+    venues = lookup(options, choices, "actor_login").filter(chosen).select("repo_id", "count")
+    searched = save(venues.distinct(), members=zero_if_null(F.sum("count")))
+    partners = narrow_to_batch(edges, searched.rows, ["repo_id"], searched.count)
+    logins = partners.select("actor_login").union(new.rows.select("actor_login"))
+    return narrow_to_batch(around, logins, ["actor_login"], searched.metrics["members"] + new.count)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelens.analytics.languages import language_counts, rank_languages
 from forgelens.analytics.pull_requests import PULL_REQUEST_KEY, numbered_pull_request_events
+from forgelens.operators.joins import narrow_to_batch
 from forgelens.store.versions import Change
 from forgelens.streaming.jobs import StreamJob
 from forgelens.tables import Table
@@ -38,8 +39,13 @@ def language_ranking(min_merges: int = 10, top_n: int = 3) -> StreamJob:
     """Keeps ``TOP_LANGUAGES`` current, ranking anew only the authors whose counts changed."""
 
     def apply(change: Change, counts: DataFrame) -> None:
-        changed = change.upsert(LANGUAGE_COUNTS, counts).rows
-        theirs = change.read(LANGUAGE_COUNTS).join(changed, "actor", "left_semi")
+        changed = change.upsert(LANGUAGE_COUNTS, counts)
+
+        def of_changed_authors(stored: DataFrame) -> DataFrame:
+            likely = narrow_to_batch(stored, changed.rows, ["actor"], changed.count)
+            return likely.join(changed.rows, "actor", "left_semi")
+
+        theirs = change.snapshot().read(LANGUAGE_COUNTS, of_changed_authors)
         change.upsert(TOP_LANGUAGES, rank_languages(theirs, min_merges, top_n))
 
     return StreamJob("language_ranking", apply, prepare=language_counts, output_mode="update")

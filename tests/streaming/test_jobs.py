@@ -9,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from forgelens.ingest.loader import DEFAULT_LOADER, ingest_archive
 from forgelens.sources.datasets import read_table
+from forgelens.store.scratch import save
+from forgelens.store.snapshot import Snapshot
 from forgelens.store.versions import Store
 from forgelens.streaming import activity, collaborators, interest, loading, pull_requests
+from forgelens.streaming.following import FolderFollower, recovery_report
 from forgelens.streaming.jobs import StreamJob
 from forgelens.streaming.replay import instalments, replay
 from forgelens.tables import (
@@ -21,11 +24,12 @@ from forgelens.tables import (
     FILE_FETCHES,
     FUNNEL,
     LOADER_TABLES,
+    MARKS,
     RAW_EVENTS,
 )
 from forgelens.vocabulary import FORK, STAR
-from tests.support.builders import at, edge, merge, raw_event, step
-from tests.support.frames import arrow_table, assert_rows, bag
+from tests.support.builders import at, edge, envelope, gzipped, merge, raw_event, step
+from tests.support.frames import arrow_table, assert_rows, bag, frame, physical_plan
 
 
 @pytest.fixture
@@ -156,6 +160,83 @@ def test_a_pair_appears_with_its_third_repository_and_grows_after(store, arrive)
     assert_rows(store.read(collaborators.COLLABORATOR_PAIRS), [("ida", "joe", 3, 4)])
 
 
+def test_a_new_edge_recounts_only_the_partners_that_it_can_affect(spark):
+    crowd = [edge(f"fan-{n}", repo) for n in range(300) for repo in (0, 1)]
+    team = [edge(login, repo) for login in ("ida", "joe") for repo in (0, 1, 2, 3)]
+    edges = frame(spark, CONTRIBUTIONS, [*crowd, *team, edge("kim", 2), edge("joe", 9)])
+
+    def recounted(*new):
+        saved = save(frame(spark, CONTRIBUTIONS, new))
+        return bag(collaborators.edges_to_recount(edges, saved, 3), "actor_login")
+
+    assert recounted(edge("ida", 3)) == {("ida",): 4, ("joe",): 4}
+    assert recounted(edge("ida", 0)) == {("ida",): 4, ("joe",): 4, ("kim",): 1}
+
+
+def test_a_batch_rewrites_only_the_sessions_near_its_events(store, arrive):
+    job = activity.work_sessions()
+    daily = (raw_event(n, str(n), created_at=at(days=n)) for n in range(50))
+    job.drain(arrive(RAW_EVENTS, *daily), store)
+    job.drain(arrive(RAW_EVENTS, raw_event(99, "x", created_at=at(days=7, minutes=-5))), store)
+    newest = store.snapshot().contents(activity.WORK_SESSIONS).parts[-1]
+    assert store.spark.read.parquet(newest.path).count() == 2
+    assert bag(store.read(activity.WORK_SESSIONS), "event_count") == {(1,): 49, (2,): 1}
+
+
+@pytest.mark.parametrize(
+    "job, table, row",
+    [
+        (activity.work_sessions(), RAW_EVENTS, lambda n: raw_event(n, str(n))),
+        (pull_requests.language_ranking(), EVENTS, lambda n: merge("ida")),
+    ],
+    ids=["sessions", "languages"],
+)
+def test_history_is_narrowed_before_it_is_shuffled(store, arrive, monkeypatch, job, table, row):
+    reads, read = [], Snapshot.read
+
+    def recorded(*arguments):
+        reads.append(physical_plan(rows := read(*arguments)))
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", recorded)
+    job.drain([arrive(table, row(n)) for n in range(3)][-1], store)
+    _, below_the_window = [plan for plan in reads if "Window " in plan][-1].split("Window ")
+    down_to_the_scan = below_the_window.partition("FileScan")[0]
+    assert "BroadcastHashJoin [xxhash64" in down_to_the_scan.rpartition("Exchange")[2]
+
+
+def test_a_running_follower_completes_files_that_are_replaced_in_place(store, tmp_path):
+    folder = tmp_path / "hour files"
+    (folder / "feed-3").mkdir(parents=True)
+    whole = gzipped(*(envelope(str(n)) for n in range(3)))
+    # The empty, the cut and the damaged copy are made up for the test.
+    cut = gzipped(envelope("0"), "{")[:-4]
+    follower = FolderFollower(str(folder))
+
+    def deliver(hour, body):
+        (folder / "draft").write_bytes(body)
+        (folder / "draft").replace(folder / "feed-3" / f"2024-01-15-{hour}.json.gz")
+
+    for hour, body in enumerate([cut, b"", gzipped()]):
+        deliver(hour, body)
+    for _ in range(2):
+        follower.start(store).awaitTermination()
+    assert store.latest_version() == 1
+    assert_rows(store.read(MARKS), [(3, None, at())])
+
+    running = follower.start(store, interval="1 second")
+    for hour, body in [(2, b"?"), (1, whole), (0, whole)]:
+        deliver(hour, body)
+    for _ in range(120):
+        if store.snapshot().properties["totals"]["total_files"] == 5 or running.awaitTermination(1):
+            break
+    running.stop()
+    expected = [("truncated", "done", 3, 2), ("truncated", "done", 3, 3), ("done", "done", 0, 0)]
+    assert_rows(recovery_report(store.snapshot()).drop("feed_id", "filename"), expected)
+    assert_rows(store.read(MARKS), [(3, at(hours=2), at())])
+    assert store.read(EVENTS).count() == 3
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, store):
     seen = []
     job = StreamJob("recorder", lambda _, rows: seen.append(bag(rows)))
