@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.graph.components import connected_members
 from forgelens.operators.joins import lookup
+from forgelens.operators.ranking import first_per_key
 from forgelens.store.scratch import materialize
+from forgelens.vocabulary import PULL_REQUEST, PUSH
 
 
 def _clean_email() -> Column:
     return F.lower(F.trim("author_email"))
 
 
+def creditable_commits(commits: DataFrame) -> DataFrame:
+    """The commits of unforced pushes by a known login that have an ``email``, in lower case."""
+    usable = ~F.col("forced") & (F.col("pusher_login") != "") & (_clean_email() != "")
+    return commits.filter(usable).withColumn("email", _clean_email())
+
+
 def author_logins(commits: DataFrame) -> DataFrame:
     """For each author email, the login that pushes most of its commits, and that login's share."""
-    usable = ~F.col("forced") & (F.col("pusher_login") != "") & (_clean_email() != "")
     by_pusher = (
-        commits.filter(usable)
-        .groupBy(_clean_email().alias("email"), "pusher_login")
+        creditable_commits(commits)
+        .groupBy("email", "pusher_login")
         .agg(F.count("*").alias("commits"))
     )
     return by_pusher.groupBy("email").agg(
@@ -28,26 +35,74 @@ def author_logins(commits: DataFrame) -> DataFrame:
     )
 
 
+def _handle(name: Column | str) -> Column:
+    """A name's letters and digits in lower case, by which a login resembles a mailbox or a name."""
+    return F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", ""), F.lit(""))
+
+
+def _mailbox(email: Column | str) -> Column:
+    return _handle(F.substring_index(email, "@", 1))
+
+
+def email_owners(commits: DataFrame, min_confidence: float = 0.6) -> DataFrame:
+    """Each ``email`` with every ``actor_login`` that pushes it as its own, and those ``commits``.
+
+    Pushing alone proves little, since maintainers push the patches of others. A pusher owns an
+    email if its login resembles the mailbox or the author's name. It also owns the email that it
+    pushes most, if it does so in several repositories and for ``min_confidence`` of its commits.
+    """
+    login = _handle("pusher_login")
+    resembles = F.bool_or((login == _mailbox("email")) | (login == _handle("author_name")))
+    pushed = materialize(
+        creditable_commits(commits)
+        .groupBy("email", F.col("pusher_login").alias("actor_login"))
+        .agg(
+            F.count("*").alias("commits"),
+            resembles.alias("resembles"),
+            (F.min("repo_id") < F.max("repo_id")).alias("travels"),
+        )
+    )
+    totals = pushed.groupBy("email").agg(F.sum("commits").alias("total"))
+    usual = first_per_key(pushed, ["actor_login"], [F.desc("commits"), "email"]).filter("travels")
+    habitual = lookup(usual, totals, "email").filter(F.expr("commits / total") >= min_confidence)
+    owned = pushed.filter("resembles").unionByName(habitual.drop("total"))
+    return owned.select("email", "actor_login", "commits").distinct()
+
+
 def hidden_contributors(
-    commits: DataFrame, contributions: DataFrame, min_confidence: float = 0.6
+    commits: DataFrame, events: DataFrame, contributions: DataFrame, min_confidence: float = 0.6
 ) -> DataFrame:
-    """Logins whose commits are in a repository in which the graph has no edge for them.
+    """Authors with commits in a repository to which they never pushed or sent a pull request.
 
-    The graph credits whoever pushes, so it misses people whose patches others apply. An email
-    stands for a login if that login pushes at least ``min_confidence`` of its commits.
+    The contribution graph credits whoever pushes, so it misses people whose patches others apply.
+    An author is an ``email``. ``actor_login`` is its main owner by ``email_owners``, and null for
+    someone who never pushes. An author is visible in a repository if an owner is active there, or a
+    login that resembles the mailbox. Activity is taken from all three tables, as any may lack some.
     """
-    accounts = author_logins(commits).filter(F.col("confidence") >= min_confidence)
-    owners = accounts.select("email", F.col("likely_login").alias("actor_login"))
-    written = (
-        commits.filter(~F.col("forced"))
+    pushes, requests = (events.filter(F.col("event_type") == kind) for kind in (PUSH, PULL_REQUEST))
+    active = materialize(
+        contributions.select("actor_login", "repo_id")
+        .union(commits.select("pusher_login", "repo_id"))
+        .union(pushes.select("actor_login", "repo_id"))
+        .union(requests.select("pr_author_login", "repo_id"))
+        .distinct()
+    )
+    written = materialize(
+        commits.filter(~F.col("forced") & (_clean_email() != ""))
         .groupBy(_clean_email().alias("email"), "repo_id")
-        .agg(F.count("*").alias("commits"), F.min("pushed_at").alias("since"))
+        .agg(F.count("*").alias("commit_count"), F.min("pushed_at").alias("first_pushed_at"))
     )
-    return (
-        lookup(written, owners, "email")
-        .groupBy("actor_login", "repo_id")
-        .agg(F.sum("commits").alias("commit_count"), F.min("since").alias("first_pushed_at"))
-        .join(contributions, ["actor_login", "repo_id"], "left_anti")
+    owners = materialize(email_owners(commits, min_confidence))
+    by_owner = lookup(written, owners, "email").join(active, active.columns, "left_semi")
+    handles = active.select(_handle("actor_login").alias("handle"), "repo_id")
+    hidden = (
+        written.join(by_owner, ["email", "repo_id"], "left_anti")
+        .withColumn("handle", _mailbox("email"))
+        .join(handles, ["handle", "repo_id"], "left_anti")
+    )
+    main_owners = first_per_key(owners, ["email"], [F.desc("commits"), "actor_login"])
+    return lookup(hidden, main_owners, "email", "left").select(
+        "email", "repo_id", "actor_login", "commit_count", "first_pushed_at"
     )
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.analytics import circles, collaborators, network
-from forgelens.sources.datasets import read_table
-from forgelens.tables import CONTRIBUTIONS, EVENTS
+from forgelens.analytics import circles, collaborators, credits, network
+from forgelens.sources.datasets import read_table, read_tables
+from forgelens.store.versions import Store
+from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS
 
 
 def closest_collaborators(
@@ -22,6 +23,31 @@ def collaborator_pairs_by_volume(
     return collaborators.pairs_by_volume(read_table(spark, location, EVENTS), min_shared)
 
 
+def _written_credits(spark: SparkSession, location: str, store_root: str | None) -> DataFrame:
+    credited = credits.credited_contributions(*read_tables(spark, location, COMMITS, EVENTS))
+    with Store(spark, store_root).change() as change:
+        return change.replace(credits.CREDITS, credited).rows
+
+
+def commit_author_pairs(
+    spark: SparkSession,
+    location: str,
+    min_shared: int = 3,
+    limit: int = 10,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Write the graph that credits commits to their authors, and give its strongest pairs."""
+    credited = _written_credits(spark, location, store_root)
+    return credits.top_credited_pairs(credited, min_shared, limit)
+
+
+def commit_author_network(
+    spark: SparkSession, location: str, seed_actor: str | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Who is within two hops of a developer, in the graph that credits commits to their authors."""
+    return network.collaboration_network(_written_credits(spark, location, store_root), seed_actor)
+
+
 def similar_repos(
     spark: SparkSession, location: str, min_shared: int = 2, top_n: int = 5
 ) -> DataFrame:

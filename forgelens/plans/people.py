@@ -46,8 +46,8 @@ def hidden_contributors(
     spark: SparkSession, location: str, min_confidence: float = 0.6
 ) -> DataFrame:
     """Who writes commits for a repository without ever pushing or opening a request there."""
-    commits, contributions = read_tables(spark, location, COMMITS, CONTRIBUTIONS)
-    return identities.hidden_contributors(commits, contributions, min_confidence)
+    tables = read_tables(spark, location, COMMITS, EVENTS, CONTRIBUTIONS)
+    return identities.hidden_contributors(*tables, min_confidence)
 
 
 def author_identity_clusters(spark: SparkSession, location: str) -> DataFrame:

@@ -14,6 +14,8 @@ ORDERED_PLANS = (
     "collaborator_pairs",
     "conversion_funnel",
     "collaboration_network",
+    "commit_author_pairs",
+    "commit_author_network",
 )
 
 
