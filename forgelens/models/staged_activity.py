@@ -1,10 +1,12 @@
 """Scoring activity that looks put on for show, so that a recruiter can discount it.
 
-There are no labels to learn from, so the score combines signs that a reader can check. Each sign
-is the part of some activity that looks staged, from 0 to 1:
+The score needs no labels, and combines signs that a reader can check; ``screening`` weighs the same
+signs by what reviewers thought. Each sign is the part of some activity that looks staged, from 0 to 1:
 
 ``trivial_self_merges``
     merged pull requests that their author merged and that change only a few lines
+``rushed_merges``
+    pull requests that anyone merged within minutes of their opening
 ``repeated_messages``
     pairs of commits that have the same message, numbers aside
 ``recycled_commits``
@@ -12,7 +14,9 @@ is the part of some activity that looks staged, from 0 to 1:
 ``empty_pushes``
     pushes without commits
 ``clockwork_timing``
-    pauses of a minute or more between pushes that are as long as the pause before
+    pauses of a minute or more between pushes that are about as long as the pause before
+``push_bursts``
+    pauses between pushes that are shorter than a minute
 """
 
 from functools import reduce
@@ -21,7 +25,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.analytics.pull_requests import PULL_REQUEST_KEY, merges
+from forgelens.analytics.pull_requests import PULL_REQUEST_KEY, merges, pull_request_lifecycle
 from forgelens.functions.json_values import Json, with_json
 from forgelens.functions.numbers import floor_div, zero_if_null
 from forgelens.functions.utc import DAY, SECOND
@@ -31,18 +35,22 @@ from forgelens.vocabulary import PUSH
 # The score that each sign gives on its own, at full strength.
 WEIGHTS = {
     "trivial_self_merges": 0.9,
+    "rushed_merges": 0.8,
     "repeated_messages": 0.7,
     "recycled_commits": 0.5,
     "empty_pushes": 0.5,
     "clockwork_timing": 0.9,
+    "push_bursts": 0.7,
 }
 
 # Every account is credited with this many ordinary acts, so that a few odd ones prove little.
 BENEFIT_OF_DOUBT = 5
 
 TRIVIAL_LINES = 5
-CLOCKWORK_TOLERANCE_SECONDS = 2
-CLOCKWORK_MIN_PAUSE_SECONDS = 60
+RUSHED_SECONDS = 240
+BURST_SECONDS = 60
+# Two pauses count as equally long if they differ by less than this part of the later one.
+CLOCKWORK_TOLERANCE = 0.02
 
 
 def performative_activity(events: DataFrame, commits: DataFrame, min_events: int = 5) -> DataFrame:
@@ -59,10 +67,11 @@ def performative_activity(events: DataFrame, commits: DataFrame, min_events: int
     pushes = materialize(_pushes(named))
     for signs in (
         _trivial_self_merges(events),
+        _rushed_merges(events),
         _repeated_messages(pushes),
         _recycled_commits(commits),
         _empty_pushes(pushes),
-        _clockwork_timing(pushes),
+        _timing(pushes),
     ):
         accounts = accounts.join(signs, "actor_login", "left")
 
@@ -110,6 +119,12 @@ def _trivial_self_merges(events: DataFrame) -> DataFrame:
     )
 
 
+def _rushed_merges(events: DataFrame) -> DataFrame:
+    rushed = F.count_if(F.col("seconds_to_merge") < RUSHED_SECONDS)
+    by_author = pull_request_lifecycle(events).groupBy(F.col("author").alias("actor_login"))
+    return by_author.agg(_part(rushed, F.count("seconds_to_merge"), "rushed_merges"))
+
+
 def _repeated_messages(pushes: DataFrame) -> DataFrame:
     """Pairs are counted, not repeats, since anyone who commits enough will repeat a message."""
     uses = F.col("uses")
@@ -135,17 +150,21 @@ def _empty_pushes(pushes: DataFrame) -> DataFrame:
     return pushes.groupBy("actor_login").agg(_part(empty, F.count("*"), "empty_pushes"))
 
 
-def _clockwork_timing(pushes: DataFrame) -> DataFrame:
+def _timing(pushes: DataFrame) -> DataFrame:
     """Pauses are compared within a day, over distinct seconds, which bounds the window."""
     second = F.col("second")
     day = Window.partitionBy("actor_login", floor_div(second, DAY // SECOND)).orderBy(second)
     before, after = second - F.lag(second).over(day), F.lead(second).over(day) - second
-    change_of_pause = F.when(after >= CLOCKWORK_MIN_PAUSE_SECONDS, F.abs(after - before))
-    steady = F.count_if(F.col("change") <= CLOCKWORK_TOLERANCE_SECONDS)
+    change_of_pause = F.when(after >= BURST_SECONDS, F.abs(after - before) / after)
+    steady = F.count_if(F.col("change") < CLOCKWORK_TOLERANCE)
+    hasty = F.count_if(F.col("pause") < BURST_SECONDS)
     return (
         pushes.select("actor_login", "second")
         .distinct()
-        .withColumn("change", change_of_pause)
+        .withColumns({"pause": after, "change": change_of_pause})
         .groupBy("actor_login")
-        .agg(_part(steady, F.count("change"), "clockwork_timing"))
+        .agg(
+            _part(steady, F.count("change"), "clockwork_timing"),
+            _part(hasty, F.count("pause"), "push_bursts"),
+        )
     )

@@ -4,9 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.models import bots, merges, recommendations, segments, staged_activity
+from forgelens.models import bots, merges, recommendations, screening, segments, staged_activity
 from forgelens.sources.datasets import read_table, read_tables
-from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS
+from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS, SCREENING_TABLES
 
 # Unless another time is given, the last two days of the default window are kept for testing.
 DEFAULT_HELD_OUT_FROM = datetime(2024, 1, 19, tzinfo=UTC)
@@ -40,3 +40,8 @@ def developer_segments(spark: SparkSession, location: str, max_segments: int = 6
 def performative_activity_score(spark: SparkSession, location: str) -> DataFrame:
     """How staged each account's activity looks, and why."""
     return staged_activity.performative_activity(*read_tables(spark, location, EVENTS, COMMITS))
+
+
+def candidate_screening(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each screened account is to be staged, as learned from people's reviews."""
+    return screening.screen_candidates(*read_tables(spark, location, *SCREENING_TABLES)).rows

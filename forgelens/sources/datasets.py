@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.store.snapshot import Contents, Part, Snapshot
 from forgelens.store.versions import Store
-from forgelens.tables import ACTIVITY_TABLES, INTAKE_TABLES, LOADER_TABLES, Table
+from forgelens.tables import ACTIVITY_TABLES, INTAKE_TABLES, LOADER_TABLES, SCREENING_TABLES, Table
 
 
 def open_tables(spark: SparkSession, location: str, *tables: Table) -> Snapshot:
@@ -13,7 +13,7 @@ def open_tables(spark: SparkSession, location: str, *tables: Table) -> Snapshot:
     if (snapshot := store.snapshot()).version:
         return snapshot
     found = {}
-    for table in tables or (*INTAKE_TABLES, *ACTIVITY_TABLES, *LOADER_TABLES):
+    for table in tables or (*INTAKE_TABLES, *ACTIVITY_TABLES, *LOADER_TABLES, *SCREENING_TABLES):
         if store.folder.has(name := f"{table.name}.parquet"):
             found[table.name] = Contents.of(table, Part(store.folder.url_of(name)))
     return Snapshot(spark, tables=found)

@@ -1,6 +1,6 @@
 """Names, schemas and keys of the intake tables and of the stored ones."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql.types import StructType
@@ -126,6 +126,19 @@ HISTORY = Table(
     key=("fetch_id", "feed_id", "filename", "fetched_at"),
 )
 
+# Screening: the history of job candidates, and what people who reviewed it thought of it.
+
+SCREENED_EVENTS = replace(EVENTS, name="screened_events")
+SCREENED_COMMITS = replace(COMMITS, name="screened_commits")
+
+ACCOUNT_REVIEWS = Table(
+    "account_reviews",
+    """review_id bigint NOT NULL, actor_login string NOT NULL, reviewed_at timestamp NOT NULL,
+    verdict string""",
+    key=("review_id",),
+)
+
 INTAKE_TABLES = (FILE_FETCHES, FEED_LINES, RAW_EVENTS)
 ACTIVITY_TABLES = (EVENTS, COMMITS, CONTRIBUTIONS, FUNNEL)
 LOADER_TABLES = (MANIFEST, MARKS, QUARANTINE, HISTORY)
+SCREENING_TABLES = (SCREENED_EVENTS, SCREENED_COMMITS, ACCOUNT_REVIEWS)

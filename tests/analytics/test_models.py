@@ -12,10 +12,11 @@ from forgelens.models import segments
 from forgelens.models.bots import bot_scores
 from forgelens.models.merges import merge_probabilities
 from forgelens.models.recommendations import most_popular_unjoined, recommend_repos
+from forgelens.models.screening import reviewed_accounts, screen_candidates
 from forgelens.models.segments import developer_segments
 from forgelens.models.staged_activity import performative_activity
-from forgelens.sources.datasets import read_table
-from forgelens.tables import COMMITS, CONTRIBUTIONS, EVENTS
+from forgelens.sources.datasets import read_table, read_tables
+from forgelens.tables import ACCOUNT_REVIEWS, COMMITS, CONTRIBUTIONS, EVENTS, SCREENING_TABLES
 from tests.support.builders import at, commit, event, merge
 from tests.support.frames import assert_rows, bag, frame, records, tuples
 from tests.support.graphs import sets_by_first
@@ -141,6 +142,9 @@ def test_each_way_of_staging_activity_stands_out(spark):
     rows = [*pushes("honest"), *own_merges("honest", 200), *own_merges("vain", 1), *pushes("echo")]
     rows += [*pushes("cron", pause=lambda n: 30 * n), *pushes("hollow", message=lambda n: None)]
     rows += pushes("parrot", message=lambda n: f"update {n}")
+    rows += pushes("burst", pause=lambda n: n / 3)
+    for step in ({"pr_action": "opened", "pr_merged": None}, {}):
+        rows += [merge("hasty", actor_login="hasty", pr_number=n, **step) for n in range(100, 140)]
     commits = [commit(pusher="echo", sha="same") for _ in range(40)] + [commit(pusher="honest")]
     scored = performative_activity(frame(spark, EVENTS, rows), frame(spark, COMMITS, commits))
     expected = [
@@ -150,5 +154,28 @@ def test_each_way_of_staging_activity_stands_out(spark):
         ("echo", "recycled_commits", True),
         ("hollow", "empty_pushes", True),
         ("cron", "clockwork_timing", True),
+        ("burst", "push_bursts", True),
+        ("hasty", "rushed_merges", True),
     ]
     assert_rows(scored.select("actor_login", "main_sign", F.col("score") > 0.4), expected)
+
+
+def test_reviews_count_by_majority_and_despite_typing_slips(spark):
+    typed = [("ida", "staged"), ("IDA ", "Staged"), ("ida", "genuine"), ("Joe", "genuine")]
+    typed += [("JOE", "staged"), ("kim", "staged"), ("kim", "genuine"), ("lee", "unsure")]
+    typed += [("lee", None), ("nobody", "staged")]
+    reviews = [(n, login, at(), verdict) for n, (login, verdict) in enumerate(typed)]
+    logins = [(login,) for login in ("ida", "joe", "Joe", "kim", "lee")]
+    accounts = frame(spark, "actor_login string", logins)
+    found = reviewed_accounts(frame(spark, ACCOUNT_REVIEWS, reviews), accounts)
+    assert_rows(found, [("ida", True), ("Joe", False)])
+
+
+def test_staged_accounts_are_told_as_reviewers_do_with_and_without_learning(spark, test_data):
+    events, commits, reviews = read_tables(spark, str(test_data / "sf0.1"), *SCREENING_TABLES)
+    result = screen_candidates(events, commits, reviews)
+    auc = held_out_auc(result.rows, "reviewed_as_staged", "staged_probability")
+    assert auc >= 0.85 and result.quality["held_out_auc"] == pytest.approx(auc)
+    unlearned = performative_activity(events, commits).select("actor_login", "score")
+    both = result.rows.join(unlearned, "actor_login")
+    assert held_out_auc(both, "reviewed_as_staged", "score") >= 0.8

@@ -5,11 +5,11 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from forgelens.plans.catalog import PLANS
-from forgelens.tables import ACTIVITY_TABLES, INTAKE_TABLES, MANIFEST
+from forgelens.tables import ACTIVITY_TABLES, INTAKE_TABLES, MANIFEST, SCREENING_TABLES
 from tests.support.awkward import write_awkward_tables
 from tests.support.frames import write_table
 
-GIVEN_TABLES = (*INTAKE_TABLES, *ACTIVITY_TABLES, MANIFEST)
+GIVEN_TABLES = (*INTAKE_TABLES, *ACTIVITY_TABLES, MANIFEST, *SCREENING_TABLES)
 
 
 @pytest.fixture(scope="package", params=["sample", "awkward", "empty"])

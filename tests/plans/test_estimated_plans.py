@@ -84,3 +84,11 @@ def test_segments_halve_the_spread_of_profiles(result_of, database):
     distances = [math.dist(p, profiles[segments == s].mean(0)) for p, s in zip(profiles, segments)]
     assert result["centre_distance"].to_pylist() == pytest.approx(distances, abs=1e-9)
     assert np.square(distances).sum() <= np.square(profiles - profiles.mean(0)).sum() / 2
+
+
+def test_every_screened_account_gets_a_probability(result_of, database):
+    logins = database.sql("SELECT actor_login FROM screened_events EXCEPT SELECT ''")
+    rows = records(result_of("candidate_screening"))
+    assert_rows(rows, logins.fetchall(), "actor_login")
+    assert all(0 <= row["staged_probability"] <= 1 for row in rows)
+    assert all((row["held_out"] is None) == (row["reviewed_as_staged"] is None) for row in rows)

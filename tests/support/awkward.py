@@ -235,6 +235,11 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     }.items():
         make.random.shuffle(rows)
         write_table(folder, table, rows)
+    verdicts = ["staged", "Genuine ", "unsure", "", None]
+    reviews = [(n, make.login(), make.time(), make.random.choice(verdicts)) for n in range(80)]
+    write_table(folder, tables.ACCOUNT_REVIEWS, reviews)
+    write_table(folder, tables.SCREENED_EVENTS, make.events())
+    write_table(folder, tables.SCREENED_COMMITS, make.commits())
 
 
 def _one_per_key(rows: list[dict], table) -> list[dict]:
