@@ -21,7 +21,7 @@ from forgelens.llm.entities import (
     mention_pattern,
 )
 from forgelens.llm.frames import let, spare_name, text_or_empty
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, narrow_to_batch
 from forgelens.operators.ranking import first_per_key
 from forgelens.store.scratch import materialize, save
 
@@ -52,8 +52,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for attempt in range(MAX_ATTEMPTS):
         numbered = waiting.rows.withColumn("attempt", F.lit(attempt))
         with save(numbered.select(*_ENTITY, proposal.alias("surrogate"))) as proposed:
-            free = proposed.rows.join(taken, ["kind", "surrogate"], "left_anti")
-            accepted = save(first_per_key(free, ["kind", "surrogate"], ["value"]))
+            in_the_way = narrow_to_batch(taken, proposed.rows, taken.columns, proposed.count)
+            free = proposed.rows.join(in_the_way, taken.columns, "left_anti")
+            accepted = save(first_per_key(free, taken.columns, ["value"]))
         given.append(accepted.rows)
         if accepted.count == waiting.count:
             return reduce(DataFrame.unionByName, given)
@@ -69,8 +70,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Latin, Cyrillic and Greek script. The same key and corpus give the same result. In another
     corpus an entity keeps its surrogate too, unless it collides in one of them.
 
-    A text without personal data is unchanged, so null stays null. Every row is returned, and
-    repeated rows get the same text. An empty table stays empty.
+    A text without personal data is unchanged, be it null, empty or very long. Every row is
+    returned, whatever its ``doc_id``, and repeated rows get the same text. Of entities that tie for
+    a surrogate, the smaller value gets it. An empty table stays empty. Other columns are kept,
+    except one named ``n_replaced``.
 
     Only the documents with a match are shuffled. They and the table of surrogates are written to
     the shared scratch folder, so run this in a ``scratch_scope`` to leave no real values there.
