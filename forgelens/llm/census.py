@@ -5,6 +5,10 @@ join they would be many times the size of the text. Here the distinct texts are
 Each chunk counts its own fingerprints, sends four bytes for each to the bucket that is responsible
 for it, and hears back only about those found more than once. A fingerprint in a third of all
 documents reaches its bucket once per chunk.
+
+Chunks and buckets are of bounded size, so their number grows with the corpus and each message gets
+shorter. Beyond some 100 GB, raise ``chunk_bytes`` with the square root of the corpus to keep
+messages from becoming mostly overhead. A task needs about a hundred times that much memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -205,7 +205,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und``, with score 0, and is rejected. A model that
     learned nothing calls all other texts ``und`` too, but rejects none of them. Repeated rows get
-    the same answer, and an empty table stays empty. Nothing is shuffled.
+    the same answer, and an empty table stays empty. Other columns are kept, null or not, unless
+    they have the name of a result. Even a very long text is read to its end. Nothing is shuffled.
     """
     verdict = _verdict(docs, model, min_closeness)
     return extend(docs, verdict, fields("lang_pred", "score", "rejected"))

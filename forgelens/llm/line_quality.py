@@ -141,7 +141,8 @@ def score_quality(docs: DataFrame, model: Crf) -> DataFrame:
     feeds. ``predicted`` is 1 for a score of 0.5 or more, and otherwise 0.
 
     A text that is null, empty or blank scores 0. Repeated rows get the same scores, and an empty
-    table stays empty. Nothing is shuffled.
+    table stays empty. Other columns are kept, null or not, unless they have the name of a result.
+    Even a very long text is one chain. Nothing is shuffled.
     """
     kinds = character_kinds()
 

@@ -77,8 +77,9 @@ def plan_mix(
     target. If all sources reach their cap, the mix falls short of the budget.
 
     A null source is a source like any other. A null or empty text has size 0, and a source without
-    words has target 0. Rows of a source with the same ``doc_id``, or with none, each count and are
-    drawn together. An empty table gives an empty mix. Partitioning does not affect the result.
+    words has target 0. A very long text is taken whole or not at all. Rows of a source with the
+    same ``doc_id``, or with none, each count, and tie in the draw, so they are taken together. An
+    empty table gives an empty mix. Other columns and the partitioning do not affect the result.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0:

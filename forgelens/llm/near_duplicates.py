@@ -57,7 +57,8 @@ def near_duplicate_groups(
     A text with fewer than ``width`` words is one shingle. One that is null or has no word links
     with nothing. A null ``doc_id`` sorts after all others. Repeated rows are all returned, with the
     same values, and an empty table gives no rows. ``digest`` is the text's SHA-256, and settles
-    which of two texts with the same ``doc_id`` is the representative.
+    which of two texts with the same ``doc_id`` is the representative. Very long texts are compared
+    whole, and other columns are ignored.
     """
     scheme = PartEnum(Fraction(threshold).limit_denominator(10**6))
 

@@ -94,7 +94,8 @@ def search_index(
     many times as far as the true one.
 
     With fewer than ``k`` candidates a query gets all of them, so an empty index gives no rows. A
-    repeated id counts once, among the queries as in the index.
+    repeated id counts once, among the queries as in the index. Rows with a null id or an unusable
+    vector take no part, and other columns are ignored.
     """
     if k < 1 or relaxation < EXACT:
         raise ValueError("k and relaxation must be at least 1")

@@ -136,7 +136,8 @@ def pack_documents(
 
     A null or empty text is the single id ``end_id``. Only a document longer than ``capacity`` is
     cut. A repeated row is packed as often as it occurs, and a null ``doc_id`` stays null. Of equal
-    pieces in a pool, the smaller ``doc_id`` is placed first. An empty table gives no rows.
+    pieces in a pool, the smaller ``doc_id`` is placed first. An empty table gives no rows, and
+    other columns are ignored.
     """
     pieces = cut_pieces(docs, capacity, tokenizer_file, end_id)
     return pack_pieces(pieces, pools_for(docs, capacity), capacity)

@@ -82,8 +82,8 @@ def judge_quality(
     being good is ``min_probability`` or more.
 
     A null or empty text has all counts 0 and fails outright. Every row is judged and counts in the
-    fit, even if it is repeated or its ``doc_id`` is null. An empty table gives no rows. The texts
-    are read once, and only counts of votes are shuffled.
+    fit, even if it is repeated or its ``doc_id`` is null. An empty table gives no rows, and other
+    columns are ignored. Every text, however long, is read once; only counts of votes are shuffled.
     """
     voted = materialize(cast_votes(docs, rules))
     probability = learn_from_votes(voted, rules).posterior_column(F.col("votes"))

@@ -158,7 +158,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     name. Findings are ordered by start and then as in ``KINDS``, and different kinds may overlap.
 
     A null or empty text has none. Repeated rows get the same findings, and an empty table stays
-    empty. Time is linear in the length of a text, and nothing is shuffled.
+    empty. Other columns are kept, null or not, except one named ``secrets``. Even a very long text
+    is scanned to its end, in linear time. Nothing is shuffled.
     """
     scanner = scanner or Scanner()
     spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
