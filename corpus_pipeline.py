@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, its predecessor's documents and the folder of tables. All but the
-last return rows with the columns of ``documents``.
+last return rows with the columns of ``documents``, and keep any others whatever their names. Every
+stage reads whole texts of any length, allows nulls in all columns, and leaves an empty table empty.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -22,27 +23,45 @@ from forgelens.store.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are far from all languages that the corpus is labelled with."""
+    """Drop the texts that are far from all languages that the corpus is labelled with.
+
+    Null, empty and other letterless texts go too. A row without ``lang`` is judged but not learned
+    from. Repeated rows share their fate, and a text exactly at the limit stays.
+    """
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of exact and near copies, keep the document with the smallest id."""
+    """Of every group of exact and near copies, keep the document with the smallest id.
+
+    A null id counts as the largest, and of repeated rows one stays. A similarity of exactly 0.8
+    links. A null or wordless text is a group by itself.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a mask, and bring ``n_chars`` up to date."""
+    """Replace credentials with a mask, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. Findings that overlap get one mask, and null stays null.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its target share."""
+    """Leave out or repeat documents so that each source has its target share.
+
+    Null is a source, and a null or empty text has no words. Rows with one id are drawn together.
+    """
     return standard_mix(docs).sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece with its ids a place in a sequence of 2048 tokens."""
+    """Tokenize, and give every piece with its ids a place in a sequence of 2048 tokens.
+
+    Every row is packed, repeated or not. A null or empty text is one end token. Of equally long
+    pieces, that with the smaller id is placed first.
+    """
     return pack_documents(docs)
 
 
