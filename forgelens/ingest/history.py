@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest.envelope import accepted
-from forgelens.ingest.handlers import Handlers
-from forgelens.ingest.quality import event_counters, file_counters, line_counters
+from forgelens.ingest.quality import file_counters, line_counters
 from forgelens.operators.joins import narrow_to_batch
-from forgelens.store.scratch import Saved, save
+from forgelens.store.scratch import Saved
 from forgelens.store.versions import Change
 from forgelens.tables import EVENTS, HISTORY
 
@@ -32,11 +31,10 @@ def new_events_by_fetch(parsed: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def record_history(change: Change, batch: Saved, handlers: Handlers) -> None:
+def record_history(change: Change, batch: Saved, event_counters: Mapping[str, Column]) -> None:
     """Add a row for each staged delivery that has none, once its events have been written."""
-    counted = {**file_counters(), **line_counters(), **event_counters(handlers)}
+    counted = {**file_counters(), **line_counters(), **event_counters}
     steps = {
-        "event_count": counted["valid_events"],
         "total_files": counted["deliveries"],
         "total_damaged_files": counted["truncated_files"] + counted["corrupt_files"],
         "total_json_errors": counted["json_errors"],
@@ -55,11 +53,11 @@ def record_history(change: Change, batch: Saved, handlers: Handlers) -> None:
         .join(known, key, "left_anti")
         .join(gains, "fetch_id", "left")
         .withColumn("total_inserted_events", zero_if_null("new_events"))
+        .withColumn("event_count", F.col("total_events"))
     )
     before = _saved_totals(change)
-    with save(deliveries.select(HISTORY.columns)) as new:
-        newest = {name: F.max(name) for name in before}
-        written = change.append(HISTORY, _accumulated(new.rows, before), **newest)
+    newest = {name: F.max(name) for name in before}
+    written = change.append(HISTORY, _accumulated(deliveries, before), **newest)
     if written.count:
         change.properties[TOTALS] = dict(written.metrics)
 
@@ -76,12 +74,9 @@ def _saved_totals(change: Change) -> Mapping[str, int]:
 def _accumulated(steps: DataFrame, start: Mapping[str, int]) -> DataFrame:
     """Running sums by ``fetch_id``, within blocks of ids and then over one row for each block."""
     rows = steps.withColumn("block", F.shiftright("fetch_id", _BLOCK_BITS))
-    blocks = rows.groupBy("block").agg(*(F.sum(name).alias(name) for name in start))
-    across, within = Window.orderBy("block"), Window.partitionBy("block").orderBy("fetch_id")
-    earlier = ((F.sum(name).over(across) - F.col(name)).alias(name) for name in start)
-    placed = rows.join(blocks.select("block", F.struct(*earlier).alias("earlier")), "block")
-    totals = {
-        name: F.sum(name).over(within) + F.col("earlier")[name] + first
-        for name, first in start.items()
-    }
-    return placed.withColumns(totals).select(steps.columns)
+    earlier = (f"sum(sum({name})) OVER (ORDER BY block) - sum({name}) AS {name}" for name in start)
+    blocks = rows.groupBy("block").agg(F.expr(f"struct({', '.join(earlier)}) AS earlier"))
+    within = "OVER (PARTITION BY block ORDER BY fetch_id)"
+    totals = {name: f"{start[name]} + earlier.{name} + sum({name}) {within}" for name in start}
+    columns = (f"{totals.get(name, name)} AS {name}" for name in HISTORY.columns)
+    return rows.join(blocks, "block").selectExpr(*columns)

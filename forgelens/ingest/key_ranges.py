@@ -6,9 +6,8 @@ late event. So the keys are counted into cells, and the widest empty stretches a
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
-from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +20,21 @@ _LOGIN_BYTES = 4
 Span = tuple[int | None, int | None]
 
 
+def _string_literal(text: str) -> str:
+    return f"string(X'{text.encode().hex()}')"
+
+
 @dataclass(frozen=True)
 class Scale:
     """``position`` places a key on a line of numbers, or gives null.
 
     Ranges are cut by position but bounded by the keys themselves, so a poor scale can only make
-    them wide. ``encode`` and ``decode`` carry a key to Python and back unchanged.
+    them wide. ``encode`` carries a key to Python unchanged, and ``literal`` from there into SQL.
     """
 
     position: Callable[[Column], Column]
     encode: Callable[[Column], Column] = F.lit
-    decode: Callable[[Column], Column] = F.lit
+    literal: Callable[[Any], str] = _string_literal
 
     def span(self, column: str) -> Column:
         """An aggregate: the least and the greatest position."""
@@ -48,9 +51,10 @@ class Scale:
         gaps = [(after[0] - before[0], n) for n, (before, after) in enumerate(pairwise(cells), 1)]
         cuts = sorted(n for gap, n in sorted(gaps)[1 - MAX_RANGES :] if gap > 1)
         stretches = [cells[start:end] for start, end in pairwise([0, *cuts, len(cells)]) if cells]
-        bounds = [(min(c[1] for c in some), max(c[2] for c in some)) for some in stretches]
-        ranges = (key.between(*(self.decode(F.lit(end)) for end in pair)) for pair in bounds)
-        return reduce(or_, ranges, F.lit(False))
+        bounds = ((min(c[1] for c in some), max(c[2] for c in some)) for some in stretches)
+        within = f"`{column}` >= {{}} AND `{column}` <= {{}}"
+        ranges = (within.format(*map(self.literal, pair)) for pair in bounds)
+        return F.expr(" OR ".join(ranges) or "false")
 
 
 def _leading_bytes(text: Column) -> Column:

@@ -7,7 +7,7 @@ All writes belong to one :class:`Change`, so readers see the batch in every tabl
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +123,7 @@ class Loader:
 
         report, steps = self.write_tables(change, batch), {"progress": save_progress}
         if HISTORY in self.tables:
-            steps["history"] = partial(record_history, change, batch, self.normalizer.handlers)
+            steps["history"] = partial(record_history, change, batch, self._event_counts)
         run_together(change.base.spark, steps)
         return report
 
@@ -171,16 +171,16 @@ class Loader:
         """Normalise and save a batch, measuring it on the way."""
         read = {*self.tables, *([COMMITS] if HISTORY in self.tables else [])}
         unused = [column for table, column in _BULKY_COLUMNS.items() if table not in read]
-        spans = (scale.span(of).alias(table.name) for table, (_, scale, of) in _SKIPPING.items())
         # Handlers run faster on a stretch of one type, and a table can skip the types it ignores.
         by_type = events.sortWithinPartitions("event_type")
         return save(
             self.normalizer(by_type).drop("handler", *unused),
             **counters,
-            **self._event_counts(),
-            **{_SPANS: F.struct(*spans)},
+            **self._event_counts,
+            **{_SPANS: _spans()},
         )
 
+    @cached_property
     def _event_counts(self) -> dict[str, Column]:
         """Aggregates: the counters of events, and by table name how many rows they offer."""
         offers = {
@@ -194,12 +194,18 @@ class Loader:
 
     def _count_arrivals_once(self, staged: DataFrame) -> dict[str, int]:
         """Redelivered rows are equal, so dividing by their number spares a shuffle of payloads."""
-        counts = self._event_counts()
+        counts = self._event_counts
         each = ((count / F.count("*")).cast("bigint").alias(name) for name, count in counts.items())
         totals = (zero_if_null(F.sum(name)).alias(name) for name in counts)
         return staged.groupBy("arrival").agg(*each).agg(*totals).first().asDict()
 
 
+@cache
+def _spans() -> Column:
+    spans = (scale.span(of).alias(table.name) for table, (_, scale, of) in _SKIPPING.items())
+    return F.struct(*spans)
+
+
 DEFAULT_LOADER = Loader()
 
 

@@ -1,6 +1,7 @@
 """Counters and reports on the state in which files, lines and events arrive."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ _COMPARED_FIELDS = (
 )
 
 
+@cache
 def file_counters() -> dict[str, Column]:
     """Aggregates over the rows of ``unpack_bodies``."""
     is_file, status = F.col("line_no").isNull(), F.col("status")
@@ -46,6 +48,7 @@ def file_counters() -> dict[str, Column]:
     }
 
 
+@cache
 def line_counters() -> dict[str, Column]:
     """Aggregates over parsed lines."""
     return {

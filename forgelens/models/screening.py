@@ -18,7 +18,7 @@ _HELD_OUT_PARTS = 4
 def reviewed_accounts(reviews: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each ``actor_login`` whose decided reviews have a majority, and ``reviewed_as_staged``.
 
-    Reviewers type logins by hand. One that names no account exactly counts for the only account
+    Logins in reviews are typed. One that names no account exactly counts for the only account
     that differs from it in case or surrounding spaces, if there is just one.
     """
     verdict, folded = (F.lower(F.trim(name)) for name in ("verdict", "actor_login"))

@@ -1,7 +1,7 @@
 """Scoring activity that looks put on for show, so that a recruiter can discount it.
 
 The score needs no labels, and combines signs that a reader can check; ``screening`` weighs the same
-signs by what reviewers thought. Each sign is the part of some activity that looks staged, from 0 to 1:
+signs by the verdicts on known accounts. Each sign is the part of some activity that looks staged, from 0 to 1:
 
 ``trivial_self_merges``
     merged pull requests that their author merged and that change only a few lines

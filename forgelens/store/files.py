@@ -50,3 +50,6 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._file_system.delete(self._path(name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        self._file_system.deleteOnExit(self._path(name))

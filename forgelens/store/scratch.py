@@ -56,6 +56,10 @@ class TemporaryFolder:
         parent, _, name = self._path.rpartition("/")
         Folder(self._spark, parent).remove(name)
 
+    def remove_at_exit(self) -> None:
+        parent, _, name = self._path.rpartition("/")
+        Folder(self._spark, parent).remove_at_exit(name)
+
     def __enter__(self) -> str:
         return self._path
 
@@ -81,11 +85,16 @@ class Saved(Written):
 
 
 def save(rows: DataFrame, /, **metrics: Column) -> Saved:
-    """Compute ``rows`` now, together with their number and any aggregates given by name."""
+    """Compute ``rows`` now, together with their number and any aggregates given by name.
+
+    Unless discarded earlier, they last until the ``scratch_scope`` or else the application ends.
+    """
     folder = TemporaryFolder(rows.sparkSession, "rows")
     if scope := _SCOPE.get():
         scope.enter_context(folder)
     written = write_measured(rows, folder.path, metrics)
+    if not scope:
+        folder.remove_at_exit()
     return Saved(written.path, written.rows, written.count, written.metrics, folder)
 
 

@@ -171,7 +171,7 @@ def test_reviews_count_by_majority_and_despite_typing_slips(spark):
     assert_rows(found, [("ida", True), ("Joe", False)])
 
 
-def test_staged_accounts_are_told_as_reviewers_do_with_and_without_learning(spark, test_data):
+def test_scores_agree_with_held_out_verdicts_with_and_without_learning(spark, test_data):
     events, commits, reviews = read_tables(spark, str(test_data / "sf0.1"), *SCREENING_TABLES)
     result = screen_candidates(events, commits, reviews)
     auc = held_out_auc(result.rows, "reviewed_as_staged", "staged_probability")
