@@ -6,11 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgelens.llm.arrays import owners_of, ranges, to_blocks
+from forgelens.llm.arrays import from_blocks, owners_of, ranges, to_blocks
 from forgelens.llm.frames import text_bytes
 from forgelens.llm.sharing import share
 
@@ -18,41 +19,63 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_DOCUMENTS_PER_BATCH = 1000
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 40
+_CACHED_BYTES = 64 << 20
+_WORDS_PER_CALL = 500
+# A rare word that is put between the words of one call, to tell their ids apart.
+_GAP = b" \x01 "
 # Holds each kind of ASCII white space, beside the kinds of text that tokenizers treat apart.
 _SPACING_PROBE = b" One  two's\t3 4\n\n. ,\r\nfive\x0b(six)\x0cseven "
 
 
-class Encoder(dict):
-    """Encodes UTF-8 text to packed ids, and is itself the cache of the words that it has seen.
+class Encoder:
+    """Encodes binary arrays of UTF-8 texts to packed ids.
 
-    If the tokenizer discards white space, a text's ids are those of its words in turn. Most words
-    are then looked up instead of merged again. Other tokenizers get the whole text.
+    If the tokenizer discards white space, a text's ids are those of its words in turn. A word is
+    then merged only once, and remembered for later texts. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._tokenize(_SPACING_PROBE) == self._join_words(_SPACING_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._join_words(text) if self.by_word else self._tokenize(text)
-
-    def _join_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def _tokenize(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenize(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        whole, *words = (self._ids(text) for text in (_SPACING_PROBE, *_SPACING_PROBE.split()))
+        self.by_word = np.array_equal(whole, np.concatenate(words))
+        self._gap = self._ids(_GAP)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if not self.by_word:
+            return self._one_by_one(texts)
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
+        all_ids = pa.concat_arrays([self._known_ids, *map(self._merge_words, calls)])
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
+        return all_ids.take(places)
+
+    def _merge_words(self, words: pa.Array) -> pa.Array:
+        """One call takes half the time of a call per word. It fails if a word has the gap's id."""
+        ids = self._ids(_GAP.join([*words.to_pylist(), b""]))
+        gaps = np.flatnonzero(np.isin(ids, self._gap))
+        if len(self._gap) == 1 and len(gaps) == len(words):
+            return to_blocks(np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1)
+        return self._one_by_one(words)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
 
 
 def cut_pieces(
@@ -75,18 +98,18 @@ def cut_pieces(
     end = np.array(end_id, TOKEN_ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in batches:
-            for first in range(0, len(batch), _DOCUMENTS_PER_BATCH):
-                some = batch.slice(first, _DOCUMENTS_PER_BATCH)
-                encoded = [encoder.value.encode(text) + end for text in some["text"].to_pylist()]
-                yield _pieces(some["doc_id"], encoded, capacity)
+            ids = pc.binary_join_element_wise(encoder.value.encode(batch["text"]), end, b"")
+            yield _pieces(batch["doc_id"], ids, capacity)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 
 
-def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.RecordBatch:
-    totals = np.array([len(ids) for ids in encoded]) // TOKEN_ID.itemsize
+def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
+    ids, totals = from_blocks(encoded, TOKEN_ID)
     counts = -(-totals // capacity)
     owner, piece = owners_of(counts), ranges(0, counts)
     lengths = np.minimum(capacity, totals[owner] - piece * capacity)
@@ -96,6 +119,6 @@ def _pieces(doc_ids: pa.Array, encoded: list[bytes], capacity: int) -> pa.Record
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": to_blocks(np.frombuffer(b"".join(encoded), TOKEN_ID), lengths),
+            "ids": to_blocks(ids, lengths),
         }
     )

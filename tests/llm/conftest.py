@@ -1,5 +1,10 @@
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import settings
+
+# Spark keeps the machine busy, so the time that an example takes says nothing.
+settings.register_profile("untimed", deadline=None, database=None)
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")

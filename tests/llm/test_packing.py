@@ -6,6 +6,7 @@ from itertools import accumulate
 from math import ceil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -70,12 +71,12 @@ def test_cached_words_give_the_ids_of_the_whole_text(name, by_word):
     encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     assert encoder.by_word == by_word
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0́\0aEΣİß1.漢😀", "'s", "<|endoftext|>", "word"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0́\0\1aEΣİß1.漢😀", "'s", "<|endoftext|>", "word"]
 
-    @given(st.lists(st.sampled_from(parts), max_size=12).map("".join))
-    def agree(text):
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text.encode()) == packed(expected)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=12).map("".join), min_size=1))
+    def agree(texts):
+        expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode(pa.array(texts).cast(pa.binary())).to_pylist() == expected
 
     agree()
 
