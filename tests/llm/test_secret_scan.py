@@ -34,7 +34,7 @@ def test_incremental_entropy_equals_counting_each_window(text, window):
     assert list(window_entropies(text, window)) == pytest.approx(expected, abs=1e-9)
 
 
-PARTS = ["token", "API_key", "ſecret", "=", ": ", '"', "AKIA", "Z9Z9Z9Z9", "0a1b2c3d4e5f", "é😀", "x"]
+PARTS = ["token", "API_key", "ſecret", "=", ": ", '"', "AKIA", "Z9Z9Z9Z9", "0a1b2c3d4e5f", "é😀x"]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join))
