@@ -64,4 +64,4 @@ def _leading_bytes(text: Column) -> Column:
 
 IDS = Scale(lambda event_id: event_id.try_cast("bigint"))
 LOGINS = Scale(_leading_bytes)
-TIMES = Scale(F.unix_micros, F.unix_micros, F.timestamp_micros)
+TIMES = Scale(F.unix_micros, F.unix_micros, "timestamp_micros({}L)".format)

@@ -98,12 +98,12 @@ class Loader:
             }
             report, counts = run_together(change.base.spark, steps).values()
         offered = {name: counts.pop(name) for name in report.offered}
-        return LoadReport(counts, offered, report.inserted)
+        return _logged(LoadReport(counts, offered, report.inserted))
 
     def load_lines(self, change: Change, feed_lines: DataFrame) -> LoadReport:
         """Load the valid lines of a feed, and quarantine the others."""
         with self._stage_lines(lines_of_feed(feed_lines), {}) as batch:
-            return self.write_tables(change, batch)
+            return _logged(self.write_tables(change, batch))
 
     def load_files(self, change: Change, fetches: DataFrame, window: HourWindow) -> LoadReport:
         """Load every delivery of the window's hour files, as far as it can be read."""
@@ -125,7 +125,7 @@ class Loader:
         if HISTORY in self.tables:
             steps["history"] = partial(record_history, change, batch, self._event_counts)
         run_together(change.base.spark, steps)
-        return report
+        return _logged(report)
 
     def write_tables(self, change: Change, batch: Saved) -> LoadReport:
         """Write the tables side by side. One to which the batch offers nothing is only declared."""
@@ -140,7 +140,6 @@ class Loader:
         }
         written = run_together(change.base.spark, writes)
         inserted = {name: written[name].count if name in written else 0 for name in offered}
-        log.info("batch written: %s, offered %s, inserted %s", counters, offered, inserted)
         return LoadReport(counters, offered, inserted)
 
     def _write_table(self, change: Change, table: Table, batch: Saved) -> Written:
@@ -200,6 +199,11 @@ class Loader:
         return staged.groupBy("arrival").agg(*each).agg(*totals).first().asDict()
 
 
+def _logged(report: LoadReport) -> LoadReport:
+    log.info("batch written: %s", report)
+    return report
+
+
 @cache
 def _spans() -> Column:
     spans = (scale.span(of).alias(table.name) for table, (_, scale, of) in _SKIPPING.items())

@@ -24,7 +24,7 @@ def communities(memberships: DataFrame, usual_groups: int, usual_members: int) -
     have their votes thinned out so that they join nothing together.
 
     It runs until the labels are as they were before. Nearly always they have then settled. If some
-    go round in a cycle instead, that is logged, and the state that closed the cycle is returned.
+    run in a cycle instead, that is logged, and the state that closed the cycle is returned.
     """
     reach = memberships.groupBy("member").agg(_vote(usual_groups).alias("member_vote"))
     sizes = memberships.groupBy("group").agg(_vote(usual_members).alias("group_vote"))
