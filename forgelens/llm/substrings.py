@@ -9,7 +9,8 @@ times the corpus, so the work is narrowed down in steps that lose no match:
 2. The suffixes that start at the remaining anchors are sorted (``suffix_sort``), each cut at its
    segment's end and followed by the segment's start. That settles segments which repeat whole.
 3. Where different segments have the same anchor, a match ends. Only there is the suffix of every
-   window sorted.
+   window sorted: in the task that merged them, or, for an anchor that spans ranges and so may be
+   very common, by a second distributed sort.
 
 Hashes only choose what is sorted. Between different texts, every removal rests on a comparison of
 the bytes themselves.
@@ -41,7 +42,15 @@ from forgelens.llm.frames import (
     text_bytes,
     text_digest,
 )
-from forgelens.llm.suffix_sort import RUN_LENGTH, covering_spans, find_repeats
+from forgelens.llm.loser_tree import common_prefixes
+from forgelens.llm.suffix_sort import (
+    RUN_LENGTH,
+    Families,
+    covering_spans,
+    is_later,
+    merge_ranges,
+    sort_runs,
+)
 
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -115,6 +124,26 @@ class Segmenter:
         sizes = np.column_stack([shortfalls, leads]).astype(np.uint8)
         return np.hstack([around[:, self.play :], around[:, : self.play], sizes])
 
+    def later_windows(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The places of these segments' windows that one with a smaller ``doc_id`` has too.
+
+        Equal windows have their anchor equally far in, so each distance is sorted by itself.
+        """
+        around = np.hstack([keys[:, self.window : -2], keys[:, : self.window]])
+        shortfalls, leads = keys[:, -2:].T
+        found = []
+        for lead in range(self.play + 1):
+            held = np.flatnonzero((shortfalls <= lead) & (lead <= leads))
+            windows = around[held, self.play - lead : self.play - lead + self.window]
+            order = np.argsort(windows.view(f"S{self.window}").ravel(), kind="stable")
+            held = held[order]
+            later = held[is_later(places[held], common_prefixes(windows[order]), self.window)]
+            spans = places[later]
+            spans["start"] += leads[later] - lead
+            spans["length"] = self.window
+            found.append(spans)
+        return np.concatenate(found)
+
     def windows(self, segments: DataFrame) -> DataFrame:
         """A suffix for every window of these segments."""
         lead = F.conv(F.hex(F.substring("key", self.key_width, 1)), 16, 10).cast("int")
@@ -157,12 +186,29 @@ def remove_repeated_substrings(
     or end inside a character, so ``kept`` is binary.
 
     A null text is empty. A null ``doc_id`` comes after all others. Rows with the same ``doc_id``
-    remove nothing from each other, and are all returned. An empty table stays empty. The sizes of
-    chunks and runs do not affect the result.
+    remove nothing from each other, and are all returned. An empty table stays empty. Other columns
+    are kept, unless they have the name of a result. Very long texts are searched whole, and the
+    sizes of chunks and runs do not affect the result.
     """
     if not 1 <= min_length <= 60_000:
         raise ValueError(f"min_length must be between 1 and 60000, not {min_length}")
-    segmenter = Segmenter(min_length)
+    outcome = _repeats_by_text(docs, Segmenter(min_length), chunk_bytes, run_length)
+
+    def removed(text: Column) -> dict[str, Column]:
+        size = F.length(text_bytes())
+        is_copy = (id_nulls_last() > text["doc_id"]) & (size >= min_length)
+        everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("length")))
+        nothing = F.array().cast(_REMOVED)
+        return {"removed": F.coalesce(F.when(is_copy, everything), text["removed"], nothing)}
+
+    marked = extend_by_lookup(docs, text_digest(), outcome, removed)
+    return marked.withColumn("kept", _without(text_bytes(), F.col("removed")))
+
+
+def _repeats_by_text(
+    docs: DataFrame, segmenter: Segmenter, chunk_bytes: int, run_length: int
+) -> DataFrame:
+    """Each distinct text's ``digest``, its smallest ``doc_id``, and what is ``removed`` there."""
     described = "segments array<struct<start int, length int, key binary>>"
     census = with_census(
         docs, segmenter.fingerprints, segmenter.shared_segments, described, chunk_bytes
@@ -171,28 +217,21 @@ def remove_repeated_substrings(
     listed = census.select("*", F.posexplode_outer("segments").alias("place", "segment"))
     digest = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("digest")).alias("digest")
     with settle(listed.select(digest, "doc_id", "text_no", "segment.*")) as found:
-        texts = settle(found.rows.select("digest", "doc_id", "text_no").dropna()).rows
+        texts = settle(found.rows.select("digest", "doc_id", "text_no").dropna())
         segments = found.rows.drop("digest").filter(F.col("key").isNotNull())
-        coarse = find_repeats(
-            segments, found.count, segmenter.key_width, segmenter.anchor, run_length
-        )
+        runs = sort_runs(segments, found.count, segmenter.key_width, segmenter.anchor, run_length)
+    with runs:
+        same_anchor = Families(segmenter.anchor, segmenter.later_windows)
+        coarse = merge_ranges(runs.rows, segmenter.key_width, same_anchor)
 
     windows = segmenter.windows(coarse.rows.filter(F.col("key").isNotNull()))
     expected = coarse.metrics["keys"] * (segmenter.play // 2 + 1)
-    with coarse, find_repeats(windows, expected, min_length, None, run_length) as fine:
+    with sort_runs(windows, expected, segmenter.window, segmenter.window, run_length) as runs:
+        fine = merge_ranges(runs.rows, segmenter.window)
+    with texts, coarse, fine:
         spans = coarse.rows.unionByName(fine.rows).filter(F.col("key").isNull())
-        per_text = texts.join(_spans_by_text(spans), "text_no", "left")
-        outcome = settle(per_text.select("digest", "doc_id", "removed")).rows
-
-    def removed(text: Column) -> dict[str, Column]:
-        size = F.length(text_bytes())
-        is_copy = (id_nulls_last() > text["doc_id"]) & (size >= min_length)
-        everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("length")))
-        nothing = F.array().cast(_REMOVED)
-        return {"removed": F.coalesce(F.when(is_copy, everything), text["removed"], nothing)}
-
-    marked = extend_by_lookup(docs, text_digest(), outcome, removed)
-    return marked.withColumn("kept", _without(text_bytes(), F.col("removed")))
+        per_text = texts.rows.join(_spans_by_text(spans), "text_no", "left")
+        return settle(per_text.select("digest", "doc_id", "removed")).rows
 
 
 def _spans_by_text(spans: DataFrame) -> DataFrame:

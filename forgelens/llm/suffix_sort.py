@@ -8,21 +8,22 @@ A suffix is a row of ``key`` (its bytes, of a fixed width), ``doc_id``, and ``te
 and ``length``, which tell the bytes that it stands for.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.arrays import from_blocks, regrouped, runs_of, to_blocks
+from forgelens.llm.arrays import from_blocks, regrouped, runs_of, scramble, to_blocks
 from forgelens.llm.frames import groups_needed, settle, spread
 from forgelens.llm.loser_tree import common_prefixes, front_code, front_decode, merge_runs
 from forgelens.llm.sharing import share
 from forgelens.store.scratch import Saved
 
 RUN_LENGTH = 150_000
-# Bounds the splitters, and the sample that they are chosen from.
+# Bounds the splitters and their sample. Ranges that are then still too long are cut into lanes.
 MAX_RANGES = 100_000
 
 _SAMPLES_PER_RANGE = 20
@@ -33,36 +34,64 @@ _PLACE = np.dtype([("text_no", "i8"), ("start", "i4"), ("length", "i4"), ("doc_i
 _LCP = np.uint16
 
 
-def find_repeats(
-    suffixes: DataFrame, count: int, width: int, related: int | None, run_length: int = RUN_LENGTH
-) -> Saved:
-    """Sort about ``count`` suffixes, and report two kinds of rows with the columns of a suffix.
+@dataclass(frozen=True)
+class Families:
+    """A family is all suffixes that begin with the same ``prefix`` bytes.
+
+    ``search`` is given the keys and places of whole families, and finds further repeated spans.
+    """
 
-    Rows with a null ``key`` are spans that cover the suffixes whose key a smaller ``doc_id`` has
-    too. Of the other suffixes, those are reported in full that share their first ``related`` bytes
-    with a different key, and perhaps a few more. The metric ``keys`` counts them.
+    prefix: int
+    search: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def sort_runs(
+    suffixes: DataFrame, count: int, width: int, prefix: int, run_length: int = RUN_LENGTH
+) -> Saved:
+    """Sort about ``count`` suffixes into front-coded runs, cut into a piece for each range.
 
-    A run settles its own repeats before the exchange, so a key that a third of all documents have
-    is sent only for one document of each run.
+    A run settles its own repeats and saves them as spans, so a key that a third of all documents
+    have is exchanged only for one document of each run. Where a range has several lanes, keys are
+    dealt to them by a hash of their first ``prefix`` bytes, and each lane is merged by itself.
     """
-    splitters = share(suffixes.sparkSession, _splitters(suffixes, count, width, run_length))
+    merges = groups_needed(count, run_length)
+    lanes = groups_needed(merges, MAX_RANGES)
+    bounds = _splitters(suffixes, count, width, groups_needed(merges, lanes))
+    splitters = share(suffixes.sparkSession, bounds)
+
+    def destinations(keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for column in keys[:, :prefix].T:
+            hashes = hashes * 257 + column
+        lane = (scramble(hashes) % lanes).view(np.int64)
+        return np.searchsorted(splitters.value, keys.view(f"S{width}").ravel()) * lanes + lane
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in regrouped(batches, run_length):
-            yield from _sorted_run(run, splitters.value, width).to_batches()
+            yield from _sorted_run(run, destinations, width).to_batches()
+
+    return settle(suffixes.mapInArrow(sort, f"{_PIECE}, {_SPAN}"))
+
+
+def merge_ranges(runs: DataFrame, width: int, families: Families | None = None) -> Saved:
+    """Exchange and merge the runs. Gives two kinds of rows, with the columns of a suffix.
+
+    Those with a null ``key`` are spans that cover the suffixes whose key a smaller ``doc_id`` has
+    too, and what the search of the families has found. The others are the remaining suffixes of the
+    families that may go on in another range, and so were not searched. The metric ``keys`` counts
+    them.
+    """
 
     def merge(pieces: pa.Table) -> pa.Table:
-        return _merged_range(pieces, width, related)
+        return _merged_range(pieces, width, families)
 
-    with settle(suffixes.mapInArrow(sort, f"{_PIECE}, {_SPAN}")) as runs:
-        pieces = runs.rows.filter(F.col("range").isNotNull()).drop(*_SPAN_COLUMNS)
-        settled = runs.rows.filter(F.col("range").isNull()).select(*_SPAN_COLUMNS)
-        merged = pieces.groupBy("range").applyInArrow(merge, f"{_SPAN}, doc_id bigint, key binary")
-        return settle(merged.unionByName(settled, allowMissingColumns=True), keys=F.count("key"))
+    pieces = runs.filter(F.col("range").isNotNull()).drop(*_SPAN_COLUMNS)
+    settled = runs.filter(F.col("range").isNull()).select(*_SPAN_COLUMNS)
+    merged = pieces.groupBy("range").applyInArrow(merge, f"{_SPAN}, doc_id bigint, key binary")
+    return settle(merged.unionByName(settled, allowMissingColumns=True), keys=F.count("key"))
 
 
-def _splitters(suffixes: DataFrame, count: int, width: int, run_length: int) -> np.ndarray:
-    ranges = min(groups_needed(count, run_length), MAX_RANGES)
+def _splitters(suffixes: DataFrame, count: int, width: int, ranges: int) -> np.ndarray:
     wanted = ranges * _SAMPLES_PER_RANGE
     sampled = suffixes.select("key").filter(spread(groups_needed(count, wanted), "key") == 0)
     sample = sampled.distinct().limit(2 * wanted).toArrow()
@@ -71,7 +100,7 @@ def _splitters(suffixes: DataFrame, count: int, width: int, run_length: int) ->
     return keys[step::step]
 
 
-def _is_later(places: np.ndarray, lcps: np.ndarray, width: int) -> np.ndarray:
+def is_later(places: np.ndarray, lcps: np.ndarray, width: int) -> np.ndarray:
     """For sorted suffixes, whether a smaller ``doc_id`` has the same key."""
     starts, lengths = runs_of(np.cumsum(lcps < width))
     return places["doc_id"] > np.repeat(np.minimum.reduceat(places["doc_id"], starts), lengths)
@@ -82,14 +111,15 @@ def _with_spans(columns: dict, repeats: np.ndarray) -> pa.Table:
     return pa.concat_tables(tables, promote_options="default")
 
 
-def _sorted_run(run: pa.Table, splitters: np.ndarray, width: int) -> pa.Table:
+def _sorted_run(run: pa.Table, destinations: Callable, width: int) -> pa.Table:
     run = run.sort_by("key")
     keys = from_blocks(run["key"], np.uint8)[0].reshape(-1, width)
     places = np.rec.fromarrays([run[name].to_numpy() for name in _PLACE.names], dtype=_PLACE)
-    later = _is_later(places, common_prefixes(keys), width)
+    later = is_later(places, common_prefixes(keys), width)
 
-    keys = keys[~later]
-    range_of = np.searchsorted(splitters, keys.view(f"S{width}").ravel())
+    range_of = destinations(keys)
+    sent = np.flatnonzero(~later)[np.argsort(range_of[~later], kind="stable")]
+    keys, range_of = keys[sent], range_of[sent]
     starts, lengths = runs_of(range_of)
     lcps = common_prefixes(keys)
     lcps[starts] = 0
@@ -97,27 +127,28 @@ def _sorted_run(run: pa.Table, splitters: np.ndarray, width: int) -> pa.Table:
         "range": range_of[starts],
         "lcps": to_blocks(lcps.astype(_LCP), lengths),
         "tails": to_blocks(front_code(keys, lcps), np.add.reduceat(width - lcps, starts)),
-        "places": to_blocks(places[~later], lengths),
+        "places": to_blocks(places[sent], lengths),
     }
     return _with_spans(pieces, places[later])
 
 
-def _merged_range(pieces: pa.Table, width: int, related: int | None) -> pa.Table:
+def _merged_range(pieces: pa.Table, width: int, families: Families | None) -> pa.Table:
     run_lcps, lengths = (array.tolist() for array in from_blocks(pieces["lcps"], _LCP))
-    keys = front_decode(b"".join(pieces["tails"].to_pylist()), run_lcps, width)
-    order, lcps = map(np.array, merge_runs(keys, run_lcps, lengths))
+    decoded = front_decode(b"".join(pieces["tails"].to_pylist()), run_lcps, width)
+    order, lcps = map(np.array, merge_runs(decoded, run_lcps, lengths))
+    keys = np.frombuffer(b"".join(decoded), np.uint8).reshape(-1, width)[order]
     places = from_blocks(pieces["places"], _PLACE)[0][order]
-    later = _is_later(places, lcps, width)
-
-    reported = np.zeros(len(order), bool)
-    if related is not None:
-        starts, repeats = runs_of(np.cumsum(lcps < width))
-        # The first and the last key may have a relative in the next range.
-        close = np.concatenate([[True], lcps[starts[1:]] >= related, [True]])
-        reported = np.repeat(close[:-1] | close[1:], repeats) & ~later
-    columns = {name: places[name][reported] for name in _PLACE.names}
-    columns["key"] = pa.array([keys[item] for item in order[reported]], pa.binary())
-    return _with_spans(columns, places[later])
+    later = is_later(places, lcps, width)
+    repeats, unsettled = places[later], np.zeros(len(order), bool)
+
+    if families:
+        family = np.cumsum(lcps < families.prefix)
+        unsettled = np.isin(family, family[[0, -1]]) & ~later
+        mixed = (np.bincount(family[lcps < width]) > 1)[family] & ~later & ~unsettled
+        repeats = np.concatenate([repeats, families.search(keys[mixed], places[mixed])])
+    columns = {name: places[name][unsettled] for name in _PLACE.names}
+    columns["key"] = to_blocks(keys[unsettled].ravel(), np.full(unsettled.sum(), width))
+    return _with_spans(columns, repeats)
 
 
 def covering_spans(spans: np.ndarray | pa.Table) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from forgelens.llm import plans
+from forgelens.llm import plans, suffix_sort
 from forgelens.llm.loser_tree import common_prefixes, front_code, front_decode, merge_runs
 from forgelens.llm.substrings import remove_repeated_substrings
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, untouched, with_clashing_columns
@@ -73,8 +73,9 @@ def test_the_sample_equals_brute_force(spark, sample, sample_texts):
     assert_rows(plans.repeated_substrings(spark, sample), expected)
 
 
-@pytest.mark.parametrize("length", [7, 50])
-def test_spliced_and_periodic_texts_in_tiny_chunks_and_runs(spark, length):
+@pytest.mark.parametrize("length, ranges", [(7, 1000), (50, 1000), (50, 3)])
+def test_spliced_and_periodic_texts_in_tiny_chunks_and_runs(spark, monkeypatch, length, ranges):
+    monkeypatch.setattr(suffix_sort, "MAX_RANGES", ranges)
     draw = random.Random(length)
     stock = "".join(draw.choices("ab\0é😀", k=900)) + "a" * 150 + "ab" * 80
     rows = []
@@ -89,7 +90,8 @@ def test_spliced_and_periodic_texts_in_tiny_chunks_and_runs(spark, length):
 
 def test_odd_rows_and_clashing_columns(spark):
     own = "".join(random.Random(1).choices("XYZ0123456789", k=100))
-    rows = [*ODD_ROWS, (9, f"<{LONG_TEXT[-49:]}>"), (10, f"<{LONG_TEXT[-50:]}>"), (0, LONG_TEXT[:70])]
+    rows = [*ODD_ROWS, (9, f"<{LONG_TEXT[-49:]}>"), (10, f"<{LONG_TEXT[-50:]}>")]
+    rows += [(0, LONG_TEXT[:70])]
     # A match that would cross two documents, a repeat within one, and two texts with one id.
     rows += [(11, own[:30]), (12, own[30:60]), (13, own + own), (13, own), (None, f"({own})")]
     result = remove_repeated_substrings(with_clashing_columns(documents(spark, rows)))
