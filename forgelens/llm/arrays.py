@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -79,3 +80,10 @@ def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             held, count = [], 0
     if count:
         yield pa.Table.from_batches(held)
+
+
+def in_steps(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that hold about ``size`` bytes of that column."""
+    for batch in batches:
+        offsets = starts_of(pc.binary_length(batch[column]).to_numpy())
+        yield from map(batch.slice, *runs_of(offsets // size))

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -109,6 +110,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
             packed = _packed(part.drop_columns(pool), capacity, next_id)
             next_id = packed["sequence_id"][-1].as_py() + 1
             yield from packed.to_batches()
+            pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
     pooled = pieces.withColumn(pool, spread(pools, *_PIECE_KEY)).groupBy(pool)
@@ -116,9 +118,9 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
 
 
 def _packed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in _PIECE_KEY])
-    bins = best_two_fit(pieces["length"].to_pylist(), capacity)
-    placed = pieces.take([item for items in bins for item in items])
+    order = pc.sort_indices(pieces, [(name, "ascending") for name in _PIECE_KEY])
+    bins = best_two_fit(pieces["length"].take(order).to_pylist(), capacity)
+    placed = pieces.take(order.take([item for items in bins for item in items]))
     counts = np.array([len(items) for items in bins])
     before = starts_of(placed["length"].to_numpy().astype(np.int64))
     offsets = before - np.repeat(before[starts_of(counts)], counts)

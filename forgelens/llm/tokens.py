@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgelens.llm.arrays import from_blocks, owners_of, ranges, to_blocks
+from forgelens.llm.arrays import from_blocks, in_steps, owners_of, ranges, to_blocks
 from forgelens.llm.frames import text_bytes
 from forgelens.llm.sharing import share
 
@@ -19,7 +19,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_CACHED_BYTES = 64 << 20
+_BYTES_PER_STEP = 4 << 20
+_CACHED_BYTES = 24 << 20
 _WORDS_PER_CALL = 500
 # A rare word that is put between the words of one call, to tell their ids apart.
 _GAP = b" \x01 "
@@ -57,7 +58,9 @@ class Encoder:
         return np.array(encoding.ids, TOKEN_ID)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The hash table is built of the few words at hand, and the many known ones are looked up.
+        matches, places = pc.index_in(self._known_words, words), np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         calls = (new.slice(first, _WORDS_PER_CALL) for first in range(0, len(new), _WORDS_PER_CALL))
@@ -100,9 +103,10 @@ def cut_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, so the tokenizer must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in batches:
+        for batch in in_steps(batches, "text", _BYTES_PER_STEP):
             ids = pc.binary_join_element_wise(encoder.value.encode(batch["text"]), end, b"")
             yield _pieces(batch["doc_id"], ids, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
