@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgelens.llm.frames import let
-from forgelens.llm.names import GIVEN_NAME_CLASSES, GIVEN_NAMES, SCRIPTS, TITLES, Script
+from forgelens.llm.names import GIVEN_NAME_CLASSES, GIVEN_NAMES, PARTICLES, SCRIPTS, TITLES, Script
 
 # Scripts without letter case often have no spaces either, so their letters do not bound a mention.
 _START = r"(?<![\p{LC}0-9])"
@@ -22,13 +22,41 @@ _NUMBER_END = r"(?![.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # International calling codes: two of one digit, these of two, and otherwise three.
 _CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+# The first digits of the large card schemes.
+_CARD_SCHEME = r"2[2-7]|3[04-9]|4|5[0-8]|6011|6[2-7]"
+# Words which say that the number after them is no account.
+_OTHER_NUMBER = r"\b(?i:id|invoice|order|serial|ticket|timestamp|tracking)[ :=#]{1,3}"
+# European countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 
 _GIVEN = f"(?:{'|'.join(GIVEN_NAMES)}) "
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _SURNAME = r"(?:O')?\p{Lu}\p{Ll}[\p{LC}\p{M}]{0,40}+(?:-\p{Lu}[\p{LC}\p{M}]{1,40}+)?"
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+_LEAD_IN = f"{_INITIALS}(?:(?:{'|'.join(PARTICLES)}) )?"
 # The first test spares most words the lists of titles and names.
-_PERSON = rf"(?=[^a-z\s])(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN}{_SURNAME}))"
-_PERSON += rf"((?:{_GIVEN}){{0,3}}{_SURNAME})"
+_PERSON = rf"(?=[^a-z\s])(?:(?:{_TITLE}){{1,3}}|(?={_GIVEN}{_LEAD_IN}{_SURNAME}))"
+# What looks like the surname may be a given name that is not listed, so one more word can follow.
+_PERSON += f"((?:{_GIVEN}){{0,3}}{_LEAD_IN}{_SURNAME}(?: (?!{_TITLE}){_INITIALS}{_SURNAME})?)"
 
 # After this many collisions a format counts as crowded, and surrogates get more room.
 _ATTEMPTS_PER_FORMAT = 4
@@ -157,9 +185,13 @@ def _luhn_remainder(digits: Column) -> Column:
 
 
 def _card_value(mention: Column) -> Column:
-    """A number with a right check digit, or a mistyped one of the two largest card schemes."""
+    """A number with a right check digit, or a mistyped one of the two largest card schemes.
+
+    Sixteen digits in a row count too: store cards and accounts need not have a check digit.
+    """
     digits = _digits_of(mention)
-    return F.when((_luhn_remainder(digits) == 0) | digits.rlike("^(4.|5[1-5]).{14}$"), digits)
+    plausible = digits.rlike("^(4.|5[1-5]).{14}$") | mention.rlike("^[0-9]{16}$")
+    return F.when(plausible | (_luhn_remainder(digits) == 0), digits)
 
 
 def _invent_card(number: Column, dice: Dice) -> Column:
@@ -172,6 +204,22 @@ def _invent_card(number: Column, dice: Dice) -> Column:
     return let(F.concat(F.substring(number, 1, 2), dice.digits(F.length(number) - 3)), checked)
 
 
+def _invent_bank_account(number: Column, dice: Dice) -> Column:
+    """The country and any other letters stay, and the two check digits are right."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    def checked(account: Column) -> Column:
+        characters = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(characters, F.lit(0), appended)
+        return F.format_string("%s%02d%s", country, check, account)
+
+    country, old = F.substring(number, 1, 2), F.substr(number, F.lit(5))
+    return let(_in_layout_of(old, dice.digits(F.length(_digits_of(old)))), checked)
+
+
 def _invent_social_security_number(_: Column, dice: Dice) -> Column:
     parts = [1 + dice.below(most, throw) for throw, most in enumerate((665, 99, 9999))]
     return F.format_string("%03d%02d%04d", *parts)
@@ -232,6 +280,13 @@ FORMATTED_KINDS = (
         _invent_email,
         _with_capitals_of,
     ),
+    Kind(
+        "bank_account",
+        f"(?=[A-Z]{{2}}[0-9])(?:{_IBAN})",
+        lambda mention: F.replace(mention, F.lit(" ")),
+        _invent_bank_account,
+        lambda mention, number: _in_layout_of(mention, _digits_of(number)),
+    ),
     Kind(
         "ip_address",
         rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
@@ -241,8 +296,8 @@ FORMATTED_KINDS = (
     ),
     Kind(
         "card",
-        rf"{_NUMBER_START}[2-6][0-9]{{3}}"
-        rf"(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{5}}){_NUMBER_END}",
+        rf"{_NUMBER_START}(?:(?={_CARD_SCHEME})|(?<!{_OTHER_NUMBER}))(?:[0-9]{{16}}|[2-6][0-9]{{3}}"
+        rf"(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{5}})){_NUMBER_END}",
         _card_value,
         _invent_card,
         _in_layout_of,
@@ -276,8 +331,8 @@ KINDS = (
     Kind("surname", r"\p{Lu}[\p{LC}\p{M}'-]+", F.lower, _invent_surname, _in_case_of),
 )
 
-_EMAIL, *_NUMBERS = (f"(?:{kind.pattern})" for kind in FORMATTED_KINDS)
-_FORMATTED = rf"{_EMAIL}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})"
+_EMAIL, _BANK_ACCOUNT, *_NUMBERS = (f"(?:{kind.pattern})" for kind in FORMATTED_KINDS)
+_FORMATTED = rf"{_EMAIL}|{_BANK_ACCOUNT}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})"
 
 
 def may_hold_entities(text: Column) -> Column:
@@ -288,10 +343,11 @@ def mention_pattern(text: Column) -> Column:
     """The regular expression that finds the mentions in this text.
 
     A person is recognised by a title or a known given name, followed by a surname. Each part of
-    that name is then a mention wherever it stands in the text, even alone or in capitals.
+    that name is then a mention wherever it stands in the text, even alone or in capitals. Initials
+    and particles such as "van" are passed over.
     """
     people = F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 1)
-    words = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_SURNAME), 0))
     # In descending order, a double name is tried before its first half.
     names = F.transform(
         F.sort_array(words, asc=False), lambda name: F.concat_ws("|", name, F.upper(name))

@@ -62,6 +62,9 @@ SCRIPTS = (
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 TITLES += "господин госпожа г-н г-жа κύριος κυρία".split()
 
+# Small words that begin a surname.
+PARTICLES = "van der,van den,van,von der,von,de la,de,del,della,di,da,dos,du,bin".split(",")
+
 # Given names that are interchangeable: those of one script and gender.
 GIVEN_NAME_CLASSES = [
     names.split() for script in SCRIPTS for names in (script.female_names, script.male_names)

@@ -16,6 +16,10 @@ TEXTS = {
     "emails": "jo.doe7@corp.example|JO.DOE7@Corp.Example|al@corp.example",
     "phones": "+1 (415) 555-0134|415.555.0134|+49 30 1234567",
     "cards": "4111 1111 1111 1111|4111111111111111|3782-822463-10005",
+    "accounts": "9807000011112223|0123000011112224|7000000011112225",
+    "ordered": "order 4111111111111111",
+    "banks": "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82 WEST 1234 5698 7654 32",
+    "unlisted": "Dr. Priya Raman saw John F. Kestrel, Maria de Souza and Carlos Vega Ortiz. Raman!",
     "others": "10.0.113.7|078-05-1120",
     "latin": "Anna Schmidt met Dr. Peter O'Neil-Ray. Later SCHMIDT thanked Peter and Ms Schmidt.",
     "again": "Call Anna Schmidt on (415) 555-0134.",
@@ -43,7 +47,7 @@ def digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
-@pytest.mark.parametrize("name", ["emails", "phones", "cards", "others"])
+@pytest.mark.parametrize("name", ["emails", "phones", "cards", "accounts", "banks", "others"])
 def test_formats_are_kept_and_values_are_not(new, name):
     assert shape(new[name]) == shape(TEXTS[name])
     assert not set(new[name].split("|")) & set(TEXTS[name].split("|"))
@@ -66,6 +70,23 @@ def test_cards_keep_their_scheme_and_a_right_check_digit(new):
         assert sum(map(int, doubled)) % 10 == 0
 
 
+def test_a_card_is_found_even_under_another_label(new):
+    assert new["ordered"] == "order " + new["cards"].split("|")[1]
+
+
+def test_bank_accounts_keep_their_country_and_right_check_digits(new):
+    spaced, plain, other = new["banks"].replace(" ", "").split("|")
+    assert spaced == plain and (plain[:2], other[:2]) == ("DE", "GB")
+    for number in (plain, other):
+        assert int("".join(str(int(each, 36)) for each in number[4:] + number[:4])) % 97 == 1
+
+
+def test_no_surname_hides_behind_an_unlisted_name_an_initial_or_a_particle(new):
+    story = r"Dr\. (\w+) (\w+) saw (\w+) F\. (\w+), (\w+) de (\w+) and (\w+) (\w+) (\w+)\. \2!"
+    before, after = (re.fullmatch(story, texts["unlisted"]).groups() for texts in (TEXTS, new))
+    assert all(map(str.__ne__, before, after)) and len(set(after)) == len(before)
+
+
 def test_names_keep_gender_script_and_who_is_who(new):
     story = r"(\w+) (\w+) met Dr\. (\w+) (\w+)\. Later (\w+) thanked \3 and Ms \2\."
     her, her_surname, him, his_surname, shouted = re.fullmatch(story, new["latin"]).groups()
@@ -105,7 +126,7 @@ def test_collisions_in_a_crowded_format_are_resolved_alike_in_any_order(spark):
 def test_the_sample_loses_its_personal_data_and_nothing_else(spark, sample, sample_texts):
     result = plans.surrogate_texts(spark, sample)
     after = dict(tuples(result, "doc_id", "text"))
-    private = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d{3}\) [\d-]{8}|(?:\d+\.){3}\d+|\b4\d{15}\b")
+    private = re.compile(r"[\w.]+@[\w.]+\.com|\+1 \(\d{3}\) [\d-]{8}|(?:\d+\.){3}\d+|\b\d{16}\b")
     assert len(after) == len(sample_texts) and any(private.search(t) for _, t in sample_texts)
     for doc_id, text in sample_texts:
         assert not [value for value in private.findall(text) if value in after[doc_id]]
