@@ -20,6 +20,8 @@ _END = r"(?![\p{LC}0-9])"
 _NUMBER_START = r"(?<![0-9][.-])"
 _NUMBER_END = r"(?![.-][0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}+"
+_SIGNIFICANT_HEX = "[1-9A-Fa-f][0-9A-Fa-f]*"
 # International calling codes: two of one digit, these of two, and otherwise three.
 _CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 # The first digits of the large card schemes.
@@ -173,6 +175,33 @@ def _invent_address(address: Column, dice: Dice) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _ipv6_value(mention: Column) -> Column:
+    """All eight groups, in lower case and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(mention, F.lit(_HEX_GROUP)))
+    in_full = F.replace(F.lower(mention), F.lit("::"), F.concat(F.lit(":"), zeros))
+    return F.regexp_replace(in_full, "(?<=:)0+(?=[0-9a-f])", "")
+
+
+def _invent_ipv6(address: Column, dice: Dice) -> Column:
+    """The first digit, which tells global from local, stays, and so do the groups that are zero."""
+
+    def group(old: Column, place: Column) -> Column:
+        new = F.lower(F.hex(0x1000 + dice.below(0xF000, place)))
+        return (
+            F.when(place == 0, F.overlay(new, F.substring(old, 1, 1), 1))
+            .when(old == "0", old)
+            .otherwise(F.left(new, F.length(old) + dice.extra_room))
+        )
+
+    return F.array_join(F.transform(F.split(address, ":"), group), ":")
+
+
+def _write_ipv6(mention: Column, address: Column) -> Column:
+    cased = F.when(mention.rlike("[A-F]"), F.upper(address)).otherwise(address)
+    groups = F.regexp_extract_all(cased, F.lit(_SIGNIFICANT_HEX), 0)
+    return interleave(F.split(mention, _SIGNIFICANT_HEX), groups)
+
+
 def _luhn_remainder(digits: Column) -> Column:
     """0 for a number whose check digit is right."""
 
@@ -287,6 +316,14 @@ FORMATTED_KINDS = (
         _invent_bank_account,
         lambda mention, number: _in_layout_of(mention, _digits_of(number)),
     ),
+    Kind(
+        "ipv6_address",
+        f"[23Ff][0-9A-Fa-f]{{3}}(?=(?:::?{_HEX_GROUP}){{2}})(?:(?::{_HEX_GROUP}){{7}}"
+        f"|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})(?!::?{_HEX_GROUP})",
+        _ipv6_value,
+        _invent_ipv6,
+        _write_ipv6,
+    ),
     Kind(
         "ip_address",
         rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
@@ -331,8 +368,8 @@ KINDS = (
     Kind("surname", r"\p{Lu}[\p{LC}\p{M}'-]+", F.lower, _invent_surname, _in_case_of),
 )
 
-_EMAIL, _BANK_ACCOUNT, *_NUMBERS = (f"(?:{kind.pattern})" for kind in FORMATTED_KINDS)
-_FORMATTED = rf"{_EMAIL}|{_BANK_ACCOUNT}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})"
+_EMAIL, _BANK_ACCOUNT, _IPV6, *_NUMBERS = (f"(?:{kind.pattern})" for kind in FORMATTED_KINDS)
+_FORMATTED = rf"{_EMAIL}|{_BANK_ACCOUNT}|{_IPV6}|(?=[0-9+(])(?:{'|'.join(_NUMBERS)})"
 
 
 def may_hold_entities(text: Column) -> Column:

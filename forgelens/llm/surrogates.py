@@ -66,7 +66,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each whole ``text`` with surrogates, and count them in ``n_replaced``.
 
-    It finds email and IPv4 addresses, telephone, card and US social security numbers, European
+    It finds email and IP addresses, telephone, card and US social security numbers, European
     IBANs, and names in Latin, Cyrillic and Greek script. The same key and corpus give the same
     result. In another corpus an entity keeps its surrogate too, unless it collides in one of them.
 

@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -20,6 +21,7 @@ TEXTS = {
     "ordered": "order 4111111111111111",
     "banks": "DE89 3704 0044 0532 0130 00|DE89370400440532013000|GB82 WEST 1234 5698 7654 32",
     "unlisted": "Dr. Priya Raman saw John F. Kestrel, Maria de Souza and Carlos Vega Ortiz. Raman!",
+    "ipv6": "2001:db8::8a2e:370:7334|2001:0DB8:0:0:0:8A2E:0370:7334|fd12:ab::1|face::add 12:30:45",
     "others": "10.0.113.7|078-05-1120",
     "latin": "Anna Schmidt met Dr. Peter O'Neil-Ray. Later SCHMIDT thanked Peter and Ms Schmidt.",
     "again": "Call Anna Schmidt on (415) 555-0134.",
@@ -81,6 +83,14 @@ def test_bank_accounts_keep_their_country_and_right_check_digits(new):
         assert int("".join(str(int(each, 36)) for each in number[4:] + number[:4])) % 97 == 1
 
 
+def test_an_ipv6_address_is_one_entity_however_it_is_shortened(new):
+    short, long, local, code = new["ipv6"].split("|")
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address(TEXTS["ipv6"].split("|")[0])
+    assert re.sub(r"\w", "x", new["ipv6"]) == re.sub(r"\w", "x", TEXTS["ipv6"])
+    assert long == long.upper() and local.startswith("f") and local not in TEXTS["ipv6"]
+    assert code == "face::add 12:30:45"
+
+
 def test_no_surname_hides_behind_an_unlisted_name_an_initial_or_a_particle(new):
     story = r"Dr\. (\w+) (\w+) saw (\w+) F\. (\w+), (\w+) de (\w+) and (\w+) (\w+) (\w+)\. \2!"
     before, after = (re.fullmatch(story, texts["unlisted"]).groups() for texts in (TEXTS, new))
