@@ -1,7 +1,9 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 Pieces are dealt by hash into pools of about the same size. Each pool is a random sample of all
-lengths, so it packs about as tightly as the whole would, but for its last sequence.
+lengths, so it packs about as tightly as the whole would, but for its last sequence. The copies of a
+repeated row go to one pool after another. That splits a flood of them, and keeps the epochs of a
+mix out of each other's sequences as long as there are as many pools.
 """
 
 from bisect import bisect_right, insort
@@ -97,15 +99,15 @@ def pools_for(docs: DataFrame, capacity: int = CAPACITY) -> int:
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> DataFrame:
     """Give each row of ``cut_pieces`` its ``sequence_id``, and its ``offset`` in that sequence.
 
-    Only ``doc_id``, ``piece`` and ``length`` are read. Other columns are carried through the one
-    shuffle, so drop ``ids`` first if only the layout is wanted.
+    Only ``doc_id``, ``piece``, ``length`` and ``copy`` are read, and ``copy`` is dropped. Other
+    columns are carried through the one shuffle, so drop ``ids`` first if only the layout is wanted.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pool = spare_name(pieces.columns)
 
     def pack(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = key[0].as_py() << 32
-        # Only a flood of rows with one doc_id makes a pool so large that it is packed in parts.
+        # Only a flood of texts with one doc_id makes a pool so large that it is packed in parts.
         for part in regrouped(batches, 4 * POOL_SIZE):
             packed = _packed(part.drop_columns(pool), capacity, next_id)
             next_id = packed["sequence_id"][-1].as_py() + 1
@@ -113,8 +115,9 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = CAPACITY) -> Data
             pa.default_memory_pool().release_unused()
 
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
-    pooled = pieces.withColumn(pool, spread(pools, *_PIECE_KEY)).groupBy(pool)
-    return pooled.applyInArrow(pack, StructType([*pieces.schema, *added]))
+    in_turn = (spread(pools, *_PIECE_KEY) + F.col("copy")) % pools
+    pooled = pieces.withColumn(pool, in_turn).drop("copy")
+    return pooled.groupBy(pool).applyInArrow(pack, StructType([*pooled.drop(pool).schema, *added]))
 
 
 def _packed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from forgelens.llm.sharing import share
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, copy bigint"
 _BYTES_PER_STEP = 4 << 20
 _CACHED_BYTES = 24 << 20
 _WORDS_PER_CALL = 500
@@ -84,12 +85,14 @@ class Encoder:
 def cut_pieces(
     docs: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 0
 ) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` and ``copy``.
 
     A document is its text's ids and then ``end_id``, so a null or empty text has length 1. Only a
     document longer than ``capacity`` is cut, into full pieces and a rest. ``start`` counts its ids
     before the piece, and ``ids`` holds them as little-endian unsigned 32-bit numbers. Every input
-    row is a document, even if its ``doc_id`` is null or repeated.
+    row is a document, even if its ``doc_id`` is null or repeated. ``copy`` numbers the rows of a
+    partition that are equal in id and text, from 0. They are interchangeable, so a task that is run
+    again gives the same pieces in whatever order it reads them.
 
     The tokenizer file, by default the one in the folder ``TOKENIZER_DIR``, is sent to executors.
     """
@@ -103,16 +106,27 @@ def cut_pieces(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, so the tokenizer must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        seen = Counter()
         for batch in in_steps(batches, "text", _BYTES_PER_STEP):
             ids = pc.binary_join_element_wise(encoder.value.encode(batch["text"]), end, b"")
-            yield _pieces(batch["doc_id"], ids, capacity)
+            yield _pieces(batch["doc_id"], _copy_numbers(batch["identity"], seen), ids, capacity)
             pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.withColumn("identity", F.xxhash64("doc_id", "text")).mapInArrow(cut, _PIECES)
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
+def _copy_numbers(identities: pa.Array, seen: Counter) -> pa.Array:
+    numbers = []
+    for identity in identities.to_numpy().tolist():
+        numbers.append(seen[identity])
+        seen[identity] += 1
+    return pa.array(numbers, pa.int64())
+
+
+def _pieces(
+    doc_ids: pa.Array, copies: pa.Array, encoded: pa.Array, capacity: int
+) -> pa.RecordBatch:
     ids, totals = from_blocks(encoded, TOKEN_ID)
     counts = -(-totals // capacity)
     owner, piece = owners_of(counts), ranges(0, counts)
@@ -124,5 +138,6 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBat
             "start": piece * capacity,
             "length": lengths,
             "ids": to_blocks(ids, lengths),
+            "copy": copies.take(owner),
         }
     )

@@ -1,7 +1,7 @@
 import os
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from math import ceil
 from pathlib import Path
@@ -107,5 +107,26 @@ def test_many_pools_and_a_flood_of_one_id(spark, monkeypatch, configure):
         assert sequences[row["sequence_id"]]["ids"][4 * row["offset"] :].startswith(row["ids"])
 
 
+def test_two_epochs_of_a_document_never_share_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_SIZE", 100)
+    twice = documents(spark, [(n, prose(n, n % 9 + 1)) for n in range(100)] * 2).coalesce(1)
+    rows = records(packing.pack_documents(twice, capacity=64))
+    assert len({(row["sequence_id"], row["doc_id"], row["piece"]) for row in rows}) == len(rows)
+
+
+def test_a_flood_of_copies_is_split_evenly_over_the_pools(spark, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_SIZE", 100)
+    rows = records(packing.pack_documents(documents(spark, [(7, "the same")] * 300).coalesce(1)))
+    assert list(Counter(row["sequence_id"] for row in rows).values()) == [100, 100, 100]
+
+
+def test_a_flood_of_different_texts_with_one_id_is_packed_in_parts(spark, monkeypatch, configure):
+    monkeypatch.setattr(packing, "POOL_SIZE", 20)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
+    given_rows = [(7, "same" + " " * n) for n in range(200)]
+    rows = records(packing.pack_documents(documents(spark, given_rows)))
+    assert len(rows) == 200 and count_sound_sequences(rows) == 3
+
+
 def test_an_empty_table(spark):
     assert records(packing.pack_documents(documents(spark, []))) == []
