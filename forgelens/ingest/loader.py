@@ -152,7 +152,7 @@ class Loader:
 
         events = accepted(batch.rows)
         if table == EVENTS:
-            rows = events.select("arrival", *self.normalizer.event_columns)
+            rows = events.select("arrival", sinks.ROW_NUMBER, *self.normalizer.event_columns)
             return sinks.insert_events(change, offer(rows))
         if table == COMMITS:
             return sinks.insert_commits(change, offer(commit_rows(events)), self.match_positions)
@@ -172,8 +172,10 @@ class Loader:
         unused = [column for table, column in _BULKY_COLUMNS.items() if table not in read]
         # Handlers run faster on a stretch of one type, and a table can skip the types it ignores.
         by_type = events.sortWithinPartitions("event_type")
+        normalized = self.normalizer(by_type).drop("handler", *unused)
         return save(
-            self.normalizer(by_type).drop("handler", *unused),
+            # Once written, the row numbers hold for all readers.
+            normalized.withColumn(sinks.ROW_NUMBER, F.monotonically_increasing_id()),
             **counters,
             **self._event_counts,
             **{_SPANS: _spans()},

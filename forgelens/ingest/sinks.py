@@ -14,9 +14,13 @@ from forgelens.store.bots import with_saved_flags
 from forgelens.store.layout import stored_keys
 from forgelens.store.parquet import Written
 from forgelens.store.promoted import promoted_fields, with_payload_fields
+from forgelens.store.scratch import save
 from forgelens.store.versions import Change
 from forgelens.tables import COMMITS, EVENTS, QUARANTINE, Table
 
+# A number that tells apart all offered events, even exact copies of one arrival.
+ROW_NUMBER = "staged_row"
+
 _LAST_COMMIT_ID = "last_commit_id"
 
 
@@ -61,11 +65,34 @@ def insert_new(change: Change, table: Table, offer: Offer, order: str | None = N
     return change.append(table, fresh.sortWithinPartitions(order or table.key[0]))
 
 
+def contested_events(offer: Offer, stored: DataFrame) -> DataFrame:
+    """Each offered ``event_id`` that is stored or repeated, and the ``winner`` row if it is new."""
+    known = offer.possible_matches(stored, EVENTS).select("event_id", F.lit(True).alias("known"))
+    ids = offer.rows.groupBy("event_id").agg(
+        F.count("*").alias("copies"), F.min(F.struct("arrival", ROW_NUMBER)).alias("first")
+    )
+    contested = ids.join(known, "event_id", "left").filter(F.col("known") | (F.col("copies") > 1))
+    winner = F.when(F.col("known").isNull(), F.col("first")[ROW_NUMBER])
+    return contested.select("event_id", winner.alias("winner"))
+
+
+def without_losers(offered: DataFrame, contested: DataFrame) -> DataFrame:
+    """The offered events that are uncontested or have won."""
+    has_lost = ~F.col(ROW_NUMBER).eqNullSafe(F.col("winner"))
+    return lookup(offered, contested, "event_id", "left_anti", has_lost).drop("arrival", ROW_NUMBER)
+
+
 def insert_events(change: Change, offer: Offer) -> Written:
-    """Append new events, with the store's own bot patterns and promoted columns, if it has any."""
-    fresh = new_rows(offer, stored_keys(change.snapshot(), EVENTS), EVENTS)
-    flagged = with_saved_flags(fresh, change.properties).sortWithinPartitions("event_id")
-    return change.append(EVENTS, with_payload_fields(flagged, promoted_fields(change.properties)))
+    """Append new events, with the store's own bot patterns and promoted columns, if it has any.
+
+    What is new is settled on the ids alone. The contested ones are usually few, and saving them
+    shows Spark their true size, so payloads are shuffled only if they are too many to broadcast.
+    """
+    with save(contested_events(offer, stored_keys(change.snapshot(), EVENTS))) as contested:
+        fresh = without_losers(offer.rows, contested.rows)
+        flagged = with_saved_flags(fresh, change.properties).sortWithinPartitions("event_id")
+        complete = with_payload_fields(flagged, promoted_fields(change.properties))
+        return change.append(EVENTS, complete)
 
 
 def new_commits(offer: Offer, stored: DataFrame, match_positions: bool) -> DataFrame:

@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelens.ingest.intake import arrivals
-from forgelens.ingest.sinks import Offer, new_rows
+from forgelens.ingest.sinks import ROW_NUMBER, Offer, contested_events, new_rows, without_losers
 from forgelens.plans import questions
 from forgelens.plans.catalog import PLANS
 from forgelens.sources.datasets import read_tables
 from forgelens.store import scratch
 from forgelens.tables import EVENTS, RAW_EVENTS
-from tests.support.frames import physical_plan
+from tests.support.frames import bag, physical_plan
 
 
 @pytest.fixture
@@ -68,3 +69,16 @@ def test_a_large_batch_is_shuffled_once_after_its_copies_are_cut_down(spark, tes
     plan = physical_plan(new_rows(Offer(arrivals(waiting), 10**9), stored, EVENTS))
     _, batch_side, stored_side = plan.split("Exchange")
     assert "WindowGroupLimit" in batch_side and "payload" not in stored_side
+
+
+@pytest.mark.parametrize("limit, shuffled", [("10MB", False), ("1B", True)])
+def test_payloads_are_shuffled_only_if_too_many_ids_are_contested(
+    spark, test_data, configure, limit, shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    waiting, stored = read_tables(spark, str(test_data / "sf0.01"), RAW_EVENTS, EVENTS)
+    numbered = arrivals(waiting).withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    offer = Offer(scratch.materialize(numbered), 10**9)
+    fresh = without_losers(offer.rows, scratch.materialize(contested_events(offer, stored)))
+    assert ("hashpartitioning" in physical_plan(fresh)) == shuffled
+    assert bag(fresh) == bag(new_rows(offer, stored, EVENTS), *fresh.columns)
