@@ -101,6 +101,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> dict:
         follower = FolderFollower(args.files, args.window, loader, args.feed_id, limit)
         query = follower.start(store, args.interval)
     else:
+        limit = FILES_PER_BATCH if limit is None else limit
         reader = spark.readStream.schema(FILE_FETCHES.schema).option("maxFilesPerTrigger", limit)
         job = file_loading(args.window, loader, name=f"file_loading_{args.feed_id}")
         query = job.start(reader.parquet(args.fetches), store, args.interval)
@@ -224,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument(
         "--interval", help='keep running and look for files this often, as in "30 seconds"'
     )
-    streaming.add_argument("--files-per-batch", default=FILES_PER_BATCH, **_OPTION_TYPES[int])
+    streaming.add_argument("--files-per-batch", **_OPTION_TYPES[int])
     _add_command(commands, repair, "store")
     _add_command(commands, adopt, "store", "location")
     _add_command(commands, publish, "store")

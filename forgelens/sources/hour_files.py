@@ -1,5 +1,6 @@
 """Presenting a folder of hour files as a table of fetches, which is what the loader reads."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.hours import SUFFIX, HourWindow, filename_to_hour
 from forgelens.functions.utc import HOUR, period_number
+from forgelens.session import overridden
 from forgelens.sources.archives import FILE_KEY, HTTP_DELIVERED
-from forgelens.store.files import Folder
+from forgelens.store.files import Folder, input_files
 from forgelens.store.parquet import read_folders
 from forgelens.tables import FILE_FETCHES
 
@@ -20,6 +22,12 @@ MAX_FEEDS = 10**9
 FEED_FOLDER = "feed-"
 
 _PARALLEL_REQUESTS = 16
+_LISTING_TASKS_PER_CORE = 2
+
+# Spark reckons 4 MB for opening a file, and so gives a task only a few, however small they are.
+_SMALL_FILE_BYTES = 1 << 20
+_FILES_PER_TASK = 4000
+_BYTES_PER_TASK = 16 << 20
 
 
 def fetch_id_of(filename: Column, feed_id: Column | int) -> Column:
@@ -44,11 +52,13 @@ def list_hour_files(spark: SparkSession, location: str, feed_id: int = 0) -> Dat
 
     Files outside the subfolder of a feed belong to ``feed_id``. An empty file has no time.
     """
-    found = spark.read.load(
-        location, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
-    )
+    found = _open(spark, location, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     # Spark scans no empty files, but does list them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    urls = input_files(found)
+    tasks = _tasks(spark, len(urls))
+    shares = pa.array([urls[task::tasks] for task in range(tasks)], pa.list_(pa.string()))
+    dealt = spark.createDataFrame(pa.table({"urls": shares}))
+    listed, found = dealt.select(F.explode("urls").alias("path")), found.coalesce(tasks)
     own_feed = F.regexp_extract("path", rf"/{FEED_FOLDER}(-?\d+)/[^/]+$", 1).try_cast("bigint")
     key = (
         F.coalesce(own_feed, F.lit(feed_id)).alias("feed_id"),
@@ -58,6 +68,46 @@ def list_hour_files(spark: SparkSession, location: str, feed_id: int = 0) -> Dat
     return listed.select(*key).join(filled, list(FILE_KEY), "left").fillna(0, ["length"]).distinct()
 
 
+def with_bodies(files: DataFrame) -> DataFrame:
+    """Add the ``body`` to one batch of listed files. No other file is opened.
+
+    Small files are read many to a task, then dealt out evenly. Large ones are not shuffled.
+    """
+    spark = files.sparkSession
+    filled = files.filter(F.col("path").isNotNull()).select("path", "length").collect()
+    small = {path: length for path, length in filled if length < _SMALL_FILE_BYTES}
+    large = [path for path, _ in filled if path not in small]
+
+    def described(contents: DataFrame) -> DataFrame:
+        bodies = contents.select("path", F.col("content").alias("body"))
+        return bodies.join(F.broadcast(files), "path")
+
+    rows = files.filter(F.col("path").isNull()).withColumn("body", F.lit(b"")).coalesce(1)
+    if large:
+        rows = rows.unionByName(described(spark.read.load(large, "binaryFile")))
+    if small:
+        tasks = _tasks(spark, len(small), sum(small.values()))
+        read = described(_open(spark, list(small)).coalesce(tasks))
+        rows = rows.unionByName(read.repartition(tasks, "path"))
+    return rows
+
+
+def _open(spark: SparkSession, paths: str | list[str], **options: str | bool) -> DataFrame:
+    """Files as rows, listed without a task for each path or a request for each file's hosts."""
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
+    with overridden(spark, settings):
+        return spark.read.load(paths, "binaryFile", **options)
+
+
+def _tasks(spark: SparkSession, files: int, size: int = 0) -> int:
+    needed = math.ceil(max(files / _FILES_PER_TASK, size / _BYTES_PER_TASK))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def _as_fetches(files: DataFrame, feed_id: int) -> DataFrame:
     if not 0 <= feed_id < MAX_FEEDS:
         raise ValueError(f"feed_id must be at least 0 and below {MAX_FEEDS}, not {feed_id}")

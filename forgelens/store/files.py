@@ -1,6 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``rows.inputFiles()``, which calls the JVM twice for every file, but in one piece."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    urls = strings.join("\n", rows._jdf.inputFiles())
+    return urls.split("\n") if urls else []
 
 
 class Folder:

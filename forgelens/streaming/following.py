@@ -7,8 +7,7 @@ new. What has been read is published with the data, so a restart needs nothing e
 
 from dataclasses import asdict, dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,11 +16,12 @@ from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest.envelope import accepted
 from forgelens.ingest.loader import DEFAULT_LOADER, Loader
 from forgelens.operators.joins import lookup
+from forgelens.operators.ranking import top_overall
 from forgelens.sources.archives import FILE_KEY, HTTP_DELIVERED
 from forgelens.sources.gzip_text import DONE
-from forgelens.sources.hour_files import list_hour_files
+from forgelens.sources.hour_files import list_hour_files, with_bodies
 from forgelens.store.parallel import run_together
-from forgelens.store.scratch import scratch_scope
+from forgelens.store.scratch import Saved, materialize, save, scratch_scope
 from forgelens.store.snapshot import Snapshot
 from forgelens.store.versions import Change, Store
 from forgelens.streaming.loading import FILES_PER_BATCH, LAST_BATCH
@@ -41,6 +41,10 @@ REPLACED_FILE_EVENTS = Table(
     is_replacement boolean NOT NULL""",
 )
 
+# A load has a fixed cost of dozens of jobs, so a batch of small files is filled up to these limits.
+FILLED_BATCH_BYTES = 1 << 30
+FILLED_BATCH_FILES = 100_000
+
 _LAST_FETCH_ID = "last_followed_fetch_id"
 
 
@@ -49,13 +53,14 @@ class FolderFollower:
     """Keeps a store complete from the window's hour files in ``location``.
 
     A backlog is loaded oldest first, in batches of ``files_per_batch`` that are published singly.
+    Without that number a batch has ``FILES_PER_BATCH``, and more if they are small.
     """
 
     location: str
     window: HourWindow = DEFAULT_WINDOW
     loader: Loader = DEFAULT_LOADER
     feed_id: int = 0
-    files_per_batch: int = FILES_PER_BATCH
+    files_per_batch: int | None = None
 
     def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, looking every ``interval``, or without one until drained."""
@@ -68,34 +73,41 @@ class FolderFollower:
         )
 
     def catch_up(self, store: Store) -> None:
-        """Load batches until one is not full."""
-        while True:
-            with scratch_scope(), store.change() as change:
-                due = self._due(change)
-                if len(due):
-                    self._load(change, due)
-            if len(due) < self.files_per_batch:
-                return
-
-    def _due(self, change: Change) -> pa.Table:
-        listed = list_hour_files(change.base.spark, self.location, self.feed_id)
+        """List the folder once, then load batches until one is not full."""
+        with scratch_scope():
+            listed = list_hour_files(store.spark, self.location, self.feed_id)
+            wanted = materialize(listed.filter(self.window.has_file(F.col("filename"))))
+            while True:
+                with scratch_scope(), store.change() as change:
+                    files = save(self._next_batch(self._due(change, wanted)))
+                    if files.count:
+                        self._load(change, files)
+                if files.count < (self.files_per_batch or FILES_PER_BATCH):
+                    return
+
+    def _due(self, change: Change, wanted: DataFrame) -> DataFrame:
         done = change.snapshot().read(MANIFEST, lambda rows: rows.filter(F.col("status") == DONE))
-        wanted = listed.filter(self.window.has_file(F.col("filename")))
         version, read = [*FILE_KEY, "length", "modified_at"], change.read(FILE_VERSIONS)
         unfinished = wanted.join(done, list(FILE_KEY), "left_anti")
         unread = lookup(unfinished, read.select(version), version, "left_anti")
         again = read.select(*FILE_KEY, F.lit(True).alias("is_replacement")).distinct()
-        due = unread.join(again, list(FILE_KEY), "left").fillna(False, ["is_replacement"])
-        oldest_first = due.orderBy(filename_to_hour(F.col("filename")), "feed_id", "path")
-        return oldest_first.limit(self.files_per_batch).toArrow()
-
-    def _load(self, change: Change, due: pa.Table) -> None:
-        spark, first_id = change.base.spark, change.properties.get(_LAST_FETCH_ID, 0) + 1
-        change.properties[_LAST_FETCH_ID] = first_id + len(due) - 1
-        due = due.append_column("fetch_id", pa.array(range(first_id, first_id + len(due))))
-        files = spark.createDataFrame(due)
-        fetches = _fetches(spark, files, due["path"].drop_null().to_pylist())
-        with self.loader.stage_files(fetches) as batch:
+        return unread.join(again, list(FILE_KEY), "left").fillna(False, ["is_replacement"])
+
+    def _next_batch(self, due: DataFrame) -> DataFrame:
+        """The oldest files, each with its ``rank`` among them."""
+        oldest_first = [filename_to_hour(F.col("filename")), "feed_id", "path"]
+        if self.files_per_batch:
+            return top_overall(due, oldest_first, self.files_per_batch)
+        fits = F.sum("length").over(Window.orderBy("rank")) <= FILLED_BATCH_BYTES
+        taken = (F.col("rank") <= FILES_PER_BATCH) | fits
+        oldest = top_overall(due, oldest_first, FILLED_BATCH_FILES)
+        return oldest.withColumn("taken", taken).filter("taken").drop("taken")
+
+    def _load(self, change: Change, due: Saved) -> None:
+        spark, last_id = change.base.spark, change.properties.get(_LAST_FETCH_ID, 0)
+        change.properties[_LAST_FETCH_ID] = last_id + due.count
+        files = due.rows.withColumn("fetch_id", F.col("rank") + last_id).drop("rank")
+        with self.loader.stage_files(_fetches(files)) as batch:
             lines = batch.rows.join(F.broadcast(files.drop(*FILE_KEY)), "fetch_id")
             versions = lines.filter(F.col("line_no").isNull()).select(FILE_VERSIONS.columns)
             troubled = F.col("is_replacement") | (F.col("status") != DONE)
@@ -108,14 +120,9 @@ class FolderFollower:
             change.properties[LAST_BATCH] = asdict(run_together(spark, writes)["report"])
 
 
-def _fetches(spark: SparkSession, files: DataFrame, paths: list[str]) -> DataFrame:
-    """The files of one batch with their bodies. ``paths`` are those that are not empty."""
-    bodies = files.filter(F.col("path").isNull()).withColumn("body", F.lit(b"")).coalesce(1)
-    if paths:
-        contents = spark.read.load(paths, "binaryFile").select("path", "content")
-        filled = contents.toDF("path", "body").join(F.broadcast(files), "path")
-        bodies = bodies.unionByName(filled)
-    fetched_at = F.coalesce("modified_at", F.current_timestamp())
+def _fetches(files: DataFrame) -> DataFrame:
+    """The files of one batch as deliveries."""
+    bodies, fetched_at = with_bodies(files), F.coalesce("modified_at", F.current_timestamp())
     return bodies.withColumns({"fetched_at": fetched_at, "http_status": F.lit(HTTP_DELIVERED)})
 
 
