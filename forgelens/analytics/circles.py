@@ -10,7 +10,7 @@ from forgelens.operators.graph.components import connected_members
 from forgelens.operators.graph.cores import core_numbers
 from forgelens.operators.graph.pagerank import pagerank
 from forgelens.operators.graph.triangles import triangle_counts
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, shuffled
 from forgelens.store.scratch import materialize
 
 
@@ -49,7 +49,8 @@ def developer_communities(
     teams = labels.groupBy("label").agg(
         F.min("member").alias("community"), F.count("*").alias("developers")
     )
-    return lookup(labels, teams, "label").drop("label").withColumnRenamed("member", "actor_login")
+    described = lookup(labels, shuffled(teams), "label").drop("label")
+    return described.withColumnRenamed("member", "actor_login")
 
 
 def _ties(contributions: DataFrame, min_shared: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import floor_div
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, shuffled
 from forgelens.operators.ranking import first_per_key
 from forgelens.store.scratch import save
 
@@ -29,7 +29,8 @@ def communities(memberships: DataFrame, usual_groups: int, usual_members: int) -
     reach = memberships.groupBy("member").agg(_vote(usual_groups).alias("member_vote"))
     sizes = memberships.groupBy("group").agg(_vote(usual_members).alias("group_vote"))
     checksum = F.bit_xor(F.xxhash64("member", "label"))
-    with save(lookup(lookup(memberships, reach, "member"), sizes, "group")) as ballots:
+    votes = lookup(lookup(memberships, shuffled(reach), "member"), shuffled(sizes), "group")
+    with save(votes) as ballots:
         state = save(reach.select("member", F.col("member").alias("label")), checksum=checksum)
         seen = []
         while state.metrics not in seen:
@@ -49,7 +50,7 @@ def _vote(usual: int) -> Column:
 
 def _elect(ballots: DataFrame, labels: DataFrame, voter: str, taker: str) -> DataFrame:
     tallies = (
-        lookup(ballots, labels, voter)
+        lookup(ballots, shuffled(labels), voter)
         .groupBy(taker, "label")
         .agg(F.sum(f"{voter}_vote").alias("votes"))
     )

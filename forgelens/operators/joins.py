@@ -32,6 +32,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the input, so that neither side is broadcast.
+
+    Spark broadcasts whatever is small once compressed, which may be a million rows, and collects
+    it in the driver anew for every query. Over the passes of a loop or the batches of a stream,
+    that comes to many times the input. A merge join stays on the executors, and can spill.
+    """
+    return table.hint("merge")
+
+
 def narrow_to_batch(
     history: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
 ) -> DataFrame:
