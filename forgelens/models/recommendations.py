@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forgelens.analytics.circles import developer_communities
 from forgelens.functions.hours import as_utc
 from forgelens.models.results import ModelResult, reported
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, shuffled
 from forgelens.operators.ranking import rank_all, top_per_group
 from forgelens.store.parallel import run_together
 from forgelens.store.scratch import materialize
@@ -51,9 +51,9 @@ def recommend_repos(
 def _favourites_of_team(known: DataFrame, places: int) -> DataFrame:
     """Scores above 0."""
     teams = materialize(developer_communities(known)).withColumnRenamed("community", "circle")
-    best = _most_joined(lookup(known, teams, "actor_login").drop("developers"), places)
+    best = _most_joined(lookup(known, shuffled(teams), "actor_login").drop("developers"), places)
     share = (F.col("contributors") / F.col("developers")).alias("score")
-    return best.join(teams, "actor_login").select(*_PAIR, share)
+    return best.join(shuffled(teams), "actor_login").select(*_PAIR, share)
 
 
 def most_popular_unjoined(known: DataFrame, places: int) -> DataFrame:
@@ -74,28 +74,30 @@ def _most_joined(known: DataFrame, places: int) -> DataFrame:
     """
     repos = known.groupBy("circle", "repo_id").agg(F.count("*").alias("contributors"))
     charts = materialize(rank_all(repos, ["circle", F.desc("contributors"), "repo_id"]))
+    # One circle may hold every login, so this row per circle is left free to be broadcast.
     tops = charts.groupBy("circle").agg((F.min("rank") - 1).alias("top"))
     logins = lookup(known.groupBy("actor_login", "circle").count(), tops, "circle")
-    own = lookup(lookup(known, charts, ["circle", "repo_id"]), logins.drop("circle"), "actor_login")
+    charted = lookup(known, shuffled(charts), ["circle", "repo_id"])
+    own = lookup(charted, shuffled(logins.drop("circle")), "actor_login")
     in_the_way = own.filter(F.col("rank") <= F.col("top") + F.col("count") + places)
     taken = in_the_way.select("actor_login", "circle", "rank")
-    free = (
-        taken.union(logins.select("actor_login", "circle", "top"))
-        .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places)))
-        .subtract(taken)
-    )
+    starts = taken.union(logins.select("actor_login", "circle", "top"))
+    behind = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places))
+    near = starts.withColumn("rank", behind).distinct()
+    free = lookup(near, shuffled(taken), taken.columns, "left_anti")
     first_free = top_per_group(free, ["actor_login"], ["rank"], places, "place")
-    return lookup(first_free, charts, ["circle", "rank"]).select(*_PAIR, "contributors")
+    return lookup(first_free, shuffled(charts), ["circle", "rank"]).select(*_PAIR, "contributors")
 
 
 def _hit_rates(
     known: DataFrame, future: DataFrame, suggested: DataFrame, popular: DataFrame
 ) -> dict[str, float | None]:
     """Among known logins that joined further repositories, the share whose list had one."""
-    outcomes = lookup(future, known.select("actor_login").distinct(), "actor_login", "left_semi")
+    known_logins = known.select("actor_login").distinct()
+    outcomes = lookup(future, shuffled(known_logins), "actor_login", "left_semi")
     lists = {"hit_rate": suggested, "popularity_hit_rate": popular}
     for name, rows in lists.items():
-        outcomes = outcomes.join(rows.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
+        outcomes = outcomes.join(shuffled(rows.select(*_PAIR, F.lit(1).alias(name))), _PAIR, "left")
     logins = outcomes.fillna(0).groupBy("actor_login").agg(*(F.max(n).alias(n) for n in lists))
     rates = logins.agg(F.count("*").alias("logins_judged"), *(F.avg(n).alias(n) for n in lists))
     return rates.first().asDict()

@@ -48,4 +48,5 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], rank: str = "rank")
     earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy("_range").count().select("_range", earlier.alias("_earlier"))
     number = F.col("_earlier") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.join(offsets, "_range").withColumn(rank, number).drop("_range", "_earlier")
+    placed = ranged.join(F.broadcast(offsets), "_range")
+    return placed.withColumn(rank, number).drop("_range", "_earlier")
