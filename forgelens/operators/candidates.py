@@ -16,7 +16,7 @@ All functions take ``sized`` memberships, which have the ``size`` of their group
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, shuffled
 from forgelens.operators.ranking import top_per_group
 from forgelens.store.scratch import materialize, save
 
@@ -66,7 +66,7 @@ def member_profiles(sized: DataFrame, min_shared: int, min_part: float = 0.0) ->
     largest = _largest_groups(sized.filter(has_company), kept)
     return (
         totals.filter(F.col("shareable") >= F.col("needed"))
-        .join(largest.select("member", "rank", place().alias("cutoff")), "member")
+        .join(shuffled(largest.select("member", "rank", place().alias("cutoff"))), "member")
         .filter(F.col("rank") == F.least("needed", F.lit(kept)))
         .drop("rank")
     )
@@ -104,7 +104,7 @@ def candidate_pairs(
     """
     summary = ("member", "degree", "shareable", "needed", "bits")
     prefixes = save(
-        lookup(sized.filter(F.col("size") > 1), profiles, "member")
+        lookup(sized.filter(F.col("size") > 1), shuffled(profiles), "member")
         .filter((place() <= F.col("cutoff")) & (sought | seeks))
         .select("group", "size", *summary, sought.alias("sought"), seeks.alias("seeks")),
         crowded=F.bool_or(is_crowded()),
@@ -132,7 +132,7 @@ def _meet(seekers: DataFrame, sought: DataFrame, key: list[str]) -> DataFrame:
     sides = [F.struct(f"{side}.degree", f"{side}.member") for side in "lr"]
     return (
         seekers.alias("l")
-        .join(sought.alias("r"), key)
+        .join(shuffled(sought).alias("r"), key)
         .filter(could_share_enough("l", "r") & could_share_enough("r", "l") & once)
         .select(
             F.least(*sides)["member"].alias("narrow"),
@@ -153,7 +153,7 @@ def _meet_in_crowds(prefixes: DataFrame, sized: DataFrame, splits: int) -> DataF
         .groupBy("member")
         .agg(F.sort_array(F.collect_list(place()))["group"].alias("largest"))
     )
-    rows = materialize(lookup(prefixes, largest, "member"))
+    rows = materialize(lookup(prefixes, shuffled(largest), "member"))
     position = F.array_position("largest", F.col("group")).cast("int")
     parts = _venues(F.xxhash64("group"), _after(F.col("largest"), position), splits)
     find_unsplit, find_split = (F.xxhash64("group", F.lit(tag)) for tag in ("unsplit", "split"))

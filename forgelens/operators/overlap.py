@@ -19,7 +19,7 @@ from forgelens.operators.candidates import (
     member_profiles,
     place,
 )
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, shuffled
 from forgelens.operators.ranking import top_per_group
 from forgelens.store.scratch import Saved, materialize, save
 
@@ -40,7 +40,7 @@ def overlapping_pairs(
     profiles = member_profiles(sized, min_shared)
     if involving is not None:
         chosen = involving.select("member").distinct().withColumn("sought", F.lit(True))
-        profiles = profiles.join(chosen, "member", "left").fillna(False, ["sought"])
+        profiles = profiles.join(shuffled(chosen), "member", "left").fillna(False, ["sought"])
     sought = F.lit(True) if involving is None else F.col("sought")
     return _pairs(sized, profiles, min_shared, sought)
 
@@ -142,7 +142,7 @@ def _sized(memberships: DataFrame) -> Saved:
     """The memberships with the ``size`` of their group."""
     # Reading the weight on both sides of the join lets them share one computation of the input.
     sizes = memberships.groupBy("group").agg(F.count_if(F.col("weight") > 0).alias("size"))
-    return save(lookup(memberships, sizes, "group"), has_crowds=F.bool_or(is_crowded()))
+    return save(lookup(memberships, shuffled(sizes), "group"), has_crowds=F.bool_or(is_crowded()))
 
 
 def _pairs(
@@ -165,8 +165,8 @@ def _counted(candidates: DataFrame, sized: DataFrame) -> DataFrame:
             F.col("member").alias(side), "group", F.col("weight").alias(f"{side}_weight")
         )
 
-    of_narrow = lookup(candidates, groups_of("narrow"), "narrow")
-    common = lookup(of_narrow, groups_of("wide"), ["wide", "group"])
+    of_narrow = lookup(candidates, shuffled(groups_of("narrow")), "narrow")
+    common = lookup(of_narrow, shuffled(groups_of("wide")), ["wide", "group"])
     narrow_first, shared = F.col("narrow") < F.col("wide"), F.count("*")
     narrow_weight, wide_weight = F.sum("narrow_weight"), F.sum("wide_weight")
     return (

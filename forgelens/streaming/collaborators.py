@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forgelens.analytics.collaborators import MIN_SHARED, frequent_pairs
 from forgelens.functions.numbers import zero_if_null
 from forgelens.ingest.sinks import Offer, insert_new
-from forgelens.operators.joins import lookup, narrow_to_batch
+from forgelens.operators.joins import lookup, narrow_to_batch, shuffled
 from forgelens.operators.ranking import top_per_group
 from forgelens.store.parquet import Written
-from forgelens.store.scratch import save
+from forgelens.store.scratch import materialize, save
 from forgelens.store.versions import Change
 from forgelens.streaming.jobs import StreamJob
 from forgelens.tables import CONTRIBUTIONS, Table
@@ -54,20 +54,30 @@ def edges_to_recount(edges: DataFrame, new: Written, min_shared: int) -> DataFra
     whichever of the two sets has fewer members, so joining a huge repository stays cheap.
     """
     place = ["actor_login", "repo_id"]
-    theirs = narrow_to_batch(edges, new.rows, ["actor_login"], new.count)
+    theirs = _sharing(edges, new.rows, "actor_login", new.count)
     own = save(theirs.select(place).distinct())
-    around = narrow_to_batch(edges, own.rows, ["repo_id"], own.count)
-    sized = lookup(own.rows, around.groupBy("repo_id").count(), "repo_id")
+    around = materialize(_sharing(edges.select(place), own.rows, "repo_id", own.count))
+    sized = lookup(own.rows, shuffled(around.groupBy("repo_id").count()), "repo_id")
     largest = top_per_group(sized, ["actor_login"], [F.desc("count"), "repo_id"], min_shared - 1)
-    options = sized.join(largest.select(*place, "rank"), place, "left").join(
-        new.rows.select(*place, F.lit(True).alias("gained")).distinct(), place, "left"
+    options = sized.join(shuffled(largest.select(*place, "rank")), place, "left").join(
+        shuffled(new.rows.select(*place, F.lit(True).alias("gained")).distinct()), place, "left"
     )
     gained, smaller = F.col("gained").isNotNull(), F.col("rank").isNull()
     costs = [F.sum(F.when(way, F.col("count")).otherwise(0)) for way in (gained, smaller)]
     choices = options.groupBy("actor_login").agg((costs[0] < costs[1]).alias("where_gained"))
     chosen = F.when(F.col("where_gained"), gained).otherwise(smaller)
-    venues = lookup(options, choices, "actor_login").filter(chosen).select("repo_id", "count")
+    decided = lookup(options, shuffled(choices), "actor_login")
+    venues = decided.filter(chosen).select("repo_id", "count")
     searched = save(venues.distinct(), members=zero_if_null(F.sum("count")))
-    partners = narrow_to_batch(edges, searched.rows, ["repo_id"], searched.count)
+    partners = _sharing(edges, searched.rows, "repo_id", searched.count)
     logins = partners.select("actor_login").union(new.rows.select("actor_login"))
-    return narrow_to_batch(around, logins, ["actor_login"], searched.metrics["members"] + new.count)
+    most_logins = searched.metrics["members"] + new.count
+    return materialize(_sharing(around, logins, "actor_login", most_logins))
+
+
+def _sharing(edges: DataFrame, batch: DataFrame, column: str, batch_rows: int) -> DataFrame:
+    """At least the edges with a ``column`` value of the batch. Each value is broadcast once.
+
+    Every query that reads the result broadcasts them again, so save it for more than one.
+    """
+    return narrow_to_batch(edges, batch.select(column).distinct(), [column], batch_rows)
